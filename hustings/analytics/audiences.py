@@ -93,11 +93,12 @@ def similar_audience_funders(ads: DataFrame, demographics: DataFrame, count: int
     shares = attach_demographics(reach, demographics).withColumn(
         "weight", apportion(F.col("impressions"), F.col("percentage"))
     )
+    unit_length = f"transform(vector, x -> round(x / norm, {_PROFILE_DECIMALS})) AS vector"
     profiles = (
         audience_vectors(shares, audience_groups(demographics), "name")
         .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
         .where("norm > 0")
-        .selectExpr("name", f"transform(vector, x -> round(x / norm, {_PROFILE_DECIMALS})) AS vector")
+        .selectExpr("name", unit_length)
     )
     return nearest_neighbours(profiles, count).selectExpr(
         "name AS funding_entity", "neighbour", "rank AS neighbour_rank", "similarity"

@@ -19,7 +19,7 @@ from hustings.sources.scratch import materialize
 
 
 def busiest_funder() -> Column:
-    """Over rows of funders, the named one with the highest ``ad_count``; ties go to the smallest."""
+    """An aggregate: the named funder with the highest ``ad_count``, the smallest if they tie."""
     return F.expr(
         "min_by(funding_entity, struct(-ad_count, funding_entity))"
         " FILTER (WHERE funding_entity IS NOT NULL)"
@@ -47,7 +47,7 @@ def large_funder_profiles(ads: DataFrame, labels: DataFrame, threshold: int) ->
 
 
 def funder_name_variants(ads: DataFrame, threshold: int) -> DataFrame:
-    """The spellings of each name that has several, and if that alone keeps it out of the reports."""
+    """The spellings of each name that has several, and if that alone keeps it unreported."""
     spellings = materialize(
         ads.where("funding_entity IS NOT NULL")
         .groupBy("funding_entity")
@@ -61,9 +61,9 @@ def funder_name_variants(ads: DataFrame, threshold: int) -> DataFrame:
         F.sum("spend").alias("group_spend"),
         ((F.sum("spend") > threshold) & (F.max("spend") <= threshold)).alias("hidden_large"),
     )
-    return lookup(spellings, names.where("spellings > 1"), "name_key", how="inner").select(
-        "funding_entity", "name_key", "main_name", "ad_count", "spend", "group_spend", "hidden_large"
-    )
+    variants = lookup(spellings, names.where("spellings > 1"), "name_key", how="inner")
+    totals = ("ad_count", "spend", "group_spend", "hidden_large")
+    return variants.select("funding_entity", "name_key", "main_name", *totals)
 
 
 def suggest_labels_by_name(ads: DataFrame, labels: DataFrame) -> DataFrame:

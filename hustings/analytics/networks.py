@@ -24,7 +24,8 @@ def funder_page_networks(ads: DataFrame) -> DataFrame:
     scratch = Scratch(ads.sparkSession, "networks")
     pairs = _funder_pages(ads, scratch)
     components = connected_components(pairs.select("node", "hub").dropna(), scratch)
-    placed = lookup(pairs, components, "node").withColumn("network", F.coalesce("component", "node"))
+    network = F.coalesce("component", "node")
+    placed = lookup(pairs, components, "node").withColumn("network", network)
     networks = placed.groupBy("network").agg(
         F.count_distinct("node").alias("network_funders"),
         F.count_distinct("hub").alias("network_pages"),

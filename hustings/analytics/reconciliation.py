@@ -26,7 +26,8 @@ def spend_reconciliation(ads: DataFrame, rates: DataFrame, rules: ReportRules) -
     An ad's days are counted from the ends of its window instead of being generated.
     """
     large = large_funders(ads, rules.funder_threshold).selectExpr("funding_entity", "true AS large")
-    quotes = usable_rates(rates).groupBy("currency").agg(F.collect_list("rate_date").alias("quoted"))
+    quoted_days = F.collect_list("rate_date").alias("quoted")
+    quotes = usable_rates(rates).groupBy("currency").agg(quoted_days)
     ads = with_delivery(ads, rules.as_of).withColumn("calendar_end", last_calendar_day(ads, rules))
     ads = lookup(lookup(ads, large, "funding_entity"), quotes, "currency")
 
@@ -42,8 +43,11 @@ def spend_reconciliation(ads: DataFrame, rates: DataFrame, rules: ReportRules) -
     last = F.least("delivery_end", "calendar_end")
     covered = F.greatest(inclusive_days(first, last), none)
     quoted = F.array_size(F.filter("quoted", lambda day: day.between(first, last)))
-    day_counts = {
-        "early": F.greatest(inclusive_days("delivery_start", F.least("delivery_end", cutoff)), none),
+    early = inclusive_days("delivery_start", F.least("delivery_end", cutoff))
+    breakdown = {
+        "amount": best_estimate("spend"),
+        "excluded_as": excluded_as,
+        "early": F.greatest(early, none),
         "covered": covered,
         "priced": F.when(in_base, covered).otherwise(F.coalesce(quoted, none)),
     }
@@ -56,7 +60,7 @@ def spend_reconciliation(ads: DataFrame, rates: DataFrame, rules: ReportRules) -
         ))) AS (outcome, share)
     """
     return (
-        ads.withColumns({"excluded_as": excluded_as, "amount": best_estimate("spend"), **day_counts})
+        ads.withColumns(breakdown)
         .selectExpr("currency", "amount", shares)
         .where("share > 0")
         .groupBy("currency", "outcome")
@@ -84,7 +88,8 @@ def label_changes(old_labels: DataFrame, new_labels: DataFrame, facts: DataFrame
     """The funders whose party or stance differs between two label sets, with their spend."""
 
     def side(labels: DataFrame, name: str) -> DataFrame:
-        return resolve_affiliations(labels).toDF("funding_entity", f"{name}_party", f"{name}_stance")
+        columns = ("funding_entity", f"{name}_party", f"{name}_stance")
+        return resolve_affiliations(labels).toDF(*columns)
 
     spend = facts.groupBy("funding_entity").agg(F.sum("spend_gbp_mid").alias("spend"))
     return (
@@ -106,7 +111,7 @@ def label_changes(old_labels: DataFrame, new_labels: DataFrame, facts: DataFrame
 def report_restatement(
     earlier_spans: DataFrame, spans: DataFrame, rates: DataFrame, rules: ReportRules, until: date
 ) -> DataFrame:
-    """Per day up to ``until`` and party: spend in an earlier report and now, and the ads that moved.
+    """Per day up to ``until`` and party: spend as reported earlier and now, and the ads moved.
 
     An ad's two spans are brought into one partition before their days are generated, so its
     facts are compared without being shuffled.

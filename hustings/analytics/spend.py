@@ -49,7 +49,8 @@ def party_daily_trend(facts: DataFrame) -> DataFrame:
 
 def stance_share_of_voice(facts: DataFrame) -> DataFrame:
     """Each stance's part of the week's spend and impressions; unlabelled ads form a group too."""
-    weekly = facts.groupBy(week_start("delivery_day").alias("week_start"), "affiliation_brexit").agg(
+    stances = facts.groupBy(week_start("delivery_day").alias("week_start"), "affiliation_brexit")
+    weekly = stances.agg(
         F.count_distinct("funding_entity").alias("funder_count"),
         sum_or_zero("spend_gbp_mid").alias("spend"),
         sum_or_zero("impressions_mid").alias("impressions"),
@@ -136,7 +137,7 @@ def spend_spikes(
 
 
 def daily_spend_quantiles(facts: DataFrame) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of one ad's daily spend, by party and month."""
+    """Per month and party, approximate 50th, 90th and 99th percentiles of an ad's daily spend."""
     quantiles = F.percentile_approx("spend_gbp_mid", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         facts.where("spend_gbp_mid IS NOT NULL")

@@ -41,8 +41,9 @@ def party_distinctive_words(
         .withColumn("other_docs", all_docs - F.col("party_docs"))
         .where(F.col("party_docs") >= min_docs)
     )
-    smoothed_lift = "((party_docs + 1) / (party_total + 2)) / ((other_docs + 1) / (other_total + 2))"
-    scored = lookup(usage, sizes, party).withColumn("lift", F.expr(smoothed_lift))
+    party_rate = F.expr("(party_docs + 1) / (party_total + 2)")
+    other_rate = F.expr("(other_docs + 1) / (other_total + 2)")
+    scored = lookup(usage, sizes, party).withColumn("lift", party_rate / other_rate)
     ranked = top_per_group(scored, [party], [stable("lift").desc(), "word"], top, "word_rank")
     return ranked.select(party, "word_rank", "word", "party_docs", "other_docs", "lift")
 

@@ -33,7 +33,7 @@ def adopt_tables(warehouse: Warehouse, source: TableFolder, tables: Sequence[Tab
     """
     with warehouse.transaction() as changes:
         for table in tables:
-            changes.create(table, [source.path(table)])
+            changes.create(table, source.folders(table))
 
 
 def bootstrap_store(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +16,7 @@ from hustings.operators.quality import (
     schema_problems,
     store_violations,
 )
+from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse, overwrite_table
 
 logger = logging.getLogger(__name__)
@@ -33,11 +33,12 @@ VALIDATED_TABLES = (
 RULES_PASSED = "validation"
 
 
-def validate_store(warehouse: Warehouse, tables: Mapping[schemas.Table, DataFrame]) -> DataFrame:
+def validate_store(warehouse: Warehouse, store: TableFolder) -> DataFrame:
     """Check :data:`VALIDATED_TABLES`, report each rule's outcome, and return the violations.
 
     Wrong columns or types raise :class:`DataQualityError`, as no rule can be judged then.
     """
+    tables = {table: store.read_as_found(table) for table in VALIDATED_TABLES}
     problems = [
         f"{table.name}.{problem}"
         for table, rows in tables.items()
@@ -46,7 +47,7 @@ def validate_store(warehouse: Warehouse, tables: Mapping[schemas.Table, DataFram
     if problems:
         raise DataQualityError("; ".join(problems))
     with warehouse.transaction() as changes:
-        violations = store_violations(*(tables[table] for table in VALIDATED_TABLES))
+        violations = store_violations(*tables.values())
         changes.overwrite(schemas.RULE_VIOLATIONS, violations)
         incomplete = _values_of(missing_values(tables), "table_name")
         broken = _values_of(changes.read(schemas.RULE_VIOLATIONS), "rule")

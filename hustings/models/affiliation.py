@@ -136,11 +136,14 @@ def _report_accuracy(changes: Transaction, model: Table, scored: DataFrame, targ
     priors = changes.read(model).where(F.col("word") == PRIOR)
     commonest = priors.agg(F.expr("max_by(label, struct(cue, label))")).scalar()
     guesses = {"accuracy": f"predicted_{target}", "baseline": "commonest"}
+    shares_correct = (
+        F.expr(f"avg(int({guess} = known_{target})) AS {name}") for name, guess in guesses.items()
+    )
     per_funder = (
         scored.where("split = 'test'")
         .withColumn("commonest", commonest)
         .groupBy("funding_entity")
-        .agg(*(F.expr(f"avg(int({guess} = known_{target})) AS {n}") for n, guess in guesses.items()))
+        .agg(*shares_correct)
     )
     means = (F.avg(name).alias(name) for name in guesses)
     report = per_funder.agg(F.count("*").alias("test_funders"), *means).first().asDict()

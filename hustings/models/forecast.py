@@ -44,7 +44,7 @@ def forecast_funder_spend(facts: DataFrame, origin: date, days_ahead: int = 7) -
 
 
 def forecast_error(forecast: DataFrame, facts: DataFrame) -> DataFrame:
-    """Per horizon, a past forecast's root mean square error beside that of repeating the last day."""
+    """Per horizon, the root mean square error of a past forecast and of repeating its last day."""
     actual = funder_daily_spend(facts).selectExpr(
         "funding_entity", "delivery_day AS forecast_day", "spend"
     )

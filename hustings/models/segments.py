@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hustings.analytics.audiences import audience_groups, audience_vectors
+from hustings.operators.relational import lookup
 from hustings.schemas import Table
 from hustings.sources.scratch import materialize
 from hustings.sources.warehouse import Warehouse, overwrite_table
@@ -40,12 +41,14 @@ def audience_segments(
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+        model = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(points)
         assigned = model.transform(points)
     means = overwrite_table(warehouse, AUDIENCE_SEGMENTS, _segment_means(assigned, groups))
     squares = "zip_with(profile, mean_profile.share, (own, mean) -> pow(own - mean, 2))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x)) AS distance"
-    return assigned.join(means, "segment").selectExpr("ad_id", "funding_entity", "segment", distance)
+    with_means = lookup(assigned, means, "segment")
+    return with_means.selectExpr("ad_id", "funding_entity", "segment", distance)
 
 
 def _segment_means(assigned: DataFrame, groups: list[Row]) -> DataFrame:

@@ -94,7 +94,7 @@ def _cluster(texts: DataFrame, topics: int, seed: int) -> DataFrame:
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="weights", minDocFreq=int(text_count * MIN_TEXT_SHARE)),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, predictionCol="topic"),
+        KMeans(k=topics, seed=seed, solver="row", predictionCol="topic"),
     ]
     model = Pipeline(stages=stages).fit(texts)
     vocabulary, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()

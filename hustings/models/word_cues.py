@@ -28,7 +28,8 @@ SIGNIFICANCE = 3.0
 
 def model_table(name: str) -> Table:
     """The table in which a model is saved: the log-odds that each word lends each label."""
-    return Table(name, {"word": "string", "label": "string", "cue": "double"}, key=("word", "label"))
+    columns = {"word": "string", "label": "string", "cue": "double"}
+    return Table(name, columns, key=("word", "label"))
 
 
 def _word_rows(examples: DataFrame, *columns: str) -> DataFrame:
@@ -61,7 +62,9 @@ def learn_cues(examples: DataFrame, scratch: Scratch) -> DataFrame:
             size.value * rate AS expected
         )) AS cells
     """
-    chi_square = F.expr("aggregate(cells, 0D, (sum, c) -> sum + pow(c.seen - c.expected, 2) / c.expected)")
+    chi_square = F.expr(
+        "aggregate(cells, 0D, (sum, c) -> sum + pow(c.seen - c.expected, 2) / c.expected)"
+    )
     freedom = F.size("cells") - 1
     is_prior = F.col("word") == PRIOR
     blended_rate = (F.col("seen") + SMOOTHING * F.col("rate")) / (F.col("size") + SMOOTHING)
@@ -78,7 +81,7 @@ def learn_cues(examples: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def apply_cues(examples: DataFrame, key: str, model: DataFrame) -> DataFrame:
-    """Per ``key``, the likeliest label of its examples as ``predicted``, with its ``confidence``."""
+    """Per ``key``, the likeliest label of its examples as ``predicted``, and a ``confidence``."""
     scores = (
         lookup(_word_rows(examples, key), model, "word", how="inner")
         .groupBy(key, "label")

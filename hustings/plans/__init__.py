@@ -1,6 +1,7 @@
 """Named queries: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds the input tables as ``<name>.parquet`` and is only read. A query that runs a
-job does so in a new warehouse under ``spark.checkpoint.dir`` and returns what the job stored.
+``data_dir`` is a warehouse or holds the input tables as ``<name>.parquet``; it is only read. A
+query that runs a job does so in a new warehouse under ``spark.checkpoint.dir`` and returns what
+the job stored. Queries that depend on the reporting day or a threshold also take ``rules``.
 Where SQL can state a query's result, that statement is in ``sql/`` under the query's name.
 """

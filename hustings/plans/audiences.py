@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import audiences
+from hustings.config import ReportRules
 from hustings.models import segments
-from hustings.plans.inputs import Inputs, new_warehouse
+from hustings.plans.inputs import RULES, Inputs, new_warehouse
 
 
-def party_audience_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_audience_profile(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """The age and gender groups that each party reaches, against all political advertising."""
     inputs = Inputs(spark, data_dir)
-    return audiences.party_audience_profile(inputs.facts(), inputs.demographics)
+    return audiences.party_audience_profile(inputs.facts(rules), inputs.demographics)
 
 
 def funder_targeting(spark: SparkSession, data_dir: str) -> DataFrame:

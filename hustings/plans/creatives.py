@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import creatives, wording
+from hustings.config import ReportRules
 from hustings.models import affiliation, sentiment, topics
 from hustings.operators.facts import spread_over_days
 from hustings.operators.reports import with_creative_key
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
 
 
-def party_top_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_top_creatives(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """The ten messages on which each party spent most."""
     inputs = Inputs(spark, data_dir)
-    facts = spread_over_days(with_creative_key(inputs.spans()), inputs.rates, RULES)
+    facts = spread_over_days(with_creative_key(inputs.spans(rules)), inputs.rates, rules)
     return creatives.party_top_creatives(facts, inputs.ads)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings import schemas
 from hustings.analytics import funders, networks
 from hustings.analytics.reconciliation import label_changes
+from hustings.config import ReportRules
 from hustings.jobs.dimensions import export_worklist, import_labels
 from hustings.models import affiliation
 from hustings.operators import funders as funder_operators
@@ -16,7 +17,7 @@ from hustings.sources.label_sheet import read_affiliations
 
 
 def export_funder_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every funder with its spend and labels, in the order of the CSV file written for labelling."""
+    """Every funder with its spend and labels, numbered as in the CSV file for labelling."""
     inputs = Inputs(spark, data_dir)
     return export_worklist(inputs.warehouse(schemas.ADS, schemas.FUNDER_AFFILIATIONS))
 
@@ -27,11 +28,13 @@ def import_funder_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select("line_no", *schemas.LABELLED_FUNDER)
 
 
-def label_sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funders that importing the sheet would relabel, and the reported spend that would move."""
+def label_sheet_changes(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
+    """The funders that importing the sheet would relabel, and the spend that would move."""
     inputs = Inputs(spark, data_dir)
     proposed = read_affiliations(inputs.label_sheet, now())
-    return label_changes(inputs.labels, proposed, inputs.facts())
+    return label_changes(inputs.labels, proposed, inputs.facts(rules))
 
 
 def resolve_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,21 +42,25 @@ def resolve_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     return funder_operators.label_conflicts(Inputs(spark, data_dir).labels)
 
 
-def large_funders(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_funders(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """A profile of each funder that is big enough to be reported, and whether it has a label."""
     inputs = Inputs(spark, data_dir)
-    return funders.large_funder_profiles(inputs.ads, inputs.labels, RULES.funder_threshold)
+    return funders.large_funder_profiles(inputs.ads, inputs.labels, rules.funder_threshold)
 
 
-def count_large_funders(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_large_funders(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """The number of funders above the threshold, and how repeated label rows would inflate it."""
     inputs = Inputs(spark, data_dir)
-    return funder_operators.count_large_funders(inputs.ads, inputs.labels, RULES.funder_threshold)
+    return funder_operators.count_large_funders(inputs.ads, inputs.labels, rules.funder_threshold)
 
 
-def funder_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def funder_name_variants(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """The funders that are split over several spellings of one name."""
-    return funders.funder_name_variants(Inputs(spark, data_dir).ads, RULES.funder_threshold)
+    return funders.funder_name_variants(Inputs(spark, data_dir).ads, rules.funder_threshold)
 
 
 def suggest_labels_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +75,11 @@ def attribute_undisclosed_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return funders.attribute_undisclosed_ads(inputs.ads, inputs.labels)
 
 
-def funder_campaign_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def funder_campaign_bursts(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Each funder's unbroken campaigns and the day on which most of their ads ran."""
-    return funders.funder_campaign_bursts(Inputs(spark, data_dir).ads, RULES.as_of)
+    return funders.funder_campaign_bursts(Inputs(spark, data_dir).ads, rules.as_of)
 
 
 def page_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:

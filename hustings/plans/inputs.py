@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +17,19 @@ from hustings.sources.scratch import Scratch
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 
-# The named queries report as of polling day in the 2019 general election. Those that compare
-# two reports take the earlier one from the day on which the published copy was last current.
+# Unless told otherwise, the named queries report as of polling day in the 2019 general election.
 RULES = ReportRules(as_of=date(2019, 12, 12))
-EARLIER_RULES = replace(RULES, as_of=date(2019, 12, 3))
+
+# Queries that compare two reports take the earlier one from this long before the reporting day.
+REPORT_INTERVAL = timedelta(days=9)
+
+# Ads count as recently captured after this time.
+RECENT_CAPTURE = datetime(2019, 11, 25, tzinfo=UTC)
+
+
+def earlier(rules: ReportRules) -> ReportRules:
+    """The rules of the report before this one."""
+    return replace(rules, as_of=rules.as_of - REPORT_INTERVAL)
 
 
 def _table(table: schemas.Table) -> property:
@@ -51,13 +60,13 @@ class Inputs(TableFolder):
         """The stored ads with their audience lists."""
         return stored_versions(self.ads, self.regions, self.demographics)
 
-    def spans(self) -> DataFrame:
+    def spans(self, rules: ReportRules) -> DataFrame:
         """The reported ads with their labels and reportable days."""
-        return reported_spans(self.ads, self.labels, RULES)
+        return reported_spans(self.ads, self.labels, rules)
 
-    def facts(self) -> DataFrame:
+    def facts(self, rules: ReportRules) -> DataFrame:
         """The daily facts, with all their ads' columns on offer."""
-        return spread_over_days(self.spans(), self.rates, RULES)
+        return spread_over_days(self.spans(rules), self.rates, rules)
 
     def warehouse(self, *tables: schemas.Table) -> Warehouse:
         """A new warehouse in the shared folder that starts out with the given input tables."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import lifecycle, search_terms
+from hustings.config import ReportRules
 from hustings.jobs.ingest import log_sightings
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
 from hustings.schemas import SIGHTING_LOG
@@ -34,24 +35,29 @@ def observed_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.observed_spend_growth(inputs.ads, sightings)
 
 
-def ad_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ad_survival_curve(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """How long each party's ads keep running, allowing for those that have not stopped yet."""
     inputs = Inputs(spark, data_dir)
-    return lifecycle.ad_survival_curve(inputs.ads, inputs.labels, RULES.as_of)
+    return lifecycle.ad_survival_curve(inputs.ads, inputs.labels, rules.as_of)
 
 
 def approx_distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's different ads per day and trailing week, estimated from stored daily sketches."""
+    """Each party's different ads per day and trailing week, estimated from daily sketches."""
     inputs = Inputs(spark, data_dir)
-    daily = lifecycle.daily_ad_sketches(inputs.sighting_log, inputs.polls, inputs.ads, inputs.labels)
+    daily = lifecycle.daily_ad_sketches(
+        inputs.sighting_log, inputs.polls, inputs.ads, inputs.labels
+    )
     stored = overwrite_table(new_warehouse(spark), lifecycle.DAILY_AD_SKETCHES, daily)
     return lifecycle.trailing_distinct_ads(stored)
 
 
-def keyword_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_daily_spend(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """What each party spends per day on each search term's issue, without counting an ad twice."""
     inputs = Inputs(spark, data_dir)
-    return search_terms.keyword_daily_spend(inputs.spans(), inputs.keywords, inputs.rates, RULES)
+    spans = inputs.spans(rules)
+    return search_terms.keyword_daily_spend(spans, inputs.keywords, inputs.rates, rules)
 
 
 def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

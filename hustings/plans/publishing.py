@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
+from hustings.config import ReportRules
 from hustings.jobs.publish import DETAILS, publish_batch, publish_details, transfer_ads
-from hustings.jobs.validation import VALIDATED_TABLES, check_published_ids, validate_store
+from hustings.jobs.validation import check_published_ids, validate_store
 from hustings.operators import publishing
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
 
 
-def publish_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_ads(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The published ads once the waiting ones are merged in and superseded copies are gone."""
     warehouse = Inputs(spark, data_dir).warehouse(
         schemas.ADS, schemas.PUBLISHED_ADS, schemas.FUNDER_AFFILIATIONS, schemas.EXCHANGE_RATES
     )
-    return publish_batch(warehouse, RULES)
+    return publish_batch(warehouse, rules)
 
 
 def publish_ad_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,4 @@ def published_id_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_ad_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads, audience rows and labels that break the store's rules."""
-    inputs = Inputs(spark, data_dir)
-    as_found = {table: spark.read.parquet(inputs.path(table)) for table in VALIDATED_TABLES}
-    return validate_store(new_warehouse(spark), as_found)
+    return validate_store(new_warehouse(spark), Inputs(spark, data_dir))

@@ -2,44 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.analytics import reconciliation
-from hustings.config import NEVER_REFRESHED
+from hustings.config import NEVER_REFRESHED, ReportRules
 from hustings.jobs import reports as report_jobs
 from hustings.jobs.cycle import run_cycle
 from hustings.jobs.dimensions import refresh_rates
 from hustings.operators import delivery, facts, reports, spot_checks
 from hustings.operators.publishing import drop_superseded, merge_uploads, pending_rows
-from hustings.plans.inputs import EARLIER_RULES, RULES, Inputs, new_warehouse, now
+from hustings.plans.inputs import RECENT_CAPTURE, RULES, Inputs, earlier, new_warehouse, now
 from hustings.sources.scratch import Scratch, materialize
 from hustings.sources.warehouse import overwrite_table
 
-# Ads count as recently captured from this time on.
-RECENT_CAPTURE = datetime(2019, 11, 25, tzinfo=UTC)
-
 
-def run_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_full_cycle(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The daily totals after all six jobs have run, from landed input to the reports."""
     inputs = Inputs(spark, data_dir)
     landed_later = (schemas.POLL_LOG, schemas.SEARCH_TERMS)
     stored = (table for table in schemas.STORE_TABLES if table not in landed_later)
-    return run_cycle(inputs.warehouse(*stored, schemas.PUBLISHED_ADS), inputs, RULES, now())
+    return run_cycle(inputs.warehouse(*stored, schemas.PUBLISHED_ADS), inputs, rules, now())
 
 
-def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_reports(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Spend and impressions per day and funder, as stored by a rebuild of all report tables."""
     inputs = Inputs(spark, data_dir).report_inputs()
-    return report_jobs.refresh_reports(new_warehouse(spark), inputs, RULES, now())
+    return report_jobs.refresh_reports(new_warehouse(spark), inputs, rules, now())
 
 
-def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_totals(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Spend and impressions per day and funder, straight from the ads, with nothing stored."""
     inputs = Inputs(spark, data_dir).report_inputs()
-    return reports.daily_totals(facts.daily_facts(*inputs, RULES))
+    return reports.daily_totals(facts.daily_facts(*inputs, rules))
 
 
 def refresh_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,113 +43,127 @@ def refresh_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_rates(inputs.warehouse(schemas.EXCHANGE_RATES), inputs.rate_responses)
 
 
-def delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_windows(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The first and last day of each ad, whether it is still running, and for how many days."""
-    return delivery.delivery_window(Inputs(spark, data_dir).ads, RULES.as_of)
+    return delivery.delivery_window(Inputs(spark, data_dir).ads, rules.as_of)
 
 
-def day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_calendar(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The reporting calendar with the number of ads starting and running on each day."""
-    return delivery.day_calendar(Inputs(spark, data_dir).ads, RULES)
+    return delivery.day_calendar(Inputs(spark, data_dir).ads, rules)
 
 
-def daily_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_facts(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Each reported ad's spend in pounds and impressions per day, as stored in the fact table."""
     inputs = Inputs(spark, data_dir).report_inputs()
-    stored = report_jobs.rebuild_facts(new_warehouse(spark), inputs, RULES, now())
+    stored = report_jobs.rebuild_facts(new_warehouse(spark), inputs, rules, now())
     return stored.drop("added_date_time")
 
 
-def daily_facts_unfilled(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_facts_unfilled(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Daily facts of recently captured ads, with missing bounds and conflicting labels as is."""
     inputs = Inputs(spark, data_dir).report_inputs()
-    return facts.daily_facts_unfilled(*inputs, RULES, since=RECENT_CAPTURE)
+    return facts.daily_facts_unfilled(*inputs, rules, since=RECENT_CAPTURE)
 
 
-def daily_facts_carried_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_facts_carried_rates(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Daily facts that keep foreign-currency ads on days without a quote, at the last rate."""
-    return facts.daily_facts_carried_rates(*Inputs(spark, data_dir).report_inputs(), RULES)
+    return facts.daily_facts_carried_rates(*Inputs(spark, data_dir).report_inputs(), rules)
 
 
-def incremental_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_facts(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The fact table of the published ads after only the affected ads have been restated."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     current = inputs.report_inputs()
     with Scratch(spark, "published") as scratch:
         before = scratch.keep(_published_without_text(inputs))
-        report_jobs.rebuild_facts(warehouse, current._replace(ads=before), EARLIER_RULES, now())
+        report_jobs.rebuild_facts(warehouse, current._replace(ads=before), earlier(rules), now())
         after = scratch.keep(merge_uploads(before, pending_rows(inputs.ads).select(before.columns)))
-        updated = report_jobs.incremental_facts(warehouse, current._replace(ads=after), RULES, now())
-    return updated.drop("added_date_time")
+        report_jobs.incremental_facts(warehouse, current._replace(ads=after), rules, now())
+    return warehouse.read(schemas.DAILY_FACTS).drop("added_date_time")
 
 
-def top_creatives(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_creatives(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Each day's spend on a funder's ads with identical text, where it passes the threshold."""
-    rows = report_jobs.creative_totals(Inputs(spark, data_dir).report_inputs(), RULES)
+    rows = report_jobs.creative_totals(Inputs(spark, data_dir).report_inputs(), rules)
     return overwrite_table(new_warehouse(spark), schemas.TOP_CREATIVES, rows)
 
 
-def daily_demographic_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demographic_facts(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Each ad's daily spend and impressions, split by the age and gender of its audience."""
     inputs = Inputs(spark, data_dir)
     rows = facts.daily_demographic_facts(
-        *inputs.report_inputs(), inputs.demographics, RULES, since=NEVER_REFRESHED
+        *inputs.report_inputs(), inputs.demographics, rules, since=NEVER_REFRESHED
     )
     stamped = report_jobs.audit_columns(rows, now())
     stored = overwrite_table(new_warehouse(spark), schemas.DEMOGRAPHIC_FACTS, stamped)
     return stored.drop("added_date_time")
 
 
-def daily_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_region_totals(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Each funder's daily spend and impressions by the regions that its ads reached."""
     inputs = Inputs(spark, data_dir)
-    rows = reports.region_totals(inputs.spans(), inputs.regions, inputs.rates, RULES)
+    rows = reports.region_totals(inputs.spans(rules), inputs.regions, inputs.rates, rules)
     return overwrite_table(new_warehouse(spark), schemas.REGION_TOTALS, rows)
 
 
-def spend_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_subtotals(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Totals for every combination of the dashboard's month, party and stance filters."""
-    rows = reports.spend_subtotals(Inputs(spark, data_dir).facts())
+    rows = reports.spend_subtotals(Inputs(spark, data_dir).facts(rules))
     return overwrite_table(new_warehouse(spark), schemas.SPEND_SUBTOTALS, rows)
 
 
-def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_reconciliation(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """How much of all declared spend reaches the reports, and which rule removes the rest."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.spend_reconciliation(inputs.ads, inputs.rates, RULES)
+    return reconciliation.spend_reconciliation(inputs.ads, inputs.rates, rules)
 
 
-def missing_rate_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_rate_days(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The currencies and days on which a missing rate removes ads from the reports."""
     inputs = Inputs(spark, data_dir)
-    return reconciliation.missing_rate_days(inputs.ads, inputs.rates, RULES)
+    return reconciliation.missing_rate_days(inputs.ads, inputs.rates, rules)
 
 
-def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_restatement(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """How far the figures already published for past days move once newer polls are counted."""
     inputs = Inputs(spark, data_dir)
     published = materialize(_published_without_text(inputs), "published")
-    earlier = facts.reported_spans(published, inputs.labels, EARLIER_RULES)
+    before = facts.reported_spans(published, inputs.labels, earlier(rules))
     return reconciliation.report_restatement(
-        earlier, inputs.spans(), inputs.rates, RULES, until=EARLIER_RULES.as_of
+        before, inputs.spans(rules), inputs.rates, rules, until=earlier(rules).as_of
     )
 
 
-def spot_check_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_check_daily(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Ten ad days with the inputs and results of the daily calculation."""
     inputs = Inputs(spark, data_dir)
-    return spot_checks.preview_daily(inputs.ads, inputs.rates, RULES)
+    return spot_checks.preview_daily(inputs.ads, inputs.rates, rules)
 
 
-def spot_check_affiliated(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_check_affiliated(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Ten ad days of named funders with their raw labels."""
-    return spot_checks.preview_affiliated(*Inputs(spark, data_dir).report_inputs(), RULES)
+    return spot_checks.preview_affiliated(*Inputs(spark, data_dir).report_inputs(), rules)
 
 
-def spot_check_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+def spot_check_demographic(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Ten ad days split by age and gender."""
     inputs = Inputs(spark, data_dir)
-    return spot_checks.preview_demographic(*inputs.report_inputs(), inputs.demographics, RULES)
+    return spot_checks.preview_demographic(*inputs.report_inputs(), inputs.demographics, rules)
 
 
 def _published_without_text(inputs: Inputs) -> DataFrame:

@@ -5,39 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import spend
+from hustings.config import ReportRules
 from hustings.models import forecast, missing_spend
 from hustings.operators.facts import daily_facts_carried_rates
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
 
 
-def party_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_daily_trend(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Each party's daily spend without gaps, with its seven-day and running totals."""
-    return spend.party_daily_trend(Inputs(spark, data_dir).facts())
+    return spend.party_daily_trend(Inputs(spark, data_dir).facts(rules))
 
 
-def stance_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+def stance_share_of_voice(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """The share of each week's spend and impressions that each stance bought."""
-    return spend.stance_share_of_voice(Inputs(spark, data_dir).facts())
+    return spend.stance_share_of_voice(Inputs(spark, data_dir).facts(rules))
 
 
-def weekly_funder_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_funder_ranking(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """The twenty biggest spenders of each week and where they stood the week before."""
-    return spend.weekly_funder_ranking(Inputs(spark, data_dir).facts())
+    return spend.weekly_funder_ranking(Inputs(spark, data_dir).facts(rules))
 
 
-def cost_per_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_per_thousand(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """What each funder pays per thousand impressions, with the range that the bounds allow."""
-    return spend.cost_per_thousand(Inputs(spark, data_dir).facts())
+    return spend.cost_per_thousand(Inputs(spark, data_dir).facts(rules))
 
 
-def spend_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_spikes(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The days on which a funder spent far more than in the week before."""
-    return spend.spend_spikes(Inputs(spark, data_dir).facts(), RULES.cutoff)
+    return spend.spend_spikes(Inputs(spark, data_dir).facts(rules), rules.cutoff)
 
 
-def approx_daily_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_spend_quantiles(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """The typical and the extreme daily spend of a single ad, per party and month."""
-    return spend.daily_spend_quantiles(Inputs(spark, data_dir).facts())
+    return spend.daily_spend_quantiles(Inputs(spark, data_dir).facts(rules))
 
 
 def impute_missing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +52,12 @@ def impute_missing_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_spend.impute_missing_spend(new_warehouse(spark), Inputs(spark, data_dir).ads)
 
 
-def forecast_funder_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_funder_spend(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Each reported funder's expected spend on each of the next seven days.
 
     Rates are carried forward, so that a day without a quote does not look like a pause.
     """
-    facts = daily_facts_carried_rates(*Inputs(spark, data_dir).report_inputs(), RULES)
-    return forecast.forecast_funder_spend(facts, RULES.as_of)
+    facts = daily_facts_carried_rates(*Inputs(spark, data_dir).report_inputs(), rules)
+    return forecast.forecast_funder_spend(facts, rules.as_of)

@@ -1,4 +1,4 @@
 -- uses: daily_facts
--- with: ads = stream_publish_ads
+-- with: ads = drop_superseded
 -- with: reporting_day = earlier_reporting_day
 SELECT * FROM daily_facts

@@ -10,7 +10,9 @@ WITH shares AS (
 ), narrow AS (
     SELECT ad_id, list(aspect) AS aspects
     FROM (
-        SELECT ad_id, aspect FROM shares GROUP BY ALL HAVING round(max(share) / sum(share), 6) >= 0.9
+        SELECT ad_id, aspect FROM shares
+        GROUP BY ALL
+        HAVING round(max(share) / sum(share), 6) >= 0.9
     )
     GROUP BY ad_id
 )

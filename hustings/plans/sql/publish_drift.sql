@@ -1,8 +1,8 @@
--- uses: stream_publish_ads
+-- uses: drop_superseded
 WITH same_content AS (
     SELECT * EXCLUDE (batch_id, active, became_inactive, uploaded) FROM ads
     INTERSECT
-    SELECT * EXCLUDE (batch_id, active, became_inactive) FROM stream_publish_ads
+    SELECT * EXCLUDE (batch_id, active, became_inactive) FROM drop_superseded
 )
 SELECT * FROM (
     SELECT id,
@@ -16,6 +16,6 @@ SELECT * FROM (
         END AS state,
         a.batch_id AS stored_batch_id, p.batch_id AS published_batch_id, uploaded
     FROM ads a
-    FULL JOIN stream_publish_ads p USING (id)
+    FULL JOIN drop_superseded p USING (id)
 )
 WHERE state IS NOT NULL

@@ -1,6 +1,6 @@
--- uses: stream_publish_ads
+-- uses: drop_superseded
 SELECT funding_entity, count(*) AS ad_count, count(*) FILTER (active) AS active_ads,
     CAST(coalesce(sum(spend_upper), 0) AS BIGINT) AS spend,
     funding_entity IS NOT NULL AND spend > 10000 AS is_large
-FROM stream_publish_ads
+FROM drop_superseded
 GROUP BY funding_entity

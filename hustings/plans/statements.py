@@ -26,8 +26,8 @@ def statement(name: str) -> str:
     tables = {table: statement(source) for table, source in _substitutions(sql)}
     _add_used(sql, tables)
     tables[name] = sql
-    definitions = ",\n".join(f"{table} AS MATERIALIZED (\n{body})" for table, body in tables.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}\n"
+    common = ",\n".join(f"{table} AS MATERIALIZED (\n{body})" for table, body in tables.items())
+    return f"WITH {common}\nSELECT * FROM {name}\n"
 
 
 def _text(name: str) -> str:

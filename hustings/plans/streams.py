@@ -8,18 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
+from hustings.config import ReportRules
 from hustings.plans.ingestion import AD_STORE
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
+from hustings.sources.archive import ARRIVAL_ORDER
 from hustings.streaming import polls, responses, uploads
 from hustings.streaming.inbox import replay
 
 
-def stream_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_polls(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The daily totals after each finished poll has been applied on the arrival of its record."""
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.warehouse(*AD_STORE, schemas.EXCHANGE_RATES, schemas.FUNDER_AFFILIATIONS)
     for inbox in replay(inputs.polls, "id"):
-        polls.stream_polls(warehouse, inbox, inputs, RULES)
+        polls.stream_polls(warehouse, inbox, inputs, rules)
     return warehouse.read(schemas.DAILY_TOTALS)
 
 
@@ -28,7 +30,7 @@ def stream_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     for inbox in replay(Inputs(spark, data_dir).pages, "batch_id"):
         responses.stream_changes(warehouse, inbox)
-    version = ("id", "version_no", "status", "changed_fields", "batch_id", "response_id", "list_pos")
+    version = ("id", "version_no", "status", "changed_fields", *ARRIVAL_ORDER)
     return warehouse.read(responses.CHANGE_FEED).select(*version, "funding_entity", *schemas.BOUNDS)
 
 
@@ -56,9 +58,11 @@ def stream_publish_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(schemas.PUBLISHED_ADS)
 
 
-def stream_funder_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_funder_totals(
+    spark: SparkSession, data_dir: str, rules: ReportRules = RULES
+) -> DataFrame:
     """Each funder's ads and spend, kept current as ads are revised, against the threshold."""
     warehouse = new_warehouse(spark)
     for inbox in replay(Inputs(spark, data_dir).published_ads, "batch_id"):
-        uploads.stream_funder_totals(warehouse, inbox, RULES.funder_threshold)
+        uploads.stream_funder_totals(warehouse, inbox, rules.funder_threshold)
     return warehouse.read(uploads.FUNDER_TOTALS)

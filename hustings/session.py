@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and loops run the same plans again and again; let them reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -19,6 +22,16 @@ SETTINGS = {
 }
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """Sizing for one machine and tables of up to a few gigabytes."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.buffer.pageSize": "2m",
+    }
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and sizing come from ``settings`` or spark-submit."""
     options = {"spark.app.name": "hustings", **SETTINGS, **(settings or {})}

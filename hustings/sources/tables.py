@@ -1,25 +1,34 @@
-"""A folder of input tables, each a Parquet data set called ``<name>.parquet``."""
+"""A folder of input tables."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.schemas import Table
+from hustings.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
 class TableFolder:
-    """Read access to the tables under ``root``."""
+    """Read access to the tables under ``root``, each a Parquet data set called ``<name>.parquet``.
+
+    If ``root`` is a warehouse, its committed tables are read instead.
+    """
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self._committed = Warehouse(spark, str(root))
 
-    def path(self, table: Table) -> str:
-        """Where a table lies."""
-        return f"{self.root.rstrip('/')}/{table.name}.parquet"
+    def folders(self, table: Table) -> list[str]:
+        """Where a table's data lies."""
+        if self._committed.has(table):
+            return self._committed.folders(table)
+        return [f"{self._committed.root}/{table.name}.parquet"]
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self.spark.read.schema(table.ddl).parquet(*self.folders(table))
+
+    def read_as_found(self, table: Table) -> DataFrame:
+        """Read a table with the schema that its files have, in order to check that."""
+        folders = self.folders(table)
+        return self.spark.read.parquet(*folders) if folders else self.read(table)
