@@ -103,11 +103,11 @@ def observed_spend_growth(ads: DataFrame, sightings: DataFrame) -> DataFrame:
         key="id",
         order=ARRIVAL_ORDER,
         block=arrival_block(),
-        value=F.col("level"),
-        seeds=levels(ads).select("id", "level"),
+        values=["level"],
+        seeds=levels(ads),
     )
     return (
-        steps.withColumn("step", F.expr("level - coalesce(previous, 0)"))
+        steps.withColumn("step", F.expr("level - coalesce(previous_level, 0)"))
         .where("step != 0")
         .groupBy("batch_id", "funding_entity", "currency")
         .agg(

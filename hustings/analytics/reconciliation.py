@@ -26,12 +26,15 @@ def spend_reconciliation(ads: DataFrame, rates: DataFrame, rules: ReportRules) -
     An ad's days are counted from the ends of its window instead of being generated.
     """
     large = large_funders(ads, rules.funder_threshold).selectExpr("funding_entity", "true AS large")
-    quoted_days = F.collect_list("rate_date").alias("quoted")
-    quotes = usable_rates(rates).groupBy("currency").agg(quoted_days)
+    named, in_base = F.col("funding_entity").isNotNull(), F.col("currency") == rules.base_currency
+    quotes = (
+        usable_rates(rates)
+        .where(~in_base & (F.col("rate_date") > rules.cutoff))
+        .groupBy("currency")
+        .agg(F.collect_list("rate_date").alias("quoted"))
+    )
     ads = with_delivery(ads, rules.as_of).withColumn("calendar_end", last_calendar_day(ads, rules))
     ads = lookup(lookup(ads, large, "funding_entity"), quotes, "currency")
-
-    named, in_base = F.col("funding_entity").isNotNull(), F.col("currency") == rules.base_currency
     excluded_as = (
         F.when(F.expr("(days_running >= 1) IS NOT TRUE"), "no_window")
         .when(F.col("currency").isNull(), "no_currency")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from hustings.config import SNAPSHOT_URL_PREFIX
 # Where a snapshot URL holds the ad's id.
 AD_ID_PATTERN = r"id=([0-9]+)&"
 
-_DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+# A cast alone would also accept "NaN", "1d" and hexadecimal numbers.
+_NOT_DECIMAL_PATTERN = r"[^0-9.eE+-]"
 
 # One field of an RFC 4180 record. Possessive repeats keep long fields off the regex stack.
 CSV_FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -38,7 +41,9 @@ def json_number(text: Column, sql_type: str) -> Column:
     number = text.try_cast(sql_type)
     if sql_type == "bigint":
         return number
-    return F.when(text.rlike(_DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
+    # The remainder keeps a finite number as it is and makes NaN of one that overflowed.
+    finite = F.nanvl(number % math.inf, F.lit(None))
+    return F.when(~text.rlike(_NOT_DECIMAL_PATTERN), finite)
 
 
 def blank_to_null(text: Column | str) -> Column:

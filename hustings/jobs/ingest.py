@@ -25,6 +25,7 @@ from hustings.operators.changes import (
     replace_rows_of_ads,
     rows_of_ads,
     stored_versions,
+    with_content,
 )
 from hustings.operators.responses import incomplete_polls, poll_ids
 from hustings.schemas import (
@@ -37,7 +38,13 @@ from hustings.schemas import (
     SIGHTING_LOG,
     Table,
 )
-from hustings.sources.archive import faults_of, read_sightings, sightings_of, triage_entries
+from hustings.sources.archive import (
+    distinct_sightings,
+    faults_of,
+    read_sightings,
+    sightings_of,
+    triage_entries,
+)
 from hustings.sources.scratch import Scratch
 from hustings.sources.warehouse import Transaction, Warehouse
 
@@ -79,7 +86,7 @@ def ingest_batch(
         sightings = sightings_of(entries)
         changes.append(QUARANTINED_RESPONSES, faults_of(entries))
         changes.append(AD_KEYWORDS, new_keywords(warehouse.read(AD_KEYWORDS), sightings))
-        _log_once(warehouse, changes, sightings, batch_ids)
+        _log_once(warehouse, changes, distinct_sightings(sightings), batch_ids)
 
         sighted = sightings.select("id").distinct()
         known = stored_versions(
@@ -87,7 +94,8 @@ def ingest_batch(
             rows_of_ads(warehouse.read(AD_REGIONS), sighted),
             rows_of_ads(warehouse.read(AD_DEMOGRAPHICS), sighted),
         )
-        replacements = scratch.keep(last_changes(classify_changes(sightings, known)))
+        chosen = scratch.keep(last_changes(classify_changes(sightings, known)))
+        replacements = scratch.keep(with_content(chosen, sightings))
         changes.rewrite(
             ADS,
             affected=lambda ads: ads.where(may_be_running()).unionByName(

@@ -68,7 +68,7 @@ def predict_ad_stance(warehouse: Warehouse, ads: DataFrame, labels: DataFrame) -
     """
     funders = _split_funders(ads, labels, "affiliation_brexit")
     with Scratch(warehouse.spark, "stance") as scratch, warehouse.transaction() as changes:
-        model = _train(changes, STANCE_MODEL, _funder_texts(ads), funders, scratch)
+        model = _train(changes, STANCE_MODEL, scratch.keep(_funder_texts(ads)), funders, scratch)
         scored = lookup(score_ads(ads, model), funders, "funding_entity").selectExpr(
             "id AS ad_id",
             "funding_entity",

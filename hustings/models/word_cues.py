@@ -2,7 +2,7 @@
 
 Hand-made labels are few, and most words of an ad are about its issue or its town. Only words
 whose use differs significantly between the labels are therefore kept. The model can be read by
-a labeller, and all sums are decimal, so the same input always gives the same predictions.
+a labeller, and sums are in fixed point, so the same input always gives the same predictions.
 
 *Examples* are rows with an array of distinct ``words`` and the ``weight`` of that text.
 """
@@ -25,6 +25,8 @@ SMOOTHING = 5.0
 # How many standard deviations a word's chi-square statistic must lie above chance.
 SIGNIFICANCE = 3.0
 
+_FIXED_POINT = 2.0**36
+
 
 def model_table(name: str) -> Table:
     """The table in which a model is saved: the log-odds that each word lends each label."""
@@ -38,7 +40,7 @@ def _word_rows(examples: DataFrame, *columns: str) -> DataFrame:
 
 
 def _exact_sum(value: Column) -> Column:
-    return F.sum(value.cast("decimal(28, 12)")).cast("double")
+    return F.sum(F.rint(value * _FIXED_POINT).cast("bigint")) / _FIXED_POINT
 
 
 def learn_cues(examples: DataFrame, scratch: Scratch) -> DataFrame:

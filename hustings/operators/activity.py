@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.schemas import ADS
-
 _ACTIVITY = ("active", "became_inactive", "batch_id", "uploaded")
 
 
@@ -113,5 +111,6 @@ def update_activity(
         ads.join(seen, "id", "left")
         .withColumn("timeline", timeline.scalar())
         .withColumn("final", F.aggregate("timeline", F.struct(*_ACTIVITY), after))
-        .select(*(f"final.{name}" if name in _ACTIVITY else name for name in ADS.columns))
+        .select(*(f"final.{name}" if name in _ACTIVITY else name for name in ads.columns))
+        .drop("replaced_in")
     )

@@ -1,4 +1,8 @@
-"""Change capture: which sightings alter an ad, and what the stored tables become as a result."""
+"""Change capture: which sightings alter an ad, and what the stored tables become as a result.
+
+Sightings are put in order and compared as a 64-bit hash per field, so their texts and lists stay
+out of the shuffles. Only those that turn out to matter are joined back to their content.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hustings.operators.relational import last_per_key, union_branches, with_previous
 from hustings.schemas import AD_CONTENT, AD_VERSIONS, BOUNDS, CREATIVE
-from hustings.sources.archive import ARRIVAL_ORDER
+from hustings.sources.archive import ARRIVAL_ORDER, SIGHTING_KEY, distinct_sightings
 
 # A difference in any of these makes a new version of an ad. Its times are not among them.
 COMPARED_FIELDS = (
@@ -42,6 +46,7 @@ def stored_versions(ads: DataFrame, regions: DataFrame, demographics: DataFrame)
 
     A list is no longer than it was in the one archive entry that it came from.
     """
+    ads = _with_field_hashes(ads, [name for name in COMPARED_FIELDS if name not in DISTRIBUTIONS])
     for name, rows in (("regions", regions), ("demographics", demographics)):
         share = F.struct(*DISTRIBUTIONS[name], "percentage").alias("share")
         in_order = F.sort_array(F.collect_list(F.struct("list_pos", share)))["share"]
@@ -55,41 +60,54 @@ def distribution_changed(old: Column, new: Column) -> Column:
     return F.coalesce(old, F.array()) != F.coalesce(new, F.array())
 
 
+def _with_field_hashes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Hash each field on its own, as a joint hash would not notice a value moving past a null."""
+    present = set(rows.columns)
+    missing = (name for name in fields if f"{name}_hash" not in present)
+    return rows.selectExpr("*", *(f"xxhash64({name}) AS {name}_hash" for name in missing))
+
+
+def _with_fingerprint(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``hashes``, one per field, and their joint ``digest``."""
+    columns = [f"{name}_hash" for name in fields]
+    fingerprint = (f"array({', '.join(columns)}) AS hashes", "xxhash64(hashes) AS digest")
+    return _with_field_hashes(rows, fields).selectExpr("*", *fingerprint).drop(*columns)
+
+
 def classify_changes(
     sightings: DataFrame,
     known: DataFrame | None = None,
     fields: Sequence[str] = COMPARED_FIELDS,
     responses_per_block: int = RESPONSES_PER_BLOCK,
 ) -> DataFrame:
-    """Add ``status`` (new, changed or unchanged) and ``changed_fields`` to each sighting.
+    """Add ``status`` (new, changed or unchanged) and ``changed_fields`` to each distinct sighting.
 
     A sighting is compared with the one before it, and an ad's first with its row in ``known``.
     That equals comparing with the version stored at the time: a sighting that was not stored
     did not differ from it.
     """
-
-    def differs(name: str) -> Column:
-        if name in DISTRIBUTIONS:
-            return distribution_changed(F.col(f"previous.{name}"), F.col(name))
-        return F.expr(f"previous.{name} IS DISTINCT FROM {name}")
-
     compared = with_previous(
-        sightings,
+        distinct_sightings(_with_fingerprint(sightings, fields)),
         key="id",
         order=ARRIVAL_ORDER,
         block=arrival_block(responses_per_block),
-        value=F.struct(*fields),
-        seeds=None if known is None else known.select("id", *fields),
+        values=("digest", "hashes"),
+        seeds=None if known is None else _with_fingerprint(known, fields),
     )
-    is_new = F.col("previous").isNull()
-    differences = F.concat_ws(",", *(F.when(differs(name), name) for name in fields))
-    status = F.when(is_new, "new").when(F.col("changed_fields") != "", "changed")
-    return (
-        compared.withColumn("changed_fields", differences)
-        .withColumn("status", status.otherwise("unchanged"))
-        .withColumn("changed_fields", F.expr("IF(status = 'changed', changed_fields, NULL)"))
-        .drop("previous")
+    differences = ", ".join(
+        f"IF(hashes[{place}] != previous_hashes[{place}], '{name}', NULL)"
+        for place, name in enumerate(fields)
     )
+    status = """
+        CASE
+            WHEN previous_digest IS NULL THEN 'new'
+            WHEN previous_digest = digest THEN 'unchanged'
+            ELSE 'changed'
+        END AS status
+    """
+    changed_fields = f"IF(previous_digest != digest, concat_ws(',', {differences}), NULL)"
+    classified = compared.selectExpr("*", status, f"{changed_fields} AS changed_fields")
+    return classified.drop("digest", "hashes", "previous_digest", "previous_hashes")
 
 
 def changes_only(classified: DataFrame) -> DataFrame:
@@ -97,25 +115,28 @@ def changes_only(classified: DataFrame) -> DataFrame:
     return classified.where("status != 'unchanged'")
 
 
-def last_changes(classified: DataFrame, columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
-    """Per ad, the sighting that ends up stored: the last that changed it, not the last seen."""
-    changes = changes_only(classified).select(*columns, *ARRIVAL_ORDER, "captured_at")
+def last_changes(classified: DataFrame, *columns: str) -> DataFrame:
+    """Per ad, which sighting ends up stored: the last that changed it, not the last one seen."""
+    changes = changes_only(classified).select("id", *ARRIVAL_ORDER, *columns)
     return last_per_key(changes, ["id"], ARRIVAL_ORDER)
 
 
+def with_content(chosen: DataFrame, sightings: DataFrame, *columns: str) -> DataFrame:
+    """The chosen sightings with all that the archive said, and with ``columns`` of ``chosen``."""
+    content = sightings.select(*VERSION_COLUMNS, *ARRIVAL_ORDER, "captured_at")
+    return distinct_sightings(content.join(chosen.select(*SIGHTING_KEY, *columns), [*SIGHTING_KEY]))
+
+
 def apply_changes(ads: DataFrame, replacements: DataFrame) -> DataFrame:
     """Insert or replace one row per ad, adding ``replaced_in``, the poll that did so, if any.
 
     A replaced ad waits to be published, and its activity is undecided again.
     """
-    fresh = replacements.selectExpr(
-        *AD_CONTENT,
-        "captured_at AS capture_date_time",
-        "batch_id",
-        "false AS uploaded",
-        "batch_id AS replaced_in",
+    fresh = replacements.withColumnRenamed("captured_at", "capture_date_time").selectExpr(
+        "*", "false AS uploaded", "batch_id AS replaced_in"
     )
-    return last_per_key(union_branches(ads, fresh), ["id"], ["replaced_in"])
+    versions = union_branches(ads, fresh).select(*ads.columns, "replaced_in")
+    return last_per_key(versions, ["id"], ["replaced_in"])
 
 
 def _explode_distribution(versions: DataFrame, name: str) -> DataFrame:
@@ -193,30 +214,31 @@ def number_versions(
     )
 
 
-def all_versions(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each ad's stored version and every sighting that made a later one, unnumbered.
+def version_timeline(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """When each ad's stored version and every later one were captured, without their content.
 
     A stored version has no place in the arrival order, which puts it first.
     """
+    changes = changes_only(classify_changes(sightings, stored))
     return union_branches(
-        stored.selectExpr(
-            *VERSION_COLUMNS, "capture_date_time AS captured_at", "batch_id AS stored_in"
-        ),
-        changes_only(classify_changes(sightings, stored)).select(
-            *VERSION_COLUMNS, *ARRIVAL_ORDER, "captured_at", "changed_fields"
-        ),
+        changes.select("id", *ARRIVAL_ORDER, "captured_at", "changed_fields"),
+        stored.selectExpr("id", "capture_date_time AS captured_at"),
     )
 
 
-def version_history(versions: DataFrame) -> DataFrame:
-    """The result of :func:`all_versions` with each version's number and period of validity."""
+def version_history(timeline: DataFrame, stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each version of a :func:`version_timeline` with its number, validity and content."""
     validity = {
         "valid_from": F.col("captured_at"),
         "valid_to": F.col("superseded_at"),
         "is_current": F.col("superseded_at").isNull(),
-        "batch_id": F.coalesce("batch_id", "stored_in"),
     }
-    return number_versions(versions).withColumns(validity).select(*AD_VERSIONS.columns)
+    periods = number_versions(timeline).withColumns(validity)
+    details = ("version_no", "changed_fields", *validity)
+    return union_branches(
+        stored.join(periods.where("response_id IS NULL").select("id", *details), "id"),
+        with_content(periods, sightings, *details),
+    ).select(*AD_VERSIONS.columns)
 
 
 def ignored_time_changes(sightings: DataFrame, stored: DataFrame) -> DataFrame:

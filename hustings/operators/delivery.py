@@ -77,7 +77,7 @@ def within_calendar(windows: DataFrame, calendar_end: Column) -> DataFrame:
         "first_day": F.col("delivery_start"),
         "last_day": F.least("delivery_end", calendar_end),
     }
-    return windows.where("days_running >= 1").withColumns(clipped).where("first_day <= last_day")
+    return windows.withColumns(clipped).where("delivery_end IS NOT NULL AND first_day <= last_day")
 
 
 def after_cutoff(spans: DataFrame, cutoff: date) -> DataFrame:

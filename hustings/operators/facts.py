@@ -29,7 +29,13 @@ from hustings.operators.funders import (
     resolve_affiliations,
 )
 from hustings.operators.rates import attach_fx
-from hustings.schemas import FACT_COLUMNS, IMPRESSION_MEASURES, MEASURES, SPEND_MEASURES
+from hustings.schemas import (
+    FACT_COLUMNS,
+    IMPRESSION_MEASURES,
+    LABELLED_FUNDER,
+    MEASURES,
+    SPEND_MEASURES,
+)
 
 
 def route_ads(ads: DataFrame, base_currency: str) -> DataFrame:
@@ -57,14 +63,18 @@ def calendar_spans(ads: DataFrame, rules: ReportRules) -> DataFrame:
     return within_calendar(windows, last_calendar_day(ads, rules))
 
 
-def reported_spans(ads: DataFrame, labels: DataFrame | None, rules: ReportRules) -> DataFrame:
+def reported_spans(
+    ads: DataFrame, labels: DataFrame | None, rules: ReportRules, resolve: bool = True
+) -> DataFrame:
     """One row per ad that is reported, with ``first_day``, ``last_day`` and, if given, labels.
 
     ``ads`` must be all ads, as the funder threshold and the calendar depend on every one.
+    Without ``resolve``, an ad has a row for each label row of its funder.
     """
     funders = large_funders(ads, rules.funder_threshold).select("funding_entity")
     if labels is not None:
-        funders = funders.join(resolve_affiliations(labels), "funding_entity", "left")
+        labels = resolve_affiliations(labels) if resolve else labels.select(*LABELLED_FUNDER)
+        funders = funders.join(labels, "funding_entity", "left")
     spans = after_cutoff(calendar_spans(ads, rules), rules.cutoff)
     return keep_large_funders(route_ads(spans, rules.base_currency), funders)
 
@@ -132,8 +142,8 @@ def daily_facts_unfilled(
     A missing bound stays null, and each distinct label pair of a funder gets the full measures.
     With ``repeat_labels`` so does every label row, exact repeats included.
     """
-    spans = captured_since(reported_spans(ads, None, rules), since)
-    spans = attach_affiliations(spans, labels if repeat_labels else distinct_affiliations(labels))
+    label_rows = labels if repeat_labels else distinct_affiliations(labels)
+    spans = captured_since(reported_spans(ads, label_rows, rules, resolve=False), since)
     return spread_over_days(spans, rates, rules, fill=False).select(*FACT_COLUMNS)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,7 +41,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, keys, F.min_by, order)
 
 
-def _one_per_key(rows, keys, pick, order) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[..., Column], order: Sequence[Column | str]
+) -> DataFrame:
     columns = rows.columns
     others = F.struct(*(name for name in columns if name not in keys))
     picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_row"))
@@ -65,36 +67,46 @@ def with_previous(
     key: str,
     order: Sequence[str],
     block: Column,
-    value: Column,
+    values: Sequence[str],
     seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``previous``: ``value`` in the key's preceding row, or null for its first.
+    """For each column in ``values``, add ``previous_<name>`` from the key's preceding row.
 
     This is ``lag`` without one task per key. ``block`` must cut ``order`` into consecutive
     stretches. Rows first look back within their block; then only the first and last row of each
-    block meet the key's other blocks. ``seeds`` may hold one row per key, with the columns that
-    ``value`` needs and without those of ``order``; it precedes the key's rows and is not returned.
+    block meet the key's other blocks. ``seeds`` may give each key the values that precede its
+    first row.
     """
-    in_block = Window.partitionBy(key, "_block").orderBy(*order)
-    looked_back = rows.withColumn("_block", block).withColumns(
-        {
-            "previous": F.lag(value).over(in_block),
-            "_opens": F.row_number().over(in_block) == 1,
-            "_closes": F.lead(F.lit(True)).over(in_block).isNull(),
-        }
+    window = f"OVER (PARTITION BY {key}, _block ORDER BY {', '.join(order)})"
+    within_blocks = rows.withColumn("_block", block).selectExpr(
+        "*",
+        f"row_number() {window} = 1 AS _opens",
+        f"lead(true) {window} IS NULL AS _closes",
+        *(f"lag({name}) {window} AS previous_{name}" for name in values),
     )
     if seeds is not None:
-        looked_back = union_branches(looked_back, seeds)
-    across_blocks = Window.partitionBy(key, "_block").orderBy(*order)
-    carried_in = F.when(F.col("_opens"), F.lag(value).over(across_blocks))
+        within_blocks = union_branches(within_blocks, seeds.select(key, *values))
+    across_blocks = {
+        f"previous_{name}": F.expr(f"IF(_opens, lag({name}) {window}, previous_{name})")
+        for name in values
+    }
     return (
-        looked_back.withColumn("_block", F.expr("IF(_opens OR _closes, NULL, _block)"))
-        .withColumn("previous", carried_in.otherwise(F.col("previous")))
+        within_blocks.withColumn("_block", F.expr("IF(_opens OR _closes, NULL, _block)"))
+        .withColumns(across_blocks)
         .where("_opens IS NOT NULL")
         .drop("_block", "_opens", "_closes")
     )
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions ahead of a step that costs far more than they weigh.
+
+    Adaptive execution sizes tasks by their input and would leave such a step to a few of them.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in ``order`` without sorting them in one task.
 

@@ -41,7 +41,8 @@ def top_creatives(facts: DataFrame, ads: DataFrame, min_spend: float) -> DataFra
     ``facts`` must carry ``creative_key`` and ``snapshot_url``. The address and the page shown
     are each the smallest of the group, so they need not belong to the same ad.
     """
-    totals = facts.groupBy(*_FUNDER_DAY, "creative_key").agg(
+    # Taking the smallest text makes Spark sort by the keys, so the most selective one goes first.
+    totals = facts.groupBy("creative_key", *_FUNDER_DAY).agg(
         *summed_measures(),
         *(F.min(name).alias(name) for name in ("snapshot_url", "page_id", "page_name", "ad_id")),
         F.count("*").alias("instances"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.relational import spread
+
 MAX_EDITS = 2
 
 # Names up to this length are matched by deletions, whose number grows with its square.
@@ -43,7 +45,8 @@ def _remainders(names: DataFrame) -> DataFrame:
     """A hash of each name without its characters ``i`` and ``j``, where 0 deletes nothing."""
     remainder = "concat(left(name, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))"
     return (
-        names.selectExpr("name", "explode(sequence(0, length(name))) AS j")
+        spread(names, "name")
+        .selectExpr("name", "explode(sequence(0, length(name))) AS j")
         .selectExpr("*", "explode(sequence(0, greatest(j - 1, 0))) AS i")
         .selectExpr("name", f"xxhash64({remainder}) AS signature")
     )

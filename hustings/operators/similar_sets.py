@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.functions.parsing import evaluated_once
 from hustings.operators.relational import lookup
 from hustings.sources.scratch import Scratch
 
@@ -55,7 +56,7 @@ def similar_sets(
         candidates.distinct()
         .join(side("a"), "id_a")
         .join(side("b"), "id_b")
-        .withColumn("common", F.size(F.array_intersect("a", "b")))
+        .withColumn("common", evaluated_once(F.size(F.array_intersect("a", "b"))))
         .selectExpr("id_a", "id_b", "common / (size(a) + size(b) - common) AS similarity")
         .where(F.col("similarity") >= threshold)
     )

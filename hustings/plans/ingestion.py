@@ -14,7 +14,7 @@ from hustings.operators import changes, responses
 from hustings.operators.activity import record_sightings, update_activity
 from hustings.plans.inputs import Inputs, new_warehouse, now
 from hustings.sources.archive import faults_of, read_sightings, triage_entries
-from hustings.sources.scratch import Scratch
+from hustings.sources.scratch import Scratch, materialize
 from hustings.sources.warehouse import overwrite_table
 
 AD_STORE = (
@@ -105,13 +105,15 @@ def guarded_ad_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ads are running if only complete polls may declare an unseen ad stopped."""
     inputs = Inputs(spark, data_dir)
     pages, polls = inputs.pages, inputs.polls
+    classified = materialize(_classified(inputs).select(*_SIGHTING, "id", "status"), "statuses")
+    stored = inputs.ads.select("id", "active", "became_inactive", "batch_id", "uploaded")
     ads = update_activity(
-        changes.apply_changes(inputs.ads, changes.last_changes(_classified(inputs))),
-        record_sightings(read_sightings(pages, fields=(), keep_copies=True)),
+        changes.apply_changes(stored, changes.last_changes(classified)),
+        record_sightings(classified),
         responses.landed_polls(polls, pages),
         responses.incomplete_polls(pages, polls),
     )
-    return ads.select("id", "active", "became_inactive", "batch_id")
+    return ads.drop("uploaded")
 
 
 def ignored_time_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,23 +126,25 @@ def ignored_time_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each ad and when it was valid; the full content is stored with it."""
     inputs = Inputs(spark, data_dir)
-    sightings = read_sightings(inputs.pages, keep_copies=True)
+    known = inputs.stored_versions()
     with Scratch(spark, "versions") as scratch:
-        versions = scratch.keep(changes.all_versions(inputs.stored_versions(), sightings))
-        history = changes.version_history(versions)
+        sightings = scratch.keep(read_sightings(inputs.pages, keep_copies=True))
+        timeline = scratch.keep(changes.version_timeline(known, sightings))
+        history = changes.version_history(timeline, known, sightings)
         stored = overwrite_table(new_warehouse(spark), schemas.AD_VERSIONS, history)
     validity = ("version_no", "valid_from", "valid_to", "is_current", "batch_id", "changed_fields")
     return stored.select("id", *validity, "funding_entity", "page_name", *schemas.BOUNDS)
 
 
 def _classified(inputs: Inputs) -> DataFrame:
-    return changes.classify_changes(read_sightings(inputs.pages), inputs.stored_versions())
+    sightings = read_sightings(inputs.pages, keep_copies=True)
+    return changes.classify_changes(sightings, inputs.stored_versions())
 
 
 def _merge_audience(
     inputs: Inputs, table: schemas.Table, column: str, explode: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     with Scratch(inputs.spark, column) as scratch:
-        replaced = scratch.keep(changes.last_changes(_classified(inputs), ("id", column)))
+        replaced = scratch.keep(changes.last_changes(_classified(inputs), column))
         merged = changes.replace_rows_of_ads(inputs.read(table), replaced, explode(replaced))
         return overwrite_table(new_warehouse(inputs.spark), table, merged)

@@ -31,8 +31,7 @@ def observed_spend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend as it was reported from poll to poll, instead of spread evenly over an ad's life."""
     inputs = Inputs(spark, data_dir)
     fields = ("funding_entity", "currency", "spend_lower", "spend_upper")
-    sightings = read_sightings(inputs.pages, fields, keep_copies=True)
-    return lifecycle.observed_spend_growth(inputs.ads, sightings)
+    return lifecycle.observed_spend_growth(inputs.ads, read_sightings(inputs.pages, fields))
 
 
 def ad_survival_curve(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:

@@ -10,6 +10,7 @@ from hustings.config import ReportRules
 from hustings.operators import activity, changes, delivery, facts, funders, publishing, quality
 from hustings.operators import rates as rate_operators
 from hustings.operators import reports as report_operators
+from hustings.operators.relational import lookup
 from hustings.plans.inputs import RECENT_CAPTURE, RULES, Inputs
 from hustings.sources.archive import read_sightings
 from hustings.sources.label_sheet import parse_label_sheet
@@ -34,6 +35,18 @@ def explode_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.explode_demographics(sightings)
 
 
+def distribution_changed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sighting of a stored ad, whether its two audience lists differ from the stored."""
+    inputs, lists = Inputs(spark, data_dir), tuple(changes.DISTRIBUTIONS)
+    stored = inputs.stored_versions().select("id", F.struct(*lists).alias("stored"))
+    differences = (
+        changes.distribution_changed(F.col("stored")[name], F.col(name)).alias(f"{name}_changed")
+        for name in lists
+    )
+    compared = lookup(read_sightings(inputs.pages, lists), stored, "id", how="inner")
+    return compared.select("response_id", "list_pos", "id", *differences)
+
+
 def seen_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ads that the latest logged poll saw."""
     inputs = Inputs(spark, data_dir)

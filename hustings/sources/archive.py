@@ -16,8 +16,9 @@ from hustings.functions.dates import wall_clock_timestamp
 from hustings.functions.parsing import canonical_url, extract_ad_id, json_number, json_object
 from hustings.schemas import ARCHIVE_PAGES, CREATIVE, QUARANTINED_RESPONSES
 
-# The order in which sightings reached the tracker.
-ARRIVAL_ORDER = ("batch_id", "response_id", "list_pos")
+# What identifies a sighting, and the order in which sightings reached the tracker.
+SIGHTING_KEY = ("response_id", "list_pos")
+ARRIVAL_ORDER = ("batch_id", *SIGHTING_KEY)
 
 _RESPONSE_COLUMNS = tuple(name for name in ARCHIVE_PAGES.columns if name != "body")
 
@@ -99,6 +100,11 @@ def distinct_responses(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["response_id"])
 
 
+def distinct_sightings(entries: DataFrame) -> DataFrame:
+    """Keep one copy of each entry whose response landed more than once."""
+    return entries.dropDuplicates(SIGHTING_KEY)
+
+
 def parse_pages(pages: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataFrame:
     """Parse each body into ``entries``, ``next_page`` and, if it is of no use, a ``fault``.
 
@@ -139,14 +145,14 @@ def read_sightings(
 ) -> DataFrame:
     """One row per sighting: the response's columns, ``list_pos``, the ad's id and ``fields``.
 
-    Bodies are parsed where they are read, so only the requested members are ever shuffled.
-    ``keep_copies`` saves that shuffle too where repeated responses cannot change the result.
+    Bodies are parsed where they are read and never shuffled. ``keep_copies`` also saves the
+    shuffle that removes repeated responses, for callers that they cannot mislead.
     """
-    parsed = parse_pages(pages, fields).select(*_RESPONSE_COLUMNS, "entries")
-    if not keep_copies:
-        parsed = distinct_responses(parsed)
-    entries = parsed.select(*_RESPONSE_COLUMNS, F.posexplode("entries").alias("list_pos", "entry"))
-    return flatten_ads(entries, fields).where("id IS NOT NULL").drop("entry")
+    entries = parse_pages(pages, fields).select(
+        *_RESPONSE_COLUMNS, F.posexplode("entries").alias("list_pos", "entry")
+    )
+    sightings = flatten_ads(entries, fields).where("id IS NOT NULL").drop("entry")
+    return sightings if keep_copies else distinct_sightings(sightings)
 
 
 def triage_entries(pages: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataFrame:
@@ -155,9 +161,7 @@ def triage_entries(pages: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataF
     parsed = parse_pages(pages, fields).withColumn(
         "body", F.when(F.col("fault").isNotNull() | lacks_id, F.col("body"))
     )
-    entries = distinct_responses(parsed).select(
-        "*", F.posexplode_outer("entries").alias("list_pos", "entry")
-    )
+    entries = parsed.select("*", F.posexplode_outer("entries").alias("list_pos", "entry"))
     no_ad_id = F.expr("list_pos IS NOT NULL AND id IS NULL")
     return (
         flatten_ads(entries, fields)
@@ -175,10 +179,11 @@ def triage_entries(pages: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataF
 
 
 def sightings_of(triaged: DataFrame) -> DataFrame:
-    """The sightings among triaged entries, as :func:`read_sightings` gives them."""
+    """The sightings among triaged entries, those of repeated responses included."""
     return triaged.where("id IS NOT NULL").drop("reason", "detail", "body")
 
 
 def faults_of(triaged: DataFrame) -> DataFrame:
     """The unusable responses and entries among triaged entries, with reasons and raw bodies."""
-    return triaged.where("reason IS NOT NULL").select(*QUARANTINED_RESPONSES.columns)
+    faults = triaged.where("reason IS NOT NULL").select(*QUARANTINED_RESPONSES.columns)
+    return distinct_sightings(faults)

@@ -11,10 +11,12 @@ from hustings.sources.label_sheet import SHEET_FIELDS
 
 ROWS_PER_FILE = 10_000
 
-# RFC 4180 quoting. Naming the line separator stops the parser from rewriting carriage returns.
+# RFC 4180 quoting. Left to its defaults, the parser would rewrite carriage returns inside fields
+# and swallow NUL characters next to quotes.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -31,13 +33,18 @@ def write_chunked_csv(
     writer.options(**DIALECT, quoteAll=True, maxRecordsPerFile=rows_per_file).csv(path)
 
 
-def read_typed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, table: Table, any_line_ends: bool = False
+) -> DataFrame:
     """Read CSV files as a table, failing on a wrong header or a malformed record.
 
-    CSV cannot tell empty text from null; both are read as null.
+    CSV cannot tell empty text from null; both are read as null. ``any_line_ends`` suits files
+    from elsewhere, at the price of normalising line breaks inside fields.
     """
-    reader = spark.read.schema(table.ddl).options(**DIALECT)
-    return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
+    options = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    if any_line_ends:
+        del options["lineSep"]
+    return spark.read.schema(table.ddl).options(**options).csv(path)
 
 
 def write_worklist_csv(worklist: DataFrame, path: str) -> None:

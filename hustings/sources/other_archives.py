@@ -77,5 +77,5 @@ def read_downloads(
         F.expr(layout.items[name]).try_cast(sql_type).alias(name)
         for name, sql_type in ITEM_COLUMNS.items()
     )
-    lines = read_typed_csv(spark, path, files)
+    lines = read_typed_csv(spark, path, files, any_line_ends=True)
     return lines.select(F.lit(platform).alias("platform"), "downloaded_on", *typed)

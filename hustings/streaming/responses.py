@@ -10,6 +10,7 @@ from hustings.operators.changes import (
     changes_only,
     classify_changes,
     number_versions,
+    with_content,
 )
 from hustings.operators.funders import attach_affiliations, resolve_affiliations
 from hustings.operators.relational import first_per_key, last_per_key, lookup
@@ -76,22 +77,29 @@ def stream_changes(warehouse: Warehouse, inbox: str) -> None:
         fresh = sorted(set(poll_ids(pages, "batch_id")) - set(done))
         if not fresh:
             return
+        feed, unread = warehouse.read(CHANGE_FEED), pages.where(F.col("batch_id").isin(fresh))
         with Scratch(warehouse.spark, "feed") as scratch, warehouse.transaction() as changes:
-            sightings = scratch.keep(read_sightings(pages.where(F.col("batch_id").isin(fresh))))
-            sighted = sightings.select("id").distinct()
-            history = warehouse.read(CHANGE_FEED).join(sighted, "id", "left_semi")
-            known = last_per_key(history, ["id"], ["version_no"])
-            versions = scratch.keep(changes_only(classify_changes(sightings, known)))
-            earlier = history.groupBy("id").agg(F.max("version_no").alias("earlier"))
-            numbered = lookup(number_versions(versions), earlier, "id").withColumn(
-                "version_no", F.expr("coalesce(earlier, 0) + version_no")
-            )
-            changes.append(CHANGE_FEED, numbered)
+            changes.append(CHANGE_FEED, _next_versions(feed, unread, scratch))
             changes.set_mark(_POLLS_IN_FEED, done + fresh)
 
     drain(read_inbox(warehouse.spark, inbox, ARCHIVE_PAGES), warehouse, CHANGE_FEED.name, apply)
 
 
+def _next_versions(feed: DataFrame, pages: DataFrame, scratch: Scratch) -> DataFrame:
+    sightings = scratch.keep(read_sightings(pages, keep_copies=True))
+    history = feed.join(sightings.select("id").distinct(), "id", "left_semi")
+    classified = classify_changes(sightings, last_per_key(history, ["id"], ["version_no"]))
+    verdict = ("status", "changed_fields")
+    versions = scratch.keep(
+        changes_only(classified).select("id", *ARRIVAL_ORDER, "captured_at", *verdict)
+    )
+    earlier = history.groupBy("id").agg(F.max("version_no").alias("earlier"))
+    numbered = lookup(number_versions(versions), earlier, "id").withColumn(
+        "version_no", F.expr("coalesce(earlier, 0) + version_no")
+    )
+    return with_content(numbered, sightings, "version_no", *verdict)
+
+
 def stream_new_ad_alerts(
     warehouse: Warehouse, inbox: str, ads: DataFrame, labels: DataFrame
 ) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.schemas import Table
+from hustings.sources.warehouse import Warehouse
 
 NOW = datetime(2019, 12, 12, 18, tzinfo=UTC)
 
@@ -123,6 +124,13 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict] = ()) -> DataF
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def store(warehouse: Warehouse, tables: Mapping[Table, Iterable[dict]]) -> None:
+    """Replace tables of a warehouse with the given rows."""
+    with warehouse.transaction() as changes:
+        for table, rows in tables.items():
+            changes.overwrite(table, frame(warehouse.spark, table, rows))
+
+
 def write_tables(folder: Path, tables: Mapping[Table, Iterable[dict]]) -> str:
     """Write a folder of all input tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)

@@ -69,7 +69,8 @@ def test_validation_reports_each_rule(spark, warehouse, tmp_path):
     tables = TableFolder(spark, write_tables(tmp_path / "tables", {schemas.ADS: ads}))
     validation.validate_store(warehouse, tables)
     outcomes = warehouse.mark(validation.RULES_PASSED)
-    assert [rule for rule in outcomes if not outcomes[rule]] == ["ads_complete", "stop_before_start"]
+    broken = [rule for rule, passed in outcomes.items() if not passed]
+    assert broken == ["ads_complete", "stop_before_start"]
 
 
 def test_validation_refuses_a_table_with_wrong_columns(spark, warehouse, tmp_path):

@@ -9,17 +9,16 @@ from pathlib import Path
 from hustings import schemas
 from hustings.jobs import dimensions
 from hustings.sources.label_sheet import read_label_sheet
-from hustings.sources.warehouse import overwrite_table
-from tests.rows import NOW, ad, at, day, frame, label, rate, settings, tuples
+from tests.rows import NOW, ad, at, day, frame, label, rate, settings, store, tuples
 
 
 def test_the_worklist_is_one_ordered_file_that_imports_back_unchanged(spark, warehouse):
     names = [' "Ash", North ', "Two\nlines", "Back\\slash\\", *(f"Funder {n}" for n in range(40))]
     ads = [ad(n, funding_entity=name, spend_upper=n * 7 % 43) for n, name in enumerate(names)]
     labels = [label(names[0], "green", "remain")] * 2
-    overwrite_table(warehouse, schemas.FUNDER_AFFILIATIONS, frame(spark, schemas.FUNDER_AFFILIATIONS, labels))
+    store(warehouse, {schemas.FUNDER_AFFILIATIONS: labels})
     dimensions.export_worklist(warehouse)
-    overwrite_table(warehouse, schemas.ADS, frame(spark, schemas.ADS, [*ads, ad(99)]))
+    store(warehouse, {schemas.ADS: [*ads, ad(99)]})
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         worklist = tuples(dimensions.export_worklist(warehouse))
 
@@ -36,9 +35,9 @@ def test_the_worklist_is_one_ordered_file_that_imports_back_unchanged(spark, war
     assert [line[1:] for line in lines] == [row[2:] for row in worklist]
 
 
-def test_rejected_lines_are_quarantined_and_do_not_harm_their_neighbours(spark, warehouse, tmp_path):
+def test_rejected_lines_are_quarantined_and_spare_their_neighbours(spark, warehouse, tmp_path):
     lines = [
-        '﻿"spend",name,party,stance',
+        '\ufeff"spend",name,party,stance',
         '1,Stray " quote,green,',
         "2,Kept,,leave,a note",
         "3,Short",
@@ -50,7 +49,8 @@ def test_rejected_lines_are_quarantined_and_do_not_harm_their_neighbours(spark,
     loaded = dimensions.import_labels(warehouse, sheet, NOW)
     assert tuples(loaded) == [("Kept", None, "leave", NOW.replace(tzinfo=None), 3)]
     reasons = tuples(warehouse.read(schemas.QUARANTINED_LABELS), "line_no", "reason")
-    assert dict(reasons) == {2: "broken_quoting", 4: "too_few_fields", 5: "bad_party", 6: "bad_stance"}
+    expected = {2: "broken_quoting", 4: "too_few_fields", 5: "bad_party", 6: "bad_stance"}
+    assert dict(reasons) == expected
 
 
 def test_the_latest_usable_quote_within_the_request_wins_every_time(spark, warehouse):
@@ -60,7 +60,7 @@ def test_the_latest_usable_quote_within_the_request_wins_every_time(spark, wareh
         return {"fetch_id": fetch_id, "fetched_at": at("09-10", hour), "body": body}
 
     stored = [rate("USD", "09-04", 1.0), rate("USD", "09-05", 1.0)]
-    overwrite_table(warehouse, schemas.EXCHANGE_RATES, frame(spark, schemas.EXCHANGE_RATES, stored))
+    store(warehouse, {schemas.EXCHANGE_RATES: stored})
     responses = [
         response(9, 8, {"09-04": 5, "09-05": 1.1, "09-10": 1.2, "09-11": 5}),
         response(2, 9, {"09-05": "1.3", "09-10": 0}),

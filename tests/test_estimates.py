@@ -58,7 +58,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
             list(spend_gbp_mid ORDER BY spend_gbp_mid) AS spend
         FROM ({statement("daily_facts")}) WHERE spend_gbp_mid IS NOT NULL GROUP BY ALL
     """
-    exact = {(row["month"], row["party"]): row["spend"] for row in run_sql(data_dir, sql).to_pylist()}
+    groups = run_sql(data_dir, sql).to_pylist()
+    exact = {(row["month"], row["party"]): row["spend"] for row in groups}
     estimates = spend.approx_daily_spend_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for row in estimates:

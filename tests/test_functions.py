@@ -63,7 +63,8 @@ def test_json_object_rejects_all_but_whole_objects_and_isolates_wrong_types(spar
         '{"items": [7, {"n": 2}, {"n": [3]}]}': ([None, (2,), (None,)],),
         "{}": (None,),
     }
-    cases |= dict.fromkeys(['{"items": []', '{"items": []}}', "{} {}", "[{}]", "{'a': 1}", "", None])
+    broken = ['{"items": []', '{"items": []}}', "{} {}", "[{}]", "{'a': 1}", "", None]
+    cases |= dict.fromkeys(broken)
     schema = "struct<items:array<struct<n:int>>>"
     assert_maps(spark, lambda value: parsing.json_object(value, schema), cases)
 

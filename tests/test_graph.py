@@ -21,7 +21,7 @@ def graph(chain_length: int) -> list[tuple[str, str]]:
     random = Random(5)
     chain = random.sample([f"c{n}" for n in range(chain_length)], chain_length)
     links = {(node, f"step{place + side}") for place, node in enumerate(chain) for side in (0, 1)}
-    links |= {(name, "hub") for name in ["", "￿", "\U0001d518", *map(str, range(200))]}
+    links |= {(name, "hub") for name in ["", "\uffff", "\U0001d518", *map(str, range(200))]}
     links |= {(f"r{random.randrange(40)}", f"p{random.randrange(30)}") for _ in range(55)}
     return sorted(links)
 
@@ -49,9 +49,9 @@ def test_components_are_exact_when_no_task_sees_more_than_a_few_edges(spark):
 
 
 @pytest.mark.parametrize(("chain_length", "links_per_task"), [(500, 2000), (8, 6)])
-def test_nearest_sources_are_exact_inside_tasks_and_across_them(spark, chain_length, links_per_task):
+def test_nearest_sources_are_exact_within_and_across_tasks(spark, chain_length, links_per_task):
     links = graph(chain_length)
-    sources = ["c1", "c5", "￿", "\U0001d518", *(f"r{n}" for n in range(0, 40, 5)), "absent"]
+    sources = ["c1", "c5", "\uffff", "\U0001d518", *(f"r{n}" for n in range(0, 40, 5)), "absent"]
     reach = {source: distances_from(source, links) for source in sources}
     expected = []
     for node in sorted(dict(links).keys() - set(sources)):

@@ -86,7 +86,10 @@ def test_details_follow_their_ad_but_keywords_keep_their_first_poll(all_at_once)
 
 def test_faults_are_quarantined_with_their_raw_bodies(all_at_once):
     faults = tuples(all_at_once.read(schemas.QUARANTINED_RESPONSES), "reason", "list_pos", "body")
-    assert faults == [("error_response", None, PAGES[-1]["body"]), ("no_ad_id", 1, PAGES[3]["body"])]
+    assert faults == [
+        ("error_response", None, PAGES[-1]["body"]),
+        ("no_ad_id", 1, PAGES[3]["body"]),
+    ]
 
 
 def test_setting_up_again_neither_empties_nor_doubles_a_table(spark, all_at_once):

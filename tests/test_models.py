@@ -110,7 +110,8 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, awkward_dir,
     result = result.set_index("ad_id").sort_index()
     assert list(result.index) == list(profiles.index)
     means = profiles.groupby(result["segment"]).transform("mean")
-    np.testing.assert_allclose(result["distance"], np.linalg.norm(profiles - means, axis=1), atol=1e-9)
+    distances = np.linalg.norm(profiles - means, axis=1)
+    np.testing.assert_allclose(result["distance"], distances, atol=1e-9)
     assert (result["distance"] ** 2).sum() < 0.4 * ((profiles - profiles.mean()) ** 2).sum().sum()
     sizes = tuples(warehouse.read(segments.AUDIENCE_SEGMENTS), "segment", "ad_count")
     assert dict(sizes) == result["segment"].value_counts().to_dict()
@@ -135,8 +136,9 @@ def test_spend_estimates_are_finite_even_from_a_single_example(spark, warehouse)
         ad(5, impressions_upper=2**63 - 1, spend_upper=0),
     ]
     estimates = missing_spend.impute_missing_spend(warehouse, frame(spark, schemas.ADS, rows))
-    splits = ["train", "missing", "missing", "test"]
-    assert [row[2:] for row in tuples(estimates)] == [(split, pytest.approx(99)) for split in splits]
+    _, _, splits, amounts = zip(*tuples(estimates))
+    assert splits == ("train", "missing", "missing", "test")
+    assert amounts == pytest.approx([99] * 4)
 
 
 def test_the_forecast_beats_repeating_the_last_day_on_a_held_out_week(sample):
@@ -152,8 +154,9 @@ def test_steady_spend_is_forecast_to_go_on_and_later_facts_are_not_seen(spark):
     rows = [("Steady", origin - timedelta(days=ago), None, 50.0) for ago in range(90)]
     rows += [("Gone", day("08-25"), None, 9.0), ("Blank", origin, None, None)]
     rows += [("Steady", day("11-21"), None, 1e6), (None, origin, None, 5.0)]
-    schema = "funding_entity string, delivery_day date, affiliation_party string, spend_gbp_mid double"
-    predicted = forecast.forecast_funder_spend(spark.createDataFrame(rows, schema), origin)
+    keys = "funding_entity string, delivery_day date, affiliation_party string"
+    facts = spark.createDataFrame(rows, f"{keys}, spend_gbp_mid double")
+    predicted = forecast.forecast_funder_spend(facts, origin)
     by_funder = defaultdict(list)
     for funder, amount in tuples(predicted, "funding_entity", "forecast_spend"):
         by_funder[funder].append(amount)

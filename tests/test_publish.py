@@ -13,18 +13,11 @@ from hustings import schemas
 from hustings.config import ReportRules
 from hustings.jobs import publish
 from hustings.operators.quality import DataQualityError
-from hustings.sources.warehouse import Warehouse
-from tests.rows import ad, day, frame, label, rate, tuples
+from tests.rows import ad, day, frame, label, rate, store, tuples
 
 RULES = ReportRules(as_of=day("09-10"))
 
 
-def store(warehouse: Warehouse, tables: dict) -> None:
-    with warehouse.transaction() as changes:
-        for table, rows in tables.items():
-            changes.overwrite(table, frame(warehouse.spark, table, rows))
-
-
 def region(ad_id: int, place: int, name: str, batch_id: int, uploaded: bool = False) -> dict:
     values = (ad_id, place, name, 0.5, batch_id, uploaded)
     return dict(zip(schemas.AD_REGIONS.columns, values))
@@ -86,7 +79,7 @@ def test_a_new_audience_list_replaces_the_published_one_exactly_once(warehouse,
 
 
 def test_any_text_survives_a_transfer_in_files_of_limited_length(spark, warehouse):
-    marks = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "﻿", " ", "👉"]
+    marks = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "\u2028", "👉"]
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(marks, repeat=size)]
     texts += ["None", "null", "id", "\\N", "é" * 200_000]
     ads = [

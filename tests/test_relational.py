@@ -30,10 +30,11 @@ def skewed(spark):
 def test_with_previous_equals_lag_over_the_whole_key(spark, skewed, block_size):
     block = F.expr(f"struct(batch_id, response_id div {block_size})")
     seeds = spark.range(-5, 5).selectExpr("id", "id + 100 AS value")
-    result = with_previous(skewed, "id", ARRIVAL_ORDER, block, F.col("value"), seeds)
+    result = with_previous(skewed, "id", ARRIVAL_ORDER, block, ["value"], seeds)
     lag = F.lag("value").over(Window.partitionBy("id").orderBy(*ARRIVAL_ORDER))
     seeded = skewed.unionByName(seeds, allowMissingColumns=True)
-    assert_same_rows(result, seeded.withColumn("previous", lag).where("batch_id IS NOT NULL"))
+    expected = seeded.withColumn("previous_value", lag).where("batch_id IS NOT NULL")
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
@@ -45,7 +46,7 @@ def test_versions_are_numbered_across_blocks(skewed, block_size):
     assert_same_rows(number_versions(skewed, block_size).select(expected.columns), expected)
 
 
-def test_rows_are_numbered_across_ranges(skewed):
+def test_rows_are_numbered_across_ranges(spark, skewed):
     order = ["value", *ARRIVAL_ORDER]
     expected = skewed.select(F.row_number().over(Window.orderBy(*order)).cast("bigint"), "*")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

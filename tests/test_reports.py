@@ -44,7 +44,12 @@ ADS = [
     spending(14, "A", "09-05", "09-05", None, None),
 ]
 RATES = [rate("USD", "09-06", 1.25), rate("USD", "09-09", 1.25)]
-LABELS = [label(None, "snp"), label("B"), label("A", "green", "remain"), label("A", "labour", "leave")]
+LABELS = [
+    label(None, "snp"),
+    label("B"),
+    label("A", "green", "remain"),
+    label("A", "labour", "leave"),
+]
 
 
 def inputs(spark, ads=ADS, rates=RATES, labels=LABELS) -> reports.ReportInputs:

@@ -73,7 +73,8 @@ def shuffled_uploads() -> list[list[dict]]:
 
 def test_polls(spark, warehouse, data_dir, run_stream):
     landed = Inputs(spark, data_dir)
-    adopt_tables(warehouse, landed, [*AD_STORE, schemas.EXCHANGE_RATES, schemas.FUNDER_AFFILIATIONS])
+    stored = [*AD_STORE, schemas.EXCHANGE_RATES, schemas.FUNDER_AFFILIATIONS]
+    adopt_tables(warehouse, landed, stored)
     records = TABLES[schemas.POLL_BATCHES]
     run_stream(
         lambda store, folder: polls.stream_polls(store, folder, landed, RULES),
@@ -90,9 +91,9 @@ def test_change_feed(run_stream):
 
 
 def test_new_ad_alerts(spark, data_dir, run_stream):
-    known = Inputs(spark, data_dir)
+    ads, _, labels = Inputs(spark, data_dir).report_inputs()
     run_stream(
-        lambda store, folder: responses.stream_new_ad_alerts(store, folder, known.ads, known.labels),
+        lambda store, folder: responses.stream_new_ad_alerts(store, folder, ads, labels),
         schemas.ARCHIVE_PAGES,
         whole_polls(),
         responses.NEW_AD_ALERTS,
