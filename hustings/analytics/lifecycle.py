@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.dates import date_range, to_day
 from hustings.functions.ranges import best_estimate
-from hustings.operators.activity import numbered_deciding_polls
+from hustings.operators.activity import number_polls
 from hustings.operators.changes import arrival_block
 from hustings.operators.delivery import with_delivery
 from hustings.operators.funders import attach_affiliations, resolve_affiliations
@@ -37,8 +37,7 @@ def _sightings_per_poll(sighting_log: DataFrame) -> DataFrame:
 
 def poll_churn(sighting_log: DataFrame, polls: DataFrame) -> DataFrame:
     """Per poll, the ads it saw and saw first; per deciding poll, also those it kept and lost."""
-    poll_numbers = numbered_deciding_polls(polls).select("batch_id", "poll_no")
-    polls = polls.selectExpr("id AS batch_id").join(poll_numbers, "batch_id", "left")
+    polls = number_polls(polls).drop("start_time")
     by_poll = Window.partitionBy("ad_id").orderBy("batch_id")
     last_seen = F.max("poll_no").over(by_poll.rowsBetween(Window.unboundedPreceding, -1))
     counts = (
@@ -68,8 +67,10 @@ def poll_churn(sighting_log: DataFrame, polls: DataFrame) -> DataFrame:
 def ad_activity_spells(sighting_log: DataFrame, polls: DataFrame, ads: DataFrame) -> DataFrame:
     """Each run of consecutive deciding polls that all saw an ad, and when it began and ended."""
     logged_through = sighting_log.agg(F.max("batch_id")).scalar()
-    deciding = numbered_deciding_polls(polls).withColumn(
-        "missed_at", F.when(F.col("next_batch_id") <= logged_through, F.col("next_start_time"))
+    deciding = (
+        number_polls(polls)
+        .where(F.col("poll_no").isNotNull() & (F.col("batch_id") <= logged_through))
+        .withColumn("missed_at", F.lead("start_time").over(Window.orderBy("poll_no")))
     )
     by_poll = Window.partitionBy("ad_id").orderBy("poll_no")
     spells = (

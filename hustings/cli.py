@@ -55,21 +55,15 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 def cycle(spark: SparkSession, args: Namespace) -> None:
     """Run all six jobs, or resume an interrupted run."""
-    landed = TableFolder(spark, args.landed)
-    run_cycle(Warehouse(spark, args.warehouse), landed, args.rules, args.now)
+    warehouse, landed = Warehouse(spark, args.warehouse), TableFolder(spark, args.landed)
+    run_cycle(warehouse, landed, args.rules, args.now, **_ingest_options(args))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Apply the landed polls to the store."""
-    landed = TableFolder(spark, args.landed)
+    warehouse, landed = Warehouse(spark, args.warehouse), TableFolder(spark, args.landed)
     pages = read_ad_pages(spark, args.json) if args.json else landed.read(schemas.ARCHIVE_PAGES)
-    ingest_batch(
-        Warehouse(spark, args.warehouse),
-        pages,
-        landed.read(schemas.POLL_BATCHES),
-        finished_only=args.finished_only,
-        guard_incomplete=args.guard_incomplete,
-    )
+    ingest_batch(warehouse, pages, landed.read(schemas.POLL_BATCHES), **_ingest_options(args))
 
 
 def export_worklist(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +115,12 @@ def validate(spark: SparkSession, args: Namespace) -> None:
         raise DataQualityError(f"broken rules: {', '.join(broken)}")
 
 
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the table versions that may be deleted once no job or reader is running."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders():
+        print(folder)
+
+
 def stream_polls(spark: SparkSession, args: Namespace) -> None:
     """Apply the finished polls whose records are in an inbox, and refresh the reports."""
     landed = TableFolder(spark, args.landed)
@@ -154,6 +154,10 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _ingest_options(args: Namespace) -> dict[str, bool]:
+    return {"finished_only": args.finished_only, "guard_incomplete": args.guard_incomplete}
+
+
 def build_parser() -> ArgumentParser:
     """The command line: general options, then one command with its arguments."""
     parser = ArgumentParser(prog="hustings", description=__doc__)
@@ -171,13 +175,14 @@ def build_parser() -> ArgumentParser:
 
     add(bootstrap, "warehouse", "landed")
     add(adopt, "warehouse", "source")
-    add(cycle, "warehouse", "landed")
-    options = add(ingest, "warehouse", "landed")
-    options.add_argument("--json", metavar="PATH", help="read the responses from JSON lines")
-    options.add_argument("--finished-only", action="store_true", help="skip unfinished polls")
-    options.add_argument(
-        "--guard-incomplete", action="store_true", help="let only complete polls stop unseen ads"
-    )
+    cycle_options = add(cycle, "warehouse", "landed")
+    ingest_options = add(ingest, "warehouse", "landed")
+    ingest_options.add_argument("--json", metavar="PATH", help="read responses from JSON lines")
+    for options in (cycle_options, ingest_options):
+        options.add_argument("--finished-only", action="store_true", help="skip unfinished polls")
+        options.add_argument(
+            "--guard-incomplete", action="store_true", help="let only complete polls stop ads"
+        )
     add(export_worklist, "warehouse")
     add(refresh_rates, "warehouse", "landed")
     add(import_labels, "warehouse", "sheet")
@@ -186,6 +191,7 @@ def build_parser() -> ArgumentParser:
     add(refresh_reports, "warehouse")
     add(update_facts, "warehouse")
     add(validate, "warehouse")
+    add(unused_folders, "warehouse")
     add(stream_polls, "warehouse", "inbox", "landed")
     add(stream_responses, "warehouse", "inbox")
     add(stream_uploads, "warehouse", "inbox")

@@ -66,6 +66,8 @@ def json_object(text: Column | str, schema: str) -> Column:
     cut-off one. The text is therefore nested in an envelope whose last member is reached only
     if all that comes before is sound. A value of an unexpected type would cost the whole list
     around it, so those rare documents are read again as a variant, where it costs only itself.
+
+    Like :func:`evaluated_once`, the result must be selected as a column of its own.
     """
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
     envelope_schema = f"value {schema}, closed boolean, mistyped string"

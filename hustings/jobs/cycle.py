@@ -23,16 +23,21 @@ CYCLE_PROGRESS = "cycle"
 
 
 def run_cycle(
-    warehouse: Warehouse, landed: TableFolder, rules: ReportRules, now: datetime
+    warehouse: Warehouse,
+    landed: TableFolder,
+    rules: ReportRules,
+    now: datetime,
+    **ingest_options: bool,
 ) -> DataFrame:
     """Run all stages in order, each reading what the earlier ones wrote; return the daily totals.
 
     A stage that fails stops the later ones. The next run for the same reporting day carries on
     after the last finished stage, while a run after a complete cycle starts a new one.
+    ``ingest_options`` are those of :func:`ingest_batch`.
     """
     stages = {
         "ingest": lambda: ingest_batch(
-            warehouse, landed.read(ARCHIVE_PAGES), landed.read(POLL_BATCHES)
+            warehouse, landed.read(ARCHIVE_PAGES), landed.read(POLL_BATCHES), **ingest_options
         ),
         "export_worklist": lambda: export_worklist(warehouse),
         "refresh_rates": lambda: refresh_rates(warehouse, landed.read(RATE_RESPONSES)),

@@ -12,24 +12,18 @@ from pyspark.sql import functions as F
 _ACTIVITY = ("active", "became_inactive", "batch_id", "uploaded")
 
 
-def deciding_polls(polls: DataFrame) -> DataFrame:
-    """The polls whose results say which ads were running."""
-    return polls.where("active_only AND end_time IS NOT NULL")
+def is_deciding() -> Column:
+    """Whether a poll's results say which ads were running."""
+    return F.expr("active_only AND end_time IS NOT NULL")
 
 
-def numbered_deciding_polls(polls: DataFrame) -> DataFrame:
-    """Deciding polls as ``batch_id`` with a gapless ``poll_no`` and their successor's id and start.
+def number_polls(polls: DataFrame) -> DataFrame:
+    """Each poll's ``batch_id`` and start, with a gapless ``poll_no`` if it is deciding.
 
     The window is global, over one row per poll.
     """
-    in_order = Window.orderBy("id")
-    return deciding_polls(polls).select(
-        F.col("id").alias("batch_id"),
-        "start_time",
-        F.row_number().over(in_order).alias("poll_no"),
-        F.lead("id").over(in_order).alias("next_batch_id"),
-        F.lead("start_time").over(in_order).alias("next_start_time"),
-    )
+    poll_no = F.when(is_deciding(), F.count_if(is_deciding()).over(Window.orderBy("id")))
+    return polls.select(F.col("id").alias("batch_id"), "start_time", poll_no.alias("poll_no"))
 
 
 def latest_batch(polls: DataFrame) -> DataFrame:
@@ -85,7 +79,7 @@ def update_activity(
         polls: The polls to apply. They travel to every task as one list, an entry per poll.
         incomplete: Ids of polls that may confirm ads but not stop the ones that they missed.
     """
-    deciding = deciding_polls(polls).withColumn("stops_ads", F.lit(True))
+    deciding = polls.where(is_deciding()).withColumn("stops_ads", F.lit(True))
     if incomplete is not None:
         flagged = deciding.join(incomplete.selectExpr("id", "true AS cut_short"), "id", "left")
         deciding = flagged.withColumn("stops_ads", F.col("cut_short").isNull())

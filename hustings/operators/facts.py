@@ -29,6 +29,7 @@ from hustings.operators.funders import (
     resolve_affiliations,
 )
 from hustings.operators.rates import attach_fx
+from hustings.operators.relational import fan_out
 from hustings.schemas import (
     FACT_COLUMNS,
     IMPRESSION_MEASURES,
@@ -166,8 +167,7 @@ def daily_demographic_facts(
     last, so that no join has to shuffle them.
     """
     spans = after_cutoff(calendar_spans(ads, rules), rules.cutoff).where("currency IS NOT NULL")
-    groups = attach_demographics(
-        attach_affiliations(captured_since(spans, since), labels), demographics
-    )
+    spans = attach_affiliations(captured_since(spans, since), labels)
+    groups = attach_demographics(fan_out(spans, "ad_id"), fan_out(demographics, "ad_id"))
     facts = spread_over_days(groups, rates, rules, fill=False)
     return weight_measures(facts, F.col("percentage")).select(*FACT_COLUMNS, "age", "gender")

@@ -98,7 +98,7 @@ def with_previous(
     )
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all shuffle partitions ahead of a step that costs far more than they weigh.
 
     Adaptive execution sizes tasks by their input and would leave such a step to a few of them.

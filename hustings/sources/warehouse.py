@@ -10,13 +10,14 @@ may write to a warehouse.
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ CONCURRENT_WRITES = 8
 
 @dataclass(frozen=True)
 class Commit:
-    """The state of a warehouse after one job."""
+    """The state of a warehouse after one job. Folders are relative to its root, or full URIs."""
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -55,18 +56,29 @@ class Warehouse:
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table now, for readers outside this library."""
-        return list(self._head.folders.get(table.name, ()))
+        listed = self._head.folders.get(table.name, ())
+        return [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in listed]
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows; none if it has never been written."""
         return _read_folders(self.spark, table, self.folders(table))
 
+    def unused_folders(self) -> list[str]:
+        """The table versions that the latest commit no longer needs, for a retention job."""
+        in_use = {tuple(path.split("/")[:2]) for path in chain(*self._head.folders.values())}
+        return [
+            f"{self.root}/{table}/{version}"
+            for table in self._head.folders
+            for version in self.files.names(f"{self.root}/{table}")
+            if (table, version) not in in_use
+        ]
+
     def mark(self, name: str, default: Any = None) -> Any:
         """A value that a job committed together with its tables."""
         return self._head.marks.get(name, default)
 
     def new_folder(self, name: str) -> str:
-        """An unused path for the next version of a table, export or model."""
+        """An unused path for the next version of a table or an export."""
         return f"{self.root}/{name}/{self._head.number + 1:06d}-{uuid.uuid4().hex}"
 
     @contextmanager
@@ -101,7 +113,8 @@ class Transaction:
     def create(self, table: Table, folders: Sequence[str] = ()) -> None:
         """Create a table unless it exists: empty, or from Parquet data that stays where it is."""
         if not self._warehouse.has(table):
-            self._start(table, lambda: list(folders))
+            adopted = [Files(self._warehouse.spark, path).qualified(path) for path in folders]
+            self._start(table, lambda: adopted)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a table."""
@@ -136,7 +149,10 @@ class Transaction:
 
     def applied_to(self, base: Commit) -> Commit:
         """Wait for all writes and return the state that they lead to."""
-        written = {name: write.result() for name, write in self._writes.items()}
+        written = {
+            name: [path.removeprefix(f"{self._warehouse.root}/") for path in write.result()]
+            for name, write in self._writes.items()
+        }
         return Commit(base.number + 1, base.folders | written, base.marks | self._marks)
 
     def _start(self, table: Table, write: Callable[[], list[str]]) -> None:
@@ -166,7 +182,7 @@ class Transaction:
         return [
             path
             for path in self._warehouse.folders(table)
-            if not path.startswith(home) or posixpath.relpath(path, home) in hit
+            if not path.startswith(home) or path.removeprefix(home) in hit
         ]
 
 

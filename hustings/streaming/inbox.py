@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.operators.responses import poll_ids
 from hustings.schemas import Table
 from hustings.sources.files import Files
 from hustings.sources.scratch import Scratch
@@ -46,16 +48,18 @@ def replay(rows: DataFrame, poll: str, deliveries: int = REPLAY_DELIVERIES) -> I
     """Backfill from a stored table: land it in a new inbox, yielding that after each delivery.
 
     Deliveries cover ascending ranges of the column ``poll``, so polls arrive whole and in order.
-    The inbox is removed when the iteration ends.
+    An empty table makes one empty delivery. The inbox is removed when the iteration ends.
     """
-    polls = rows.agg(F.expr(f"struct(min({poll}) AS first, max({poll}) + 1 AS end)")).scalar()
-    delivery = F.width_bucket(F.col(poll), polls["first"], polls["end"], deliveries)
+    polls = poll_ids(rows, poll)
+    per_delivery = max(math.ceil(len(polls) / deliveries), 1)
+    later_starts = polls[per_delivery::per_delivery]
+    delivery = sum(((F.col(poll) >= start).cast("int") for start in later_starts), F.lit(0))
     with Scratch(rows.sparkSession, "replay") as scratch:
         staged, inbox = f"{scratch.path}/staged", f"{scratch.path}/inbox"
         rows.withColumn("delivery", delivery).write.parquet(staged, partitionBy="delivery")
         files = Files(rows.sparkSession, scratch.path)
         files.make_folder(inbox)
-        folders = (name.partition("=") for name in files.names(staged))
-        for number in sorted(int(value) for key, _, value in folders if key == "delivery"):
-            files.rename(f"{staged}/delivery={number}", f"{inbox}/{number}")
+        for number in range(len(later_starts) + 1):
+            if polls:
+                files.rename(f"{staged}/delivery={number}", f"{inbox}/{number}")
             yield inbox

@@ -69,6 +69,16 @@ def test_a_rewrite_leaves_unaffected_partitions_where_they_are(spark, warehouse)
     assert [row[0] for row in tuples(warehouse.read(DECADES))] == [*range(15), *range(16, 30), 40]
 
 
+def test_a_warehouse_can_be_moved_and_lists_its_superseded_versions(spark, warehouse, tmp_path):
+    overwrite_table(warehouse, NUMBERS, spark.range(1))
+    superseded = warehouse.folders(NUMBERS)
+    overwrite_table(warehouse, NUMBERS, spark.range(2))
+    overwrite_table(warehouse, DECADES, spark.range(20))
+    assert warehouse.unused_folders() == superseded
+    moved = Path(warehouse.root).rename(tmp_path / "moved")
+    assert Warehouse(spark, str(moved)).read(NUMBERS).count() == 2
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     other = Scratch(spark, "other")
     kept = other.keep(spark.range(3))
