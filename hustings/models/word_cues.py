@@ -1,8 +1,9 @@
 """A naive Bayes text classifier whose model is a table of telling words.
 
-Hand-made labels are few, and most words of an ad are about its issue or its town. Only words
-whose use differs significantly between the labels are therefore kept. The model can be read by
-a labeller, and sums are in fixed point, so the same input always gives the same predictions.
+Hand-made labels are few, and most words of an ad are about its issue or its town. A word's
+evidence is therefore shrunk by the part of its differences between labels that chance would
+explain, which removes most words altogether. The model can be read by a labeller, and sums are
+in fixed point, so the same input always gives the same predictions.
 
 *Examples* are rows with an array of distinct ``words`` and the ``weight`` of that text.
 """
@@ -22,8 +23,8 @@ PRIOR = ""
 # How many examples' worth of the overall rate each label's rate of a word is blended with.
 SMOOTHING = 5.0
 
-# How many standard deviations a word's chi-square statistic must lie above chance.
-SIGNIFICANCE = 3.0
+# A word must have more weight than this, so that a single funder's own names teach nothing.
+MIN_USES = 1.001
 
 _FIXED_POINT = 2.0**36
 
@@ -67,32 +68,36 @@ def learn_cues(examples: DataFrame, scratch: Scratch) -> DataFrame:
     chi_square = F.expr(
         "aggregate(cells, 0D, (sum, c) -> sum + pow(c.seen - c.expected, 2) / c.expected)"
     )
-    freedom = F.size("cells") - 1
     is_prior = F.col("word") == PRIOR
     blended_rate = (F.col("seen") + SMOOTHING * F.col("rate")) / (F.col("size") + SMOOTHING)
-    odds = F.when(is_prior, F.expr("seen / total")).otherwise(blended_rate / F.col("rate"))
+    evidence = F.col("beyond_chance") * F.log(blended_rate / F.col("rate"))
     return (
-        usage.where("total > 0")
+        usage.where(is_prior | (F.col("total") > MIN_USES))
         .withColumn("sizes", sizes)
         .withColumn("rate", F.expr("total / sizes.total"))
         .selectExpr("word", "total", "rate", cells)
-        .where(is_prior | (chi_square > freedom + SIGNIFICANCE * F.sqrt(2 * freedom)))
-        .selectExpr("word", "total", "rate", "inline(cells)")
-        .select("word", "label", F.log(odds).alias("cue"))
+        .withColumn("beyond_chance", 1 - F.try_divide(F.size("cells") - 1, chi_square))
+        .where(is_prior | (F.col("beyond_chance") > 0))
+        .selectExpr("*", "inline(cells)")
+        .withColumn("cue", F.when(is_prior, F.expr("ln(seen / total)")).otherwise(evidence))
+        .select("word", "label", "cue")
     )
 
 
 def apply_cues(examples: DataFrame, key: str, model: DataFrame) -> DataFrame:
     """Per ``key``, the likeliest label of its examples as ``predicted``, and a ``confidence``."""
+    labels = sorted(row["label"] for row in model.where(F.col("word") == PRIOR).collect())
+    by_label = F.expr("sort_array(collect_list(struct(label, cue))).cue AS cues")
     scores = (
-        lookup(_word_rows(examples, key), model, "word", how="inner")
-        .groupBy(key, "label")
-        .agg(_exact_sum(F.expr("weight * cue")).alias("score"))
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(struct(score, label)), false) AS ranked"))
+        F.struct(_exact_sum(F.expr(f"weight * cues[{place}]")), F.lit(label))
+        for place, label in enumerate(labels)
     )
-    return scores.selectExpr(
-        key,
-        "ranked[0].label AS predicted",
-        "1 / aggregate(ranked, 0D, (sum, r) -> sum + exp(r.score - ranked[0].score)) AS confidence",
+    typed = F.array(*scores).cast("array<struct<score:double,label:string>>")
+    odds = "aggregate(scores, 0D, (sum, rival) -> sum + exp(rival.score - best.score))"
+    return (
+        lookup(_word_rows(examples, key), model.groupBy("word").agg(by_label), "word", how="inner")
+        .groupBy(key)
+        .agg(typed.alias("scores"))
+        .withColumn("best", F.array_max("scores"))
+        .selectExpr(key, "best.label AS predicted", f"1 / {odds} AS confidence")
     )

@@ -45,16 +45,16 @@ def stream_publish_ads(warehouse: Warehouse, inbox: str) -> None:
 
 def stream_funder_totals(warehouse: Warehouse, inbox: str, threshold: int) -> None:
     """Keep :data:`FUNDER_TOTALS` current by adding and withdrawing only the ads that changed."""
+    contributions = read_inbox(warehouse.spark, inbox, PUBLISHED_ADS).selectExpr(
+        "id",
+        "batch_id",
+        "funding_entity",
+        "1L AS ad_count",
+        "IF(active, 1L, 0L) AS active_ads",
+        "coalesce(spend_upper, 0) AS spend",
+    )
 
-    def apply(uploads: DataFrame) -> None:
-        arrived = uploads.selectExpr(
-            "id",
-            "batch_id",
-            "funding_entity",
-            "1L AS ad_count",
-            "IF(active, 1L, 0L) AS active_ads",
-            "coalesce(spend_upper, 0) AS spend",
-        )
+    def apply(arrived: DataFrame) -> None:
         differences = _differences(warehouse.read(AD_CONTRIBUTIONS), drop_superseded(arrived))
         totals = (
             union_branches(warehouse.read(FUNDER_TOTALS), differences)
@@ -67,7 +67,7 @@ def stream_funder_totals(warehouse: Warehouse, inbox: str, threshold: int) -> No
             changes.overwrite(FUNDER_TOTALS, totals.withColumn("is_large", is_large))
             _upsert(changes, AD_CONTRIBUTIONS, arrived)
 
-    drain(read_inbox(warehouse.spark, inbox, PUBLISHED_ADS), warehouse, FUNDER_TOTALS.name, apply)
+    drain(contributions, warehouse, FUNDER_TOTALS.name, apply)
 
 
 def _upsert(changes: Transaction, table: Table, uploads: DataFrame) -> None:
