@@ -76,11 +76,11 @@ def audience_groups(demographics: DataFrame) -> list[Row]:
 
 def audience_vectors(shares: DataFrame, groups: list[Row], *keys: str) -> DataFrame:
     """Per key, a ``vector`` with the summed ``weight`` of each of ``groups``."""
-    sums = (
-        sum_or_zero(F.when((F.col("age") == age) & (F.col("gender") == gender), F.col("weight")))
-        for age, gender in groups
-    )
-    return shares.groupBy(*keys).agg(F.array(*sums).cast("array<double>").alias("vector"))
+    known = F.lit([list(group) for group in groups]).cast("array<array<string>>")
+    placed = shares.withColumn("place", F.array_position(known, F.array("age", "gender")))
+    sums = ", ".join(f"sum(IF(place = {place + 1}, weight, 0))" for place in range(len(groups)))
+    vector = F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>) AS vector")
+    return placed.where("weight IS NOT NULL").groupBy(*keys).agg(vector)
 
 
 def similar_audience_funders(ads: DataFrame, demographics: DataFrame, count: int = 5) -> DataFrame:

@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.config import ReportRules
@@ -35,6 +35,7 @@ _ARGUMENT_HELP = {
     "source": "a folder of existing tables, each called <name>.parquet",
     "sheet": "the hand-edited CSV file",
     "inbox": "the folder into which deliveries of Parquet files are moved",
+    "statement": "for example: SELECT * FROM daily_totals",
 }
 
 
@@ -147,9 +148,18 @@ def query(spark: SparkSession, args: Namespace) -> None:
     """Answer a named query over a warehouse or a folder of tables."""
     answer = named_queries()[args.name]
     options = {"rules": args.rules} if "rules" in inspect.signature(answer).parameters else {}
-    result = answer(spark, args.tables, **options)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(answer(spark, args.tables, **options), args.output)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement over the tables of a warehouse."""
+    Warehouse(spark, args.warehouse).create_views()
+    _deliver(spark.sql(args.statement), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
@@ -195,10 +205,11 @@ def build_parser() -> ArgumentParser:
     add(stream_polls, "warehouse", "inbox", "landed")
     add(stream_responses, "warehouse", "inbox")
     add(stream_uploads, "warehouse", "inbox")
-    options = add(query)
-    options.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
-    options.add_argument("tables", help="a warehouse, or a folder of <name>.parquet tables")
-    options.add_argument("--output", help="a new folder for the result (default: show some rows)")
+    query_options = add(query)
+    query_options.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
+    query_options.add_argument("tables", help="a warehouse, or a folder of <name>.parquet tables")
+    for options in (query_options, add(sql, "warehouse", "statement")):
+        options.add_argument("--output", help="a new folder for the result (default: show rows)")
     return parser
 
 

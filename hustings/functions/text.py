@@ -29,7 +29,8 @@ def phrases(word_list: Column, length: int = 3) -> Column:
 
 def text_digest(*columns: str) -> Column:
     """A 32-byte stand-in for long texts in a shuffle; it tells null from empty text."""
-    return F.unhex(F.sha2(F.to_json(F.array(*columns)), 256))
+    framed = ", ".join(f"coalesce(octet_length({name}) || ':' || {name}, '-')" for name in columns)
+    return F.expr(f"unhex(sha2(concat({framed}), 256))")
 
 
 def link_domain(caption: Column | str) -> Column:

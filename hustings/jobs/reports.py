@@ -73,6 +73,7 @@ def rebuild_facts(
     """Replace the daily fact table alone and return it."""
     with warehouse.transaction() as changes:
         _record_fact_inputs(changes, inputs, rules)
+        _require_unique_ids(inputs.ads)
         facts = spread_over_days(changes.read(schemas.FACT_SPANS), inputs.rates, rules)
         changes.overwrite(schemas.DAILY_FACTS, audit_columns(facts, now))
     return warehouse.read(schemas.DAILY_FACTS)
@@ -86,9 +87,12 @@ def incremental_facts(
     The rows equal those of :func:`rebuild_facts`, except that the other ads' facts keep their
     load time. Months without an outdated fact are not rewritten.
     """
+    logger.info("the facts were last refreshed at %s", last_refresh(warehouse))
+    if not warehouse.has(schemas.FACT_SPANS):
+        return rebuild_facts(warehouse, inputs, rules, now)
     with Scratch(warehouse.spark, "restate") as scratch, warehouse.transaction() as changes:
         _record_fact_inputs(changes, inputs, rules)
-        logger.info("the facts were last refreshed at %s", last_refresh(warehouse))
+        _require_unique_ids(inputs.ads)
         spans = changes.read(schemas.FACT_SPANS)
         old_spans, old_rates = map(warehouse.read, (schemas.FACT_SPANS, schemas.FACT_RATES))
         affected = scratch.keep(

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.relational import lookup, union_branches
+from hustings.operators.relational import lookup, shuffle_partitions, union_branches
 from hustings.sources.scratch import Scratch
 
 # With Spark's default batch size, a task holds at most a million edges at a time.
@@ -93,9 +93,8 @@ def nearest_sources(
     sizes = rest.groupBy("component").agg(F.count("*").alias("size"))
     total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
     oversized = sizes.where(F.col("size") > links_per_task).select("component")
-    found = _search_in_tasks(
-        lookup(rest, oversized, "component", how="left_anti"), total // links_per_task + 1
-    )
+    tasks = max(total // links_per_task + 1, shuffle_partitions(links.sparkSession))
+    found = _search_in_tasks(lookup(rest, oversized, "component", how="left_anti"), tasks)
     if largest <= links_per_task:
         return found
     large = lookup(rest, oversized, "component", how="left_semi")

@@ -24,7 +24,10 @@ MAX_PIVOTS = 32_768
 POINTS_PER_TASK = 512
 
 _MATRIX_CELLS = 4_000_000
-_ROUNDING_MARGIN = 1e-9
+_ROUNDING_MARGIN = 1e-6
+
+# No two unit vectors are farther apart.
+_FARTHEST = 2.0
 
 
 def nearest_neighbours(
@@ -49,8 +52,10 @@ def nearest_neighbours(
     members = top_per_group(points, ["vector"], ["name"], count + 1, "twin")
     members = scratch.keep(members.withColumn("cell", _nearest_pivot(pivots)))
     at_home = scratch.keep(_search(members, members, count, tasks))
-    visits = at_home.select("name", "vector", F.explode(_cells_in_reach(pivots, count, reach)))
-    abroad = _search(visits.withColumnRenamed("col", "cell"), members, count, tasks)
+    worst = F.when(F.size("similarity") == count, F.array_min("similarity"))
+    radius = F.coalesce(reach * F.sqrt(2 - 2 * worst), F.lit(_FARTHEST))
+    visits = at_home.withColumn("cell", F.explode(_cells_in_reach(pivots, radius)))
+    abroad = _search(visits, members, count, tasks)
     searched = at_home.union(abroad).selectExpr("name", "inline(arrays_zip(neighbour, similarity))")
 
     twins = members.selectExpr("vector", "name AS neighbour", "1D AS similarity")
@@ -62,29 +67,30 @@ def nearest_neighbours(
 def _nearest_pivot(pivots: np.ndarray) -> Column:
     @F.pandas_udf("int")
     def nearest(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda vector: (pivots @ vector).argmax())
+        steps = np.array_split(np.stack(vectors), len(vectors) * len(pivots) // _MATRIX_CELLS + 1)
+        return pd.Series(np.concatenate([(step @ pivots.T).argmax(axis=1) for step in steps]))
 
     return nearest("vector")
 
 
-def _cells_in_reach(pivots: np.ndarray, count: int, reach: float) -> Column:
-    """The other cells that could hold a point nearer than the last neighbour found so far."""
-
-    def in_reach(vector: np.ndarray, home: int, found: np.ndarray) -> np.ndarray:
-        near = np.ones(len(pivots), dtype=bool)
-        if len(found) == count:
-            radius = reach * math.sqrt(max(2 - 2 * found.min(), 0))
-            closeness = pivots @ vector
-            apart = np.linalg.norm(pivots - pivots[home], axis=1)
-            near = closeness[home] - closeness <= radius * apart + _ROUNDING_MARGIN
-        near[home] = False
-        return np.flatnonzero(near).astype(np.int32)
+def _cells_in_reach(pivots: np.ndarray, radius: Column) -> Column:
+    """The other cells whose border with a point's own lies within ``radius`` of the point."""
 
     @F.pandas_udf("array<int>")
-    def cells(vectors: pd.Series, homes: pd.Series, similarities: pd.Series) -> pd.Series:
-        return pd.Series(list(map(in_reach, vectors, homes, similarities)))
-
-    return cells("vector", "cell", "similarity")
+    def cells(vectors: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
+        points, homes, radii = np.stack(vectors), homes.to_numpy(), radii.to_numpy()
+        steps = len(points) * len(pivots) // _MATRIX_CELLS + 1
+        found = []
+        for rows in np.array_split(np.arange(len(points)), steps):
+            closeness = points[rows] @ pivots.T
+            apart = np.sqrt(np.maximum(2 - 2 * pivots[homes[rows]] @ pivots.T, 0))
+            lead = closeness.max(axis=1, keepdims=True) - closeness
+            near = lead <= radii[rows, None] * apart + _ROUNDING_MARGIN
+            near[np.arange(len(rows)), homes[rows]] = False
+            found += [np.flatnonzero(row).astype(np.int32) for row in near]
+        return pd.Series(found)
+
+    return cells("vector", "cell", radius)
 
 
 def _search(visitors: DataFrame, members: DataFrame, count: int, tasks: int) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.text import text_digest
 from hustings.operators.relational import last_per_key
-from hustings.schemas import AD_CONTENT
+from hustings.schemas import AD_CONTENT, CREATIVE
 
 
 def pending_rows(rows: DataFrame) -> DataFrame:
@@ -40,14 +41,15 @@ def merge_uploads(published: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def publish_drift(ads: DataFrame, published: DataFrame) -> DataFrame:
     """The ads on which the store and its published copy disagree, and in what ``state``."""
+    plain = (name for name in (*AD_CONTENT, "capture_date_time") if name not in CREATIVE)
     aspects = (
         "id",
         "batch_id",
-        "struct(active, became_inactive) AS activity",
-        f"struct({', '.join(AD_CONTENT)}, capture_date_time) AS content",
+        F.struct("active", "became_inactive").alias("activity"),
+        F.struct(*plain, text_digest(*CREATIVE)).alias("content"),
     )
-    stored = ads.selectExpr(*aspects, "uploaded").alias("stored")
-    sent = drop_superseded(published.selectExpr(*aspects)).alias("sent")
+    stored = ads.select(*aspects, "uploaded").alias("stored")
+    sent = drop_superseded(published.select(*aspects)).alias("sent")
     state = """
         CASE
             WHEN sent.batch_id IS NULL THEN 'unpublished'

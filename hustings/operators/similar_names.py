@@ -45,7 +45,7 @@ def _remainders(names: DataFrame) -> DataFrame:
     """A hash of each name without its characters ``i`` and ``j``, where 0 deletes nothing."""
     remainder = "concat(left(name, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))"
     return (
-        fan_out(names, "name")
+        fan_out(names)
         .selectExpr("name", "explode(sequence(0, length(name))) AS j")
         .selectExpr("*", "explode(sequence(0, greatest(j - 1, 0))) AS i")
         .selectExpr("name", f"xxhash64({remainder}) AS signature")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.parsing import evaluated_once
-from hustings.operators.relational import lookup
+from hustings.operators.relational import fan_out, lookup
 from hustings.sources.scratch import Scratch
 
 HASHES_PER_BAND = 6
@@ -108,5 +108,6 @@ def _pairs_in_buckets(members: DataFrame, tile: int) -> DataFrame:
     )
     left = tiled.selectExpr("id AS id_a", "bucket", "own AS across", "other AS down")
     right = tiled.selectExpr("id AS id_b", "bucket", "other AS across", "own AS down")
-    pairs = left.join(right.hint("merge"), ["bucket", "across", "down"])
+    same_tile = ["bucket", "across", "down"]
+    pairs = fan_out(left, *same_tile).join(fan_out(right, *same_tile).hint("merge"), same_tile)
     return pairs.where("id_a < id_b").select("id_a", "id_b")

@@ -37,6 +37,7 @@ class Commit:
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, str] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
 
@@ -56,13 +57,17 @@ class Warehouse:
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table now, for readers outside this library."""
-        listed = self._head.folders.get(table.name, ())
-        return [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in listed]
+        return self._paths(table.name)
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows; none if it has never been written."""
         return _read_folders(self.spark, table, self.folders(table))
 
+    def create_views(self) -> None:
+        """Offer every table to Spark SQL as a temporary view under its own name."""
+        for name, ddl in self._head.schemas.items():
+            self.spark.read.schema(ddl).parquet(*self._paths(name)).createOrReplaceTempView(name)
+
     def unused_folders(self) -> list[str]:
         """The table versions that the latest commit no longer needs, for a retention job."""
         in_use = {tuple(path.split("/")[:2]) for path in chain(*self._head.folders.values())}
@@ -94,6 +99,10 @@ class Warehouse:
         self.files.rename(draft, f"{self._log}/{commit.number:010d}.json")
         self._head = commit
 
+    def _paths(self, name: str) -> list[str]:
+        listed = self._head.folders.get(name, ())
+        return [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in listed]
+
     def _latest_commit(self) -> Commit:
         commits = [name for name in self.files.names(self._log) if name.endswith(".json")]
         if not commits:
@@ -108,6 +117,7 @@ class Transaction:
         self._warehouse = warehouse
         self._pool = pool
         self._writes: dict[str, Future[list[str]]] = {}
+        self._schemas: dict[str, str] = {}
         self._marks: dict[str, Any] = {}
 
     def create(self, table: Table, folders: Sequence[str] = ()) -> None:
@@ -153,11 +163,13 @@ class Transaction:
             name: [path.removeprefix(f"{self._warehouse.root}/") for path in write.result()]
             for name, write in self._writes.items()
         }
-        return Commit(base.number + 1, base.folders | written, base.marks | self._marks)
+        schemas, marks = base.schemas | self._schemas, base.marks | self._marks
+        return Commit(base.number + 1, base.folders | written, schemas, marks)
 
     def _start(self, table: Table, write: Callable[[], list[str]]) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} is already written by this transaction")
+        self._schemas[table.name] = table.ddl
         in_callers_job_group = inheritable_thread_target(self._warehouse.spark)(write)
         self._writes[table.name] = self._pool.submit(in_callers_job_group)
 
