@@ -17,7 +17,11 @@ _PROFILE_DECIMALS = 13
 
 
 def party_audience_profile(facts: DataFrame, demographics: DataFrame) -> DataFrame:
-    """Spend and impressions per party, age and gender, and their ``lift`` over all advertising."""
+    """Spend and impressions per party, age and gender, and their ``lift`` over all advertising.
+
+    Facts are summed per ad before they meet the audience rows. The windows see only the result,
+    one row per party and audience group.
+    """
     per_ad = facts.groupBy("ad_id", "affiliation_party").agg(
         sum_or_zero("spend_gbp_mid").alias("spend"),
         sum_or_zero("impressions_mid").alias("impressions"),

@@ -67,6 +67,7 @@ def minimal_search_terms(keywords: DataFrame) -> DataFrame:
     """The terms in greedy order: each adds the most ads that no earlier one finds.
 
     Every step is one small aggregation over the combinations of terms that are still uncovered.
+    The closing windows hold one row per term.
     """
     combinations = _term_combinations(keywords)
     finds = combinations.withColumn("keyword", F.explode("terms"))

@@ -22,7 +22,10 @@ QUANTILE_ACCURACY = 2_000
 
 
 def party_daily_trend(facts: DataFrame) -> DataFrame:
-    """Each party's spend on every day of the reported period, with 7-day and running totals."""
+    """Each party's spend on every day of the reported period, with 7-day and running totals.
+
+    Each party's days are folded into one row, over which the period common to all is found.
+    """
     daily = facts.groupBy("affiliation_party", "delivery_day").agg(
         F.struct(F.count("*").alias("ads"), F.sum("spend_gbp_mid").alias("spend")).alias("totals")
     )

@@ -24,7 +24,10 @@ def distinct_bodies(ads: DataFrame) -> DataFrame:
 def party_distinctive_words(
     ads: DataFrame, labels: DataFrame, top: int = 20, min_docs: int = 5
 ) -> DataFrame:
-    """The words that are most over-represented in each party's texts against the other parties'."""
+    """The words that are most over-represented in each party's texts against the other parties'.
+
+    A text counts once per party, however many ads ran it. Windows hold one row per party.
+    """
     party = "affiliation_party"
     documents = attach_affiliations(ads, resolve_affiliations(labels))
     documents = documents.select(party, "creative_body").dropna().distinct()

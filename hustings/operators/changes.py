@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.relational import last_per_key, union_branches, with_previous
-from hustings.schemas import AD_CONTENT, AD_VERSIONS, BOUNDS, CREATIVE
+from hustings.schemas import AD_CONTENT, BOUNDS, CREATIVE
 from hustings.sources.archive import ARRIVAL_ORDER, SIGHTING_KEY, distinct_sightings
 
 # A difference in any of these makes a new version of an ad. Its times are not among them.
@@ -44,7 +44,8 @@ def arrival_block(responses_per_block: int = RESPONSES_PER_BLOCK) -> Column:
 def stored_versions(ads: DataFrame, regions: DataFrame, demographics: DataFrame) -> DataFrame:
     """Stored ads in the shape of sightings, with their audience rows folded back into lists.
 
-    A list is no longer than it was in the one archive entry that it came from.
+    A list is no longer than it was in the one archive entry that it came from. The other compared
+    fields are hashed ahead of the joins, so that a comparison does not drag texts through them.
     """
     ads = _with_field_hashes(ads, [name for name in COMPARED_FIELDS if name not in DISTRIBUTIONS])
     for name, rows in (("regions", regions), ("demographics", demographics)):
@@ -75,10 +76,7 @@ def _with_fingerprint(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def classify_changes(
-    sightings: DataFrame,
-    known: DataFrame | None = None,
-    fields: Sequence[str] = COMPARED_FIELDS,
-    responses_per_block: int = RESPONSES_PER_BLOCK,
+    sightings: DataFrame, known: DataFrame, fields: Sequence[str] = COMPARED_FIELDS
 ) -> DataFrame:
     """Add ``status`` (new, changed or unchanged) and ``changed_fields`` to each distinct sighting.
 
@@ -90,9 +88,9 @@ def classify_changes(
         distinct_sightings(_with_fingerprint(sightings, fields)),
         key="id",
         order=ARRIVAL_ORDER,
-        block=arrival_block(responses_per_block),
+        block=arrival_block(),
         values=("digest", "hashes"),
-        seeds=None if known is None else _with_fingerprint(known, fields),
+        seeds=_with_fingerprint(known, fields),
     )
     differences = ", ".join(
         f"IF(hashes[{place}] != previous_hashes[{place}], '{name}', NULL)"
@@ -177,93 +175,3 @@ def new_keywords(keywords: DataFrame, sightings: DataFrame) -> DataFrame:
 def add_keywords(keywords: DataFrame, sightings: DataFrame) -> DataFrame:
     """The keyword table after some sightings. Stored pairs stay, even if their ad has changed."""
     return keywords.unionByName(new_keywords(keywords, sightings))
-
-
-def number_versions(
-    versions: DataFrame, responses_per_block: int = RESPONSES_PER_BLOCK
-) -> DataFrame:
-    """Add ``version_no`` and ``superseded_at``, the ``captured_at`` of the ad's next version.
-
-    An ad that flips between values can have very many versions, so they are numbered within
-    blocks, and only one summary row per block is ordered per ad. ``versions`` is read twice.
-    """
-    blocked = versions.withColumn("_block", arrival_block(responses_per_block))
-    by_block = Window.partitionBy("id").orderBy("_block")
-    blocks = (
-        blocked.groupBy("id", "_block")
-        .agg(
-            F.count("*").alias("size"),
-            F.min_by("captured_at", F.struct(*ARRIVAL_ORDER)).alias("opened_at"),
-        )
-        .select(
-            "id",
-            "_block",
-            (F.sum("size").over(by_block) - F.col("size")).alias("_earlier"),
-            F.lead("opened_at").over(by_block).alias("_next_block_at"),
-        )
-    )
-    in_block = Window.partitionBy("id", "_block").orderBy(*ARRIVAL_ORDER)
-    numbered = {
-        "version_no": (F.col("_earlier") + F.row_number().over(in_block)).cast("int"),
-        "superseded_at": F.coalesce(F.lead("captured_at").over(in_block), "_next_block_at"),
-    }
-    return (
-        blocked.join(blocks, ["id", "_block"])
-        .withColumns(numbered)
-        .drop("_block", "_earlier", "_next_block_at")
-    )
-
-
-def version_timeline(stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """When each ad's stored version and every later one were captured, without their content.
-
-    A stored version has no place in the arrival order, which puts it first.
-    """
-    changes = changes_only(classify_changes(sightings, stored))
-    return union_branches(
-        changes.select("id", *ARRIVAL_ORDER, "captured_at", "changed_fields"),
-        stored.selectExpr("id", "capture_date_time AS captured_at"),
-    )
-
-
-def version_history(timeline: DataFrame, stored: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Each version of a :func:`version_timeline` with its number, validity and content."""
-    validity = {
-        "valid_from": F.col("captured_at"),
-        "valid_to": F.col("superseded_at"),
-        "is_current": F.col("superseded_at").isNull(),
-    }
-    periods = number_versions(timeline).withColumns(validity)
-    details = ("version_no", "changed_fields", *validity)
-    return union_branches(
-        stored.join(periods.where("response_id IS NULL").select("id", *details), "id"),
-        with_content(periods, sightings, *details),
-    ).select(*AD_VERSIONS.columns)
-
-
-def ignored_time_changes(sightings: DataFrame, stored: DataFrame) -> DataFrame:
-    """Ads whose start or stop time, once the sightings are applied, is not the one last seen."""
-    arrival = F.struct(*ARRIVAL_ORDER)
-    times = F.expr("struct(delivery_start_time AS start, delivery_stop_time AS stop)")
-    latest = (
-        classify_changes(sightings, stored)
-        .groupBy("id")
-        .agg(
-            F.max("batch_id").alias("seen_batch_id"),
-            F.max_by(times, arrival).alias("seen"),
-            F.max_by(times, F.when(F.col("status") != "unchanged", arrival)).alias("replaced"),
-        )
-    )
-    return (
-        latest.join(stored.select("id", times.alias("kept")), "id", "left")
-        .withColumn("stored", F.coalesce("replaced", "kept"))
-        .where("stored != seen")
-        .selectExpr(
-            "id",
-            "seen_batch_id",
-            "stored.start AS stored_start",
-            "seen.start AS seen_start",
-            "stored.stop AS stored_stop",
-            "seen.stop AS seen_stop",
-        )
-    )

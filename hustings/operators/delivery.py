@@ -118,7 +118,10 @@ def running_counts(windows: DataFrame, *keys: str) -> DataFrame:
 
 
 def day_calendar(ads: DataFrame, rules: ReportRules) -> DataFrame:
-    """The calendar with the numbers of ads that started and that were running on each day."""
+    """The calendar with the numbers of ads that started and that were running on each day.
+
+    Its windows are global, but over one row per day.
+    """
     counts = running_counts(with_delivery(ads, rules.as_of))
     still_running = F.last("running", ignorenulls=True).over(Window.orderBy("day"))
     return (

@@ -115,7 +115,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """Number all rows from 1 in ``order`` without sorting them in one task.
 
     The rows are sorted in ranges and stored, which fixes the ranges even if tasks are retried.
-    Each range then adds the number of rows in the ranges before it.
+    Only the size of each range is collected, to tell it how many rows come before it.
     """
     ranged = materialize(
         rows.orderBy(*order).withColumns(
@@ -123,11 +123,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         ),
         "sorted",
     )
-    ranges = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("low"))
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = ranges.select("_range", (rows_before - F.col("low") + 1).alias("_shift"))
-    return (
-        ranged.join(shifts, "_range")
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .select(name, *rows.columns)
-    )
+    ranges = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
+    shifts, rows_before = [], 0
+    for index, first_serial, size in sorted(ranges):
+        shifts.append(f"{index}, {rows_before + 1 - first_serial}L")
+        rows_before += size
+    number = f"_serial + CAST(map({', '.join(shifts)}) AS MAP<INT, BIGINT>)[_range]"
+    return ranged.select(F.expr(number).alias(name), *rows.columns)

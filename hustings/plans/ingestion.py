@@ -10,7 +10,7 @@ from hustings import schemas
 from hustings.config import Scope
 from hustings.jobs.ingest import ingest_batch
 from hustings.jobs.setup import bootstrap_store, row_counts
-from hustings.operators import changes, responses
+from hustings.operators import changes, responses, versions
 from hustings.operators.activity import record_sightings, update_activity
 from hustings.plans.inputs import Inputs, new_warehouse, now
 from hustings.sources.archive import faults_of, read_sightings, triage_entries
@@ -120,7 +120,7 @@ def ignored_time_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads whose stored times are out of date, because new times alone replace nothing."""
     inputs = Inputs(spark, data_dir)
     sightings = read_sightings(inputs.pages, keep_copies=True)
-    return changes.ignored_time_changes(sightings, inputs.stored_versions())
+    return versions.ignored_time_changes(sightings, inputs.stored_versions())
 
 
 def ad_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +129,8 @@ def ad_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     known = inputs.stored_versions()
     with Scratch(spark, "versions") as scratch:
         sightings = scratch.keep(read_sightings(inputs.pages, keep_copies=True))
-        timeline = scratch.keep(changes.version_timeline(known, sightings))
-        history = changes.version_history(timeline, known, sightings)
+        timeline = scratch.keep(versions.version_timeline(known, sightings))
+        history = versions.version_history(timeline, known, sightings)
         stored = overwrite_table(new_warehouse(spark), schemas.AD_VERSIONS, history)
     validity = ("version_no", "valid_from", "valid_to", "is_current", "batch_id", "changed_fields")
     return stored.select("id", *validity, "funding_entity", "page_name", *schemas.BOUNDS)

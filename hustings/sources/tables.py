@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.schemas import Table
-from hustings.sources.warehouse import Warehouse
+from hustings.sources.warehouse import Warehouse, read_folders
 
 
 class TableFolder:
@@ -26,7 +26,7 @@ class TableFolder:
 
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(table.ddl).parquet(*self.folders(table))
+        return read_folders(self.spark, table.ddl, self.folders(table))
 
     def read_as_found(self, table: Table) -> DataFrame:
         """Read a table with the schema that its files have, in order to check that."""

@@ -61,12 +61,12 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows; none if it has never been written."""
-        return _read_folders(self.spark, table, self.folders(table))
+        return read_folders(self.spark, table.ddl, self.folders(table))
 
     def create_views(self) -> None:
         """Offer every table to Spark SQL as a temporary view under its own name."""
         for name, ddl in self._head.schemas.items():
-            self.spark.read.schema(ddl).parquet(*self._paths(name)).createOrReplaceTempView(name)
+            read_folders(self.spark, ddl, self._paths(name)).createOrReplaceTempView(name)
 
     def unused_folders(self) -> list[str]:
         """The table versions that the latest commit no longer needs, for a retention job."""
@@ -144,7 +144,7 @@ class Transaction:
         def run() -> list[str]:
             folders = self._warehouse.folders(table)
             stale = self._folders_holding(table, affected) if len(folders) > 1 else folders
-            rows = update(_read_folders(self._warehouse.spark, table, stale))
+            rows = update(read_folders(self._warehouse.spark, table.ddl, stale))
             return [folder for folder in folders if folder not in stale] + self._write(table, rows)
 
         self._start(table, run)
@@ -155,7 +155,7 @@ class Transaction:
 
     def read(self, table: Table) -> DataFrame:
         """Wait for this transaction's write of a table and return the table as it will be."""
-        return _read_folders(self._warehouse.spark, table, self._writes[table.name].result())
+        return read_folders(self._warehouse.spark, table.ddl, self._writes[table.name].result())
 
     def applied_to(self, base: Commit) -> Commit:
         """Wait for all writes and return the state that they lead to."""
@@ -198,8 +198,11 @@ class Transaction:
         ]
 
 
-def _read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) -> DataFrame:
-    return spark.read.schema(table.ddl).parquet(*folders)
+def read_folders(spark: SparkSession, ddl: str, folders: Sequence[str]) -> DataFrame:
+    """Read Parquet folders with a declared schema. No folders give no rows."""
+    if not folders:
+        return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>)) LIMIT 0")
+    return spark.read.schema(ddl).parquet(*folders)
 
 
 def overwrite_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

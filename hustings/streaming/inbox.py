@@ -16,10 +16,14 @@ from hustings.sources.warehouse import Warehouse
 
 REPLAY_DELIVERIES = 3
 
+# By default, Spark ignores a file that was written a week before the newest one it has seen.
+_ANY_AGE = "36500d"
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
     """The rows that land in an inbox, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", True).parquet(inbox)
+    reader = spark.readStream.schema(table.ddl)
+    return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).parquet(inbox)
 
 
 def drain(

@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.changes import (
-    VERSION_COLUMNS,
-    changes_only,
-    classify_changes,
-    number_versions,
-    with_content,
-)
+from hustings.operators.changes import VERSION_COLUMNS, changes_only, classify_changes, with_content
 from hustings.operators.funders import attach_affiliations, resolve_affiliations
 from hustings.operators.relational import first_per_key, last_per_key, lookup
 from hustings.operators.responses import poll_ids, response_counts, summarize_responses
+from hustings.operators.versions import number_versions
 from hustings.schemas import AD_VERSIONS, ARCHIVE_PAGES, LABELLED_FUNDER, Table
 from hustings.sources.archive import ARRIVAL_ORDER, read_sightings
 from hustings.sources.scratch import Scratch

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -141,9 +142,12 @@ def write_tables(folder: Path, tables: Mapping[Table, Iterable[dict]]) -> str:
 
 
 def deliver(inbox: Path, table: Table, rows: Iterable[dict]) -> str:
-    """Land rows in an inbox as its next delivery."""
+    """Land rows in an inbox, in a file that was written a month before the previous one."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    number = len(list(inbox.iterdir()))
+    path, written = inbox / f"{number}.parquet", (NOW - timedelta(days=30 * number)).timestamp()
+    pq.write_table(arrow_table(table, rows), path)
+    os.utime(path, (written, written))
     return str(inbox)
 
 

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hustings.operators.changes import number_versions
 from hustings.operators.relational import lookup, number_rows, with_previous
+from hustings.operators.versions import number_versions
 from hustings.sources.archive import ARRIVAL_ORDER
 from tests.comparison import assert_same_rows
 from tests.rows import settings, tuples
