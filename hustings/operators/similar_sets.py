@@ -37,23 +37,23 @@ def similar_sets(
     """
     scratch = Scratch(sets.sparkSession, "sets")
     sets = scratch.keep(sets.withColumn("buckets", _band_hashes("elements", threshold)))
-    members = sets.select("id", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = scratch.keep(lookup(members, sizes, "bucket", how="inner"))
+    members = sets.selectExpr(
+        "id", "size(elements) AS total", "size(elements) AS sharable", "explode(buckets) AS bucket"
+    )
+    shared = scratch.keep(_with_bucket_sizes(members, threshold))
 
     is_crowded = F.col("size") > crowded_bucket
-    candidates = _pairs_in_buckets(shared.where(~is_crowded), crowded_bucket)
+    members = shared.where(~is_crowded)
     if not shared.where(is_crowded).isEmpty():
         crowd = sets.join(shared.where(is_crowded), "id", "left_semi")
         rarest = scratch.keep(_rarest_elements(crowd, threshold))
-        sized = lookup(rarest, rarest.groupBy("bucket").agg(F.count("*").alias("size")), "bucket")
-        candidates = candidates.union(_pairs_in_buckets(sized, crowded_bucket))
+        members = members.unionByName(_with_bucket_sizes(rarest, threshold))
 
     def side(name: str) -> DataFrame:
         return sets.selectExpr(f"id AS id_{name}", f"elements AS {name}")
 
     return (
-        candidates.distinct()
+        _candidate_pairs(members, threshold, tile=crowded_bucket)
         .join(side("a"), "id_a")
         .join(side("b"), "id_b")
         .withColumn("common", evaluated_once(F.size(F.array_intersect("a", "b"))))
@@ -84,30 +84,53 @@ def _band_hashes(elements: str, threshold: float) -> Column:
 def _rarest_elements(sets: DataFrame, threshold: float) -> DataFrame:
     """As ``bucket``, so many of each set's rarest elements that any similar set shares one.
 
-    This is prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007).
+    If that element is the rarest that two sets share, no more than ``sharable`` elements are left
+    for them to have in common (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008).
     """
     elements = sets.selectExpr("id", "size(elements) AS total", "explode(elements) AS bucket")
     frequency = elements.groupBy("bucket").agg(F.count("*").alias("frequency"))
-    rarity = F.row_number().over(Window.partitionBy("id").orderBy("frequency", "bucket"))
-    must_share = F.ceil(F.round(F.col("total") * threshold, 6))
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "bucket")
     return (
         lookup(elements, frequency, "bucket")
-        .withColumn("rarity", rarity)
-        .where((F.col("rarity") <= F.col("total") - must_share + 1) & (F.col("frequency") > 1))
-        .select("id", "bucket")
+        .withColumn("sharable", F.row_number().over(commonest_first))
+        .where(F.col("sharable") / F.col("total") >= threshold)
+        .drop("frequency")
+    )
+
+
+def _with_bucket_sizes(members: DataFrame, threshold: float) -> DataFrame:
+    """The members of buckets that can hold a pair; one that ``leads`` can be its smaller set."""
+    members = members.withColumn("leads", F.expr("sharable / (2 * total - sharable)") >= threshold)
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.count_if("leads").alias("leaders")
     )
+    return lookup(members, sizes.where("size > 1 AND leaders > 0"), "bucket", how="inner")
 
 
-def _pairs_in_buckets(members: DataFrame, tile: int) -> DataFrame:
-    """The candidate pairs of each bucket. A large one is cut into tiles for separate tasks."""
-    tiled = members.withColumn("tiles", F.ceil(F.col("size") / tile)).selectExpr(
-        "id",
-        "bucket",
-        "pmod(xxhash64(id), tiles) AS own",
-        "explode(sequence(0L, tiles - 1)) AS other",
+def _candidate_pairs(members: DataFrame, threshold: float, tile: int) -> DataFrame:
+    """The distinct pairs that share a bucket and whose sizes let them reach the threshold.
+
+    A large bucket is cut into a grid of tiles for separate tasks.
+    """
+
+    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        tiled = rows.selectExpr(
+            "bucket",
+            f"struct(total, id, sharable) AS {name}",
+            f"pmod(xxhash64(id), ceil({own} / {tile})) AS {own}_tile",
+            f"explode(sequence(0L, ceil({other} / {tile}) - 1)) AS {other}_tile",
+        )
+        return fan_out(tiled, *same_tile)
+
+    same_tile = ["bucket", "leaders_tile", "size_tile"]
+    smaller = side(members.where("leads"), "a", own="leaders", other="size")
+    larger = side(members, "b", own="size", other="leaders")
+    at_most = F.least("a.sharable", "b.sharable")
+    return (
+        smaller.join(larger.hint("merge"), same_tile)
+        .where("a < b")
+        .where(at_most / (F.expr("a.total + b.total") - at_most) >= threshold)
+        .selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b")
+        .distinct()
     )
-    left = tiled.selectExpr("id AS id_a", "bucket", "own AS across", "other AS down")
-    right = tiled.selectExpr("id AS id_b", "bucket", "other AS across", "own AS down")
-    same_tile = ["bucket", "across", "down"]
-    pairs = fan_out(left, *same_tile).join(fan_out(right, *same_tile).hint("merge"), same_tile)
-    return pairs.where("id_a < id_b").select("id_a", "id_b")
