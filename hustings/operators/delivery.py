@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.config import ReportRules
 from hustings.functions.dates import date_range, inclusive_days, to_day
+from hustings.operators.relational import lookup
 from hustings.schemas import DELIVERY_WINDOWS
 
 
@@ -40,7 +41,8 @@ def delivery_window(ads: DataFrame, as_of: date) -> DataFrame:
 
 def attach_delivery(ads: DataFrame, delivery: DataFrame) -> DataFrame:
     """Add their windows from a stored delivery table to ads; ads that it lacks are dropped."""
-    return ads.join(delivery.drop("batch_id").withColumnRenamed("ad_id", "id"), "id")
+    windows = delivery.drop("batch_id").withColumnRenamed("ad_id", "id")
+    return lookup(ads, windows, "id", how="inner")
 
 
 def delivery_bounds(ads: DataFrame) -> DataFrame:

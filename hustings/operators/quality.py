@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.config import PARTIES, STANCES
-from hustings.operators.relational import union_branches
+from hustings.operators.relational import lookup, union_branches
 from hustings.schemas import PUBLISHED_AFFILIATIONS, RULE_VIOLATIONS, Table
 
 LABEL_DOMAINS = {"affiliation_party": PARTIES, "affiliation_brexit": STANCES}
@@ -56,7 +56,7 @@ def key_multiplicity(rows: DataFrame, *key: str) -> DataFrame:
 
 def check_unique(rows: DataFrame, *key: str) -> DataFrame:
     """All rows whose key occurs more than once."""
-    return rows.join(duplicate_keys(rows, *key), list(key), "left_semi")
+    return lookup(rows, duplicate_keys(rows, *key), *key, how="left_semi")
 
 
 def check_domains(
