@@ -16,7 +16,7 @@ from hustings.analytics.spend import funder_daily_spend
 from hustings.sources.scratch import materialize
 
 # The days over which a funder's usual level is taken, and the past origins that are learned from.
-LEVEL_DAYS = 28
+LEVEL_DAYS = 7
 TRAINING_ORIGINS = 28
 
 # Pulls the fit towards an even blend of today and the usual level where history is thin.

@@ -37,8 +37,8 @@ def nearest_neighbours(
 
     Args:
         points: A unique ``name`` and a ``vector`` of unit length.
-        reach: The part of the radius to search. At 1 the result is exact; 0.4 visits about a
-            fifth as many cells and still finds some 95% of the true neighbours.
+        reach: The part of the radius to search. At 1 the result is exact; 0.4 visits far fewer
+            cells and typically still finds over nine in ten of the true neighbours.
     """
     scratch = Scratch(points.sparkSession, "neighbours")
     points = scratch.keep(points)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import spend
@@ -61,3 +63,10 @@ def forecast_funder_spend(
     """
     facts = daily_facts_carried_rates(*Inputs(spark, data_dir).report_inputs(), rules)
     return forecast.forecast_funder_spend(facts, rules.as_of)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
+    """The error of a forecast made a week ago, per day ahead, beside that of assuming no change."""
+    facts = daily_facts_carried_rates(*Inputs(spark, data_dir).report_inputs(), rules)
+    a_week_ago = rules.as_of - timedelta(weeks=1)
+    return forecast.forecast_error(forecast.forecast_funder_spend(facts, a_week_ago), facts)

@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 from typing import Any
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -190,7 +190,8 @@ class Transaction:
         home = f"{self._warehouse.root}/{table.name}/"
         folder = F.regexp_extract("_metadata.file_path", rf".*/{table.name}/(.+)/[^/]+", 1)
         located = self._warehouse.read(table).withColumn("_folder", folder)
-        hit = {row["_folder"] for row in affected(located).select("_folder").distinct().collect()}
+        found = affected(located).select("_folder").distinct().collect()
+        hit = {unquote(row["_folder"]) for row in found}
         return [
             path
             for path in self._warehouse.folders(table)

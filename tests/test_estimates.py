@@ -20,20 +20,8 @@ def data_dir(request, awkward_dir, sample_dirs) -> str:
 
 
 def test_distinct_ads_per_day_and_week(spark, data_dir):
-    sql = f"""
-        WITH seen AS (
-            SELECT CAST(start_time AS DATE) AS day, affiliation_party AS party, ad_id
-            FROM batch_ad_ids l
-            JOIN poll_batches p ON p.id = l.batch_id
-            LEFT JOIN ({statement("labelled_ads")}) a ON a.id = ad_id
-        )
-        SELECT day, party, count(*) AS sightings, count(DISTINCT ad_id) AS ads_day, (
-            SELECT count(DISTINCT ad_id) FROM seen w
-            WHERE w.party IS NOT DISTINCT FROM s.party AND s.day - w.day BETWEEN 0 AND 6
-        ) AS ads_7d
-        FROM seen s GROUP BY day, party
-    """
-    exact = {(row["day"], row["party"]): row for row in run_sql(data_dir, sql).to_pylist()}
+    counts = run_sql(data_dir, statement("exact_distinct_ads")).to_pylist()
+    exact = {(row["poll_day"], row["affiliation_party"]): row for row in counts}
     estimates = lifecycle.approx_distinct_ads(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -53,13 +41,8 @@ def test_sketches_answer_any_range_of_days_without_the_log(spark):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    sql = f"""
-        SELECT CAST(date_trunc('month', delivery_day) AS DATE) AS month, affiliation_party AS party,
-            list(spend_gbp_mid ORDER BY spend_gbp_mid) AS spend
-        FROM ({statement("daily_facts")}) WHERE spend_gbp_mid IS NOT NULL GROUP BY ALL
-    """
-    groups = run_sql(data_dir, sql).to_pylist()
-    exact = {(row["month"], row["party"]): row["spend"] for row in groups}
+    groups = run_sql(data_dir, statement("sorted_daily_spend")).to_pylist()
+    exact = {(row["month_start"], row["affiliation_party"]): row["spend"] for row in groups}
     estimates = spend.approx_daily_spend_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for row in estimates:

@@ -16,6 +16,7 @@ from hustings.operators.neighbours import nearest_neighbours
 from hustings.operators.similar_names import similar_names
 from hustings.operators.similar_sets import similar_sets
 from hustings.plans import audiences, creatives, funders
+from hustings.plans.statements import statement
 from tests.awkward_tables import awkward_tables
 from tests.comparison import run_sql
 from tests.rows import tuples
@@ -91,25 +92,41 @@ def test_reworded_creatives_ignore_case_digits_and_punctuation(spark, awkward_di
     assert set(tuples(creatives.reworded_creatives(spark, awkward_dir))) == expected
 
 
-@pytest.mark.parametrize("size", [1, 4, 400])
-def test_neighbours_are_exact_even_if_a_third_of_the_points_are_equal(spark, size):
+def test_reworded_creatives_of_the_sample_are_nearly_all_found(spark, sample_dirs):
+    data_dir = str(sample_dirs / "sf0.01")
+    pairs = run_sql(data_dir, statement("exact_reworded_creatives")).to_pylist()
+    found = set(tuples(creatives.reworded_creatives(spark, data_dir)))
+    assert found <= {tuple(pair.values()) for pair in pairs}
+    assert len(found) >= 0.99 * len(pairs) > 0
+
+
+def random_points(spark, size: int, equal: int) -> tuple:
     points = np.random.default_rng(9).dirichlet([0.4] * 6, size)
-    points[: size // 3] = points[0]
+    points[:equal] = points[0]
     vectors = {f"p{n}": point / np.linalg.norm(point) for n, point in enumerate(points)}
     rows = [(name, vector.tolist()) for name, vector in vectors.items()]
-    given = spark.createDataFrame(rows, "name string, vector array<double>")
+    return vectors, spark.createDataFrame(rows, "name string, vector array<double>")
+
+
+@pytest.mark.parametrize("size", [1, 4, 400])
+def test_neighbours_are_exact_even_if_a_third_of_the_points_are_equal(spark, size):
+    vectors, given = random_points(spark, size, equal=size // 3)
     found = nearest_neighbours(given, 5, points_per_task=8)
     assert_nearest(tuples(found, "name", "rank", "neighbour", "similarity"), vectors, 5)
 
 
+def test_a_shorter_reach_still_finds_most_neighbours(spark):
+    vectors, given = random_points(spark, 400, equal=0)
+    matrix = np.array(list(vectors.values()))
+    fifth_best = {name: np.sort(matrix @ vector)[-6] for name, vector in vectors.items()}
+    found = tuples(nearest_neighbours(given, 5, reach=0.4), "name", "similarity")
+    assert len(found) == 5 * len(vectors)
+    assert np.mean([similarity > fifth_best[name] - 1e-9 for name, similarity in found]) > 0.9
+
+
 def test_funders_are_compared_by_their_impression_weighted_audiences(spark, awkward_dir):
-    sql = """
-        SELECT funding_entity, age || gender AS audience,
-            sum(list_avg([impressions_lower, impressions_upper]) * percentage) AS weight
-        FROM ads JOIN ad_demographics ON ad_id = id WHERE funding_entity IS NOT NULL GROUP BY ALL
-    """
-    weights = run_sql(awkward_dir, sql).to_pandas()
-    profiles = weights.pivot(index="funding_entity", columns="audience", values="weight").fillna(0)
+    weights = run_sql(awkward_dir, statement("funder_audience_weights")).to_pandas()
+    profiles = weights.pivot_table("weight", "funding_entity", ["age", "gender"], fill_value=0)
     vectors = {name: row / np.linalg.norm(row) for name, row in profiles.iterrows() if row.any()}
     found = audiences.similar_audience_funders(spark, awkward_dir)
     columns = ("funding_entity", "neighbour_rank", "neighbour", "similarity")
