@@ -33,6 +33,7 @@ _ARGUMENT_HELP = {
     "warehouse": "the folder that holds the warehouse",
     "landed": "a folder of landed tables, each called <name>.parquet",
     "source": "a folder of existing tables, each called <name>.parquet",
+    "target": "the warehouse that receives the files and the loaded table",
     "sheet": "the hand-edited CSV file",
     "inbox": "the folder into which deliveries of Parquet files are moved",
     "statement": "for example: SELECT * FROM daily_totals",
@@ -94,6 +95,12 @@ def publish_store(spark: SparkSession, args: Namespace) -> None:
         publish.publish_details(warehouse, args.details)
 
 
+def transfer(spark: SparkSession, args: Namespace) -> None:
+    """Hand the waiting ads to another warehouse as CSV files."""
+    ads = Warehouse(spark, args.warehouse).read(schemas.ADS)
+    publish.transfer_ads(ads, Warehouse(spark, args.target))
+
+
 def refresh_reports(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the dashboard's tables from the published ads."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -198,6 +205,7 @@ def build_parser() -> ArgumentParser:
     add(import_labels, "warehouse", "sheet")
     options = add(publish_store, "warehouse")
     options.add_argument("--details", nargs="+", choices=publish.DETAILS, help="details to send")
+    add(transfer, "warehouse", "target")
     add(refresh_reports, "warehouse")
     add(update_facts, "warehouse")
     add(validate, "warehouse")

@@ -104,7 +104,7 @@ def publish_details(warehouse: Warehouse, kinds: Collection[str] = tuple(DETAILS
     with warehouse.transaction() as changes:
         for kind, detail in details.items():
             if warehouse.has(detail.published):
-                _merge_details(changes, detail, waiting[kind])
+                _merge_details(warehouse, changes, detail)
             else:
                 changes.overwrite(detail.published, warehouse.read(detail.stored))
     _mark_uploaded(warehouse, [detail.stored for detail in details.values()])
@@ -133,10 +133,17 @@ def load_csv(warehouse: Warehouse, table: schemas.Table, folder: str) -> DataFra
     return warehouse.read(table)
 
 
-def _merge_details(changes: Transaction, detail: Detail, waiting: DataFrame) -> None:
+def _merge_details(warehouse: Warehouse, changes: Transaction, detail: Detail) -> None:
+    stored = warehouse.read(detail.stored)
+    waiting = pending_rows(stored)
+    # An ad whose list has become empty sends no row, but its published list is outdated too.
+    ads = warehouse.read(schemas.ADS).selectExpr("id AS ad_id", "batch_id")
+    emptied = ads.join(stored.select("ad_id").distinct(), "ad_id", "left_anti")
+    sent = union_branches(waiting, emptied).alias("sent")
+
     def matching(published: DataFrame, how: str) -> DataFrame:
         replaced = F.expr(f"old.ad_id = sent.ad_id AND ({detail.replaced_if})")
-        return published.alias("old").join(waiting.alias("sent"), replaced, how)
+        return published.alias("old").join(sent, replaced, how)
 
     changes.rewrite(
         detail.published,

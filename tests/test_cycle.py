@@ -15,7 +15,7 @@ from hustings.plans.statements import statement
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import ad, write_tables
+from tests.rows import ad, deliver, entry, page, poll, tuples, write_tables
 
 
 def run(*arguments: object) -> int:
@@ -66,6 +66,24 @@ def test_the_jobs_can_be_run_one_by_one_from_a_fresh_installation(
     assert run("validate", tmp_path) == 1
 
 
+def test_the_stream_and_transfer_commands_write_their_tables(spark, tmp_path, capsys):
+    running = entry(7, ad_delivery_start_time="2019-12-01T10:00:00+0000")
+    pages, polls = [page(1, 0, [running])], [poll(1)]
+    root = tmp_path / "warehouse"
+    landed = write_tables(tmp_path / "landed", {schemas.ARCHIVE_PAGES: pages})
+    run("stream-responses", root, deliver(tmp_path / "pages", schemas.ARCHIVE_PAGES, pages))
+    run("stream-polls", root, deliver(tmp_path / "polls", schemas.POLL_BATCHES, polls), landed)
+    run("stream-uploads", root, deliver(tmp_path / "uploads", schemas.PUBLISHED_ADS, [ad(7)]))
+    for _ in range(2):
+        run("transfer", root, root)
+    Warehouse(spark, str(root)).create_views()
+    for name in ("change_feed", "new_ad_alerts", "ads", "published_ads", "transferred_ads"):
+        assert tuples(spark.table(name), "id") == [(7,)]
+    run("unused-folders", root)
+    (superseded,) = capsys.readouterr().out.split()
+    assert Path(superseded).parent == root / "transferred_ads"
+
+
 def test_validation_reports_each_rule(spark, warehouse, tmp_path):
     ads = [ad(1, "09-02", "09-01"), ad(2, batch_id=None)]
     tables = TableFolder(spark, write_tables(tmp_path / "tables", {schemas.ADS: ads}))

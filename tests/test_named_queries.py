@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -48,5 +49,7 @@ def test_query_without_statement_has_rows_unless_tables_are_empty(
     comparisons[request.node.nodeid].result()
 
 
-def test_every_query_says_what_it_returns():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_every_query_is_listed_with_what_it_returns():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    lines = (f"| `{name}` | {query.__doc__.splitlines()[0]} |" for name, query in QUERIES.items())
+    assert [line for line in lines if line not in listing] == []

@@ -78,6 +78,13 @@ def test_a_new_audience_list_replaces_the_published_one_exactly_once(warehouse,
     assert not warehouse.has(schemas.PUBLISHED_KEYWORDS)
 
 
+def test_a_list_that_has_become_empty_is_withdrawn_but_unknown_ads_keep_theirs(warehouse):
+    published = [region(1, 0, "Wales", 1), region(2, 0, "Wales", 1)]
+    store(warehouse, {schemas.ADS: [ad(1, batch_id=2)], schemas.PUBLISHED_REGIONS: published})
+    publish.publish_details(warehouse, ["region"])
+    assert tuples(warehouse.read(schemas.PUBLISHED_REGIONS), "ad_id") == [(2,)]
+
+
 def test_any_text_survives_a_transfer_in_files_of_limited_length(spark, warehouse):
     marks = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "\u2028", "👉"]
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(marks, repeat=size)]
