@@ -80,8 +80,9 @@ def test_the_stream_and_transfer_commands_write_their_tables(spark, tmp_path, ca
     for name in ("change_feed", "new_ad_alerts", "ads", "published_ads", "transferred_ads"):
         assert tuples(spark.table(name), "id") == [(7,)]
     run("unused-folders", root)
-    (superseded,) = capsys.readouterr().out.split()
-    assert Path(superseded).parent == root / "transferred_ads"
+    unused = sorted(Path(folder).parent.name for folder in capsys.readouterr().out.split())
+    written_empty, superseded = ["ad_demographics", "ad_regions"], ["transferred_ads"]
+    assert unused == written_empty + superseded
 
 
 def test_validation_reports_each_rule(spark, warehouse, tmp_path):
