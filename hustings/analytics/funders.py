@@ -46,15 +46,20 @@ def large_funder_profiles(ads: DataFrame, labels: DataFrame, threshold: int) ->
     return labelled.withColumn("labelled", has_label()).drop(*LABELS)
 
 
-def funder_name_variants(ads: DataFrame, threshold: int) -> DataFrame:
-    """The spellings of each name that has several, and if that alone keeps it unreported."""
-    spellings = materialize(
+def funder_spellings(ads: DataFrame) -> DataFrame:
+    """Each funder name that has a ``name_key``, with its ads and spend; every key is made once."""
+    spellings = (
         ads.where("funding_entity IS NOT NULL")
         .groupBy("funding_entity")
         .agg(F.count("*").alias("ad_count"), sum_or_zero("spend_upper").alias("spend"))
-        .withColumn("name_key", name_key("funding_entity")),
-        "spellings",
-    ).where("name_key != ''")
+        .withColumn("name_key", name_key("funding_entity"))
+    )
+    return materialize(spellings, "spellings").where("name_key != ''")
+
+
+def funder_name_variants(ads: DataFrame, threshold: int) -> DataFrame:
+    """The spellings of each name that has several, and if that alone keeps it unreported."""
+    spellings = funder_spellings(ads)
     names = spellings.groupBy("name_key").agg(
         F.count("*").alias("spellings"),
         busiest_funder().alias("main_name"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.analytics.funders import busiest_funder
+from hustings.analytics.funders import busiest_funder, funder_spellings
 from hustings.config import ReportRules
 from hustings.functions.dates import inclusive_days
 from hustings.functions.ranges import prorate, to_base_currency
@@ -20,20 +20,18 @@ TRACKED_PLATFORM = "archive"
 
 
 def match_advertisers(items: DataFrame, ads: DataFrame) -> DataFrame:
-    """Add the ``funding_entity`` under which the tracked archive knows each ``advertiser``.
+    """The ``funding_entity`` under which the tracked archive knows each distinct ``advertiser``.
 
     An exact name wins, then the most used spelling with the same name key. An advertiser that
     matches neither way keeps its own name.
     """
-    funders = ads.groupBy("funding_entity").agg(F.count("*").alias("ad_count"))
-    exact = funders.selectExpr("funding_entity AS advertiser", "funding_entity AS exact")
-    by_key = funders.groupBy(name_key("funding_entity").alias("name_key"))
-    similar = by_key.agg(busiest_funder().alias("similar")).where("name_key != ''")
-    keyed = lookup(items, exact, "advertiser").withColumn("name_key", name_key("advertiser"))
-    return (
-        lookup(keyed, similar, "name_key")
-        .withColumn("funding_entity", F.coalesce("exact", "similar", "advertiser"))
-        .drop("name_key", "exact", "similar")
+    spellings = funder_spellings(ads)
+    exact = spellings.selectExpr("funding_entity AS advertiser", "funding_entity AS exact")
+    similar = spellings.groupBy("name_key").agg(busiest_funder().alias("similar"))
+    advertisers = items.select("advertiser").distinct().join(exact, "advertiser", "left")
+    keyed = advertisers.withColumn("name_key", name_key("advertiser"))
+    return lookup(keyed, similar, "name_key").selectExpr(
+        "advertiser", "coalesce(exact, similar, advertiser) AS funding_entity"
     )
 
 
@@ -58,7 +56,8 @@ def merge_other_archives(
         .where("currency IS NOT NULL")
     )
     spans = after_cutoff(within_calendar(windows, F.lit(rules.as_of)), rules.cutoff)
-    spans = attach_affiliations(match_advertisers(spans, ads), resolve_affiliations(labels))
+    funders = attach_affiliations(match_advertisers(known, ads), resolve_affiliations(labels))
+    spans = lookup(spans, funders, "advertiser")
     days = attach_fx(expand_days(spans), rates, rules.base_currency, carry_forward=True)
 
     funder_day = ("delivery_day", "funding_entity", *LABELS)
