@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.config import ReportRules
-from hustings.jobs import dimensions, publish, reports, setup, validation
+from hustings.jobs import breakdowns, dimensions, publish, reports, setup, validation
 from hustings.jobs.cycle import run_cycle
 from hustings.jobs.ingest import ingest_batch
+from hustings.models import affiliation
 from hustings.operators.quality import DataQualityError
 from hustings.plans.catalog import named_queries
 from hustings.session import build_session, local_settings
@@ -107,6 +108,25 @@ def refresh_reports(spark: SparkSession, args: Namespace) -> None:
     reports.refresh_reports(warehouse, reports.published_inputs(warehouse), args.rules, args.now)
 
 
+def refresh_breakdowns(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the tables by age and gender, by region, and for the dashboard's filters."""
+    warehouse = Warehouse(spark, args.warehouse)
+    inputs = reports.published_inputs(warehouse)
+    demographics = warehouse.read(schemas.PUBLISHED_DEMOGRAPHICS)
+    regions = warehouse.read(schemas.PUBLISHED_REGIONS)
+    breakdowns.refresh_demographic_facts(warehouse, inputs, demographics, args.rules, args.now)
+    breakdowns.refresh_region_totals(warehouse, inputs, regions, args.rules)
+    breakdowns.refresh_subtotals(warehouse, inputs, args.rules)
+
+
+def suggest_labels(spark: SparkSession, args: Namespace) -> None:
+    """Learn from the stored labels; save the models and their suggested parties and stances."""
+    warehouse = Warehouse(spark, args.warehouse)
+    ads, labels = warehouse.read(schemas.ADS), warehouse.read(schemas.FUNDER_AFFILIATIONS)
+    affiliation.predict_funder_party(warehouse, ads, labels)
+    affiliation.predict_ad_stance(warehouse, ads, labels)
+
+
 def update_facts(spark: SparkSession, args: Namespace) -> None:
     """Restate only the daily facts that are out of date."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -207,6 +227,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--details", nargs="+", choices=publish.DETAILS, help="details to send")
     add(transfer, "warehouse", "target")
     add(refresh_reports, "warehouse")
+    add(refresh_breakdowns, "warehouse")
+    add(suggest_labels, "warehouse")
     add(update_facts, "warehouse")
     add(validate, "warehouse")
     add(unused_folders, "warehouse")

@@ -87,26 +87,7 @@ def ingest_batch(
         changes.append(QUARANTINED_RESPONSES, faults_of(entries))
         changes.append(AD_KEYWORDS, new_keywords(warehouse.read(AD_KEYWORDS), sightings))
         _log_once(warehouse, changes, distinct_sightings(sightings), batch_ids)
-
-        sighted = sightings.select("id").distinct()
-        known = stored_versions(
-            warehouse.read(ADS).join(sighted, "id", "left_semi"),
-            rows_of_ads(warehouse.read(AD_REGIONS), sighted),
-            rows_of_ads(warehouse.read(AD_DEMOGRAPHICS), sighted),
-        )
-        chosen = scratch.keep(last_changes(classify_changes(sightings, known)))
-        replacements = scratch.keep(with_content(chosen, sightings))
-        changes.rewrite(
-            ADS,
-            affected=lambda ads: ads.where(may_be_running()).unionByName(
-                ads.join(sighted, "id", "left_semi")
-            ),
-            update=lambda ads: update_activity(
-                apply_changes(ads, replacements), record_sightings(sightings), polls, incomplete
-            ),
-        )
-        _replace_details(changes, AD_REGIONS, replacements, explode_regions(replacements))
-        _replace_details(changes, AD_DEMOGRAPHICS, replacements, explode_demographics(replacements))
+        _update_ads(warehouse, changes, scratch, sightings, polls, incomplete)
     logger.info("applied polls %s", batch_ids)
     return batch_ids
 
@@ -120,6 +101,36 @@ def log_sightings(warehouse: Warehouse, pages: DataFrame, polls: DataFrame) -> i
     return next_id
 
 
+def _update_ads(
+    warehouse: Warehouse,
+    changes: Transaction,
+    scratch: Scratch,
+    sightings: DataFrame,
+    polls: DataFrame,
+    incomplete: DataFrame | None,
+) -> None:
+    """Replace the ads that changed, with their audience lists, and decide which are running."""
+    sighted = sightings.select("id").distinct()
+    known = stored_versions(
+        warehouse.read(ADS).join(sighted, "id", "left_semi"),
+        rows_of_ads(warehouse.read(AD_REGIONS), sighted),
+        rows_of_ads(warehouse.read(AD_DEMOGRAPHICS), sighted),
+    )
+    chosen = scratch.keep(last_changes(classify_changes(sightings, known)))
+    replacements = scratch.keep(with_content(chosen, sightings))
+    changes.rewrite(
+        ADS,
+        affected=lambda ads: ads.where(may_be_running()).unionByName(
+            ads.join(sighted, "id", "left_semi")
+        ),
+        update=lambda ads: update_activity(
+            apply_changes(ads, replacements), record_sightings(sightings), polls, incomplete
+        ),
+    )
+    _replace_details(changes, AD_REGIONS, replacements, explode_regions(replacements))
+    _replace_details(changes, AD_DEMOGRAPHICS, replacements, explode_demographics(replacements))
+
+
 def _log_once(
     warehouse: Warehouse, changes: Transaction, sightings: DataFrame, batch_ids: Sequence[int]
 ) -> None:

@@ -22,8 +22,9 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     Adaptive execution broadcasts the table if it proves small, and otherwise splits oversized
     partitions of ``rows``. It can only split when both sides come straight from a shuffle, and
     a table that was just aggregated by the same keys would skip its own. Comparing null-safely
-    gives the join a partitioning of its own, so the split always applies. Null keys still match
-    nothing, as they are removed from the table.
+    gives the join a partitioning of its own. Null keys still match nothing, as they are removed
+    from the table. Two lookups in a row on the same keys would share theirs, so join their
+    tables to each other first.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     known = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.config import Scope
+from hustings.jobs.history import write_history
 from hustings.jobs.ingest import ingest_batch
 from hustings.jobs.setup import bootstrap_store, row_counts
 from hustings.operators import changes, responses, versions
@@ -17,21 +18,13 @@ from hustings.sources.archive import faults_of, read_sightings, triage_entries
 from hustings.sources.scratch import Scratch, materialize
 from hustings.sources.warehouse import overwrite_table
 
-AD_STORE = (
-    schemas.ADS,
-    schemas.AD_REGIONS,
-    schemas.AD_DEMOGRAPHICS,
-    schemas.AD_KEYWORDS,
-    schemas.SIGHTING_LOG,
-)
-
 _SIGHTING = ("response_id", "list_pos", "batch_id")
 
 
 def ingest_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads once all landed polls are applied: added, replaced, confirmed or found stopped."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse(*AD_STORE)
+    warehouse = inputs.warehouse(*schemas.AD_TABLES)
     ingest_batch(warehouse, inputs.pages, inputs.polls)
     return warehouse.read(schemas.ADS)
 
@@ -40,7 +33,7 @@ def bootstrap_ad_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each store table after the landed polls are run into a fresh installation."""
     inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
     bootstrap_store(warehouse, inputs.pages, inputs.polls, now())
-    return row_counts(warehouse, (*AD_STORE, schemas.SEARCH_TERMS))
+    return row_counts(warehouse, (*schemas.AD_TABLES, schemas.SEARCH_TERMS))
 
 
 def parse_ad_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +119,7 @@ def ignored_time_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each ad and when it was valid; the full content is stored with it."""
     inputs = Inputs(spark, data_dir)
-    known = inputs.stored_versions()
-    with Scratch(spark, "versions") as scratch:
-        sightings = scratch.keep(read_sightings(inputs.pages, keep_copies=True))
-        timeline = scratch.keep(versions.version_timeline(known, sightings))
-        history = versions.version_history(timeline, known, sightings)
-        stored = overwrite_table(new_warehouse(spark), schemas.AD_VERSIONS, history)
+    stored = write_history(new_warehouse(spark), inputs.stored_versions(), inputs.pages)
     validity = ("version_no", "valid_from", "valid_to", "is_current", "batch_id", "changed_fields")
     return stored.select("id", *validity, "funding_entity", "page_name", *schemas.BOUNDS)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.analytics import reconciliation
-from hustings.config import NEVER_REFRESHED, ReportRules
+from hustings.config import ReportRules
+from hustings.jobs import breakdowns
 from hustings.jobs import reports as report_jobs
 from hustings.jobs.cycle import run_cycle
 from hustings.jobs.dimensions import refresh_rates
@@ -20,9 +21,8 @@ from hustings.sources.warehouse import overwrite_table
 def run_full_cycle(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The daily totals after all six jobs have run, from landed input to the reports."""
     inputs = Inputs(spark, data_dir)
-    landed_later = (schemas.POLL_LOG, schemas.SEARCH_TERMS)
-    stored = (table for table in schemas.STORE_TABLES if table not in landed_later)
-    return run_cycle(inputs.warehouse(*stored, schemas.PUBLISHED_ADS), inputs, rules, now())
+    warehouse = inputs.warehouse(*schemas.AD_TABLES, *schemas.DIMENSIONS, schemas.PUBLISHED_ADS)
+    return run_cycle(warehouse, inputs, rules, now())
 
 
 def refresh_reports(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
@@ -98,11 +98,9 @@ def daily_demographic_facts(
 ) -> DataFrame:
     """Each ad's daily spend and impressions, split by the age and gender of its audience."""
     inputs = Inputs(spark, data_dir)
-    rows = facts.daily_demographic_facts(
-        *inputs.report_inputs(), inputs.demographics, rules, since=NEVER_REFRESHED
+    stored = breakdowns.refresh_demographic_facts(
+        new_warehouse(spark), inputs.report_inputs(), inputs.demographics, rules, now()
     )
-    stamped = report_jobs.audit_columns(rows, now())
-    stored = overwrite_table(new_warehouse(spark), schemas.DEMOGRAPHIC_FACTS, stamped)
     return stored.drop("added_date_time")
 
 
@@ -111,14 +109,15 @@ def daily_region_totals(
 ) -> DataFrame:
     """Each funder's daily spend and impressions by the regions that its ads reached."""
     inputs = Inputs(spark, data_dir)
-    rows = reports.region_totals(inputs.spans(rules), inputs.regions, inputs.rates, rules)
-    return overwrite_table(new_warehouse(spark), schemas.REGION_TOTALS, rows)
+    return breakdowns.refresh_region_totals(
+        new_warehouse(spark), inputs.report_inputs(), inputs.regions, rules
+    )
 
 
 def spend_subtotals(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """Totals for every combination of the dashboard's month, party and stance filters."""
-    rows = reports.spend_subtotals(Inputs(spark, data_dir).facts(rules))
-    return overwrite_table(new_warehouse(spark), schemas.SPEND_SUBTOTALS, rows)
+    inputs = Inputs(spark, data_dir).report_inputs()
+    return breakdowns.refresh_subtotals(new_warehouse(spark), inputs, rules)
 
 
 def spend_reconciliation(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
 from hustings.config import ReportRules
-from hustings.plans.ingestion import AD_STORE
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
 from hustings.sources.archive import ARRIVAL_ORDER
 from hustings.streaming import polls, responses, uploads
@@ -19,7 +18,7 @@ from hustings.streaming.inbox import replay
 def stream_polls(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
     """The daily totals after each finished poll has been applied on the arrival of its record."""
     inputs = Inputs(spark, data_dir)
-    warehouse = inputs.warehouse(*AD_STORE, schemas.EXCHANGE_RATES, schemas.FUNDER_AFFILIATIONS)
+    warehouse = inputs.warehouse(*schemas.AD_TABLES, *schemas.DIMENSIONS)
     for inbox in replay(inputs.polls, "id"):
         polls.stream_polls(warehouse, inbox, inputs, rules)
     return warehouse.read(schemas.DAILY_TOTALS)

@@ -324,17 +324,9 @@ FACT_RATES = Table(
     key=("currency", "rate_date"),
 )
 
-STORE_TABLES = (
-    ADS,
-    AD_REGIONS,
-    AD_DEMOGRAPHICS,
-    AD_KEYWORDS,
-    SIGHTING_LOG,
-    POLL_LOG,
-    SEARCH_TERMS,
-    EXCHANGE_RATES,
-    FUNDER_AFFILIATIONS,
-)
+AD_TABLES = (ADS, AD_REGIONS, AD_DEMOGRAPHICS, AD_KEYWORDS, SIGHTING_LOG)
+DIMENSIONS = (EXCHANGE_RATES, FUNDER_AFFILIATIONS)
+STORE_TABLES = (*AD_TABLES, *DIMENSIONS, POLL_LOG, SEARCH_TERMS)
 PUBLISHED_TABLES = (
     PUBLISHED_ADS,
     PUBLISHED_REGIONS,

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as files land in an inbox.
 
 Each call works through what has landed and returns; the next call resumes from the saved
-progress. A poll may correct days of any age, so no job uses a watermark or drops late rows.
+progress. A poll may correct days of any age, so no job uses a watermark.
 """

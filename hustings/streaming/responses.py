@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.operators.changes import VERSION_COLUMNS, changes_only, classify_changes, with_content
-from hustings.operators.funders import attach_affiliations, resolve_affiliations
+from hustings.operators.funders import resolve_affiliations
 from hustings.operators.relational import first_per_key, last_per_key, lookup
 from hustings.operators.responses import poll_ids, response_counts, summarize_responses
 from hustings.operators.versions import number_versions
@@ -62,9 +62,9 @@ _POLLS_IN_FEED = "polls_in_change_feed"
 def stream_changes(warehouse: Warehouse, inbox: str) -> None:
     """Append to :data:`CHANGE_FEED` each sighting that is new or differs from its ad's last.
 
-    Polls must land whole and in order. The feed is its own state: an ad's latest row is what its
-    next sighting is compared with. Unlike keyed stream state, that never gathers all sightings
-    of a much-seen ad in one task.
+    Polls must land whole and in order, as each is read only once. The feed is its own state: an
+    ad's latest row is what its next sighting is compared with. Unlike keyed stream state, that
+    never gathers all sightings of a much-seen ad in one task.
     """
 
     def apply(pages: DataFrame) -> None:
@@ -100,13 +100,13 @@ def stream_new_ad_alerts(
 ) -> None:
     """Append to :data:`NEW_AD_ALERTS` the first sighting of each ad that is not in ``ads``."""
     known_funders = ads.selectExpr("funding_entity", "true AS known_funder").distinct()
+    funders = known_funders.join(resolve_affiliations(labels), "funding_entity", "full")
 
     def apply(pages: DataFrame) -> None:
         sightings = read_sightings(pages, ("page_name", "funding_entity"), keep_copies=True)
         known_ids = ads.select("id").union(warehouse.read(NEW_AD_ALERTS).select("id"))
         unseen = first_per_key(sightings, ["id"], ARRIVAL_ORDER).join(known_ids, "id", "left_anti")
-        labelled = attach_affiliations(unseen, resolve_affiliations(labels))
-        alerts = lookup(labelled, known_funders, "funding_entity").withColumn(
+        alerts = lookup(unseen, funders, "funding_entity").withColumn(
             "new_funder", F.expr("funding_entity IS NOT NULL AND known_funder IS NULL")
         )
         append_table(warehouse, NEW_AD_ALERTS, alerts)

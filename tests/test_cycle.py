@@ -10,6 +10,7 @@ import pytest
 
 from hustings import cli, schemas
 from hustings.jobs import cycle, validation
+from hustings.models.affiliation import FUNDER_PARTIES
 from hustings.operators.quality import DataQualityError
 from hustings.plans.statements import statement
 from hustings.sources.tables import TableFolder
@@ -58,11 +59,13 @@ def test_the_jobs_can_be_run_one_by_one_from_a_fresh_installation(
     worklist = Path(capsys.readouterr().out.strip()).read_text()
     (tmp_path / "edited.csv").write_text(worklist.replace(",Oak Trust,,", ",Oak Trust,plaid,"))
     assert run("import-labels", tmp_path, tmp_path / "edited.csv") == 0
-    assert run("publish-store", tmp_path, "--details", "keyword") == 0
-    assert run("update-facts", tmp_path) == 0
+    assert run("publish-store", tmp_path, "--details", "keyword", "demographic") == 0
+    for command in ("update-facts", "refresh-breakdowns", "suggest-labels"):
+        assert run(command, tmp_path) == 0
     warehouse = Warehouse(spark, str(tmp_path))
     assert not warehouse.read(schemas.DAILY_FACTS).where("affiliation_party = 'plaid'").isEmpty()
-    assert not warehouse.read(schemas.PUBLISHED_KEYWORDS).isEmpty()
+    for table in (schemas.PUBLISHED_KEYWORDS, schemas.DEMOGRAPHIC_FACTS, FUNDER_PARTIES):
+        assert not warehouse.read(table).isEmpty()
     assert run("validate", tmp_path) == 1
 
 

@@ -9,7 +9,6 @@ import pytest
 from hustings import schemas
 from hustings.jobs import ingest
 from hustings.jobs.setup import bootstrap_store, row_counts
-from hustings.plans.ingestion import AD_STORE
 from hustings.sources.archive import read_ad_pages, read_sightings
 from hustings.sources.warehouse import Warehouse
 from tests.rows import NOW, entry, frame, page, poll, tuples
@@ -67,7 +66,7 @@ def test_polls_applied_one_by_one_equal_polls_applied_together(spark, warehouse,
         warehouse = Warehouse(spark, warehouse.root)
         assert ingest.ingest_batch(warehouse, *landed(spark, batch_id)) == [batch_id]
         assert activity(warehouse) == expected
-    for table in (*AD_STORE, schemas.POLL_LOG, schemas.QUARANTINED_RESPONSES):
+    for table in (*schemas.AD_TABLES, schemas.POLL_LOG, schemas.QUARANTINED_RESPONSES):
         assert tuples(warehouse.read(table)) == tuples(all_at_once.read(table))
 
 

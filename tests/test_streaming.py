@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from hustings import schemas
 from hustings.jobs.setup import adopt_tables
-from hustings.plans.ingestion import AD_STORE
 from hustings.plans.inputs import RULES, Inputs
 from hustings.plans.statements import statement
 from hustings.sources.warehouse import Warehouse
@@ -73,7 +72,7 @@ def shuffled_uploads() -> list[list[dict]]:
 
 def test_polls(spark, warehouse, data_dir, run_stream):
     landed = Inputs(spark, data_dir)
-    stored = [*AD_STORE, schemas.EXCHANGE_RATES, schemas.FUNDER_AFFILIATIONS]
+    stored = [*schemas.AD_TABLES, *schemas.DIMENSIONS]
     adopt_tables(warehouse, landed, stored)
     records = TABLES[schemas.POLL_BATCHES]
     run_stream(
