@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hustings.functions.ranges import apportion, best_estimate, stable, sum_or_zero
 from hustings.operators.facts import attach_demographics
 from hustings.operators.neighbours import nearest_neighbours
+from hustings.operators.quality import vocabulary
 
 # An ad is narrow if one gender, age band or region makes up this much of its audience.
 NARROW_SHARE = 0.9
@@ -75,7 +76,7 @@ def funder_targeting(ads: DataFrame, demographics: DataFrame, regions: DataFrame
 
 def audience_groups(demographics: DataFrame) -> list[Row]:
     """The archive's few combinations of ``age`` and ``gender``, in order."""
-    return sorted(demographics.select("age", "gender").distinct().collect())
+    return vocabulary(demographics, "age", "gender")
 
 
 def audience_vectors(shares: DataFrame, groups: list[Row], *keys: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hustings.operators.activity import (
     latest_batch,
     may_be_running,
+    polls_with_late_responses,
     record_batch,
     record_sightings,
     update_activity,
@@ -70,6 +71,7 @@ def ingest_batch(
         finished_only: Leave polls without an end time for a later run.
         guard_incomplete: Do not let a poll that was cut short mark unseen ads as stopped.
     """
+    _warn_of_late_responses(warehouse, pages)
     waiting = record_batch(warehouse.read(POLL_LOG), polls, pages)
     if finished_only:
         waiting = waiting.where("end_time IS NOT NULL")
@@ -101,6 +103,14 @@ def log_sightings(warehouse: Warehouse, pages: DataFrame, polls: DataFrame) -> i
     return next_id
 
 
+def _warn_of_late_responses(warehouse: Warehouse, pages: DataFrame) -> None:
+    if not warehouse.has(POLL_LOG):
+        return
+    late = poll_ids(polls_with_late_responses(warehouse.read(POLL_LOG), pages), "id")
+    if late:
+        logger.warning("responses that landed after polls %s were applied are left out", late)
+
+
 def _update_ads(
     warehouse: Warehouse,
     changes: Transaction,

@@ -15,6 +15,7 @@ from hustings.operators.quality import (
     missing_values,
     schema_problems,
     store_violations,
+    vocabulary,
 )
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse, overwrite_table
@@ -69,4 +70,4 @@ def check_published_ids(warehouse: Warehouse, published: DataFrame) -> DataFrame
 
 def _values_of(findings: DataFrame, name: str) -> set[str]:
     """The few names of rules or tables that occur among findings."""
-    return {row[name] for row in findings.select(name).distinct().collect()}
+    return {row[name] for row in vocabulary(findings, name)}

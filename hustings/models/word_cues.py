@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.operators.quality import vocabulary
 from hustings.operators.relational import lookup
 from hustings.schemas import Table
 from hustings.sources.scratch import Scratch
@@ -86,7 +87,7 @@ def learn_cues(examples: DataFrame, scratch: Scratch) -> DataFrame:
 
 def apply_cues(examples: DataFrame, key: str, model: DataFrame) -> DataFrame:
     """Per ``key``, the likeliest label of its examples as ``predicted``, and a ``confidence``."""
-    labels = sorted(row["label"] for row in model.where(F.col("word") == PRIOR).collect())
+    labels = [row["label"] for row in vocabulary(model, "label")]
     by_label = F.expr("sort_array(collect_list(struct(label, cue))).cue AS cues")
     scores = (
         F.struct(_exact_sum(F.expr(f"weight * cues[{place}]")), F.lit(label))

@@ -32,10 +32,19 @@ def latest_batch(polls: DataFrame) -> DataFrame:
     return latest.selectExpr("*", "latest_batch_id + 1 AS next_batch_id")
 
 
+def _landed_responses(pages: DataFrame) -> DataFrame:
+    return pages.groupBy(F.col("batch_id").alias("id")).agg(F.count("*").alias("responses"))
+
+
 def record_batch(poll_log: DataFrame, polls: DataFrame, pages: DataFrame) -> DataFrame:
-    """Log rows for the landed polls that are not logged yet; an unknown poll has only its id."""
-    landed = pages.selectExpr("batch_id AS id").distinct()
-    return landed.join(poll_log, "id", "left_anti").join(polls, "id", "left")
+    """Log rows for the landed polls that are not logged yet, with whatever ``polls`` knows."""
+    return _landed_responses(pages).join(poll_log, "id", "left_anti").join(polls, "id", "left")
+
+
+def polls_with_late_responses(poll_log: DataFrame, pages: DataFrame) -> DataFrame:
+    """The logged polls for which more responses have landed since they were applied."""
+    applied = poll_log.selectExpr("id", "responses AS applied")
+    return _landed_responses(pages).join(applied, "id").where("responses > applied")
 
 
 def record_sightings(sightings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hustings.config import PARTIES, STANCES
@@ -26,6 +26,8 @@ STORE_RULES = (
     "bad_stance",
 )
 
+MAX_VOCABULARY = 2_000
+
 _EXAMPLES_IN_ERROR = 3
 
 
@@ -40,6 +42,14 @@ def require_none(offenders: DataFrame, problem: str) -> None:
         raise DataQualityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
+def vocabulary(rows: DataFrame, *columns: str, at_most: int = MAX_VOCABULARY) -> list[Row]:
+    """The sorted distinct values of columns that should hold only a few, such as labels."""
+    values = rows.select(*columns).distinct().take(at_most + 1)
+    if len(values) > at_most:
+        raise DataQualityError(f"over {at_most} distinct values of {', '.join(columns)}")
+    return sorted(values)
+
+
 def _copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("copies"))
 

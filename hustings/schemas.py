@@ -142,9 +142,11 @@ AD_KEYWORDS = _detail_table("ad_keywords", {"keyword": "string"}, "keyword")
 SIGHTING_LOG = Table(
     "batch_ad_ids", {"batch_id": "bigint", "ad_id": "bigint"}, required=("batch_id", "ad_id")
 )
-POLL_LOG = replace(POLL_BATCHES, name="poll_log", required=("id",))
+POLL_LOG = Table(
+    "poll_log", {**POLL_BATCHES.columns, "responses": "bigint"}, key=("id",), required=("id",)
+)
 SEARCH_TERMS = Table(
-    "search_terms", {"term": "string", "date_added": "timestamp"}, ("term",), ("term",)
+    "search_terms", {"term": "string", "date_added": "timestamp"}, key=("term",), required=("term",)
 )
 EXCHANGE_RATES = Table(
     "exchange_rates",

@@ -98,6 +98,13 @@ def test_setting_up_again_neither_empties_nor_doubles_a_table(spark, all_at_once
     assert all(map(all_at_once.has, schemas.REPORT_TABLES))
 
 
+def test_a_response_that_lands_after_its_poll_was_applied_is_reported(spark, all_at_once, caplog):
+    pages, polls = landed(spark)
+    late = frame(spark, schemas.ARCHIVE_PAGES, [page(2, 9, [entry(Z)])])
+    assert ingest.ingest_batch(all_at_once, pages.union(late), polls) == []
+    assert "after polls [2] were applied" in caplog.text
+
+
 def test_a_guarded_run_lets_no_failed_poll_stop_ads(spark, warehouse):
     ingest.ingest_batch(warehouse, *landed(spark), guard_incomplete=True)
     assert activity(warehouse) == ACTIVITY[5]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hustings.operators.quality import DataQualityError, vocabulary
 from hustings.operators.relational import lookup, number_rows, with_previous
 from hustings.operators.versions import number_versions
 from hustings.sources.archive import ARRIVAL_ORDER
@@ -58,3 +59,9 @@ def test_lookup_equals_a_plain_join_in_which_null_matches_nothing(skewed, how):
     table = skewed.where("value IS DISTINCT FROM 5").groupBy("value").count()
     result = lookup(skewed, table, "value", how=how)
     assert_same_rows(result, skewed.join(table, "value", how).select(result.columns))
+
+
+def test_a_vocabulary_is_collected_only_while_it_is_small(skewed):
+    assert vocabulary(skewed, "batch_id", at_most=3) == [(0,), (1,), (2,)]
+    with pytest.raises(DataQualityError, match="over 3 distinct values of id"):
+        vocabulary(skewed, "id", at_most=3)
