@@ -47,7 +47,7 @@ def stored_versions(ads: DataFrame, regions: DataFrame, demographics: DataFrame)
     A list is no longer than it was in the one archive entry that it came from. The other compared
     fields are hashed ahead of the joins, so that a comparison does not drag texts through them.
     """
-    ads = _with_field_hashes(ads, [name for name in COMPARED_FIELDS if name not in DISTRIBUTIONS])
+    ads = with_field_hashes(ads, [name for name in COMPARED_FIELDS if name not in DISTRIBUTIONS])
     for name, rows in (("regions", regions), ("demographics", demographics)):
         share = F.struct(*DISTRIBUTIONS[name], "percentage").alias("share")
         in_order = F.sort_array(F.collect_list(F.struct("list_pos", share)))["share"]
@@ -61,8 +61,11 @@ def distribution_changed(old: Column, new: Column) -> Column:
     return F.coalesce(old, F.array()) != F.coalesce(new, F.array())
 
 
-def _with_field_hashes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Hash each field on its own, as a joint hash would not notice a value moving past a null."""
+def with_field_hashes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add ``<field>_hash`` where it is missing; a comparison needs nothing else of a field.
+
+    Each is hashed on its own, as a joint hash would not notice a value moving past a null.
+    """
     present = set(rows.columns)
     missing = (name for name in fields if f"{name}_hash" not in present)
     return rows.selectExpr("*", *(f"xxhash64({name}) AS {name}_hash" for name in missing))
@@ -72,7 +75,7 @@ def _with_fingerprint(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``hashes``, one per field, and their joint ``digest``."""
     columns = [f"{name}_hash" for name in fields]
     fingerprint = (f"array({', '.join(columns)}) AS hashes", "xxhash64(hashes) AS digest")
-    return _with_field_hashes(rows, fields).selectExpr("*", *fingerprint).drop(*columns)
+    return with_field_hashes(rows, fields).selectExpr("*", *fingerprint).drop(*columns)
 
 
 def classify_changes(

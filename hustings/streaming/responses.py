@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.changes import VERSION_COLUMNS, changes_only, classify_changes, with_content
+from hustings.operators.changes import (
+    COMPARED_FIELDS,
+    VERSION_COLUMNS,
+    changes_only,
+    classify_changes,
+    with_content,
+    with_field_hashes,
+)
 from hustings.operators.funders import resolve_affiliations
 from hustings.operators.relational import first_per_key, last_per_key, lookup
 from hustings.operators.responses import poll_ids, response_counts, summarize_responses
@@ -69,20 +76,18 @@ def stream_changes(warehouse: Warehouse, inbox: str) -> None:
 
     def apply(pages: DataFrame) -> None:
         done = warehouse.mark(_POLLS_IN_FEED, [])
-        fresh = sorted(set(poll_ids(pages, "batch_id")) - set(done))
-        if not fresh:
-            return
-        feed, unread = warehouse.read(CHANGE_FEED), pages.where(F.col("batch_id").isin(fresh))
+        feed, unread = warehouse.read(CHANGE_FEED), pages.where(~F.col("batch_id").isin(done))
         with Scratch(warehouse.spark, "feed") as scratch, warehouse.transaction() as changes:
-            changes.append(CHANGE_FEED, _next_versions(feed, unread, scratch))
-            changes.set_mark(_POLLS_IN_FEED, done + fresh)
+            sightings = scratch.keep(read_sightings(unread, keep_copies=True))
+            changes.append(CHANGE_FEED, _next_versions(feed, sightings, scratch))
+            changes.set_mark(_POLLS_IN_FEED, done + poll_ids(sightings, "batch_id"))
 
     drain(read_inbox(warehouse.spark, inbox, ARCHIVE_PAGES), warehouse, CHANGE_FEED.name, apply)
 
 
-def _next_versions(feed: DataFrame, pages: DataFrame, scratch: Scratch) -> DataFrame:
-    sightings = scratch.keep(read_sightings(pages, keep_copies=True))
-    history = feed.join(sightings.select("id").distinct(), "id", "left_semi")
+def _next_versions(feed: DataFrame, sightings: DataFrame, scratch: Scratch) -> DataFrame:
+    history = with_field_hashes(feed, COMPARED_FIELDS).drop(*COMPARED_FIELDS)
+    history = lookup(history, sightings.select("id").distinct(), "id", how="left_semi")
     classified = classify_changes(sightings, last_per_key(history, ["id"], ["version_no"]))
     verdict = ("status", "changed_fields")
     versions = scratch.keep(
