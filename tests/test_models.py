@@ -117,6 +117,17 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, awkward_dir,
     assert dict(sizes) == result["segment"].value_counts().to_dict()
 
 
+def test_equal_audiences_form_one_segment(spark, warehouse):
+    shares = [
+        {"ad_id": ad_id, "age": "65+", "gender": "male", "percentage": share}
+        for ad_id, share in [(1, 0.2), (1, 0.2), (2, 1.0), (3, 0.0), (9, 1.0)]
+    ]
+    ads = frame(spark, schemas.ADS, map(ad, (1, 2, 3)))
+    demographics = frame(spark, schemas.AD_DEMOGRAPHICS, shares)
+    result = segments.audience_segments(warehouse, ads, demographics)
+    assert tuples(result) == [(1, None, 0, 0.0), (2, None, 0, 0.0)]
+
+
 def test_spend_estimates_beat_a_constant_without_seeing_the_test_ads(sample, warehouse):
     estimates = missing_spend.impute_missing_spend(warehouse, sample.ads)
     report = warehouse.mark("spend_estimates")
