@@ -56,9 +56,15 @@ def funder_spend(ads: DataFrame) -> DataFrame:
 
 
 def large_funders(ads: DataFrame, threshold: int) -> DataFrame:
-    """The named funders whose spend is above the reporting threshold."""
+    """The named funders whose spend is above the reporting threshold.
+
+    That is decided on a sum of doubles, so that one absurd bound cannot overflow and stop a report.
+    """
     named = ads.where("funding_entity IS NOT NULL")
-    return funder_spend(named).where(F.col("spend") > threshold)
+    totals = named.groupBy("funding_entity").agg(
+        F.sum("spend_upper").alias("spend"), F.expr("sum(double(spend_upper)) AS size")
+    )
+    return totals.where(F.col("size") > threshold).drop("size")
 
 
 def keep_large_funders(ads: DataFrame, funders: DataFrame) -> DataFrame:

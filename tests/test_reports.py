@@ -113,6 +113,11 @@ def test_without_any_stop_date_the_calendar_runs_through_the_reporting_day(spark
     assert tuples(facts, "delivery_day") == [(day("09-09"),), (day("09-10"),)]
 
 
+def test_absurd_bounds_do_not_stop_the_report(spark):
+    ads = [spending(ad_id, "A", "09-10", None, None, 2**63 - 1) for ad_id in (1, 2)]
+    assert tuples(daily_facts(*inputs(spark, ads), RULES), "spend_gbp_mid") == [(2.0**63,)] * 2
+
+
 @pytest.mark.parametrize(("repeat_labels", "copies"), [(False, 2), (True, 4)])
 def test_unfilled_facts_show_each_label_and_leave_bounds_unknown(spark, repeat_labels, copies):
     given = inputs(spark, labels=LABELS * 2)
