@@ -29,15 +29,21 @@ _DISTANCES = "node string, source string, hops int"
 def connected_components(
     links: DataFrame, scratch: Scratch, batches_per_chunk: int = BATCHES_PER_CHUNK
 ) -> DataFrame:
-    """The ``component`` of each node, named after its smallest node, which itself gets no row.
-
-    Edges point from a node to a smaller ``parent``. A pass moves every edge on to its parent's
-    smallest parent, and then each task collapses the edges that it happens to hold into stars.
-    Chains shorten by at least half in a pass (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014).
-    """
+    """The ``component`` of each node, named after its smallest node, which itself gets no row."""
     smallest = links.groupBy("hub").agg(F.min("node").alias("parent"))
     edges = lookup(links, smallest, "hub", how="inner").where("node != parent")
+    return components_of_edges(edges, scratch, batches_per_chunk)
+
+
+def components_of_edges(
+    edges: DataFrame, scratch: Scratch, batches_per_chunk: int = BATCHES_PER_CHUNK
+) -> DataFrame:
+    """``connected_components`` for edges that point from a ``node`` to a smaller ``parent``.
+
+    A pass moves every edge on to its parent's smallest parent, and then each task collapses the
+    edges that it happens to hold into stars. Chains shorten by at least half in a pass (Kiveris
+    et al., "Connected Components in MapReduce and Beyond", 2014).
+    """
     while True:
         edges = scratch.keep(_collapse_locally(edges, batches_per_chunk))
         if _only_stars(edges):
@@ -62,7 +68,7 @@ def _collapse_locally(edges: DataFrame, batches_per_chunk: int) -> DataFrame:
             yield pd.DataFrame({"node": names[leaves], "parent": names[root[leaves]]})
 
     by_node = edges.select("node", "parent").hint("rebalance", "node")
-    return by_node.sortWithinPartitions("node").mapInPandas(collapse, "node string, parent string")
+    return by_node.sortWithinPartitions("node").mapInPandas(collapse, by_node.schema)
 
 
 def _only_stars(edges: DataFrame) -> bool:
