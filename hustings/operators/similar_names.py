@@ -5,62 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.relational import fan_out
+from hustings.operators.candidates import TILE, pairs_sharing, rank_by_rarity
+from hustings.sources.scratch import Scratch
 
 MAX_EDITS = 2
+GRAM = 4
 
-# Names up to this length are matched by deletions, whose number grows with its square.
-SHORT_NAME = 64
 
-_PIECES = MAX_EDITS + 1
-
-
-def similar_names(names: DataFrame, known: DataFrame, short_name: int = SHORT_NAME) -> DataFrame:
+def similar_names(names: DataFrame, known: DataFrame, tile: int = TILE) -> DataFrame:
     """Each ``name`` and known ``match`` at a Levenshtein ``distance`` of at most two.
 
-    Both inputs hold distinct values in a column ``name``. Two filters, neither of which misses
-    a pair, reduce this to an equi-join. Names within two edits have a common remainder once up
-    to two characters are deleted from each; that stays selective even when thousands of names
-    share most of their words. A long known name is instead cut into three pieces, of which two
-    edits must leave one intact.
+    Both inputs hold distinct values in a column ``name``.
     """
-    length = F.length("name")
-    probes = _remainders(names.where(length <= short_name + MAX_EDITS)).union(
-        _pieces(names.where(length > short_name - MAX_EDITS), slack=MAX_EDITS)
-    )
-    index = _remainders(known.where(length <= short_name)).union(
-        _pieces(known.where(length > short_name), slack=0)
-    )
-    # Either side is hundreds of times larger than Spark would estimate from its input.
-    candidates = probes.join(index.withColumnRenamed("name", "match").hint("merge"), "signature")
-    return (
-        candidates.select("name", "match")
-        .distinct()
-        .withColumn("distance", F.levenshtein("name", "match", MAX_EDITS))
-        .where("distance >= 0")
+    measured = candidate_names(names, known, tile).withColumn(
+        "distance", F.levenshtein("name", "match", MAX_EDITS)
     )
+    return measured.where("distance >= 0").distinct()
 
 
-def _remainders(names: DataFrame) -> DataFrame:
-    """A hash of each name without its characters ``i`` and ``j``, where 0 deletes nothing."""
-    remainder = "concat(left(name, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))"
-    return (
-        fan_out(names)
-        .selectExpr("name", "explode(sequence(0, length(name))) AS j")
-        .selectExpr("*", "explode(sequence(0, greatest(j - 1, 0))) AS i")
-        .selectExpr("name", f"xxhash64({remainder}) AS signature")
-    )
-
+def candidate_names(names: DataFrame, known: DataFrame, tile: int = TILE) -> DataFrame:
+    """A ``name`` and a known ``match`` for each of their rarest runs of characters that they share.
 
-def _pieces(names: DataFrame, slack: int) -> DataFrame:
-    """A hash of each piece that a name up to ``slack`` edits away could have left intact."""
-    offsets = f"explode(sequence(-{slack}, {slack}))"
-    start, end = f"piece * size div {_PIECES}", f"(piece + 1) * size div {_PIECES}"
-    text = f"substr(name, {start} + shift + 1, {end} - {start})"
-    return (
-        names.selectExpr("name", f"{offsets} AS growth")
-        .selectExpr("name", "length(name) + growth AS size", f"{offsets} AS shift")
-        .selectExpr("*", f"explode(sequence(0, {_PIECES - 1})) AS piece")
-        .where(f"{start} + shift >= 0")
-        .selectExpr("name", f"xxhash64(size, piece, {text}) AS signature")
+    An edit spoils at most ``GRAM`` runs of that length. So among one more than the edits can
+    spoil, taken rarest first, similar names have a run in common. Every name also holds one run of
+    padding alone, through which very short names meet.
+    """
+    scratch = Scratch(names.sparkSession, "names")
+    both = names.selectExpr("name", "false AS known").union(known.selectExpr("name", "true"))
+    both = scratch.keep(both.withColumn("id", F.monotonically_increasing_id()))
+    padded = f"split(repeat('^', {GRAM}) || name || repeat('$', {GRAM - 1}), '')"
+    runs = f"transform(sequence(1, size(padded) - {GRAM - 1}), at -> slice(padded, at, {GRAM}))"
+    grams = both.selectExpr("id", f"{padded} AS padded").selectExpr(
+        "id", f"explode(array_distinct(transform({runs}, run -> xxhash64(run)))) AS element"
     )
+    rarest = rank_by_rarity(grams).where(F.col("rank") <= GRAM * MAX_EDITS + 1)
+    rarest = scratch.keep(rarest.join(both, "id"))
+    pairs = pairs_sharing(rarest.where("NOT known"), rarest.where("known"), "element", tile)
+    return pairs.selectExpr("a.name AS name", "b.name AS match")

@@ -1,136 +1,74 @@
-"""Pairs of sets that overlap heavily, found with MinHash and then measured exactly."""
+"""All pairs of sets that overlap heavily."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.functions.parsing import evaluated_once
-from hustings.operators.relational import fan_out, lookup
+from hustings.operators.candidates import TILE, pairs_sharing, rank_by_rarity
+from hustings.operators.relational import fan_out, first_per_key, lookup
 from hustings.sources.scratch import Scratch
 
-HASHES_PER_BAND = 6
-
-# The chance of missing a pair that lies exactly on the threshold; closer pairs fare far better.
-MISS_RATE = 0.01
-
-# The most sets that are paired up just because they share a band.
-CROWDED_BUCKET = 256
-
-_SEED = 20191212
-_ELEMENTS_PER_STEP = 4096
+_PARITY_WORDS = 4
 
 
-def similar_sets(
-    sets: DataFrame, threshold: float, crowded_bucket: int = CROWDED_BUCKET
-) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: float, tile: int = TILE) -> DataFrame:
     """Pairs ``id_a < id_b`` whose Jaccard ``similarity`` is at least ``threshold``.
 
-    ``sets`` has an ``id`` and ``elements``, a non-empty array of distinct 64-bit hashes. Sets
-    that agree on a band of MinHash values become candidates, as equal sets always do. Shared
-    boilerplate can crowd a bucket with sets that are not alike, so the members of crowded
-    buckets are paired by their rarest elements instead, which loses no qualifying pair.
+    ``sets`` has an ``id`` and ``elements``, a non-empty array of distinct 64-bit hashes. Equal
+    sets are searched for as one, and only the result is expanded to all of them.
     """
     scratch = Scratch(sets.sparkSession, "sets")
-    sets = scratch.keep(sets.withColumn("buckets", _band_hashes("elements", threshold)))
-    members = sets.selectExpr(
-        "id", "size(elements) AS total", "size(elements) AS sharable", "explode(buckets) AS bucket"
-    )
-    shared = scratch.keep(_with_bucket_sizes(members, threshold))
-
-    is_crowded = F.col("size") > crowded_bucket
-    members = shared.where(~is_crowded)
-    if not shared.where(is_crowded).isEmpty():
-        crowd = sets.join(shared.where(is_crowded), "id", "left_semi")
-        rarest = scratch.keep(_rarest_elements(crowd, threshold))
-        members = members.unionByName(_with_bucket_sizes(rarest, threshold))
-
-    def side(name: str) -> DataFrame:
-        return sets.selectExpr(f"id AS id_{name}", f"elements AS {name}")
-
-    return (
-        _candidate_pairs(members, threshold, tile=crowded_bucket)
-        .join(side("a"), "id_a")
-        .join(side("b"), "id_b")
-        .withColumn("common", evaluated_once(F.size(F.array_intersect("a", "b"))))
-        .selectExpr("id_a", "id_b", "common / (size(a) + size(b) - common) AS similarity")
+    digest = F.expr("unhex(sha2(array_join(sort_array(elements), ','), 256))")
+    sets = scratch.keep(fan_out(sets).withColumn("digest", digest))
+    distinct = scratch.keep(first_per_key(sets, ["digest"], ["id"]))
+    groups = distinct.selectExpr("digest", "id AS group")
+    members = scratch.keep(lookup(sets, groups, "digest").select("id", "group"))
+
+    measured = _candidates(distinct, threshold, tile, scratch)
+    for side in "ab":
+        elements = distinct.selectExpr(f"id AS group_{side}", f"elements AS {side}")
+        measured = lookup(measured, elements, f"group_{side}")
+    alike = (
+        measured.withColumn("common", evaluated_once(F.size(F.array_intersect("a", "b"))))
+        .selectExpr("group_a", "group_b", "common / (size(a) + size(b) - common) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
+    for side in "ab":
+        alike = lookup(alike, members.toDF(side, f"group_{side}"), f"group_{side}")
+    equal = pairs_sharing(members, members, "group", tile).where("a.id < b.id")
+    ordered = alike.selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "similarity")
+    return ordered.union(equal.selectExpr("a.id", "b.id", "1D"))
 
 
-def _band_hashes(elements: str, threshold: float) -> Column:
-    """One hash for each of as many bands as it takes to keep to :data:`MISS_RATE`."""
-    band_misses = 1 - threshold**HASHES_PER_BAND
-    bands = math.ceil(math.log(MISS_RATE, band_misses)) if band_misses else 1
-    shape, step = (bands, HASHES_PER_BAND, 1), _ELEMENTS_PER_STEP
-    multipliers = np.random.default_rng(_SEED).integers(2**64, size=shape, dtype=np.uint64) | 1
-
-    def hash_bands(values: np.ndarray) -> np.ndarray:
-        parts = np.array_split(values.astype(np.uint64), len(values) // step + 1)
-        minima = np.minimum.reduce([(multipliers * part).min(axis=2) for part in parts])
-        return (minima * multipliers[:, :, 0]).sum(axis=1).view(np.int64)
-
-    @F.pandas_udf("array<bigint>")
-    def band_hashes(column: pd.Series) -> pd.Series:
-        return column.map(hash_bands)
-
-    return band_hashes(elements)
-
-
-def _rarest_elements(sets: DataFrame, threshold: float) -> DataFrame:
-    """As ``bucket``, so many of each set's rarest elements that any similar set shares one.
-
-    If that element is the rarest that two sets share, no more than ``sharable`` elements are left
-    for them to have in common (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008).
-    """
-    elements = sets.selectExpr("id", "size(elements) AS total", "explode(elements) AS bucket")
-    frequency = elements.groupBy("bucket").agg(F.count("*").alias("frequency"))
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("frequency"), "bucket")
-    return (
-        lookup(elements, frequency, "bucket")
-        .withColumn("sharable", F.row_number().over(commonest_first))
-        .where(F.col("sharable") / F.col("total") >= threshold)
-        .drop("frequency")
-    )
-
-
-def _with_bucket_sizes(members: DataFrame, threshold: float) -> DataFrame:
-    """The members of buckets that can hold a pair; one that ``leads`` can be its smaller set."""
-    members = members.withColumn("leads", F.expr("sharable / (2 * total - sharable)") >= threshold)
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.count_if("leads").alias("leaders")
-    )
-    return lookup(members, sizes.where("size > 1 AND leaders > 0"), "bucket", how="inner")
-
-
-def _candidate_pairs(members: DataFrame, threshold: float, tile: int) -> DataFrame:
-    """The distinct pairs that share a bucket and whose sizes let them reach the threshold.
+def _candidates(sets: DataFrame, threshold: float, tile: int, scratch: Scratch) -> DataFrame:
+    """The pairs that share one of their rarest elements and pass two bounds on their overlap.
 
-    A large bucket is cut into a grid of tiles for separate tasks.
+    If that element is the rarest that they share, no more than ``sharable`` are left for them to
+    have in common. And each element that only one of them has flips at most one parity bit.
     """
-    same_tile = ["bucket", "leaders_tile", "size_tile"]
-
-    def side(rows: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        tiled = rows.selectExpr(
-            "bucket",
-            f"struct(total, id, sharable) AS {name}",
-            f"pmod(xxhash64(id), ceil({own} / {tile})) AS {own}_tile",
-            f"explode(sequence(0L, ceil({other} / {tile}) - 1)) AS {other}_tile",
+    parities = {
+        f"parity_{word}": F.expr(
+            f"aggregate(filter(elements, e -> pmod(e >> 6, {_PARITY_WORDS}) = {word}), 0L, "
+            "(bits, e) -> bits ^ shiftleft(1L, int(e & 63)))"
         )
-        return fan_out(tiled, *same_tile)
-
-    smaller = side(members.where("leads"), "a", own="leaders", other="size")
-    larger = side(members, "b", own="size", other="leaders")
-    at_most = F.least("a.sharable", "b.sharable")
+        for word in range(_PARITY_WORDS)
+    }
+    described = sets.withColumns({"total": F.size("elements"), **parities})
+    rarest = scratch.keep(
+        rank_by_rarity(sets.selectExpr("id", "explode(elements) AS element"))
+        .join(described.drop("elements", "digest"), "id")
+        .withColumn("sharable", F.expr("total - rank + 1"))
+        .where(F.expr("sharable / total") >= threshold)
+    )
+    as_smaller = rarest.where(F.expr("sharable / (2 * total - sharable)") >= threshold)
+    flips = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in parities)
+    at_most = F.expr(f"least(a.sharable, b.sharable, (a.total + b.total - ({flips})) div 2)")
     return (
-        smaller.join(larger.hint("merge"), same_tile)
-        .where("a < b")
+        pairs_sharing(as_smaller, rarest, "element", tile)
+        .where("a.total < b.total OR a.total = b.total AND a.id < b.id")
         .where(at_most / (F.expr("a.total + b.total") - at_most) >= threshold)
-        .selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b")
+        .selectExpr("a.id AS group_a", "b.id AS group_b")
         .distinct()
     )
