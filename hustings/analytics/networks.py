@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.functions.ranges import sum_or_zero
+from hustings.functions.ranges import as_bigint, exact_sum, sum_or_zero
 from hustings.operators.funders import resolve_affiliations
-from hustings.operators.graph import connected_components, nearest_sources
+from hustings.operators.graph import connected_components
 from hustings.operators.relational import lookup
+from hustings.operators.shortest_paths import nearest_sources
 from hustings.sources.scratch import Scratch
 
 
@@ -16,7 +17,8 @@ def _funder_pages(ads: DataFrame, scratch: Scratch) -> DataFrame:
     """Ads and spend per named funder, the ``node``, and page, the ``hub``, which may be null."""
     named = ads.where("funding_entity IS NOT NULL")
     pairs = named.groupBy(F.col("funding_entity").alias("node"), F.col("page_id").alias("hub"))
-    return scratch.keep(pairs.agg(F.count("*").alias("ads"), F.sum("spend_upper").alias("spend")))
+    totals = pairs.agg(F.count("*").alias("ads"), exact_sum("spend_upper").alias("spend"))
+    return scratch.keep(totals)
 
 
 def funder_page_networks(ads: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def funder_page_networks(ads: DataFrame) -> DataFrame:
         F.count_distinct("node").alias("network_funders"),
         F.count_distinct("hub").alias("network_pages"),
         F.sum("ads").alias("network_ads"),
-        sum_or_zero("spend").alias("network_spend"),
+        as_bigint(sum_or_zero("spend")).alias("network_spend"),
     )
     members = placed.selectExpr("node AS funding_entity", "network").distinct()
     return lookup(members, networks, "network")

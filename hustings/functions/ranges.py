@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Sums of doubles vary in their last digits with the order of addition.
 STABLE_DECIMALS = 6
 
+EXACT_TOTAL = "decimal(38,0)"
+
 
 def fill_bounds(lower: Column | str, upper: Column | str) -> tuple[Column, Column]:
     """Both bounds of a range, a missing one taking the value of the other."""
@@ -44,6 +46,22 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def exact_sum(count: str) -> Column:
+    """The sum of a bigint column as a decimal, which cannot overflow."""
+    return F.sum(F.col(count).cast(EXACT_TOTAL))
+
+
+def as_bigint(total: Column) -> Column:
+    """A total as a bigint. One beyond that range is given as the nearest bigint; null stays."""
+    nearest = F.when(total > 0, 2**63 - 1).when(total < 0, -(2**63))
+    return F.coalesce(total.try_cast("bigint"), nearest)
+
+
+def bounded_sum(count: str) -> Column:
+    """The sum of a bigint column by the rule of :func:`as_bigint`, so that no value stops a job."""
+    return as_bigint(exact_sum(count))
+
+
 def stable(total: Column | str) -> Column:
     """A floating-point total in a form that compares alike however the rows were partitioned."""
     return F.round(total, STABLE_DECIMALS)

@@ -1,4 +1,4 @@
-"""Components and distances in a graph of named nodes that are linked through shared hubs.
+"""Components of a graph of named nodes that are linked through shared hubs.
 
 The input is one row per distinct ``node`` and ``hub``. Nodes on one hub are never paired up with
 each other, so a hub with millions of nodes costs no more than its rows. Every pass of a loop is
@@ -8,7 +8,6 @@ written to the shared folder, which cuts its lineage and lets it survive lost ex
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,14 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.relational import lookup, shuffle_partitions, union_branches
+from hustings.operators.relational import lookup
 from hustings.sources.scratch import Scratch
 
 # With Spark's default batch size, a task holds at most a million edges at a time.
 BATCHES_PER_CHUNK = 100
-LINKS_PER_TASK = 1_000_000
-
-_DISTANCES = "node string, source string, hops int"
 
 
 def connected_components(
@@ -76,67 +72,3 @@ def _only_stars(edges: DataFrame) -> bool:
     roles = edges.selectExpr("stack(2, node, true, parent, false) AS (name, has_parent)")
     unsettled = F.expr("any(has_parent) AND count(*) > 1 AS unsettled")
     return roles.groupBy("name").agg(unsettled).where("unsettled").isEmpty()
-
-
-def nearest_sources(
-    links: DataFrame, sources: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
-    """For each other node that can reach one of ``sources``: the nearest ``source`` and ``hops``.
-
-    Ties go to the smallest source. No shortest path leads through a source, so the sources only
-    seed their hubs and the rest of the graph falls into components. Those of at most
-    ``links_per_task`` links are searched inside a task, however long their chains. Larger ones
-    are searched by the whole cluster, one hop per pass.
-    """
-    flagged = lookup(links, sources.selectExpr("node", "true AS is_source"), "node")
-    seeds = flagged.where("is_source").groupBy("hub").agg(F.min("node").alias("source"))
-    rest = flagged.where("is_source IS NULL").select("node", "hub")
-    rest = scratch.keep(
-        lookup(lookup(rest, seeds, "hub"), connected_components(rest, scratch), "node").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
-    sizes = rest.groupBy("component").agg(F.count("*").alias("size"))
-    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-    oversized = sizes.where(F.col("size") > links_per_task).select("component")
-    tasks = max(total // links_per_task + 1, shuffle_partitions(links.sparkSession))
-    found = _search_in_tasks(lookup(rest, oversized, "component", how="left_anti"), tasks)
-    if largest <= links_per_task:
-        return found
-    large = lookup(rest, oversized, "component", how="left_semi")
-    return union_branches(found, *_search_hop_by_hop(large, scratch))
-
-
-def _search_in_tasks(links: DataFrame, tasks: int) -> DataFrame:
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        nodes_on, hubs_of = defaultdict(list), defaultdict(list)
-        for node, hub in zip(rows["node"], rows["hub"]):
-            nodes_on[hub].append(node)
-            hubs_of[node].append(hub)
-        # Starting in the order of the sources keeps every later hop in that order too.
-        seeds = rows[["source", "hub"]].dropna().drop_duplicates().sort_values("source")
-        queue = deque((hub, source, 1) for source, hub in seeds.itertuples(index=False))
-        found = []
-        while queue:
-            hub, source, hops = queue.popleft()
-            for node in nodes_on.pop(hub, ()):
-                if node in hubs_of:
-                    found.append((node, source, hops))
-                    queue.extend((onward, source, hops + 1) for onward in hubs_of.pop(node))
-        return pd.DataFrame(found, columns=["node", "source", "hops"])
-
-    in_task = links.withColumn("task", F.pmod(F.xxhash64("component"), F.lit(tasks)))
-    return in_task.groupBy("task").applyInPandas(search, _DISTANCES)
-
-
-def _search_hop_by_hop(links: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
-    """Yield the nodes found at each distance. ``source`` is set on links to the latest hubs."""
-    for hops in itertools.count(1):
-        reached = links.where("source IS NOT NULL").groupBy("node")
-        reached = scratch.keep(reached.agg(F.min("source").alias("source")))
-        if reached.isEmpty():
-            return
-        yield reached.withColumn("hops", F.lit(hops))
-        marked = lookup(links.select("node", "hub"), reached, "node")
-        hubs = marked.groupBy("hub").agg(F.min("source").alias("source")).dropna()
-        links = scratch.keep(lookup(marked.where("source IS NULL").drop("source"), hubs, "hub"))

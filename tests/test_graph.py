@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
-import pytest
-
-from hustings.operators.graph import connected_components, nearest_sources
+from hustings.operators import shortest_paths
+from hustings.operators.graph import connected_components
+from hustings.operators.shortest_paths import nearest_sources
 from hustings.sources.scratch import Scratch
 from tests.rows import settings, tuples
 
@@ -48,9 +49,10 @@ def test_components_are_exact_when_no_task_sees_more_than_a_few_edges(spark):
     assert found == sorted((node, root) for node, root in smallest.items() if node != root)
 
 
-@pytest.mark.parametrize(("chain_length", "links_per_task"), [(500, 2000), (8, 6)])
-def test_nearest_sources_are_exact_within_and_across_tasks(spark, chain_length, links_per_task):
-    links = graph(chain_length)
+def test_nearest_sources_are_exact_in_far_fewer_passes_than_hops(spark, monkeypatch):
+    links = graph(chain_length=500)
+    links += [(f"twig{place}", f"step{place}") for place in range(0, 500, 7)]
+    monkeypatch.setattr(shortest_paths, "_vertices", passes := Mock(wraps=shortest_paths._vertices))
     sources = ["c1", "c5", "\uffff", "\U0001d518", *(f"r{n}" for n in range(0, 40, 5)), "absent"]
     reach = {source: distances_from(source, links) for source in sources}
     expected = []
@@ -61,4 +63,5 @@ def test_nearest_sources_are_exact_within_and_across_tasks(spark, chain_length,
     rows = spark.createDataFrame(links, "node string, hub string")
     starts = spark.createDataFrame([(source,) for source in sources], "node string")
     with Scratch(spark, "test") as scratch:
-        assert tuples(nearest_sources(rows, starts, scratch, links_per_task)) == expected
+        assert tuples(nearest_sources(rows, starts, scratch)) == expected
+    assert passes.call_count < max(hops for *_, hops in expected) / 5
