@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.ranges import apportion, best_estimate, stable, sum_or_zero
 from hustings.operators.facts import attach_demographics
 from hustings.operators.neighbours import nearest_neighbours
-from hustings.operators.quality import vocabulary
+from hustings.operators.relational import lookup, number_rows
+from hustings.operators.sparse_vectors import sparse_vectors
 
 # An ad is narrow if one gender, age band or region makes up this much of its audience.
 NARROW_SHARE = 0.9
@@ -74,18 +75,16 @@ def funder_targeting(ads: DataFrame, demographics: DataFrame, regions: DataFrame
     )
 
 
-def audience_groups(demographics: DataFrame) -> list[Row]:
-    """The archive's few combinations of ``age`` and ``gender``, in order."""
-    return vocabulary(demographics, "age", "gender")
+def audience_groups(demographics: DataFrame) -> DataFrame:
+    """Each combination of ``age`` and ``gender`` with its ``index``, from 0."""
+    groups = number_rows(demographics.select("age", "gender").distinct(), ["age", "gender"], "n")
+    return groups.selectExpr("age", "gender", "int(n - 1) AS index")
 
 
-def audience_vectors(shares: DataFrame, groups: list[Row], *keys: str) -> DataFrame:
-    """Per key, a ``vector`` with the summed ``weight`` of each of ``groups``."""
-    known = F.lit([list(group) for group in groups]).cast("array<array<string>>")
-    placed = shares.withColumn("place", F.array_position(known, F.array("age", "gender")))
-    sums = ", ".join(f"sum(IF(place = {place + 1}, weight, 0))" for place in range(len(groups)))
-    vector = F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>) AS vector")
-    return placed.where("weight IS NOT NULL").groupBy(*keys).agg(vector)
+def audience_weights(shares: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The summed ``weight`` of each key in each of the ``groups`` where it is not zero."""
+    sums = shares.groupBy(key, "age", "gender").agg(F.sum("weight").alias("weight"))
+    return lookup(sums.where("weight != 0"), groups, "age", "gender", how="inner")
 
 
 def similar_audience_funders(ads: DataFrame, demographics: DataFrame, count: int = 5) -> DataFrame:
@@ -98,13 +97,12 @@ def similar_audience_funders(ads: DataFrame, demographics: DataFrame, count: int
     shares = attach_demographics(reach, demographics).withColumn(
         "weight", apportion(F.col("impressions"), F.col("percentage"))
     )
-    unit_length = f"transform(vector, x -> round(x / norm, {_PROFILE_DECIMALS})) AS vector"
-    profiles = (
-        audience_vectors(shares, audience_groups(demographics), "name")
-        .withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
-        .where("norm > 0")
-        .selectExpr("name", unit_length)
+    weights = audience_weights(shares, audience_groups(demographics), "name")
+    norms = weights.groupBy("name").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
+    entries = lookup(weights, norms.where("norm > 0"), "name", how="inner").withColumn(
+        "value", F.round(F.expr("weight / norm"), _PROFILE_DECIMALS)
     )
+    profiles = sparse_vectors(entries, "name")
     return nearest_neighbours(profiles, count).selectExpr(
         "name AS funding_entity", "neighbour", "rank AS neighbour_rank", "similarity"
     )

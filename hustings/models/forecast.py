@@ -1,7 +1,7 @@
 """Forecasting each funder's daily spend.
 
 Spend some days ahead is part what is left of today's ads and part new ads at the funder's usual
-level. The two parts are fitted for each horizon by least squares over the recent past of all
+level. The two parts are fitted for each horizon by least squares over the whole past of all
 funders together, because a single funder's history is too short and too bursty to learn from.
 """
 
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from hustings.analytics.spend import funder_daily_spend
 from hustings.sources.scratch import materialize
 
-# The days over which a funder's usual level is taken, and the past origins that are learned from.
+# The days over which a funder's usual level is taken.
 LEVEL_DAYS = 7
-TRAINING_ORIGINS = 28
+
+# Campaigns change as polling day nears, so a past day counts half as much after so many more.
+HALF_LIFE_DAYS = 14
 
 # Pulls the fit towards an even blend of today and the usual level where history is thin.
 _RIDGE = 1.0
@@ -25,12 +27,12 @@ _RIDGE = 1.0
 
 def forecast_funder_spend(facts: DataFrame, origin: date, days_ahead: int = 7) -> DataFrame:
     """One row per named funder with facts up to ``origin`` and each of the days after it."""
-    history_days = LEVEL_DAYS + TRAINING_ORIGINS + days_ahead
-    histories = materialize(_histories(facts, origin, history_days), "histories")
+    histories = materialize(_histories(facts, origin), "histories")
     horizons = histories.withColumn("days_ahead", F.expr(f"explode(sequence(1, {days_ahead}))"))
     return (
         horizons.withColumns(_state_at(F.lit(0)))
         .join(_fit_parts(horizons), "days_ahead", "left")
+        .fillna(0.5, ["kept", "renewed"])
         .select(
             "funding_entity",
             F.date_add(F.lit(origin), "days_ahead").alias("forecast_day"),
@@ -63,29 +65,27 @@ def forecast_error(forecast: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def _histories(facts: DataFrame, origin: date, days: int) -> DataFrame:
-    """Per funder, ``history``: its spend on ``origin`` and on each day before it, newest first."""
-    recent = f"collect_list(IF(days_ago < {days}, struct(days_ago, spend), NULL))"
+def _histories(facts: DataFrame, origin: date) -> DataFrame:
+    """Per funder, ``history``: its spend on each day from ``origin`` back to its first."""
     return (
         funder_daily_spend(facts)
         .withColumn("days_ago", F.datediff(F.lit(origin), "delivery_day"))
         .where("days_ago >= 0")
         .groupBy("funding_entity", "affiliation_party")
-        .agg(F.expr(f"map_from_entries({recent}) AS by_day"))
+        .agg(F.expr("map_from_entries(collect_list(struct(days_ago, spend))) AS by_day"))
         .selectExpr(
             "funding_entity",
             "affiliation_party",
-            f"transform(sequence(0, {days - 1}), ago -> coalesce(by_day[ago], 0)) AS history",
+            "transform(sequence(0, array_max(map_keys(by_day))), ago -> coalesce(by_day[ago], 0))"
+            " AS history",
         )
     )
 
 
 def _state_at(days_ago: Column) -> dict[str, Column]:
     level_days = F.slice("history", days_ago + 1, LEVEL_DAYS)
-    return {
-        "latest": F.get("history", days_ago),
-        "usual": F.aggregate(level_days, F.lit(0.0), lambda total, day: total + day) / LEVEL_DAYS,
-    }
+    total = F.aggregate(level_days, F.lit(0.0), lambda total, day: total + day)
+    return {"latest": F.get("history", days_ago), "usual": total / F.size(level_days)}
 
 
 def _fit_parts(horizons: DataFrame) -> DataFrame:
@@ -93,19 +93,20 @@ def _fit_parts(horizons: DataFrame) -> DataFrame:
 
     Errors are scaled by a funder's usual level, so that the largest funder does not decide alone.
     """
-    origins = F.expr(f"explode(sequence(days_ahead, days_ahead + {TRAINING_ORIGINS - 1}))")
     cases = (
-        horizons.withColumn("days_ago", origins)
+        horizons.where("size(history) > days_ahead")
+        .withColumn("days_ago", F.expr("explode(sequence(days_ahead, size(history) - 1))"))
         .withColumns(_state_at(F.col("days_ago")))
         .withColumn("outcome", F.expr("history[days_ago - days_ahead]"))
+        .withColumn("weight", F.expr(f"pow(0.5, days_ago / {HALF_LIFE_DAYS})"))
         .where("usual > 0")
     )
     moments = cases.groupBy("days_ahead").agg(
-        F.expr(f"sum(latest * latest / usual) + {_RIDGE} AS latest_latest"),
-        F.expr("sum(latest) AS latest_usual"),
-        F.expr(f"sum(usual) + {_RIDGE} AS usual_usual"),
-        F.expr(f"sum(latest * outcome / usual) + {_RIDGE / 2} AS latest_outcome"),
-        F.expr(f"sum(outcome) + {_RIDGE / 2} AS usual_outcome"),
+        F.expr(f"sum(weight * latest * latest / usual) + {_RIDGE} AS latest_latest"),
+        F.expr("sum(weight * latest) AS latest_usual"),
+        F.expr(f"sum(weight * usual) + {_RIDGE} AS usual_usual"),
+        F.expr(f"sum(weight * latest * outcome / usual) + {_RIDGE / 2} AS latest_outcome"),
+        F.expr(f"sum(weight * outcome) + {_RIDGE / 2} AS usual_outcome"),
     )
     return moments.selectExpr(
         "days_ahead",

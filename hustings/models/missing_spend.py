@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,6 @@ SPEND_ESTIMATES = Table(
     key=("ad_id",),
 )
 
-CURRENCY_BUCKETS = 256
-
 # No declared bound can exceed a bigint, whose logarithm is just below this.
 _MAX_LOG_SPEND = 44.0
 
@@ -42,7 +40,7 @@ def impute_missing_spend(warehouse: Warehouse, ads: DataFrame) -> DataFrame:
     rows = ads.select(
         F.col("id").alias("ad_id"),
         F.when(spend >= 0, spend).alias("known_spend"),
-        "currency",
+        F.to_json(F.struct("currency")).alias("currency"),
         *(signal.cast("double").alias(name) for name, signal in signals.items()),
     ).withColumns(
         {
@@ -55,9 +53,10 @@ def impute_missing_spend(warehouse: Warehouse, ads: DataFrame) -> DataFrame:
         estimates = rows.withColumn("predicted_spend", F.lit(None))
     else:
         stages = [
-            FeatureHasher(inputCols=["currency"], outputCol="unit", numFeatures=CURRENCY_BUCKETS),
+            StringIndexer(inputCol="currency", outputCol="code", handleInvalid="keep"),
+            OneHotEncoder(inputCol="code", outputCol="unit"),
             VectorAssembler(inputCols=[*signals, "unit"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=1e-3),
+            LinearRegression(regParam=1e-3),
         ]
         amount = F.expr(f"expm1(least(greatest(prediction, 0), {_MAX_LOG_SPEND}))")
         model = Pipeline(stages=stages).fit(train)

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.analytics.audiences import audience_groups, audience_vectors
+from hustings.analytics.audiences import audience_groups, audience_weights
 from hustings.operators.relational import lookup
+from hustings.operators.sparse_vectors import feature_vectors
 from hustings.schemas import Table
-from hustings.sources.scratch import materialize
+from hustings.sources.scratch import Scratch
 from hustings.sources.warehouse import Warehouse, overwrite_table
 
+# Each segment's size, and its mean share of every age and gender that any of its ads reached.
 AUDIENCE_SEGMENTS = Table(
     "audience_segments",
-    {
-        "segment": "int",
-        "ad_count": "bigint",
-        "mean_profile": "array<struct<age:string,gender:string,share:double>>",
-    },
-    key=("segment",),
+    {"segment": "int", "ad_count": "bigint", "age": "string", "gender": "string", "mean": "double"},
+    key=("segment", "age", "gender"),
 )
 
 
@@ -28,34 +25,43 @@ def audience_segments(
     warehouse: Warehouse, ads: DataFrame, demographics: DataFrame, segments: int = 8, seed: int = 1
 ) -> DataFrame:
     """Each measured ad's segment and its distance from that segment's mean, which is stored."""
+    scratch = Scratch(warehouse.spark, "segments")
+    funders = ads.selectExpr("id AS ad_id", "funding_entity")
     shares = demographics.where("percentage > 0").withColumnRenamed("percentage", "weight")
     groups = audience_groups(shares)
-    profiles = materialize(
-        audience_vectors(shares, groups, "ad_id")
-        .join(ads.selectExpr("id AS ad_id", "funding_entity"), "ad_id")
-        .withColumn("total", F.expr("aggregate(vector, 0D, (total, x) -> total + x)"))
-        .selectExpr("ad_id", "funding_entity", "transform(vector, x -> x / total) AS profile"),
-        "profiles",
-    )
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("segment", F.lit(0))
+    weights = audience_weights(shares.join(funders, "ad_id", "left_semi"), groups, "ad_id")
+    totals = weights.groupBy("ad_id").agg(F.sum("weight").alias("total"))
+    entries = lookup(weights, totals, "ad_id").withColumn("value", F.expr("weight / total"))
+    entries = scratch.keep(entries)
+    points = feature_vectors(entries, "ad_id", groups.count(), scratch)
+    if points.isEmpty():
+        assigned = points.withColumn("segment", F.lit(0))
     else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
         model = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(points)
-        assigned = model.transform(points)
-    means = overwrite_table(warehouse, AUDIENCE_SEGMENTS, _segment_means(assigned, groups))
-    squares = "zip_with(profile, mean_profile.share, (own, mean) -> pow(own - mean, 2))"
-    distance = f"sqrt(aggregate({squares}, 0D, (total, x) -> total + x)) AS distance"
-    with_means = lookup(assigned, means, "segment")
-    return with_means.selectExpr("ad_id", "funding_entity", "segment", distance)
-
-
-def _segment_means(assigned: DataFrame, groups: list[Row]) -> DataFrame:
-    shares = (
-        F.struct(F.lit(age), F.lit(gender), F.expr(f"avg(profile[{place}])"))
-        for place, (age, gender) in enumerate(groups)
+        assigned = scratch.keep(model.transform(points).drop("features"))
+    entries = entries.join(assigned, "ad_id")
+    sizes = assigned.groupBy("segment").agg(F.count("*").alias("ad_count"))
+    sums = entries.groupBy(*AUDIENCE_SEGMENTS.key).agg(F.sum("value").alias("sum"))
+    means = sums.join(sizes, "segment").withColumn("mean", F.expr("sum / ad_count"))
+    distances = _distances(entries, overwrite_table(warehouse, AUDIENCE_SEGMENTS, means))
+    return funders.join(distances, "ad_id")
+
+
+def _distances(entries: DataFrame, means: DataFrame) -> DataFrame:
+    """An ad differs from the mean in its own groups, and by the whole mean in all the others."""
+    whole = means.groupBy("segment").agg(
+        F.expr("count(*) AS all_groups"), F.expr("sum(mean * mean) AS all_means")
     )
-    return assigned.groupBy("segment").agg(
-        F.count("*").alias("ad_count"), F.array(*shares).alias("mean_profile")
+    own = (
+        lookup(entries, means, *AUDIENCE_SEGMENTS.key)
+        .groupBy("ad_id", "segment")
+        .agg(
+            F.expr("count(*) AS own_groups"),
+            F.expr("sum(mean * mean) AS own_means"),
+            F.expr("sum(pow(value - mean, 2)) AS gaps"),
+        )
     )
+    unreached = "IF(own_groups = all_groups, 0, greatest(all_means - own_means, 0))"
+    distance = f"sqrt(gaps + {unreached}) AS distance"
+    return lookup(own, whole, "segment").selectExpr("ad_id", "segment", distance)

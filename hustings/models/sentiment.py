@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,26 +12,43 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import to_day, week_start
 from hustings.functions.parsing import evaluated_once
 from hustings.functions.ranges import best_estimate
-from hustings.functions.text import text_digest
 from hustings.operators.funders import attach_affiliations, resolve_affiliations
-from hustings.operators.relational import lookup
-
-# Everyday English words of praise and of attack, as campaigns use them.
-_POSITIVE = """
-    achieve affordable benefit best better boost bright brilliant care celebrate champion
-    confident decent deliver deserve excellent fair fairer fantastic freedom generous good great
-    grow happy healthy help honest hope hopeful improve invest lasting love modern opportunity
-    positive progress prosper prosperity protect proud rebuild reliable renew rescue restore safe
-    safer secure strong stronger succeed success support thank thanks thrive thriving together
-    trust unite united welcome win wonderful
-"""
-_NEGATIVE = """
-    abandon afraid angry attack awful bad betray betrayal blame broken chaos chaotic corrupt
-    costly crisis crumbling cut cuts damage danger dangerous decline delay destroy disaster
-    dishonest dismal dismantle fail failed failing failure fear hopeless hurt lie lies lose mess
-    neglect poverty reckless risk ruin scandal scrap shabby shame shameful squeeze suffer terrible
-    threat unfair unsafe warning waste wasted weak worse worst wreck wrong
-"""
+from hustings.schemas import CREATIVE
+
+# Everyday English words of praise and of attack, as campaigns use them, in their base forms.
+_POSITIVE = {
+    "verbs": """
+        achieve benefit boost care celebrate champion defend deliver deserve enjoy grow help hope
+        improve inspire invest love modernise prosper protect rebuild renew rescue restore secure
+        strengthen succeed support thank thrive trust unite welcome win
+    """,
+    "nouns": """
+        achievement confidence fairness freedom growth happiness honesty improvement investment
+        opportunity pride progress prosperity protection safety strength success unity
+    """,
+    "adjectives": """
+        affordable bright brilliant confident decent excellent fair fantastic generous great happy
+        healthy helpful honest hopeful modern positive prosperous proud reliable safe strong
+        successful wonderful
+    """,
+    "others": "best better good grew grown lasting rebuilt together won",
+}
+_NEGATIVE = {
+    "verbs": """
+        abandon attack betray blame cheat crumble cut damage decline delay destroy dismantle fail
+        fear harm hate hurt ignore lie lose neglect risk ruin scrap slash squeeze suffer threaten
+        warn waste weaken wreck
+    """,
+    "nouns": """
+        anger betrayal corruption danger destruction disaster disgrace failure liar loss mess
+        poverty scandal shame threat warning weakness
+    """,
+    "adjectives": """
+        angry awful chaotic corrupt costly cruel dangerous disastrous disgraceful dishonest dismal
+        hopeless reckless shabby shameful terrible unfair unsafe weak wrong
+    """,
+    "others": "afraid bad badly broken chaos crises crisis lost worse worst",
+}
 _NEGATIONS = "cannot can't didn't doesn't don't isn't never no nobody not nothing without won't"
 
 # Words with their apostrophes, and the marks that end a clause.
@@ -40,12 +59,35 @@ _CLAUSE_ENDS = tuple(".,;:!?\n")
 NEGATION_REACH = 2
 
 
+def _with_ending(word: str, ending: str) -> str:
+    """A word with a regular ending, spelled by the usual rules."""
+    if ending == "ly":
+        return re.sub("le$", "", word) + "ly" if word[-1] != "y" else word[:-1] + "ily"
+    if re.search("[^aeiou]y$", word) and ending != "ing":
+        return word[:-1] + ("ies" if ending == "s" else "i" + ending)
+    if ending == "s":
+        return word + ("es" if re.search("(s|sh|ch)$", word) else "s")
+    if word.endswith("ie") and ending == "ing":
+        return word[:-2] + "ying"
+    if re.fullmatch("[^aeiou]+[aeiou][^aeiouwxy]", word):
+        return word + word[-1] + ending
+    return word.removesuffix("e") + ending
+
+
+def word_forms(verbs: str, nouns: str, adjectives: str, others: str) -> Iterator[str]:
+    """The words of four lists, each separated by spaces, with the regular forms of their kind."""
+    endings = ((verbs, "s ed ing"), (nouns, "s"), (adjectives, "er est ly"), (others, ""))
+    for words, own in endings:
+        for word in words.split():
+            yield from (word, *(_with_ending(word, ending) for ending in own.split()))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The lower-case words that carry tone, and those that reverse it."""
 
-    positive: tuple[str, ...] = tuple(_POSITIVE.split())
-    negative: tuple[str, ...] = tuple(_NEGATIVE.split())
+    positive: tuple[str, ...] = tuple(word_forms(**_POSITIVE))
+    negative: tuple[str, ...] = tuple(word_forms(**_NEGATIVE))
     negations: tuple[str, ...] = tuple(_NEGATIONS.split())
 
 
@@ -55,40 +97,38 @@ ENGLISH = Lexicon()
 def ad_sentiment(ads: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """Add ``positive_words``, ``negative_words`` and a ``sentiment`` between -1 and 1 to ads.
 
-    The score is the balance of the two counts over their sum plus one, so that a single word
-    does not make a text extreme. All three are null for an ad without a body.
+    All four texts of an ad are read, where they lie. The score is the balance of the two counts
+    over their sum plus one, so that a single word does not make an ad extreme. It is 0 for an
+    evenly mixed ad, and null for one without any word that the lexicon knows.
     """
-    straightened = F.translate(F.lower("creative_body"), "’", "'")
+    straightened = F.translate(F.lower(F.concat_ws("\n", *CREATIVE)), "’", "'")
     tokens = F.regexp_extract_all(straightened, F.lit(_TOKEN_PATTERN), 0)
-    body_key = text_digest("creative_body").alias("body_key")
     tones = F.transform("tokens", lambda token, place: _tone(token, place, lexicon))
-    scores = (
-        ads.select("creative_body")
-        .dropna()
-        .distinct()
-        .select(body_key, evaluated_once(tokens).alias("tokens"))
-        .select("body_key", evaluated_once(F.array_compact(tones)).alias("tones"))
+    return (
+        ads.withColumn("tokens", evaluated_once(tokens))
+        .withColumn("tones", evaluated_once(F.array_compact(tones)))
         .selectExpr(
-            "body_key",
+            "* EXCEPT (tokens, tones)",
             "size(array_remove(tones, -1)) AS positive_words",
             "size(array_remove(tones, 1)) AS negative_words",
-            "(positive_words - negative_words) / (size(tones) + 1) AS sentiment",
+            "(positive_words - negative_words) / (nullif(size(tones), 0) + 1) AS sentiment",
         )
     )
-    return lookup(ads.select("*", body_key), scores, "body_key").drop("body_key")
 
 
 def party_tone(ads: DataFrame, labels: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
-    """The tone of the ads that each party started each week, and its gap to that week's mean."""
-    scored = ad_sentiment(ads, lexicon).where(
-        "sentiment IS NOT NULL AND delivery_start_time IS NOT NULL"
-    )
-    shown = F.greatest(best_estimate("impressions"), F.lit(0))
+    """The tone of the ads that each party started each week, and its gap to that week's mean.
+
+    Ads without a score are counted apart, as ``unscored_ads``, and do not enter any mean.
+    """
+    scored = ad_sentiment(ads.where("delivery_start_time IS NOT NULL"), lexicon)
+    shown = F.when(F.isnotnull("sentiment"), F.greatest(best_estimate("impressions"), F.lit(0)))
     weekly = (
         attach_affiliations(scored, resolve_affiliations(labels))
         .groupBy(week_start(to_day("delivery_start_time")).alias("week_start"), "affiliation_party")
         .agg(
-            F.count("*").alias("ad_count"),
+            F.count("sentiment").alias("ad_count"),
+            F.expr("count_if(sentiment IS NULL) AS unscored_ads"),
             F.expr("count_if(sentiment > 0) AS positive_ads"),
             F.expr("count_if(sentiment < 0) AS negative_ads"),
             F.avg("sentiment").alias("mean_sentiment"),

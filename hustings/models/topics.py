@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.analytics.wording import distinct_bodies
+from hustings.functions.ranges import stable
 from hustings.functions.text import text_digest
+from hustings.operators.relational import lookup, top_per_group
+from hustings.operators.sparse_vectors import feature_vectors
 from hustings.schemas import Table
 from hustings.sources.scratch import Scratch
 from hustings.sources.warehouse import Warehouse
@@ -31,12 +30,10 @@ TOPICS = Table(
     key=("topic",),
 )
 
-VOCABULARY_SIZE = 8192
+# Words are hashed to so many dimensions with random signs, which keeps distances on average.
+DIMENSIONS = 1 << 14
 WORDS_PER_TOPIC = 10
 
-# Words in a smaller share of the texts, mostly names of places, are given no weight.
-MIN_TEXT_SHARE = 0.003
-
 
 def creative_topics(
     warehouse: Warehouse, ads: DataFrame, keywords: DataFrame, topics: int = 20, seed: int = 1
@@ -48,7 +45,7 @@ def creative_topics(
     """
     with Scratch(warehouse.spark, "topics") as scratch, warehouse.transaction() as changes:
         texts = scratch.keep(distinct_bodies(ads).where("size(words) > 0"))
-        changes.overwrite(TEXT_TOPICS, _cluster(texts, topics, seed))
+        changes.overwrite(TEXT_TOPICS, _cluster(texts, topics, seed, scratch))
         assigned = changes.read(TEXT_TOPICS)
         sizes = (F.count("*").alias("text_count"), F.sum("ad_count").alias("ad_count"))
         changes.overwrite(TOPICS, assigned.groupBy("topic", "top_words").agg(*sizes))
@@ -85,23 +82,38 @@ def keyword_agreement(assigned: DataFrame, ads: DataFrame, keywords: DataFrame)
     )
 
 
-def _cluster(texts: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Add ``topic`` and ``top_words`` by k-means over unit-length TF-IDF vectors."""
-    text_count = texts.count()
-    if text_count == 0:
+def _cluster(texts: DataFrame, topics: int, seed: int, scratch: Scratch) -> DataFrame:
+    """Add ``topic`` and ``top_words`` by k-means over the weights of all words."""
+    if texts.isEmpty():
         return texts.selectExpr("*", "NULL AS topic", "NULL AS top_words")
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
-        IDF(inputCol="counts", outputCol="weights", minDocFreq=int(text_count * MIN_TEXT_SHARE)),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=seed, solver="row", predictionCol="topic"),
-    ]
-    model = Pipeline(stages=stages).fit(texts)
-    vocabulary, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()
-    descriptions = F.lit([_describe(centre, vocabulary) for centre in centres])
-    return model.transform(texts).withColumn("top_words", descriptions[F.col("topic")])
-
-
-def _describe(centre: np.ndarray, vocabulary: Sequence[str]) -> str:
-    count = np.clip(np.count_nonzero(centre), 1, WORDS_PER_TOPIC)
-    return " ".join(vocabulary[index] for index in np.argsort(-centre, kind="stable")[:count])
+    weights = scratch.keep(_word_weights(texts))
+    hashed = weights.groupBy("first_ad_id", F.expr(f"pmod(hash(word), {DIMENSIONS}) AS index"))
+    entries = hashed.agg(F.expr("sum(weight * sign(xxhash64(word))) AS value"))
+    points = feature_vectors(entries, "first_ad_id", DIMENSIONS, scratch)
+    model = KMeans(k=topics, seed=seed, solver="row", predictionCol="topic").fit(points)
+    assigned = scratch.keep(model.transform(points).drop("features"))
+    usage = weights.join(assigned, "first_ad_id").groupBy("topic", "word")
+    usage = usage.agg(stable(F.sum("weight")).alias("weight"))
+    leading = top_per_group(usage, ["topic"], [F.desc("weight"), "word"], WORDS_PER_TOPIC, "rank")
+    top_words = F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY rank) AS top_words")
+    described = leading.groupBy("topic").agg(top_words)
+    return lookup(texts.join(assigned, "first_ad_id"), described, "topic")
+
+
+def _word_weights(texts: DataFrame) -> DataFrame:
+    """The ``weight`` of every ``word`` of every text, with squares that sum to 1 per text.
+
+    A word tells most about topics if it is neither in nearly all texts nor, like the name of a
+    place, in hardly any. So its inverse document frequency is scaled by the logarithm of that
+    frequency, and squared. No word's weight is zero.
+    """
+    uses = texts.select("first_ad_id", F.explode("words").alias("word"))
+    uses = uses.groupBy("first_ad_id", "word").count()
+    spread = uses.groupBy("word").agg(F.count("*").alias("texts"))
+    telling = F.log1p("texts") * F.log((texts.count() + 1) / F.col("texts"))
+    length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("first_ad_id")))
+    return (
+        lookup(uses, spread, "word")
+        .withColumn("weight", F.col("count") * F.pow(telling, 2))
+        .select("first_ad_id", "word", (F.col("weight") / length).alias("weight"))
+    )

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.quality import vocabulary
 from hustings.operators.relational import lookup
 from hustings.schemas import Table
 from hustings.sources.scratch import Scratch
@@ -87,18 +86,15 @@ def learn_cues(examples: DataFrame, scratch: Scratch) -> DataFrame:
 
 def apply_cues(examples: DataFrame, key: str, model: DataFrame) -> DataFrame:
     """Per ``key``, the likeliest label of its examples as ``predicted``, and a ``confidence``."""
-    labels = [row["label"] for row in vocabulary(model, "label")]
-    by_label = F.expr("sort_array(collect_list(struct(label, cue))).cue AS cues")
-    scores = (
-        F.struct(_exact_sum(F.expr(f"weight * cues[{place}]")), F.lit(label))
-        for place, label in enumerate(labels)
-    )
-    typed = F.array(*scores).cast("array<struct<score:double,label:string>>")
+    uses = _word_rows(examples, key).groupBy(key, "word")
+    uses = uses.agg(_exact_sum(F.col("weight")).alias("weight"))
     odds = "aggregate(scores, 0D, (sum, rival) -> sum + exp(rival.score - best.score))"
     return (
-        lookup(_word_rows(examples, key), model.groupBy("word").agg(by_label), "word", how="inner")
+        lookup(uses, model, "word", how="inner")
+        .groupBy(key, "label")
+        .agg(_exact_sum(F.expr("weight * cue")).alias("score"))
         .groupBy(key)
-        .agg(typed.alias("scores"))
+        .agg(F.expr("sort_array(collect_list(struct(score, label))) AS scores"))
         .withColumn("best", F.array_max("scores"))
         .selectExpr(key, "best.label AS predicted", f"1 / {odds} AS confidence")
     )

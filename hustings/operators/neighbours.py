@@ -8,6 +8,7 @@ radius, and it then searches exactly those other cells whose border lies within
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,7 @@ def nearest_neighbours(
     """Each point's ``count`` most similar others as ``neighbour``, ``rank`` and ``similarity``.
 
     Args:
-        points: A unique ``name`` and a ``vector`` of unit length.
+        points: A unique ``name`` and a sparse ``vector`` of unit length.
         reach: The part of the radius to search. At 1 the result is exact; 0.4 visits far fewer
             cells and typically still finds over nine in ten of the true neighbours.
     """
@@ -45,7 +46,7 @@ def nearest_neighbours(
     size = points.count()
     cells = min(math.isqrt(size) + 1, MAX_PIVOTS)
     sample = points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
-    pivots = np.array([row["vector"] for row in sample.collect()])
+    pivots = sample.toArrow()["vector"].to_numpy()
     tasks = size // cells // points_per_task + 1
 
     # Of many equal points, only as many as can be anyone's neighbours take part in the search.
@@ -64,26 +65,60 @@ def nearest_neighbours(
     return top_per_group(searched.unionByName(surplus), ["name"], order, count, "rank")
 
 
+def _cosines() -> Callable[[Sequence[dict], Sequence[dict]], np.ndarray]:
+    """A function for the matrix of two lists of vectors; a closure, so that tasks carry it along.
+
+    Only dimensions that both lists use are made dense, and only so many at a time.
+    """
+
+    def cosines(left: Sequence[dict], right: Sequence[dict]) -> np.ndarray:
+        sides = [
+            (
+                np.repeat(np.arange(len(vectors)), [len(vector["indices"]) for vector in vectors]),
+                np.concatenate([vector["indices"] for vector in vectors]),
+                np.concatenate([vector["values"] for vector in vectors]),
+            )
+            for vectors in (left, right)
+        ]
+        shared = np.intersect1d(sides[0][1], sides[1][1])
+        products = np.zeros((len(left), len(right)))
+        parts = len(shared) * max(products.shape) // _MATRIX_CELLS + 1
+        for dimensions in np.array_split(shared, parts):
+            dense = [np.zeros((count, len(dimensions))) for count in products.shape]
+            for matrix, (rows, indices, values) in zip(dense, sides):
+                used = np.isin(indices, dimensions)
+                matrix[rows[used], np.searchsorted(dimensions, indices[used])] = values[used]
+            products += dense[0] @ dense[1].T
+        return products
+
+    return cosines
+
+
 def _nearest_pivot(pivots: np.ndarray) -> Column:
+    cosines = _cosines()
+
     @F.pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        steps = np.array_split(np.stack(vectors), len(vectors) * len(pivots) // _MATRIX_CELLS + 1)
-        return pd.Series(np.concatenate([(step @ pivots.T).argmax(axis=1) for step in steps]))
+    def nearest(vectors: pd.DataFrame) -> pd.Series:
+        points = vectors.to_dict("records")
+        steps = np.array_split(points, len(points) * len(pivots) // _MATRIX_CELLS + 1)
+        return pd.Series(np.concatenate([cosines(step, pivots).argmax(axis=1) for step in steps]))
 
     return nearest("vector")
 
 
 def _cells_in_reach(pivots: np.ndarray, radius: Column) -> Column:
     """The other cells whose border with a point's own lies within ``radius`` of the point."""
+    cosines = _cosines()
 
     @F.pandas_udf("array<int>")
-    def cells(vectors: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
-        points, homes, radii = np.stack(vectors), homes.to_numpy(), radii.to_numpy()
+    def cells(vectors: pd.DataFrame, homes: pd.Series, radii: pd.Series) -> pd.Series:
+        points = np.array(vectors.to_dict("records"))
+        homes, radii = homes.to_numpy(), radii.to_numpy()
         steps = len(points) * len(pivots) // _MATRIX_CELLS + 1
         found = []
         for rows in np.array_split(np.arange(len(points)), steps):
-            closeness = points[rows] @ pivots.T
-            apart = np.sqrt(np.maximum(2 - 2 * pivots[homes[rows]] @ pivots.T, 0))
+            closeness = cosines(points[rows], pivots)
+            apart = np.sqrt(np.maximum(2 - 2 * cosines(pivots[homes[rows]], pivots), 0))
             lead = closeness.max(axis=1, keepdims=True) - closeness
             near = lead <= radii[rows, None] * apart + _ROUNDING_MARGIN
             near[np.arange(len(rows)), homes[rows]] = False
@@ -95,16 +130,17 @@ def _cells_in_reach(pivots: np.ndarray, radius: Column) -> Column:
 
 def _search(visitors: DataFrame, members: DataFrame, count: int, tasks: int) -> DataFrame:
     """Per visitor and cell, lists of its best neighbours among that cell's members."""
+    cosines = _cosines()
 
     def search(visiting: pd.DataFrame, living: pd.DataFrame) -> pd.DataFrame:
         if visiting.empty or living.empty:
             return pd.DataFrame()
-        names, vectors = living["name"].to_numpy(), np.stack(living["vector"])
+        names, vectors = living["name"].to_numpy(), living["vector"].to_numpy()
         own_place = pd.Index(names).get_indexer(visiting["name"])
         neighbours, similarities = [], []
         step = _MATRIX_CELLS // len(names) + 1
         for start in range(0, len(visiting), step):
-            scores = np.stack(visiting["vector"].iloc[start : start + step]) @ vectors.T
+            scores = cosines(visiting["vector"].iloc[start : start + step], vectors)
             best = np.argpartition(-scores, min(count, len(names) - 1))[:, : count + 1]
             for row, places, own in zip(scores, best, own_place[start:]):
                 places = places[places != own][:count]
@@ -115,9 +151,10 @@ def _search(visitors: DataFrame, members: DataFrame, count: int, tasks: int) ->
     def side(rows: DataFrame, task: str) -> DataFrame:
         return rows.selectExpr("name", "vector", "cell", f"{task} AS task").groupBy("cell", "task")
 
+    vector = "vector struct<indices: array<int>, values: array<double>>"
     found = "neighbour array<string>, similarity array<double>"
     return (
         side(visitors, f"pmod(hash(name), {tasks})")
         .cogroup(side(members, f"explode(sequence(0, {tasks - 1}))"))
-        .applyInPandas(search, f"name string, vector array<double>, cell int, {found}")
+        .applyInPandas(search, f"name string, {vector}, cell int, {found}")
     )

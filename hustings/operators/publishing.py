@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.dates import to_day
 from hustings.functions.text import text_digest
-from hustings.operators.relational import last_per_key
+from hustings.operators.relational import last_per_key, lookup
 from hustings.schemas import AD_CONTENT, CREATIVE
 
 
@@ -31,6 +34,26 @@ def drop_superseded(ads: DataFrame) -> DataFrame:
     return last_per_key(ads, ["id"], ["batch_id"])
 
 
+def published_as_of(published: DataFrame, polls: DataFrame, day: date) -> DataFrame:
+    """Each ad's latest published copy that neither a capture nor a poll after ``day`` touched."""
+    later = polls.where(to_day("start_time") > F.lit(day)).selectExpr("id AS batch_id")
+    captured = published.where(to_day("capture_date_time") <= F.lit(day))
+    return drop_superseded(lookup(captured, later, "batch_id", how="left_anti"))
+
+
+def drop_superseded_among(ads: DataFrame, repeated: DataFrame) -> DataFrame:
+    """:func:`drop_superseded` where the ``id`` of each repeated ad is known; only those move."""
+    latest = drop_superseded(lookup(ads, repeated, "id", how="left_semi"))
+    return lookup(ads, repeated, "id", how="left_anti").unionByName(latest)
+
+
+def winning_uploads(published: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Those of ``uploads``, one per ad, that no published copy from a later poll outranks."""
+    latest = published.groupBy("id").agg(F.max("batch_id").alias("_latest"))
+    compared = uploads.join(latest, "id", "left")
+    return compared.where("_latest IS NULL OR batch_id >= _latest").drop("_latest")
+
+
 def merge_uploads(published: DataFrame, uploads: DataFrame) -> DataFrame:
     """One row per ad from both sides: the latest poll's, and the upload's if they tie."""
     copies = published.withColumn("_upload", F.lit(False)).unionByName(

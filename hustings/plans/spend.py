@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import spend
 from hustings.config import ReportRules
 from hustings.models import forecast, missing_spend
 from hustings.operators.facts import daily_facts_carried_rates
-from hustings.plans.inputs import RULES, Inputs, new_warehouse
+from hustings.operators.publishing import published_as_of
+from hustings.plans.inputs import RULES, Inputs, earlier, new_warehouse
+from hustings.schemas import CREATIVE
+from hustings.sources.scratch import materialize
 
 
 def party_daily_trend(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
@@ -66,7 +67,12 @@ def forecast_funder_spend(
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:
-    """The error of a forecast made a week ago, per day ahead, beside that of assuming no change."""
-    facts = daily_facts_carried_rates(*Inputs(spark, data_dir).report_inputs(), rules)
-    a_week_ago = rules.as_of - timedelta(weeks=1)
-    return forecast.forecast_error(forecast.forecast_funder_spend(facts, a_week_ago), facts)
+    """The error of the previous report's forecast, per day ahead, and of assuming no change.
+
+    That forecast sees only the ads as they had been published by its day, not today's restatement.
+    """
+    inputs, then = Inputs(spark, data_dir), earlier(rules)
+    known = published_as_of(inputs.published_ads.drop(*CREATIVE), inputs.polls, then.as_of)
+    past = daily_facts_carried_rates(materialize(known, "known"), inputs.rates, inputs.labels, then)
+    facts = daily_facts_carried_rates(*inputs.report_inputs(), rules)
+    return forecast.forecast_error(forecast.forecast_funder_spend(past, then.as_of), facts)

@@ -7,6 +7,7 @@ import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hustings.sources.files import Files
 
@@ -36,11 +37,11 @@ class Scratch:
         self._spark = spark
         self.path = f"{shared_folder(spark)}/hustings-{label}-{uuid.uuid4().hex}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Write ``rows`` once and read them back: lineage is cut and their true size is known."""
         folder = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(folder)
+        return self._spark.read.schema(read_as or rows.schema).parquet(folder)
 
     def __enter__(self) -> Self:
         return self

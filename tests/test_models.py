@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import string
 from collections import defaultdict
 from datetime import timedelta
 
@@ -10,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hustings import schemas
+from hustings.analytics.audiences import similar_audience_funders
 from hustings.models import affiliation, forecast, missing_spend, segments, sentiment, topics
 from hustings.operators.facts import daily_facts_carried_rates
 from hustings.plans.inputs import RULES, Inputs
-from tests.rows import ad, day, frame, label, tuples
+from hustings.plans.spend import forecast_backtest
+from tests.rows import ad, at, day, frame, label, poll, tuples, write_tables
 
 SLOGANS = {"green": "Plant more trees", "labour": "Raise all wages"}
 
@@ -99,6 +103,36 @@ def test_texts_with_the_same_words_share_a_topic_and_those_without_get_none(spar
     assert sorted(rows[2][3].split()) == ["raise", "wages"]
 
 
+def test_topics_are_told_apart_by_words_that_are_rarer_than_nine_thousand_others(spark, warehouse):
+    vocabulary = map("".join, itertools.product(string.ascii_lowercase, repeat=3))
+    boilerplate = " ".join(itertools.islice(vocabulary, 9_000))
+    issues = ["plant more trees", "raise fair wages"]
+    rows = [ad(n, creative_body=f"{boilerplate} {issues[n % 2]} {n}") for n in range(12)]
+    ads, keywords = frame(spark, schemas.ADS, rows), frame(spark, schemas.AD_KEYWORDS)
+    found = tuples(topics.creative_topics(warehouse, ads, keywords), "first_ad_id", "top_words")
+    assert [set(words.split()[:3]) for _, words in found] == [set(i.split()) for i in issues] * 6
+
+
+def test_audiences_may_have_thousands_of_groups(spark, warehouse):
+    shares = [
+        {"ad_id": n, "age": str(age), "gender": "ab"[n % 2], "percentage": 0.5}
+        for n in range(4)
+        for age in range(1_500)
+    ]
+    rows = [ad(n, funding_entity=str(n), impressions_lower=1) for n in range(4)]
+    tables = frame(spark, schemas.ADS, rows), frame(spark, schemas.AD_DEMOGRAPHICS, shares)
+    found = dict(tuples(segments.audience_segments(warehouse, *tables), "ad_id", "segment"))
+    assert found[0] == found[2] != found[1] == found[3]
+    nearest = tuples(similar_audience_funders(*tables, count=1), "funding_entity", "neighbour")
+    assert nearest == [("0", "2"), ("1", "3"), ("2", "0"), ("3", "1")]
+
+
+def test_each_of_many_currencies_gets_its_own_scale(spark, warehouse):
+    rows = [ad(n, currency=f"C{n % 301}", spend_upper=10 ** (n % 301 % 5)) for n in range(903)]
+    missing_spend.impute_missing_spend(warehouse, frame(spark, schemas.ADS, rows))
+    assert warehouse.mark("spend_estimates")["error"] < 0.01
+
+
 def test_segments_are_tight_and_distances_are_to_their_means(spark, awkward_dir, warehouse):
     inputs = Inputs(spark, awkward_dir)
     shares = inputs.demographics.join(inputs.ads.selectExpr("id AS ad_id"), "ad_id")
@@ -171,7 +205,21 @@ def test_steady_spend_is_forecast_to_go_on_and_later_facts_are_not_seen(spark):
     by_funder = defaultdict(list)
     for funder, amount in tuples(predicted, "funding_entity", "forecast_spend"):
         by_funder[funder].append(amount)
-    assert by_funder == {"Steady": pytest.approx([50] * 7), "Gone": [0] * 7, "Blank": [0] * 7}
+    # The funder that stopped three months ago is learned from too, but hardly weighs.
+    assert [49.98 < amount < 49.999 for amount in by_funder.pop("Steady")] == [True] * 7
+    assert by_funder == {"Gone": [0] * 7, "Blank": [0] * 7}
+
+
+def test_the_backtest_knows_nothing_that_was_reported_after_its_origin(spark, tmp_path):
+    known = ad(1, "11-01", "12-30", funding_entity="A", spend_upper=33_000)
+    later = [
+        known | {"batch_id": 2, "capture_date_time": at("12-04"), "spend_upper": 999_000},
+        known | {"batch_id": 3, "active": False, "became_inactive": at("12-01")},
+    ]
+    today = {schemas.ADS: [known | {"spend_upper": 84_000}], schemas.POLL_BATCHES: [poll(3)]}
+    folder = write_tables(tmp_path, today | {schemas.PUBLISHED_ADS: [known, *later]})
+    errors = [row["error"] for row in forecast_backtest(spark, folder).collect()]
+    assert errors == pytest.approx([84_000 / 42 - 33_000 / 33] * 7)
 
 
 def test_sentiment_counts_toned_words_and_heeds_negation(spark):
@@ -181,23 +229,37 @@ def test_sentiment_counts_toned_words_and_heeds_negation(spark):
         "This isn’t very fair": (0, 1, -0.5),
         "No. Good things take time": (1, 0, 0.5),
         "bus " * 30_000 + "chaos": (0, 1, -0.5),
-        "": (0, 0, 0),
-        None: (None, None, None),
+        "They betrayed us, destroyed jobs and lied. Failures!": (0, 4, -0.8),
+        "Protecting and improving schools helps": (3, 0, 0.75),
+        "Scrapped, lying, cruelly; happier, reliably winning": (3, 3, 0),
+        "": (0, 0, None),
+        None: (0, 0, None),
     }
     ads = frame(spark, schemas.ADS, [ad(n, creative_body=body) for n, body in enumerate(expected)])
     columns = ("creative_body", "positive_words", "negative_words", "sentiment")
     assert {row[0]: row[1:] for row in tuples(sentiment.ad_sentiment(ads), *columns)} == expected
 
 
+def test_sentiment_mostly_agrees_with_readers(spark, sample, sample_dirs):
+    verdicts = spark.read.parquet(str(sample_dirs / "sf0.1" / "tone_labels.parquet"))
+    vote = "CASE lower(trim(tone)) WHEN 'positive' THEN 1 WHEN 'negative' THEN -1 ELSE 0 END"
+    read = verdicts.groupBy(F.col("ad_id").alias("id")).agg(F.expr(f"sign(sum({vote})) AS tone"))
+    compared = sentiment.ad_sentiment(sample.ads).join(read.where("tone != 0"), "id")
+    shares = compared.selectExpr("avg(int(sign(sentiment) <=> tone))", "avg(int(tone = 1))")
+    agreement, always_positive = shares.first()
+    assert agreement > always_positive + 0.15
+
+
 def test_party_tone_is_compared_within_each_week(spark):
     rows = [
-        ad(1, "09-02", funding_entity="A", creative_body="good", impressions_lower=300),
+        ad(1, "09-02", funding_entity="A", creative_link_title="good", impressions_lower=300),
+        ad(5, "09-02", funding_entity="A", creative_body="buses", impressions_lower=900),
         ad(2, "09-08", funding_entity="A", creative_body="bad", impressions_upper=100),
         ad(3, "09-03", creative_body="bad bad bad"),
         ad(4, None, funding_entity="A", creative_body="good"),
     ]
     labels = frame(spark, schemas.FUNDER_AFFILIATIONS, [label("A", "green")] * 2)
     assert tuples(sentiment.party_tone(frame(spark, schemas.ADS, rows), labels)) == [
-        (day("09-02"), None, 1, 0, 1, -0.75, None, -0.5),
-        (day("09-02"), "green", 2, 1, 1, 0, 0.25, 0.25),
+        (day("09-02"), None, 1, 0, 0, 1, -0.75, None, -0.5),
+        (day("09-02"), "green", 2, 1, 1, 1, 0, 0.25, 0.25),
     ]

@@ -13,7 +13,7 @@ import regex
 
 from hustings import schemas
 from hustings.operators.neighbours import nearest_neighbours
-from hustings.operators.similar_names import similar_names
+from hustings.operators.similar_names import candidate_names, similar_names
 from hustings.operators.similar_sets import similar_sets
 from hustings.plans import audiences, creatives, funders
 from hustings.plans.statements import statement
@@ -51,22 +51,37 @@ def assert_nearest(found: list[tuple], vectors: dict[str, np.ndarray], count: in
         assert [similarity for _, _, similarity in rows] == pytest.approx(best, abs=1e-9)
 
 
-@pytest.mark.parametrize("short_name", [4, 64])
-def test_no_name_within_two_edits_is_missed(spark, short_name):
+@pytest.mark.parametrize("tile", [16, 512])
+def test_no_name_within_two_edits_is_missed(spark, tile):
     random = Random(7)
 
     def draw() -> set[str]:
         return {"".join(random.choices("abé👉", k=random.randrange(10))) for _ in range(250)}
 
     names, known = draw(), draw()
+    for name in ("".join(random.choices("abcdefgh^$", k=size)) for size in range(10, 30)):
+        first, second = sorted(random.sample(range(len(name)), 2))
+        known.add(name)
+        names.add(f"{name[:first]}x{name[first + 1 : second]}y{name[second:]}")
     distances = ((a, b, edit_distance(a, b)) for a in names for b in known)
     sides = (spark.createDataFrame(zip(side), "name string") for side in (names, known))
-    found = tuples(similar_names(*sides, short_name))
+    found = tuples(similar_names(*sides, tile))
     assert found == sorted(pair for pair in distances if pair[2] <= 2)
 
 
-@pytest.mark.parametrize("crowded_bucket", [3, 256])
-def test_similar_sets_are_found_among_sets_that_share_boilerplate(spark, crowded_bucket):
+def test_a_shared_opening_does_not_make_candidates_of_all_long_names(spark):
+    random = Random(7)
+    opening = "Friends of the long and winding road that leads to the old polling station at "
+    sides = [
+        [(opening + "".join(random.choices("abcdefghijklmnop", k=12)),) for _ in range(1000)]
+        for _ in range(2)
+    ]
+    names, known = (spark.createDataFrame(side, "name string") for side in sides)
+    assert candidate_names(names, known).count() < 1000 * 1000 / 100
+
+
+@pytest.mark.parametrize("tile", [3, 512])
+def test_similar_sets_are_found_among_sets_that_share_boilerplate(spark, tile):
     random = Random(8)
 
     def draw(size: int) -> set[int]:
@@ -78,9 +93,7 @@ def test_similar_sets_are_found_among_sets_that_share_boilerplate(spark, crowded
     sets = dict(enumerate(members))
     rows = [(number, list(elements)) for number, elements in sets.items()]
     given = spark.createDataFrame(rows, "id bigint, elements array<bigint>")
-    found, expected = tuples(similar_sets(given, 0.7, crowded_bucket)), similar_pairs(sets)
-    assert len(found) == len(set(found)) >= 0.98 * len(expected)
-    assert {pair for pair in expected if pair[2] > 0.9} <= set(found) <= expected
+    assert tuples(similar_sets(given, 0.7, tile)) == sorted(similar_pairs(sets))
 
 
 def test_reworded_creatives_ignore_case_digits_and_punctuation(spark, awkward_dir):
@@ -92,20 +105,20 @@ def test_reworded_creatives_ignore_case_digits_and_punctuation(spark, awkward_di
     assert set(tuples(creatives.reworded_creatives(spark, awkward_dir))) == expected
 
 
-def test_reworded_creatives_of_the_sample_are_nearly_all_found(spark, sample_dirs):
+def test_reworded_creatives_of_the_sample_are_all_found(spark, sample_dirs):
     data_dir = str(sample_dirs / "sf0.01")
     pairs = run_sql(data_dir, statement("exact_reworded_creatives")).to_pylist()
     found = set(tuples(creatives.reworded_creatives(spark, data_dir)))
-    assert found <= {tuple(pair.values()) for pair in pairs}
-    assert len(found) >= 0.99 * len(pairs) > 0
+    assert pairs and found == {tuple(pair.values()) for pair in pairs}
 
 
 def random_points(spark, size: int, equal: int) -> tuple:
     points = np.random.default_rng(9).dirichlet([0.4] * 6, size)
     points[:equal] = points[0]
     vectors = {f"p{n}": point / np.linalg.norm(point) for n, point in enumerate(points)}
-    rows = [(name, vector.tolist()) for name, vector in vectors.items()]
-    return vectors, spark.createDataFrame(rows, "name string, vector array<double>")
+    rows = [(name, (list(range(6)), vector.tolist())) for name, vector in vectors.items()]
+    sparse = "struct<indices: array<int>, values: array<double>>"
+    return vectors, spark.createDataFrame(rows, f"name string, vector {sparse}")
 
 
 @pytest.mark.parametrize("size", [1, 4, 400])
