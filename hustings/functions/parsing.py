@@ -63,18 +63,23 @@ def json_object(text: Column | str, schema: str) -> Column:
     """Parse a JSON object into the struct type ``schema``; null for anything but a whole object.
 
     Spark's parser alone accepts text after the object and may return the readable part of a
-    cut-off one. The text is therefore nested in an envelope whose last member is reached only
-    if all that comes before is sound. A value of an unexpected type would cost the whole list
-    around it, so those rare documents are read again as a variant, where it costs only itself.
+    cut-off one. The text is therefore nested in an envelope, which must turn out to have just its
+    own two members. The second is named after a hash of the text, so no text can supply it. A
+    value of an unexpected type would cost the whole list around it, so those rare documents are
+    read again as a variant, where it costs only itself.
 
     Like :func:`evaluated_once`, the result must be selected as a column of its own.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    envelope_schema = f"value {schema}, closed boolean, mistyped string"
+    seal = F.xxhash64(text).cast("string")
+    opening, closing = F.lit('{"members":{"value":'), F.lit('":null},"closed":true}')
+    envelope = F.concat(opening, text, F.lit(',"'), seal, closing)
+    envelope_schema = f"members map<string,{schema}>, closed boolean, mistyped string"
 
     def unwrap(parsed: Column) -> Column:
-        reread = F.try_variant_get(F.try_parse_json(parsed["mistyped"]), "$.value", schema)
-        return F.when(parsed["closed"], F.coalesce(reread, parsed["value"]))
+        variant = F.try_parse_json(parsed["mistyped"])
+        reread = F.try_variant_get(variant, "$.members.value", schema)
+        sealed = F.map_keys(parsed["members"]) == F.array(F.lit("value"), seal)
+        return F.when(parsed["closed"] & sealed, F.coalesce(reread, parsed["members"]["value"]))
 
     parsed_once = F.array(F.from_json(envelope, envelope_schema, _STRICT_JSON))
     return F.explode(F.transform(parsed_once, unwrap))

@@ -64,6 +64,8 @@ def test_json_object_rejects_all_but_whole_objects_and_isolates_wrong_types(spar
         "{}": (None,),
     }
     broken = ['{"items": []', '{"items": []}}', "{} {}", "[{}]", "{'a': 1}", "", None]
+    for tail in ('"x":1', '"paging":{"next":"2"}', '"value":{}', '"x":null},"closed":true}'):
+        broken.append('{"items": []},' + tail)
     cases |= dict.fromkeys(broken)
     schema = "struct<items:array<struct<n:int>>>"
     assert_maps(spark, lambda value: parsing.json_object(value, schema), cases)
