@@ -1,17 +1,24 @@
-"""Applying landed polls to the store."""
+"""Applying landed polls to the store.
+
+What a sighting does depends on all earlier ones, yet responses land late and polls end out of
+order. So each response is parsed once, when it is first received, and kept. If something changes
+for a poll that was applied, the store goes back to a restore point from before that poll, and all
+polls since are applied again. The store therefore always equals one run over all that has landed.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.config import Scope
 from hustings.operators.activity import (
     latest_batch,
     may_be_running,
-    polls_with_late_responses,
     record_batch,
     record_sightings,
     update_activity,
@@ -27,88 +34,174 @@ from hustings.operators.changes import (
     rows_of_ads,
     stored_versions,
     with_content,
+    with_content_hashes,
 )
-from hustings.operators.responses import incomplete_polls, poll_ids
+from hustings.operators.relational import union_branches
+from hustings.operators.responses import incomplete_polls, select_scope, summarize_entries
 from hustings.schemas import (
     AD_DEMOGRAPHICS,
     AD_KEYWORDS,
     AD_REGIONS,
+    AD_STATE,
     ADS,
     POLL_LOG,
     QUARANTINED_RESPONSES,
+    RECEIVED_ENTRIES,
     SIGHTING_LOG,
     Table,
 )
-from hustings.sources.archive import (
-    distinct_sightings,
-    faults_of,
-    read_sightings,
-    sightings_of,
-    triage_entries,
-)
+from hustings.sources.ad_state import as_new_version, read_state, update_state
+from hustings.sources.archive import distinct_sightings, faults_of, sightings_of, triage_entries
 from hustings.sources.scratch import Scratch
-from hustings.sources.warehouse import Transaction, Warehouse
+from hustings.sources.warehouse import RESTORE_POINTS, Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_LOGGED_POLLS = "polls_in_sighting_log"
+# Besides so many of the latest restore points the very first is kept, for responses of any age.
+RECENT_RESTORE_POINTS = 8
+
+_ORDER_DEPENDENT = (ADS, AD_STATE, AD_REGIONS, AD_DEMOGRAPHICS, AD_KEYWORDS)
+_LAST_APPLIED = "last_applied_poll"
+
+
+@dataclass(frozen=True)
+class _Arrivals:
+    """The ids of the responses that are new, and the poll log, a row per poll, as it will be."""
+
+    response_ids: DataFrame
+    log: pa.Table
+
+    @property
+    def polls(self) -> DataFrame:
+        return self.response_ids.sparkSession.createDataFrame(self.log)
 
 
 def ingest_batch(
     warehouse: Warehouse,
     pages: DataFrame,
     polls: DataFrame,
+    scope: Scope | None = None,
     finished_only: bool = False,
     guard_incomplete: bool = False,
 ) -> list[int]:
-    """Apply every landed poll that the poll log does not hold yet, and return their ids.
+    """Take in what is new among ``pages`` and ``polls``, and return the ids of the polls applied.
 
-    However many polls are waiting, their responses are parsed once and the store is updated
-    once. The ads, their details, the sighting log, the quarantine and the poll log are committed
-    together, so a poll is either applied and logged or neither.
+    Either may hold everything that has landed or only the latest part. However many polls there
+    are to apply, the store is updated once. The ads, their details, the sighting log, the
+    quarantine and the poll log are committed together.
 
     Args:
-        finished_only: Leave polls without an end time for a later run.
+        scope: Ignore the sightings outside it; by default all count.
+        finished_only: Leave new polls without an end time for a later run.
         guard_incomplete: Do not let a poll that was cut short mark unseen ads as stopped.
     """
-    _warn_of_late_responses(warehouse, pages)
-    waiting = record_batch(warehouse.read(POLL_LOG), polls, pages)
-    if finished_only:
-        waiting = waiting.where("end_time IS NOT NULL")
-    batch_ids = poll_ids(waiting, "id")
-    if not batch_ids:
+    arrivals = _find_arrivals(warehouse, pages, polls, finished_only)
+    logged = arrivals.log.to_pylist()
+    outdated = [poll["id"] for poll in logged if not poll["applied"]]
+    if not outdated:
         return []
-    pages = pages.where(F.col("batch_id").isin(batch_ids))
-    polls = polls.where(F.col("id").isin(batch_ids))
-    incomplete = incomplete_polls(pages, polls) if guard_incomplete else None
-
-    with Scratch(warehouse.spark, "ingest") as scratch, warehouse.transaction() as changes:
-        changes.append(POLL_LOG, waiting)
-        entries = scratch.keep(triage_entries(pages))
-        sightings = sightings_of(entries)
-        changes.append(QUARANTINED_RESPONSES, faults_of(entries))
+    points = _restore_points(warehouse, before=min(outdated))
+    commit, last_poll = list(points.items())[-1]
+    batch_ids = sorted(poll["id"] for poll in logged if last_poll is None or poll["id"] > last_poll)
+    log = arrivals.polls
+    polls = log.where(F.col("id").isin(batch_ids))
+    with (
+        Scratch(warehouse.spark, "ingest") as scratch,
+        warehouse.rewound(_ORDER_DEPENDENT, int(commit)),
+        warehouse.transaction() as changes,
+    ):
+        changes.overwrite(POLL_LOG, log.withColumn("applied", F.lit(True)).coalesce(1))
+        changes.set_mark(RESTORE_POINTS, points)
+        changes.set_mark(_LAST_APPLIED, batch_ids[-1])
+        received = _receive(warehouse, changes, scratch, pages, arrivals, scope)
+        entries = received.where(F.col("batch_id").isin(batch_ids))
+        sightings = _tracked(entries, polls, scope)
         changes.append(AD_KEYWORDS, new_keywords(warehouse.read(AD_KEYWORDS), sightings))
-        _log_once(warehouse, changes, distinct_sightings(sightings), batch_ids)
-        _update_ads(warehouse, changes, scratch, sightings, polls, incomplete)
+        partial = incomplete_polls(summarize_entries(entries), polls) if guard_incomplete else None
+        _update_ads(warehouse, changes, scratch, sightings, polls, partial)
     logger.info("applied polls %s", batch_ids)
     return batch_ids
 
 
 def log_sightings(warehouse: Warehouse, pages: DataFrame, polls: DataFrame) -> int:
-    """Add the landed polls to the sighting log ahead of ingestion; return the next poll's id."""
-    with warehouse.transaction() as changes:
-        _log_once(warehouse, changes, read_sightings(pages, fields=()), poll_ids(pages, "batch_id"))
+    """Receive new responses and log their sightings, but apply none; return the next poll's id."""
+    arrivals = _find_arrivals(warehouse, pages, polls, finished_only=False)
+    with Scratch(warehouse.spark, "receive") as scratch, warehouse.transaction() as changes:
+        changes.overwrite(POLL_LOG, arrivals.polls.coalesce(1))
+        _receive(warehouse, changes, scratch, pages, arrivals, scope=None)
         next_id = latest_batch(polls).first()["next_batch_id"]
     logger.info("the next poll gets id %d", next_id)
     return next_id
 
 
-def _warn_of_late_responses(warehouse: Warehouse, pages: DataFrame) -> None:
-    if not warehouse.has(POLL_LOG):
-        return
-    late = poll_ids(polls_with_late_responses(warehouse.read(POLL_LOG), pages), "id")
-    if late:
-        logger.warning("responses that landed after polls %s were applied are left out", late)
+def poll_summary(warehouse: Warehouse) -> DataFrame:
+    """Per received poll: whether it is open or closed, and how many stored rows bear its id."""
+    ads = read_state(warehouse, ADS)
+    counted = {
+        "sightings": warehouse.read(SIGHTING_LOG),
+        "ad_rows": ads,
+        "stopped_ads": ads.where("NOT active"),
+        "region_rows": warehouse.read(AD_REGIONS),
+        "demographic_rows": warehouse.read(AD_DEMOGRAPHICS),
+        "keyword_rows": warehouse.read(AD_KEYWORDS),
+    }
+    tagged = (rows.select("batch_id", F.lit(name).alias("kind")) for name, rows in counted.items())
+    counts = union_branches(*tagged).groupBy("batch_id").pivot("kind", list(counted)).count()
+    polls = warehouse.read(POLL_LOG).selectExpr(
+        "id AS batch_id", "IF(end_time IS NULL, 'open', 'closed') AS state", "responses"
+    )
+    return polls.join(counts, "batch_id", "left").fillna(0, list(counted))
+
+
+def _find_arrivals(
+    warehouse: Warehouse, pages: DataFrame, polls: DataFrame, finished_only: bool
+) -> _Arrivals:
+    received = warehouse.read(RECEIVED_ENTRIES).where("coalesce(list_pos, 0) = 0")
+    key = ["batch_id", "response_id"]
+    new = pages.select(key).distinct().join(received.select(key).distinct(), key, "left_anti")
+    log = record_batch(warehouse.read(POLL_LOG), polls, new)
+    if finished_only:
+        log = log.where("end_time IS NOT NULL OR responses > arrived")
+    return _Arrivals(new, log.toArrow())
+
+
+def _restore_points(warehouse: Warehouse, before: int) -> dict[str, int | None]:
+    """By commit, oldest first: the last poll applied then, if it came ``before`` the given one."""
+    now = {str(warehouse.commit_number): warehouse.mark(_LAST_APPLIED)}
+    points = (warehouse.mark(RESTORE_POINTS, {}) | now).items()
+    usable = [(commit, poll) for commit, poll in points if poll is None or poll < before]
+    return dict(usable[:1] + usable[-RECENT_RESTORE_POINTS:])
+
+
+def _receive(
+    warehouse: Warehouse,
+    changes: Transaction,
+    scratch: Scratch,
+    pages: DataFrame,
+    arrivals: _Arrivals,
+    scope: Scope | None,
+) -> DataFrame:
+    """Parse and keep the new responses, log their sightings and faults, and return all entries."""
+    grown = [poll for poll in arrivals.log.to_pylist() if poll["arrived"]]
+    first_seen = [poll["id"] for poll in grown if poll["arrived"] == poll["responses"]]
+    new = pages.where(F.col("batch_id").isin(first_seen))
+    if resumed := [poll["id"] for poll in grown if poll["arrived"] < poll["responses"]]:
+        in_resumed = F.col("batch_id").isin(resumed)
+        late = scratch.keep(arrivals.response_ids.where(in_resumed).select("response_id"))
+        new = new.unionByName(pages.where(in_resumed).join(late, "response_id", "left_semi"))
+    stamp = F.lit(warehouse.commit_number)
+    changes.append(RECEIVED_ENTRIES, triage_entries(new).withColumn("received_after", stamp))
+    entries = changes.read(RECEIVED_ENTRIES)
+    fresh = entries.where(F.col("received_after") == stamp)
+    changes.append(QUARANTINED_RESPONSES, faults_of(fresh))
+    sightings = distinct_sightings(_tracked(fresh, arrivals.polls, scope))
+    changes.append(SIGHTING_LOG, record_sightings(sightings))
+    return entries
+
+
+def _tracked(entries: DataFrame, polls: DataFrame, scope: Scope | None) -> DataFrame:
+    sightings = sightings_of(entries)
+    return select_scope(sightings, polls, scope) if scope else sightings
 
 
 def _update_ads(
@@ -119,39 +212,34 @@ def _update_ads(
     polls: DataFrame,
     incomplete: DataFrame | None,
 ) -> None:
-    """Replace the ads that changed, with their audience lists, and decide which are running."""
+    """Add a version of each ad that changed, with its audiences, and decide which are running."""
     sighted = sightings.select("id").distinct()
     known = stored_versions(
-        warehouse.read(ADS).join(sighted, "id", "left_semi"),
+        warehouse.read(ADS, derive=with_content_hashes).join(sighted, "id", "left_semi"),
         rows_of_ads(warehouse.read(AD_REGIONS), sighted),
         rows_of_ads(warehouse.read(AD_DEMOGRAPHICS), sighted),
     )
     chosen = scratch.keep(last_changes(classify_changes(sightings, known)))
-    replacements = scratch.keep(with_content(chosen, sightings))
-    changes.rewrite(
+    chosen = as_new_version(warehouse, chosen)
+    update_state(
+        warehouse,
+        changes,
         ADS,
         affected=lambda ads: ads.where(may_be_running()).unionByName(
             ads.join(sighted, "id", "left_semi")
         ),
         update=lambda ads: update_activity(
-            apply_changes(ads, replacements), record_sightings(sightings), polls, incomplete
+            apply_changes(ads, chosen), record_sightings(sightings), polls, incomplete
         ),
     )
+    replacements = scratch.keep(with_content(chosen, sightings, "version"))
+    in_state = dict.fromkeys(("active", "became_inactive", "uploaded"), F.lit(None))
+    content = replacements.withColumns({"capture_date_time": F.col("captured_at"), **in_state})
+    changes.append(ADS.content, content)
     _replace_details(changes, AD_REGIONS, replacements, explode_regions(replacements))
     _replace_details(changes, AD_DEMOGRAPHICS, replacements, explode_demographics(replacements))
 
 
-def _log_once(
-    warehouse: Warehouse, changes: Transaction, sightings: DataFrame, batch_ids: Sequence[int]
-) -> None:
-    logged = warehouse.mark(_LOGGED_POLLS, [])
-    unlogged = sorted(set(batch_ids) - set(logged))
-    if unlogged:
-        rows = record_sightings(sightings.where(F.col("batch_id").isin(unlogged)))
-        changes.append(SIGHTING_LOG, rows)
-        changes.set_mark(_LOGGED_POLLS, logged + unlogged)
-
-
 def _replace_details(changes: Transaction, table: Table, ads: DataFrame, fresh: DataFrame) -> None:
     changes.rewrite(
         table,

@@ -16,14 +16,18 @@ from hustings import schemas
 from hustings.config import ReportRules
 from hustings.operators.delivery import day_spine, delivery_bounds
 from hustings.operators.publishing import (
+    drop_superseded_among,
     mark_published,
     merge_uploads,
     pending_rows,
     publishable_affiliations,
+    winning_uploads,
 )
 from hustings.operators.quality import duplicate_keys, require_values
-from hustings.operators.relational import union_branches
+from hustings.operators.relational import lookup, union_branches
+from hustings.sources.ad_state import read_state, update_state
 from hustings.sources.csv_files import ROWS_PER_FILE, read_typed_csv, write_chunked_csv
+from hustings.sources.scratch import Scratch
 from hustings.sources.warehouse import Transaction, Warehouse
 
 
@@ -70,27 +74,55 @@ def publish_batch(warehouse: Warehouse, rules: ReportRules) -> DataFrame:
     """Publish the calendar, labels, rates and waiting ads, and return the published ads.
 
     Afterwards each ad is published exactly once: copies that earlier loads left behind go too.
+    An ad that waits only because a poll confirmed or stopped it is sent as its state alone.
     """
     ads, rates = warehouse.read(schemas.ADS), warehouse.read(schemas.EXCHANGE_RATES)
     labels = publishable_affiliations(warehouse.read(schemas.FUNDER_AFFILIATIONS))
-    waiting = pending_rows(ads)
-    require_values({schemas.PUBLISHED_ADS: waiting, schemas.PUBLISHED_RATES: rates})
-
-    def contested(published: DataFrame) -> DataFrame:
-        ids = waiting.select("id").union(duplicate_keys(published, "id").select("id"))
-        return published.join(ids, "id", "left_semi")
-
-    with warehouse.transaction() as changes:
-        changes.rewrite(
-            schemas.PUBLISHED_ADS, contested, lambda published: merge_uploads(published, waiting)
-        )
+    require_values({schemas.PUBLISHED_ADS: pending_rows(ads), schemas.PUBLISHED_RATES: rates})
+    # The rows that the store began with are not the ones that the published table began with.
+    waiting = pending_rows(read_state(warehouse, schemas.ADS)).fillna({"version": 0})
+    content = warehouse.read(schemas.ADS.content)
+    with Scratch(warehouse.spark, "publish") as scratch, warehouse.transaction() as changes:
         changes.overwrite(schemas.CALENDAR, day_spine(delivery_bounds(ads), rules))
         changes.overwrite(schemas.PUBLISHED_AFFILIATIONS, labels)
         changes.overwrite(schemas.PUBLISHED_RATES, rates)
-    _mark_uploaded(warehouse, [schemas.ADS])
+        merge_published(warehouse, changes, scratch, waiting, content)
+    with warehouse.transaction() as changes:
+        update_state(warehouse, changes, schemas.ADS, pending_rows, mark_published)
     return warehouse.read(schemas.PUBLISHED_ADS)
 
 
+def merge_published(
+    warehouse: Warehouse,
+    changes: Transaction,
+    scratch: Scratch,
+    sent: DataFrame,
+    content: DataFrame,
+) -> None:
+    """Let the ``sent`` state of each ad replace the published one, unless that is of a later poll.
+
+    A ``version`` that is not published yet is fetched from ``content``, where 0 stands for null.
+    """
+    table = schemas.PUBLISHED_ADS
+    state, stored = read_state(warehouse, table), warehouse.read(table.content)
+    present = stored.selectExpr("id", "version", "true AS present")
+    winners = scratch.keep(lookup(winning_uploads(state, sent), present, "id", "version"))
+    update_state(
+        warehouse,
+        changes,
+        table,
+        affected=lambda rows: rows.join(winners, "id", "left_semi"),
+        update=lambda rows: merge_uploads(rows, winners.select(rows.columns)),
+    )
+    fresh = _versions(content, winners.where("present IS NULL")).select(stored.columns)
+    if warehouse.has(table.state):
+        changes.append(table.content, fresh)
+    else:
+        repeated = scratch.keep(duplicate_keys(state, "id").select("id"))
+        kept = drop_superseded_among(stored.join(winners, "id", "left_anti"), repeated)
+        changes.overwrite(table.content, kept.unionByName(fresh))
+
+
 def publish_details(warehouse: Warehouse, kinds: Collection[str] = tuple(DETAILS)) -> DataFrame:
     """Publish the waiting rows of the chosen :data:`DETAILS` and return what was sent.
 
@@ -133,11 +165,18 @@ def load_csv(warehouse: Warehouse, table: schemas.Table, folder: str) -> DataFra
     return warehouse.read(table)
 
 
+def _versions(content: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The wanted rows. A version is one write, so the filter skips the files of all others."""
+    numbers = [row["version"] for row in wanted.select("version").distinct().collect()]
+    written = F.col("version").isin(numbers) | F.col("version").isNull() & F.lit(0 in numbers)
+    return content.where(written).fillna({"version": 0}).join(wanted, ["id", "version"], "semi")
+
+
 def _merge_details(warehouse: Warehouse, changes: Transaction, detail: Detail) -> None:
     stored = warehouse.read(detail.stored)
     waiting = pending_rows(stored)
     # An ad whose list has become empty sends no row, but its published list is outdated too.
-    ads = warehouse.read(schemas.ADS).selectExpr("id AS ad_id", "batch_id")
+    ads = read_state(warehouse, schemas.ADS).selectExpr("id AS ad_id", "batch_id")
     emptied = ads.join(stored.select("ad_id").distinct(), "ad_id", "left_anti")
     sent = union_branches(waiting, emptied).alias("sent")
 

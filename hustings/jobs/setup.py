@@ -29,11 +29,15 @@ def create_tables(warehouse: Warehouse, terms: DataFrame, now: datetime) -> None
 def adopt_tables(warehouse: Warehouse, source: TableFolder, tables: Sequence[Table]) -> None:
     """Make existing Parquet tables the first versions of a warehouse's, without copying them.
 
-    Later versions are written into the warehouse; the source is never changed.
+    Later versions are written into the warehouse; the source is never changed. Only ads that
+    another warehouse holds in several versions are copied, in their current one.
     """
     with warehouse.transaction() as changes:
         for table in tables:
-            changes.create(table, source.folders(table))
+            if source.has_state(table) and not warehouse.has(table):
+                changes.overwrite(table, source.read(table))
+            else:
+                changes.create(table, source.folders(table))
 
 
 def bootstrap_store(

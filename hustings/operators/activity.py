@@ -32,19 +32,29 @@ def latest_batch(polls: DataFrame) -> DataFrame:
     return latest.selectExpr("*", "latest_batch_id + 1 AS next_batch_id")
 
 
-def _landed_responses(pages: DataFrame) -> DataFrame:
-    return pages.groupBy(F.col("batch_id").alias("id")).agg(F.count("*").alias("responses"))
+def record_batch(poll_log: DataFrame, polls: DataFrame, responses: DataFrame) -> DataFrame:
+    """The poll log with the latest that ``polls`` knows and with the new ``responses`` counted.
 
-
-def record_batch(poll_log: DataFrame, polls: DataFrame, pages: DataFrame) -> DataFrame:
-    """Log rows for the landed polls that are not logged yet, with whatever ``polls`` knows."""
-    return _landed_responses(pages).join(poll_log, "id", "left_anti").join(polls, "id", "left")
-
-
-def polls_with_late_responses(poll_log: DataFrame, pages: DataFrame) -> DataFrame:
-    """The logged polls for which more responses have landed since they were applied."""
-    applied = poll_log.selectExpr("id", "responses AS applied")
-    return _landed_responses(pages).join(applied, "id").where("responses > applied")
+    A poll enters the log with its first response and is open until it has an end time, which it
+    then keeps. It is no longer ``applied`` once it gains a response or its record changes.
+    ``arrived`` is the number of its responses that are new.
+    """
+    record = "struct(start_time, end_time, active_only, search_terms)"
+    arrivals = responses.groupBy(F.col("batch_id").alias("id")).agg(F.count("*").alias("arrived"))
+    outdated = "given IS NULL OR given.end_time IS NULL AND logged.end_time IS NOT NULL"
+    return (
+        poll_log.selectExpr("id", f"{record} AS logged", "responses", "applied")
+        .join(arrivals, "id", "full")
+        .join(polls.groupBy("id").agg(F.expr(f"max({record}) AS given")), "id", "left")
+        .withColumn("record", F.expr(f"IF({outdated}, logged, given)"))
+        .selectExpr(
+            "id",
+            "record.*",
+            "coalesce(responses, 0) + coalesce(arrived, 0) AS responses",
+            "applied IS TRUE AND arrived IS NULL AND record <=> logged AS applied",
+            "coalesce(arrived, 0) AS arrived",
+        )
+    )
 
 
 def record_sightings(sightings: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def stored_versions(ads: DataFrame, regions: DataFrame, demographics: DataFrame)
     A list is no longer than it was in the one archive entry that it came from. The other compared
     fields are hashed ahead of the joins, so that a comparison does not drag texts through them.
     """
-    ads = with_field_hashes(ads, [name for name in COMPARED_FIELDS if name not in DISTRIBUTIONS])
+    ads = with_content_hashes(ads)
     for name, rows in (("regions", regions), ("demographics", demographics)):
         share = F.struct(*DISTRIBUTIONS[name], "percentage").alias("share")
         in_order = F.sort_array(F.collect_list(F.struct("list_pos", share)))["share"]
@@ -71,6 +71,11 @@ def with_field_hashes(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", *(f"xxhash64({name}) AS {name}_hash" for name in missing))
 
 
+def with_content_hashes(ads: DataFrame) -> DataFrame:
+    """:func:`with_field_hashes` for the compared fields of an ad's own row."""
+    return with_field_hashes(ads, [name for name in COMPARED_FIELDS if name not in DISTRIBUTIONS])
+
+
 def _with_fingerprint(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``hashes``, one per field, and their joint ``digest``."""
     columns = [f"{name}_hash" for name in fields]
@@ -131,28 +136,30 @@ def with_content(chosen: DataFrame, sightings: DataFrame, *columns: str) -> Data
 def apply_changes(ads: DataFrame, replacements: DataFrame) -> DataFrame:
     """Insert or replace one row per ad, adding ``replaced_in``, the poll that did so, if any.
 
-    A replaced ad waits to be published, and its activity is undecided again.
+    A replaced ad waits to be published, and its activity is undecided again. The result has the
+    columns of ``ads``, for which the ads' narrow state is enough.
     """
     fresh = replacements.withColumnRenamed("captured_at", "capture_date_time").selectExpr(
         "*", "false AS uploaded", "batch_id AS replaced_in"
     )
-    versions = union_branches(ads, fresh).select(*ads.columns, "replaced_in")
-    return last_per_key(versions, ["id"], ["replaced_in"])
+    untouched = ads.join(replacements.select("id"), "id", "left_anti")
+    return union_branches(untouched, fresh).select(*ads.columns, "replaced_in")
 
 
-def _explode_distribution(versions: DataFrame, name: str) -> DataFrame:
-    shares = versions.select("id", "batch_id", F.posexplode(name).alias("list_pos", "share"))
-    return shares.selectExpr("id AS ad_id", "list_pos", "share.*", "batch_id", "false AS uploaded")
+def _explode_distribution(versions: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    shares = versions.select(*columns, "id", "batch_id", F.posexplode(name))
+    own = ("id AS ad_id", "pos AS list_pos", "col.*", "batch_id", "false AS uploaded")
+    return shares.selectExpr(*columns, *own)
 
 
-def explode_regions(versions: DataFrame) -> DataFrame:
-    """One waiting row per entry in the region list of each version of an ad."""
-    return _explode_distribution(versions, "regions")
+def explode_regions(versions: DataFrame, *columns: str) -> DataFrame:
+    """One waiting row per entry in the region list of each version, with its ``columns``."""
+    return _explode_distribution(versions, "regions", columns)
 
 
-def explode_demographics(versions: DataFrame) -> DataFrame:
-    """One waiting row per entry in the age and gender list of each version of an ad."""
-    return _explode_distribution(versions, "demographics")
+def explode_demographics(versions: DataFrame, *columns: str) -> DataFrame:
+    """One waiting row per entry in the age and gender list of each version, likewise."""
+    return _explode_distribution(versions, "demographics", columns)
 
 
 def rows_of_ads(details: DataFrame, ads: DataFrame) -> DataFrame:

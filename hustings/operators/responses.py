@@ -9,21 +9,27 @@ from hustings.config import Scope
 from hustings.operators.relational import lookup, union_branches
 from hustings.sources.archive import distinct_responses, parse_pages
 
+_SUMMARY = (
+    "response_id",
+    "batch_id",
+    "crawl_id",
+    "search_term",
+    "captured_at",
+    "fault",
+    "error_message",
+    "entry_count",
+    "ends_crawl",
+)
+
 
 def summarize_responses(pages: DataFrame) -> DataFrame:
-    """One narrow row per distinct response; works on a stream of responses as well."""
-    summaries = parse_pages(pages, fields=()).selectExpr(
-        "response_id",
-        "batch_id",
-        "crawl_id",
-        "search_term",
-        "captured_at",
-        "fault",
-        "error_message",
-        "coalesce(array_size(entries), 0) AS entry_count",
-        "next_page IS NULL AND NOT (fault <=> 'unreadable_body') AS ends_crawl",
-    )
-    return distinct_responses(summaries)
+    """One narrow row per distinct response."""
+    return distinct_responses(parse_pages(pages, fields=()).select(*_SUMMARY))
+
+
+def summarize_entries(triaged: DataFrame) -> DataFrame:
+    """The same rows as :func:`summarize_responses`, from responses that are already parsed."""
+    return distinct_responses(triaged.where("coalesce(list_pos, 0) = 0").select(*_SUMMARY))
 
 
 def response_counts() -> list[Column]:
@@ -59,18 +65,18 @@ def audit_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
     A term is complete if it met no error and each of its crawls ended on a page without a link
     to a next one. A term that was set up but never fetched has zero counts and is incomplete.
     """
-    crawls = (
-        summarize_responses(pages)
-        .groupBy("batch_id", "search_term", "crawl_id")
-        .agg(
-            *response_counts(),
-            F.max("error_message").alias("error_message"),
-            F.max_by("ends_crawl", "response_id").alias("reached_end"),
-        )
+    return _audit(summarize_responses(pages), landed_polls(polls, pages))
+
+
+def _audit(summaries: DataFrame, polls: DataFrame) -> DataFrame:
+    crawls = summaries.groupBy("batch_id", "search_term", "crawl_id").agg(
+        *response_counts(),
+        F.max("error_message").alias("error_message"),
+        F.max_by("ends_crawl", "response_id").alias("reached_end"),
     )
     counts = ("responses", "unreadable", "errors", "ad_entries")
     return (
-        union_branches(crawls, polled_terms(landed_polls(polls, pages)))
+        union_branches(crawls, polled_terms(polls))
         .groupBy("batch_id", "search_term")
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
@@ -80,9 +86,9 @@ def audit_pages(pages: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_polls(pages: DataFrame, polls: DataFrame) -> DataFrame:
-    """The ``id`` of each landed poll that did not fetch all results for all of its terms."""
-    return audit_pages(pages, polls).where("NOT complete").selectExpr("batch_id AS id").distinct()
+def incomplete_polls(summaries: DataFrame, polls: DataFrame) -> DataFrame:
+    """The ``id`` of each poll whose responses do not hold all results for all of its terms."""
+    return _audit(summaries, polls).where("NOT complete").selectExpr("batch_id AS id").distinct()
 
 
 def select_scope(sightings: DataFrame, polls: DataFrame, scope: Scope) -> DataFrame:

@@ -104,7 +104,7 @@ def guarded_ad_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         changes.apply_changes(stored, changes.last_changes(classified)),
         record_sightings(classified),
         responses.landed_polls(polls, pages),
-        responses.incomplete_polls(pages, polls),
+        responses.incomplete_polls(responses.summarize_responses(pages), polls),
     )
     return ads.drop("uploaded")
 

@@ -64,4 +64,4 @@ def stream_funder_totals(
     warehouse = new_warehouse(spark)
     for inbox in replay(Inputs(spark, data_dir).published_ads, "batch_id"):
         uploads.stream_funder_totals(warehouse, inbox, rules.funder_threshold)
-    return warehouse.read(uploads.FUNDER_TOTALS)
+    return warehouse.read(uploads.FUNDER_TOTALS).drop("exact_spend")

@@ -17,6 +17,8 @@ class Table:
         optional: Columns that tell where a row came from and that older data may lack.
         partition: A SQL expression that splits the stored rows into folders. It is chosen so
             that settled rows end up in folders which later updates do not have to rewrite.
+        state: A narrow table for the columns that change far more often than the others. Once it
+            exists, it has their values and says which ``version`` of each row's content counts.
     """
 
     name: str
@@ -25,12 +27,18 @@ class Table:
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     partition: str | None = None
+    state: Table | None = None
 
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def content(self) -> Table:
+        """All stored versions of the rows of a table with a ``state``; the first have no number."""
+        return replace(self, columns={**self.columns, "version": "bigint"}, state=None)
+
 
 CREATIVE = (
     "creative_body",
@@ -58,6 +66,16 @@ AD_CONTENT = {
     "funding_entity": "string",
     **dict.fromkeys(BOUNDS, "bigint"),
 }
+AUDIENCE_LISTS = {
+    "regions": "array<struct<region:string,percentage:double>>",
+    "demographics": "array<struct<age:string,gender:string,percentage:double>>",
+}
+AD_STATUS = {
+    "batch_id": "bigint",
+    "active": "boolean",
+    "became_inactive": "timestamp",
+    "uploaded": "boolean",
+}
 LABELLED_FUNDER = {"funding_entity": "string", **dict.fromkeys(LABELS, "string")}
 MEASURE_COLUMNS = dict.fromkeys(MEASURES, "double")
 
@@ -105,22 +123,27 @@ LABEL_SHEET = Table(
     key=("line_no",),
     required=("line_no", "line"),
 )
+PLATFORM_DOWNLOADS = Table(
+    "platform_downloads",
+    {"line_no": "bigint", "platform": "string", "downloaded_on": "date", "line": "string"},
+    key=("platform", "downloaded_on", "line_no"),
+    required=("line_no", "platform", "downloaded_on", "line"),
+)
 
 # The store: the current version of everything that is tracked.
 
+AD_STATE = Table(
+    "ad_state",
+    {"id": "bigint", "version": "bigint", **AD_STATUS},
+    key=("id",),
+    partition=BY_POLL_RANGE,
+)
 ADS = Table(
     "ads",
-    {
-        **AD_CONTENT,
-        "capture_date_time": "timestamp",
-        "batch_id": "bigint",
-        "active": "boolean",
-        "became_inactive": "timestamp",
-        "uploaded": "boolean",
-    },
+    {**AD_CONTENT, "capture_date_time": "timestamp", **AD_STATUS},
     key=("id",),
     required=("id", "capture_date_time", "batch_id", "uploaded"),
-    partition=BY_POLL_RANGE,
+    state=AD_STATE,
 )
 
 
@@ -140,20 +163,48 @@ AD_DEMOGRAPHICS = _detail_table(
 )
 AD_KEYWORDS = _detail_table("ad_keywords", {"keyword": "string"}, "keyword")
 SIGHTING_LOG = Table(
-    "batch_ad_ids", {"batch_id": "bigint", "ad_id": "bigint"}, required=("batch_id", "ad_id")
+    "batch_ad_ids",
+    {"batch_id": "bigint", "ad_id": "bigint"},
+    required=("batch_id", "ad_id"),
+    partition=BY_POLL_RANGE,
 )
 POLL_LOG = Table(
-    "poll_log", {**POLL_BATCHES.columns, "responses": "bigint"}, key=("id",), required=("id",)
+    "poll_log",
+    {**POLL_BATCHES.columns, "responses": "bigint", "applied": "boolean"},
+    key=("id",),
+    required=("id",),
+)
+# Every response as it was parsed, a row per entry, from which polls can be applied again.
+RECEIVED_ENTRIES = Table(
+    "received_entries",
+    {
+        **ARCHIVE_PAGES.columns,
+        **dict.fromkeys(("fault", "error_message", "reason", "detail"), "string"),
+        "entry_count": "int",
+        "ends_crawl": "boolean",
+        "list_pos": "int",
+        **AD_CONTENT,
+        **AUDIENCE_LISTS,
+        "platforms": "array<string>",
+        "received_after": "bigint",
+    },
+    partition=BY_POLL_RANGE,
 )
 SEARCH_TERMS = Table(
     "search_terms", {"term": "string", "date_added": "timestamp"}, key=("term",), required=("term",)
 )
 EXCHANGE_RATES = Table(
     "exchange_rates",
-    {"currency": "string", "rate_date": "date", "gbp_value": "double", "fetch_id": "bigint"},
+    {
+        "currency": "string",
+        "rate_date": "date",
+        "gbp_value": "double",
+        "fetch_id": "bigint",
+        "fetched_at": "timestamp",
+    },
     key=("currency", "rate_date"),
     required=("currency", "rate_date", "gbp_value"),
-    optional=("fetch_id",),
+    optional=("fetch_id", "fetched_at"),
 )
 FUNDER_AFFILIATIONS = Table(
     "funder_affiliations",
@@ -164,8 +215,7 @@ AD_VERSIONS = Table(
     "ad_versions",
     {
         **AD_CONTENT,
-        "regions": "array<struct<region:string,percentage:double>>",
-        "demographics": "array<struct<age:string,gender:string,percentage:double>>",
+        **AUDIENCE_LISTS,
         "version_no": "int",
         "valid_from": "timestamp",
         "valid_to": "timestamp",
@@ -175,6 +225,22 @@ AD_VERSIONS = Table(
     },
     key=("id", "version_no"),
 )
+PLATFORM_RECORDS = Table(
+    "platform_records",
+    {
+        "platform": "string",
+        "record_id": "string",
+        "first_day": "date",
+        "last_day": "date",
+        "advertiser": "string",
+        "currency": "string",
+        "spend": "double",
+        "impressions": "bigint",
+        "downloaded_on": "date",
+        "line_no": "bigint",
+    },
+    key=("platform", "record_id", "first_day"),
+)
 
 # Input that could not be used, and the findings of checks.
 
@@ -194,6 +260,11 @@ QUARANTINED_RESPONSES = Table(
 QUARANTINED_LABELS = Table(
     "quarantined_labels", {**LABEL_SHEET.columns, "reason": "string"}, key=("line_no",)
 )
+QUARANTINED_DOWNLOADS = Table(
+    "quarantined_downloads",
+    {**PLATFORM_DOWNLOADS.columns, "reason": "string"},
+    key=PLATFORM_DOWNLOADS.key,
+)
 REPEATED_IDS = Table("repeated_ids", {"id": "bigint", "copies": "bigint"}, key=("id",))
 RULE_VIOLATIONS = Table(
     "rule_violations",
@@ -211,6 +282,7 @@ def _published(table: Table) -> Table:
         name=f"published_{table.name}",
         columns={name: kind for name, kind in table.columns.items() if name != "uploaded"},
         required=tuple(name for name in table.required if name != "uploaded"),
+        state=table.state and _published(table.state),
     )
 
 
@@ -223,7 +295,7 @@ PUBLISHED_AFFILIATIONS = Table(
     "published_funder_affiliations", LABELLED_FUNDER, required=("funding_entity",)
 )
 TRANSFERRED_ADS = replace(
-    PUBLISHED_ADS, name="transferred_ads", required=("id", "capture_date_time"), partition=None
+    PUBLISHED_ADS, name="transferred_ads", required=("id", "capture_date_time"), state=None
 )
 CALENDAR = Table("calendar", {"day": "date"}, key=("day",), required=("day",))
 
@@ -261,12 +333,14 @@ DEMOGRAPHIC_FACTS = Table(
     "demographic_facts",
     {**FACT_COLUMNS, "age": "string", "gender": "string", "added_date_time": "timestamp"},
     required=DAILY_FACTS.required,
+    partition=BY_DELIVERY_MONTH,
 )
 DAILY_TOTALS = Table(
     "daily_totals",
     {"delivery_day": "date", **LABELLED_FUNDER, **MEASURE_COLUMNS},
     key=("delivery_day", "funding_entity"),
     required=("delivery_day",),
+    partition=BY_DELIVERY_MONTH,
 )
 TOP_CREATIVES = Table(
     "top_creatives",
@@ -277,6 +351,7 @@ TOP_CREATIVES = Table(
     },
     key=("delivery_day", "funding_entity", *CREATIVE),
     required=("delivery_day",),
+    partition=BY_DELIVERY_MONTH,
 )
 REGION_TOTALS = Table(
     "region_totals",
@@ -288,6 +363,7 @@ REGION_TOTALS = Table(
         "ad_count": "bigint",
     },
     key=("delivery_day", "funding_entity", "region"),
+    partition=BY_DELIVERY_MONTH,
 )
 SPEND_SUBTOTALS = Table(
     "spend_subtotals",
@@ -302,7 +378,7 @@ SPEND_SUBTOTALS = Table(
     key=("level", "month_start", *LABELS),
 )
 
-# What the stored daily facts were computed from, so that an update can tell what has changed.
+# What the stored reports were computed from, so that an update can tell what has changed.
 
 FACT_SPANS = Table(
     "fact_spans",
@@ -317,6 +393,8 @@ FACT_SPANS = Table(
         "first_day": "date",
         "last_day": "date",
         "batch_id": "bigint",
+        "creative_key": "binary",
+        "snapshot_url": "string",
     },
     key=("ad_id",),
 )

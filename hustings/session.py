@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -18,8 +16,8 @@ SETTINGS = {
     # Streams and loops run the same plans again and again; let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Stream state grows with the responses seen, so it must not have to fit the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    # Tables have few partitions, so a task writes to all of them rather than sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Recording a Python call site for every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

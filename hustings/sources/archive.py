@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import wall_clock_timestamp
 from hustings.functions.parsing import canonical_url, extract_ad_id, json_number, json_object
 from hustings.schemas import ARCHIVE_PAGES, CREATIVE, QUARANTINED_RESPONSES
+from hustings.sources.scratch import materialize
 
 # What identifies a sighting, and the order in which sightings reached the tracker.
 SIGHTING_KEY = ("response_id", "list_pos")
@@ -100,17 +101,27 @@ def distinct_responses(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["response_id"])
 
 
+def without_copies(pages: DataFrame) -> DataFrame:
+    """:func:`distinct_responses` for wide rows: only those that do repeat are shuffled."""
+    copies = pages.groupBy("response_id").count().where("count > 1")
+    repeated = materialize(copies.select("response_id"), "repeated")
+    once = distinct_responses(pages.join(repeated, "response_id", "left_semi"))
+    return pages.join(repeated, "response_id", "left_anti").unionByName(once)
+
+
 def distinct_sightings(entries: DataFrame) -> DataFrame:
     """Keep one copy of each entry whose response landed more than once."""
     return entries.dropDuplicates(SIGHTING_KEY)
 
 
 def parse_pages(pages: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataFrame:
-    """Parse each body into ``entries``, ``next_page`` and, if it is of no use, a ``fault``.
+    """Parse each body into ``entries`` and their ``entry_count`` or, if it is useless, a ``fault``.
 
-    A faulty response has null entries; ``error_message`` is the archive's own explanation.
+    A faulty response has null entries; ``error_message`` is the archive's own explanation. A
+    readable response without a link to a next page ``ends_crawl``.
     """
     page = F.col("page")
+    entries = F.when(page["error"].isNull(), page["data"])
     fault = (
         F.when(page.isNull(), "unreadable_body")
         .when(page["error"].isNotNull(), "error_response")
@@ -122,8 +133,9 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataFram
             {
                 "fault": fault,
                 "error_message": F.from_json(page["error"], "message string")["message"],
-                "next_page": page["paging"]["next"],
-                "entries": F.when(page["error"].isNull(), page["data"]),
+                "ends_crawl": page.isNotNull() & page["paging"]["next"].isNull(),
+                "entries": entries,
+                "entry_count": F.coalesce(F.array_size(entries), F.lit(0)),
             }
         )
         .drop("page")
@@ -145,36 +157,40 @@ def read_sightings(
 ) -> DataFrame:
     """One row per sighting: the response's columns, ``list_pos``, the ad's id and ``fields``.
 
-    Bodies are parsed where they are read and never shuffled. ``keep_copies`` also saves the
-    shuffle that removes repeated responses, for callers that they cannot mislead.
+    Bodies are parsed where they are read, and sightings are not shuffled. ``keep_copies`` also
+    saves the search for repeated responses, for callers that they cannot mislead.
     """
-    entries = parse_pages(pages, fields).select(
+    entries = parse_pages(pages if keep_copies else without_copies(pages), fields).select(
         *_RESPONSE_COLUMNS, F.posexplode("entries").alias("list_pos", "entry")
     )
-    sightings = flatten_ads(entries, fields).where("id IS NOT NULL").drop("entry")
-    return sightings if keep_copies else distinct_sightings(sightings)
+    return flatten_ads(entries, fields).where("id IS NOT NULL").drop("entry")
 
 
 def triage_entries(pages: DataFrame, fields: Sequence[str] = AD_FIELDS) -> DataFrame:
-    """Sightings and faults from a single parse; see :func:`sightings_of` and :func:`faults_of`."""
-    lacks_id = F.exists("entries", lambda entry: extract_ad_id(entry["ad_snapshot_url"]).isNull())
-    parsed = parse_pages(pages, fields).withColumn(
-        "body", F.when(F.col("fault").isNotNull() | lacks_id, F.col("body"))
+    """Sightings and faults from a single parse; see :func:`sightings_of` and :func:`faults_of`.
+
+    Every response has at least one row. Its raw ``body`` is kept once, on its first fault.
+    """
+    lack_id = F.transform("entries", lambda entry: extract_ad_id(entry["ad_snapshot_url"]).isNull())
+    bodies = """
+        CASE
+            WHEN fault IS NOT NULL THEN array(body)
+            WHEN first_fault > 0 THEN array_repeat(string(NULL), first_fault - 1) || array(body)
+            ELSE array()
+        END AS body
+    """
+    entries = (
+        parse_pages(pages, fields)
+        .withColumn("first_fault", F.array_position(lack_id, True).cast("int"))
+        .selectExpr("* EXCEPT (body, entries)", "coalesce(entries, array()) AS entry", bodies)
+        .selectExpr("* EXCEPT (body, entry)", "posexplode_outer(arrays_zip(entry, body))")
+        .selectExpr("* EXCEPT (pos, col)", "IF(fault IS NULL, pos, NULL) AS list_pos", "col.*")
     )
-    entries = parsed.select("*", F.posexplode_outer("entries").alias("list_pos", "entry"))
-    no_ad_id = F.expr("list_pos IS NOT NULL AND id IS NULL")
-    return (
-        flatten_ads(entries, fields)
-        .withColumns(
-            {
-                "reason": F.when(no_ad_id, "no_ad_id").otherwise(F.col("fault")),
-                "detail": F.when(no_ad_id, F.col("entry.ad_snapshot_url")).otherwise(
-                    F.col("error_message")
-                ),
-                "body": F.when(F.col("id").isNull(), F.col("body")),
-            }
-        )
-        .drop("entries", "entry", "fault", "error_message", "next_page")
+    no_ad_id = "list_pos IS NOT NULL AND id IS NULL"
+    return flatten_ads(entries, fields).selectExpr(
+        "* EXCEPT (entry, first_fault)",
+        f"IF({no_ad_id}, 'no_ad_id', fault) AS reason",
+        f"IF({no_ad_id}, entry.ad_snapshot_url, error_message) AS detail",
     )
 
 

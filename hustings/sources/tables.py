@@ -24,11 +24,22 @@ class TableFolder:
             return self._committed.folders(table)
         return [f"{self._committed.root}/{table.name}.parquet"]
 
+    def has_state(self, table: Table) -> bool:
+        """Whether the table's files hold versions of its rows, among which its state chooses."""
+        return table.state is not None and self._committed.has(table.state)
+
     def read(self, table: Table) -> DataFrame:
         """Read a table with its declared schema."""
+        if self._committed.has(table):
+            return self._committed.read(table)
         return read_folders(self.spark, table.ddl, self.folders(table))
 
     def read_as_found(self, table: Table) -> DataFrame:
-        """Read a table with the schema that its files have, in order to check that."""
+        """Read a table with the schema that its files have, in order to check that.
+
+        A table that has a state was read with its declared schema to make that, and is so again.
+        """
         folders = self.folders(table)
-        return self.spark.read.parquet(*folders) if folders else self.read(table)
+        if not folders or self.has_state(table):
+            return self.read(table)
+        return self.spark.read.parquet(*folders)

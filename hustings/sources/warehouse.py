@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
 from typing import Any
 from urllib.parse import unquote, urlsplit
@@ -23,13 +23,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.schemas import Table
+from hustings.schemas import ADS, PUBLISHED_ADS, Table
 from hustings.sources.files import Files
 
 Transform = Callable[[DataFrame], DataFrame]
 
 CONCURRENT_WRITES = 8
 
+# The mark whose keys are the numbers of earlier commits that a job may still go back to.
+RESTORE_POINTS = "restore_points"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -51,6 +54,11 @@ class Warehouse:
         self._log = f"{self.root}/_commits"
         self._head = self._latest_commit()
 
+    @property
+    def commit_number(self) -> int:
+        """How many commits there have been."""
+        return self._head.number
+
     def has(self, table: Table) -> bool:
         """Whether the table has been created."""
         return table.name in self._head.folders
@@ -59,18 +67,39 @@ class Warehouse:
         """The Parquet folders that make up the table now, for readers outside this library."""
         return self._paths(table.name)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's committed rows; none if it has never been written."""
-        return read_folders(self.spark, table.ddl, self.folders(table))
+    def read(self, table: Table, derive: Transform = lambda rows: rows) -> DataFrame:
+        """The table's committed rows; none if it has never been written.
+
+        ``derive`` may add columns. It sees the rows before they are joined to the table's state,
+        so texts that are wanted only for a digest do not pass through that join.
+        """
+        if table.state is None or not self.has(table.state):
+            return derive(read_folders(self.spark, table.ddl, self.folders(table)))
+        content, state = derive(self.read(table.content)), self.read(table.state)
+        current = (content["id"] == state["id"]) & content["version"].eqNullSafe(state["version"])
+        names = [name for name in content.columns if name != "version"]
+        fresher = [name for name in table.state.columns if name not in ("id", "version")]
+        return content.drop(*fresher).join(state, current).drop(state["id"]).selectExpr(*names)
+
+    def read_partition(self, table: Table, value: object) -> DataFrame:
+        """The rows with this value of the table's partition expression; no other file is opened."""
+        folders = [path for path in self.folders(table) if path.endswith(f"/part={value}")]
+        adopted = [path for path in self.folders(table) if "/part=" not in path]
+        rows = read_folders(self.spark, table.ddl, folders + adopted)
+        return rows.where(F.expr(table.partition) == F.lit(value))
 
     def create_views(self) -> None:
         """Offer every table to Spark SQL as a temporary view under its own name."""
         for name, ddl in self._head.schemas.items():
             read_folders(self.spark, ddl, self._paths(name)).createOrReplaceTempView(name)
+        for table in filter(self.has, (ADS, PUBLISHED_ADS)):
+            self.read(table).createOrReplaceTempView(table.name)
 
     def unused_folders(self) -> list[str]:
-        """The table versions that the latest commit no longer needs, for a retention job."""
-        in_use = {tuple(path.split("/")[:2]) for path in chain(*self._head.folders.values())}
+        """The table versions that neither the latest commit nor a restore point needs."""
+        needed = [self._head, *(self._commit(int(n)) for n in self.mark(RESTORE_POINTS, ()))]
+        paths = (path for commit in needed for path in chain(*commit.folders.values()))
+        in_use = {tuple(path.split("/")[:2]) for path in paths}
         return [
             f"{self.root}/{table}/{version}"
             for table in self._head.folders
@@ -99,15 +128,31 @@ class Warehouse:
         self.files.rename(draft, f"{self._log}/{commit.number:010d}.json")
         self._head = commit
 
+    @contextmanager
+    def rewound(self, tables: Sequence[Table], commit_number: int) -> Iterator[None]:
+        """Show tables as an earlier commit left them. A transaction in the block makes it last."""
+        head, names = self._head, {table.name for table in tables}
+        earlier = self._commit(commit_number).folders
+        folders = {name: paths for name, paths in head.folders.items() if name not in names}
+        self._head = replace(head, folders=folders | {n: earlier[n] for n in names & set(earlier)})
+        try:
+            yield
+        finally:
+            if self._head.number == head.number:
+                self._head = head
+
     def _paths(self, name: str) -> list[str]:
         listed = self._head.folders.get(name, ())
         return [path if urlsplit(path).scheme else f"{self.root}/{path}" for path in listed]
 
     def _latest_commit(self) -> Commit:
         commits = [name for name in self.files.names(self._log) if name.endswith(".json")]
-        if not commits:
+        return self._commit(int(commits[-1].removesuffix(".json")) if commits else 0)
+
+    def _commit(self, number: int) -> Commit:
+        if not number:
             return Commit()
-        return Commit(**json.loads(self.files.read_text(f"{self._log}/{commits[-1]}")))
+        return Commit(**json.loads(self.files.read_text(f"{self._log}/{number:010d}.json")))
 
 
 class Transaction:
@@ -169,6 +214,8 @@ class Transaction:
     def _start(self, table: Table, write: Callable[[], list[str]]) -> None:
         if table.name in self._writes:
             raise ValueError(f"{table.name} is already written by this transaction")
+        if table.state and self._warehouse.has(table.state):
+            raise ValueError(f"{table.name} must be written as its content and its state")
         self._schemas[table.name] = table.ddl
         in_callers_job_group = inheritable_thread_target(self._warehouse.spark)(write)
         self._writes[table.name] = self._pool.submit(in_callers_job_group)

@@ -27,11 +27,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
 
 
 def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[DataFrame], object],
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object]
 ) -> None:
     """Hand all that has landed to ``apply`` and save the progress under ``name``.
 
@@ -39,8 +35,7 @@ def drain(
     in one transaction and change nothing when it is given the same rows a second time.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .foreachBatch(lambda delivery, _: apply(delivery))
         .trigger(availableNow=True)
         .start()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hustings.config import ReportRules
 from hustings.jobs.ingest import ingest_batch
-from hustings.jobs.reports import ReportInputs, refresh_reports
+from hustings.jobs.reports import refresh_reports, report_inputs
 from hustings.schemas import ADS, ARCHIVE_PAGES, EXCHANGE_RATES, FUNDER_AFFILIATIONS, POLL_BATCHES
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
@@ -22,7 +22,8 @@ def stream_polls(warehouse: Warehouse, inbox: str, landed: TableFolder, rules: R
     """Apply the finished polls whose records have landed, and bring the reports up to date.
 
     The stream follows poll records rather than responses: an ad's absence means something only
-    once all responses of a poll are in ``landed``, which its end time vouches for.
+    once all responses of a poll are in ``landed``, which its end time vouches for. A poll that
+    ends after a later one is put in its place, and each delivery also takes in late responses.
     """
 
     def apply(polls: DataFrame) -> None:
@@ -38,7 +39,7 @@ def _refresh_if_outdated(warehouse: Warehouse, rules: ReportRules) -> None:
     sources = [repr(rules), *map(warehouse.folders, _REPORT_SOURCES)]
     if warehouse.mark(_REPORTS_BUILT_FROM) == sources:
         return
-    inputs = ReportInputs(*map(warehouse.read, _REPORT_SOURCES))
+    inputs = report_inputs(warehouse, *_REPORT_SOURCES)
     refresh_reports(warehouse, inputs, rules, datetime.now(UTC))
     with warehouse.transaction() as changes:
         changes.set_mark(_REPORTS_BUILT_FROM, sources)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,17 @@ from hustings.operators.changes import (
     with_field_hashes,
 )
 from hustings.operators.funders import resolve_affiliations
-from hustings.operators.relational import first_per_key, last_per_key, lookup
+from hustings.operators.relational import first_per_key, last_per_key, lookup, union_branches
 from hustings.operators.responses import poll_ids, response_counts, summarize_responses
 from hustings.operators.versions import number_versions
 from hustings.schemas import AD_VERSIONS, ARCHIVE_PAGES, LABELLED_FUNDER, Table
 from hustings.sources.archive import ARRIVAL_ORDER, read_sightings
 from hustings.sources.scratch import Scratch
-from hustings.sources.warehouse import Warehouse, append_table, overwrite_table
+from hustings.sources.warehouse import Warehouse, append_table
 from hustings.streaming.inbox import drain, read_inbox
 
+logger = logging.getLogger(__name__)
+
 CHANGE_FEED = Table(
     "change_feed",
     {
@@ -60,6 +64,7 @@ CRAWL_HEALTH = Table(
     },
     key=("window_start", "batch_id"),
 )
+COUNTED_RESPONSES = Table("counted_responses", {"response_id": "bigint"}, key=("response_id",))
 
 HEALTH_WINDOW = "15 minutes"
 
@@ -76,6 +81,8 @@ def stream_changes(warehouse: Warehouse, inbox: str) -> None:
 
     def apply(pages: DataFrame) -> None:
         done = warehouse.mark(_POLLS_IN_FEED, [])
+        if again := poll_ids(pages.where(F.col("batch_id").isin(done)), "batch_id"):
+            logger.warning("polls %s are in the feed; their further responses are not read", again)
         feed, unread = warehouse.read(CHANGE_FEED), pages.where(~F.col("batch_id").isin(done))
         with Scratch(warehouse.spark, "feed") as scratch, warehouse.transaction() as changes:
             sightings = scratch.keep(read_sightings(unread, keep_copies=True))
@@ -122,18 +129,20 @@ def stream_new_ad_alerts(
 def stream_crawl_health(warehouse: Warehouse, inbox: str, window: str = HEALTH_WINDOW) -> None:
     """Keep :data:`CRAWL_HEALTH` current: responses, failures and entries per window and poll.
 
-    Spark's state store holds the id of every response counted so far and one row per window.
+    The ids counted so far are a table, committed with the counts. Unlike Spark's streaming
+    deduplication, that removes the copies of a response before they are shuffled to one task.
     """
-    counts = (
-        summarize_responses(read_inbox(warehouse.spark, inbox, ARCHIVE_PAGES))
-        .groupBy(F.window("captured_at", window), "batch_id")
-        .agg(*response_counts())
-        .withColumn("window_start", F.col("window.start"))
-    )
-    drain(
-        counts,
-        warehouse,
-        CRAWL_HEALTH.name,
-        lambda windows: overwrite_table(warehouse, CRAWL_HEALTH, windows),
-        output_mode="complete",
-    )
+
+    def apply(pages: DataFrame) -> None:
+        counted = warehouse.read(COUNTED_RESPONSES)
+        with Scratch(warehouse.spark, "health") as scratch, warehouse.transaction() as changes:
+            fresh = scratch.keep(summarize_responses(pages).join(counted, "response_id", "anti"))
+            added = fresh.groupBy(F.window("captured_at", window), "batch_id").agg(
+                *response_counts(), F.col("window.start").alias("window_start")
+            )
+            windows = union_branches(warehouse.read(CRAWL_HEALTH), added).groupBy(*CRAWL_HEALTH.key)
+            counts = (name for name in CRAWL_HEALTH.columns if name not in CRAWL_HEALTH.key)
+            changes.overwrite(CRAWL_HEALTH, windows.agg(*(F.sum(n).alias(n) for n in counts)))
+            changes.append(COUNTED_RESPONSES, fresh)
+
+    drain(read_inbox(warehouse.spark, inbox, ARCHIVE_PAGES), warehouse, CRAWL_HEALTH.name, apply)

@@ -5,29 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.ranges import EXACT_TOTAL, as_bigint
+from hustings.jobs.publish import merge_published
 from hustings.operators.publishing import drop_superseded, merge_uploads
 from hustings.operators.relational import union_branches
 from hustings.schemas import BY_POLL_RANGE, PUBLISHED_ADS, Table
+from hustings.sources.ad_state import as_new_version
+from hustings.sources.scratch import Scratch
 from hustings.sources.warehouse import Transaction, Warehouse
 from hustings.streaming.inbox import drain, read_inbox
 
-_COUNTS = ("ad_count", "active_ads", "spend")
+_COUNTS = {"ad_count": "bigint", "active_ads": "bigint", "exact_spend": EXACT_TOTAL}
 
 FUNDER_TOTALS = Table(
     "funder_totals",
-    {"funding_entity": "string", **dict.fromkeys(_COUNTS, "bigint"), "is_large": "boolean"},
+    {"funding_entity": "string", **_COUNTS, "spend": "bigint", "is_large": "boolean"},
     key=("funding_entity",),
 )
 
 # What each ad currently adds to its funder's totals, kept so that it can be withdrawn.
 AD_CONTRIBUTIONS = Table(
     "ad_contributions",
-    {
-        "id": "bigint",
-        "batch_id": "bigint",
-        "funding_entity": "string",
-        **dict.fromkeys(_COUNTS, "bigint"),
-    },
+    {"id": "bigint", "batch_id": "bigint", "funding_entity": "string", **_COUNTS},
     key=("id",),
     partition=BY_POLL_RANGE,
 )
@@ -37,8 +36,10 @@ def stream_publish_ads(warehouse: Warehouse, inbox: str) -> None:
     """Upsert uploads into the published ads, keeping each ad's row from its latest poll."""
 
     def apply(uploads: DataFrame) -> None:
-        with warehouse.transaction() as changes:
-            _upsert(changes, PUBLISHED_ADS, uploads)
+        with Scratch(warehouse.spark, "uploads") as scratch, warehouse.transaction() as changes:
+            latest = scratch.keep(as_new_version(warehouse, drop_superseded(uploads)))
+            sent = latest.select(*PUBLISHED_ADS.state.columns)
+            merge_published(warehouse, changes, scratch, sent, latest)
 
     drain(read_inbox(warehouse.spark, inbox, PUBLISHED_ADS), warehouse, PUBLISHED_ADS.name, apply)
 
@@ -51,7 +52,7 @@ def stream_funder_totals(warehouse: Warehouse, inbox: str, threshold: int) -> No
         "funding_entity",
         "1L AS ad_count",
         "IF(active, 1L, 0L) AS active_ads",
-        "coalesce(spend_upper, 0) AS spend",
+        f"CAST(coalesce(spend_upper, 0) AS {EXACT_TOTAL}) AS exact_spend",
     )
 
     def apply(arrived: DataFrame) -> None:
@@ -61,6 +62,7 @@ def stream_funder_totals(warehouse: Warehouse, inbox: str, threshold: int) -> No
             .groupBy("funding_entity")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
             .where("ad_count > 0")
+            .withColumn("spend", as_bigint(F.col("exact_spend")))
         )
         is_large = F.col("funding_entity").isNotNull() & (F.col("spend") > threshold)
         with warehouse.transaction() as changes:

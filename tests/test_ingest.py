@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 
 from hustings import schemas
+from hustings.config import Scope
 from hustings.jobs import ingest
 from hustings.jobs.setup import bootstrap_store, row_counts
-from hustings.sources.archive import read_ad_pages, read_sightings
+from hustings.sources.archive import faults_of, read_ad_pages, read_sightings, triage_entries
 from hustings.sources.warehouse import Warehouse
 from tests.rows import NOW, entry, frame, page, poll, tuples
 
@@ -54,6 +56,21 @@ def activity(warehouse: Warehouse) -> list[tuple]:
     return tuples(warehouse.read(schemas.ADS), "id", "active", "became_inactive", "batch_id")
 
 
+def assert_same_store(warehouse: Warehouse, expected: Warehouse) -> None:
+    for table in (*schemas.AD_TABLES, schemas.POLL_LOG, schemas.QUARANTINED_RESPONSES):
+        assert tuples(warehouse.read(table)) == tuples(expected.read(table))
+
+
+def receive(warehouse: Warehouse, pages: list[dict], polls: list[dict], **options) -> list[int]:
+    spark = warehouse.spark
+    given = frame(spark, schemas.ARCHIVE_PAGES, pages), frame(spark, schemas.POLL_BATCHES, polls)
+    return ingest.ingest_batch(warehouse, *given, **options)
+
+
+def stop(*_):
+    raise InterruptedError
+
+
 @pytest.fixture(scope="module")
 def all_at_once(spark, tmp_path_factory) -> Warehouse:
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("store")))
@@ -66,8 +83,7 @@ def test_polls_applied_one_by_one_equal_polls_applied_together(spark, warehouse,
         warehouse = Warehouse(spark, warehouse.root)
         assert ingest.ingest_batch(warehouse, *landed(spark, batch_id)) == [batch_id]
         assert activity(warehouse) == expected
-    for table in (*schemas.AD_TABLES, schemas.POLL_LOG, schemas.QUARANTINED_RESPONSES):
-        assert tuples(warehouse.read(table)) == tuples(all_at_once.read(table))
+    assert_same_store(warehouse, all_at_once)
 
 
 def test_an_ad_holds_its_last_change_not_its_last_sighting(all_at_once):
@@ -98,11 +114,63 @@ def test_setting_up_again_neither_empties_nor_doubles_a_table(spark, all_at_once
     assert all(map(all_at_once.has, schemas.REPORT_TABLES))
 
 
-def test_a_response_that_lands_after_its_poll_was_applied_is_reported(spark, all_at_once, caplog):
-    pages, polls = landed(spark)
-    late = frame(spark, schemas.ARCHIVE_PAGES, [page(2, 9, [entry(Z)])])
-    assert ingest.ingest_batch(all_at_once, pages.union(late), polls) == []
-    assert "after polls [2] were applied" in caplog.text
+def test_a_page_of_faulty_entries_keeps_its_body_once(spark):
+    faulty = page(1, 0, [entry(X), *[{"page_name": "No address"}] * 500])
+    faults = faults_of(triage_entries(frame(spark, schemas.ARCHIVE_PAGES, [faulty] * 2)))
+    expected = [(1, faulty["body"]), *((place, None) for place in range(2, 501))]
+    assert tuples(faults, "list_pos", "body") == expected
+
+
+def test_an_open_poll_decides_activity_once_it_has_ended(warehouse):
+    seen_so_far = [page(1, 0, [entry(X), entry(Y)]), page(2, 0, [entry(X)])]
+    assert receive(warehouse, seen_so_far, [poll(1), poll(2, end_time=None)]) == [1, 2]
+    assert tuples(ingest.poll_summary(warehouse)) == [
+        (1, "closed", 1, 2, 2, 0, 0, 0, 2),
+        (2, "open", 1, 1, 0, 0, 0, 0, 0),
+    ]
+    assert receive(warehouse, [page(2, 1, [entry(Z)])], [poll(2)]) == [1, 2]
+    assert activity(warehouse) == [(X, True, None, 2), (Y, False, START[2], 2), (Z, True, None, 2)]
+    assert tuples(ingest.poll_summary(warehouse))[1] == (2, "closed", 2, 2, 3, 1, 0, 0, 1)
+    assert receive(warehouse, seen_so_far, [poll(1), poll(2, end_time=None)]) == []
+
+
+def test_late_responses_replay_only_from_the_last_restore_point_before_them(
+    warehouse, all_at_once, monkeypatch
+):
+    monkeypatch.setattr(ingest, "RECENT_RESTORE_POINTS", 1)
+    very_late, late = PAGES[3], PAGES[7]
+    for batch_ids in ([1], [2, 3, 4], [5, 6]):
+        due = [row for row in PAGES if row["batch_id"] in batch_ids]
+        on_time = [row for row in due if row not in (very_late, late)]
+        assert receive(warehouse, on_time, POLLS) == batch_ids
+    for folder in warehouse.unused_folders():
+        shutil.rmtree(folder)
+    before = activity(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ingest, "new_keywords", stop)
+        receive(warehouse, [late], POLLS)
+    assert activity(warehouse) == before
+    assert receive(warehouse, [late], POLLS) == [5, 6]
+    assert receive(warehouse, PAGES, []) == [1, 2, 3, 4, 5, 6]
+    assert_same_store(warehouse, all_at_once)
+
+
+def test_a_poll_that_ends_after_later_ones_does_not_override_them(warehouse, all_at_once):
+    waiting = [poll(1, end_time=None), *POLLS[1:]]
+    assert receive(warehouse, PAGES, waiting, finished_only=True) == [2, 3, 4, 5, 6]
+    assert receive(warehouse, PAGES, POLLS[:1], finished_only=True) == [1, 2, 3, 4, 5, 6]
+    assert_same_store(warehouse, all_at_once)
+
+
+def test_an_ad_seen_only_outside_the_scope_counts_as_unseen(warehouse):
+    pages = [
+        page(1, 0, [entry(X), entry(Y, publisher_platforms=["ELSEWHERE"])]),
+        page(2, 0, [entry(X, **MORE_SPEND)], country="IE"),
+        page(2, 1, [entry(Z)], search_term="not set up"),
+    ]
+    assert receive(warehouse, pages, POLLS, scope=Scope()) == [1, 2]
+    assert activity(warehouse) == [(X, False, START[2], 2)]
+    assert tuples(warehouse.read(schemas.SIGHTING_LOG)) == [(1, X)]
 
 
 def test_a_guarded_run_lets_no_failed_poll_stop_ads(spark, warehouse):
@@ -117,9 +185,6 @@ def test_an_unfinished_poll_can_wait_until_it_has_ended(spark, warehouse):
 
 
 def test_a_stop_midway_loses_no_poll_and_applies_none_twice(spark, warehouse, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(ingest, "explode_demographics", stop)
         ingest.ingest_batch(warehouse, *landed(spark, 2))

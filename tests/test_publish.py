@@ -12,8 +12,10 @@ from py4j.protocol import Py4JJavaError
 from hustings import schemas
 from hustings.config import ReportRules
 from hustings.jobs import publish
+from hustings.jobs.ingest import ingest_batch
 from hustings.operators.quality import DataQualityError
-from tests.rows import ad, day, frame, label, rate, store, tuples
+from hustings.sources.ad_state import drop_old_versions
+from tests.rows import ad, day, entry, frame, label, page, poll, rate, store, tuples
 
 RULES = ReportRules(as_of=day("09-10"))
 
@@ -56,6 +58,30 @@ def test_publishing_again_after_a_stop_loses_no_ad_and_adds_no_copy(warehouse, m
     assert warehouse.read(schemas.PUBLISHED_RATES).count() == 1
 
 
+def test_text_is_written_only_for_ads_whose_content_changed(spark, warehouse):
+    def cycle(batch_id: int, entries: list[dict]) -> None:
+        pages = frame(spark, schemas.ARCHIVE_PAGES, [page(batch_id, 0, entries)])
+        ingest_batch(warehouse, pages, frame(spark, schemas.POLL_BATCHES, [poll(batch_id)]))
+        publish.publish_batch(warehouse, RULES)
+
+    tables = (schemas.ADS, schemas.PUBLISHED_ADS)
+    store(warehouse, {schemas.ADS: [ad(n, creative_body="Old", uploaded=False) for n in (1, 2)]})
+    publish.publish_batch(warehouse, RULES)
+    first = {table: set(warehouse.folders(table)) for table in tables}
+    cycle(2, [entry(1, ad_creative_body="Old")])
+    assert [warehouse.read(table.content).count() for table in tables] == [2, 2]
+    cycle(3, [entry(1, ad_creative_body="New")])
+    current = [(1, "New", True, 3), (2, "Old", False, 2)]
+    for table in tables:
+        assert first[table] <= set(warehouse.folders(table))
+        assert warehouse.read(table.content).count() == 3
+        drop_old_versions(warehouse, table)
+        assert warehouse.read(table.content).count() == 2
+        assert tuples(warehouse.read(table), "id", "creative_body", "active", "batch_id") == current
+    with pytest.raises(ValueError, match="content and its state"):
+        store(warehouse, {schemas.ADS: []})
+
+
 def test_an_ad_without_a_required_value_stops_the_publication(warehouse):
     store(warehouse, {schemas.ADS: [ad(1, capture_date_time=None, uploaded=False)]})
     with pytest.raises(DataQualityError, match="capture_date_time"):

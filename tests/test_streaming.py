@@ -30,12 +30,12 @@ def data_dir(tmp_path_factory) -> str:
 def run_stream(warehouse, data_dir, tmp_path, monkeypatch) -> Callable:
     """Restart a job for each delivery, once just after a commit, and compare its table with SQL."""
 
-    def drain_then_stop(stream, store, name, apply, **options):
+    def drain_then_stop(stream, store, name, apply):
         def apply_then_stop(delivery):
             apply(delivery)
             raise InterruptedError("stopped before the progress was saved")
 
-        inbox.drain(stream, store, name, apply_then_stop, **options)
+        inbox.drain(stream, store, name, apply_then_stop)
 
     def run(job: Callable, source: schemas.Table, deliveries: Iterable, target, expected) -> None:
         def restarted() -> Warehouse:
@@ -70,7 +70,7 @@ def shuffled_uploads() -> list[list[dict]]:
     return [rows[:70], rows[60:130], rows[120:]]
 
 
-def test_polls(spark, warehouse, data_dir, run_stream):
+def test_polls_that_end_out_of_order(spark, warehouse, data_dir, run_stream):
     landed = Inputs(spark, data_dir)
     stored = [*schemas.AD_TABLES, *schemas.DIMENSIONS]
     adopt_tables(warehouse, landed, stored)
@@ -78,7 +78,7 @@ def test_polls(spark, warehouse, data_dir, run_stream):
     run_stream(
         lambda store, folder: polls.stream_polls(store, folder, landed, RULES),
         schemas.POLL_BATCHES,
-        [records[:-4], records[-4:]],
+        [records[:-6] + records[-4:-2], records[-6:-4], records[-2:]],
         schemas.DAILY_TOTALS,
         "stream_polls",
     )
