@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hustings.functions.parsing import evaluated_once
 from hustings.functions.ranges import stable
-from hustings.functions.text import phrases, words
+from hustings.functions.text import phrases, text_digest, words
 from hustings.operators.funders import attach_affiliations, resolve_affiliations
 from hustings.operators.relational import lookup, top_per_group
+from hustings.operators.reports import attach_creatives
 from hustings.operators.similar_sets import similar_sets
 
 
@@ -29,8 +30,11 @@ def party_distinctive_words(
     A text counts once per party, however many ads ran it. Windows hold one row per party.
     """
     party = "affiliation_party"
-    documents = attach_affiliations(ads, resolve_affiliations(labels))
-    documents = documents.select(party, "creative_body").dropna().distinct()
+    digested = ads.where("creative_body IS NOT NULL").select(
+        "id", "funding_entity", text_digest("creative_body").alias("body_key")
+    )
+    labelled = attach_affiliations(digested, resolve_affiliations(labels)).dropna(subset=party)
+    documents = labelled.groupBy(party, "body_key").agg(F.min("id").alias("ad_id"))
     sizes = (
         documents.groupBy(party)
         .agg(F.count("*").alias("party_total"))
@@ -38,7 +42,8 @@ def party_distinctive_words(
     )
     all_docs = F.sum("party_docs").over(Window.partitionBy("word"))
     usage = (
-        documents.select(party, F.explode(F.array_distinct(words("creative_body"))).alias("word"))
+        attach_creatives(documents, ads)
+        .select(party, F.explode(F.array_distinct(words("creative_body"))).alias("word"))
         .groupBy(party, "word")
         .agg(F.count("*").alias("party_docs"))
         .withColumn("other_docs", all_docs - F.col("party_docs"))

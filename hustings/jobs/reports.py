@@ -14,13 +14,20 @@ from hustings.config import ReportRules
 from hustings.operators.delivery import delivery_window
 from hustings.operators.facts import reported_spans, spread_over_days
 from hustings.operators.incremental import affected_ads, invalidate_facts, refresh_watermark
-from hustings.operators.quality import duplicate_keys, require_none
-from hustings.operators.reports import daily_totals, top_creatives, with_creative_key
+from hustings.operators.quality import check_unique, duplicate_keys, require_none
+from hustings.operators.reports import (
+    add_creative_key,
+    daily_totals,
+    top_creatives,
+    with_creative_key,
+)
 from hustings.sources.scratch import Scratch
 from hustings.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
+_SAME_FUNDER = "funding_entity <=> funder"
+
 
 class ReportInputs(NamedTuple):
     """The three tables that every spend report is computed from."""
@@ -30,10 +37,18 @@ class ReportInputs(NamedTuple):
     labels: DataFrame
 
 
+def report_inputs(
+    warehouse: Warehouse, ads: schemas.Table, rates: schemas.Table, labels: schemas.Table
+) -> ReportInputs:
+    """Three tables of a warehouse as report inputs, with the texts digested where they are read."""
+    keyed = warehouse.read(ads, derive=add_creative_key)
+    return ReportInputs(keyed, warehouse.read(rates), warehouse.read(labels))
+
+
 def published_inputs(warehouse: Warehouse) -> ReportInputs:
     """The report inputs as last published."""
     tables = (schemas.PUBLISHED_ADS, schemas.PUBLISHED_RATES, schemas.PUBLISHED_AFFILIATIONS)
-    return ReportInputs(*map(warehouse.read, tables))
+    return report_inputs(warehouse, *tables)
 
 
 def audit_columns(facts: DataFrame, now: datetime) -> DataFrame:
@@ -42,37 +57,39 @@ def audit_columns(facts: DataFrame, now: datetime) -> DataFrame:
 
 
 def creative_totals(inputs: ReportInputs, rules: ReportRules) -> DataFrame:
-    """The rows of the creatives table.
-
-    The facts are derived afresh with a key for each ad's text, which is far cheaper than
-    shuffling stored facts to join them back to their ads.
-    """
-    spans = with_creative_key(reported_spans(inputs.ads, inputs.labels, rules))
-    facts = spread_over_days(spans, inputs.rates, rules)
-    return top_creatives(facts, inputs.ads, rules.creative_threshold)
+    """The rows of the creatives table alone, with nothing stored."""
+    spans = reported_spans(with_creative_key(inputs.ads), inputs.labels, rules)
+    return _totals(spans, inputs, rules)[schemas.TOP_CREATIVES]
 
 
 def refresh_reports(
     warehouse: Warehouse, inputs: ReportInputs, rules: ReportRules, now: datetime
 ) -> DataFrame:
-    """Rebuild the delivery, fact, totals and creatives tables together; return the totals."""
+    """Rebuild the delivery, fact, totals and creatives tables together; return the totals.
+
+    The reported spans are worked out once, and the last three tables are all spread from them.
+    """
     _require_unique_ids(inputs.ads)
     with warehouse.transaction() as changes:
-        _record_fact_inputs(changes, inputs, rules)
-        changes.overwrite(schemas.TOP_CREATIVES, creative_totals(inputs, rules))
         changes.overwrite(schemas.DELIVERY_WINDOWS, delivery_window(inputs.ads, rules.as_of))
-        facts = spread_over_days(changes.read(schemas.FACT_SPANS), inputs.rates, rules)
+        _record_fact_inputs(changes, inputs, rules, with_creatives=True)
+        spans = changes.read(schemas.FACT_SPANS)
+        facts = spread_over_days(spans, inputs.rates, rules)
         changes.overwrite(schemas.DAILY_FACTS, audit_columns(facts, now))
-        changes.overwrite(schemas.DAILY_TOTALS, daily_totals(facts))
+        for table, rows in _totals(spans, inputs, rules).items():
+            changes.overwrite(table, rows)
     return warehouse.read(schemas.DAILY_TOTALS)
 
 
 def rebuild_facts(
     warehouse: Warehouse, inputs: ReportInputs, rules: ReportRules, now: datetime
 ) -> DataFrame:
-    """Replace the daily fact table alone and return it."""
+    """Replace the daily fact table and return it. Other reports are rebuilt only if they exist."""
+    if warehouse.has(schemas.DAILY_TOTALS):
+        refresh_reports(warehouse, inputs, rules, now)
+        return warehouse.read(schemas.DAILY_FACTS)
     with warehouse.transaction() as changes:
-        _record_fact_inputs(changes, inputs, rules)
+        _record_fact_inputs(changes, inputs, rules, with_creatives=False)
         _require_unique_ids(inputs.ads)
         facts = spread_over_days(changes.read(schemas.FACT_SPANS), inputs.rates, rules)
         changes.overwrite(schemas.DAILY_FACTS, audit_columns(facts, now))
@@ -84,14 +101,16 @@ def incremental_facts(
 ) -> DataFrame:
     """Restate only the ads whose facts are out of date, and return the whole fact table.
 
-    The rows equal those of :func:`rebuild_facts`, except that the other ads' facts keep their
-    load time. Months without an outdated fact are not rewritten.
+    The tables equal those of :func:`rebuild_facts`, except that the other ads' facts keep their
+    load time. Totals and creatives are restated in the same commit, for the funders of these ads.
+    Months without an outdated row are not rewritten.
     """
     logger.info("the facts were last refreshed at %s", last_refresh(warehouse))
     if not warehouse.has(schemas.FACT_SPANS):
         return rebuild_facts(warehouse, inputs, rules, now)
+    has_totals = warehouse.has(schemas.DAILY_TOTALS)
     with Scratch(warehouse.spark, "restate") as scratch, warehouse.transaction() as changes:
-        _record_fact_inputs(changes, inputs, rules)
+        _record_fact_inputs(changes, inputs, rules, with_creatives=has_totals)
         _require_unique_ids(inputs.ads)
         spans = changes.read(schemas.FACT_SPANS)
         old_spans, old_rates = map(warehouse.read, (schemas.FACT_SPANS, schemas.FACT_RATES))
@@ -105,6 +124,13 @@ def incremental_facts(
             affected=lambda facts: facts.join(affected, "ad_id", "left_semi"),
             update=lambda facts: invalidate_facts(facts, affected).unionByName(restated),
         )
+        if has_totals:
+            changes.overwrite(schemas.DELIVERY_WINDOWS, delivery_window(inputs.ads, rules.as_of))
+            funders = old_spans.union(spans).join(affected, "ad_id", "left_semi")
+            funders = scratch.keep(funders.selectExpr("funding_entity AS funder").distinct())
+            theirs = spans.join(funders, F.expr(_SAME_FUNDER), "left_semi")
+            for table, rows in _totals(theirs, inputs, rules).items():
+                _restate_funders(changes, table, funders, rows)
     return warehouse.read(schemas.DAILY_FACTS)
 
 
@@ -115,9 +141,36 @@ def last_refresh(warehouse: Warehouse) -> datetime:
 
 
 def _require_unique_ids(ads: DataFrame) -> None:
-    require_none(duplicate_keys(ads, "id"), "ads occur twice and would be counted twice")
+    if not duplicate_keys(ads, "id").isEmpty():
+        copies = check_unique(ads.select("id", "batch_id"), "id")
+        require_none(copies, "ads occur twice and would be counted twice")
+
+
+def _record_fact_inputs(
+    changes: Transaction, inputs: ReportInputs, rules: ReportRules, with_creatives: bool
+) -> None:
+    """Store the spans and rates. Texts are read only if there is a creatives table to serve."""
+    unread = dict.fromkeys(("creative_key", "snapshot_url"), F.lit(None))
+    ads = with_creative_key(inputs.ads) if with_creatives else inputs.ads.withColumns(unread)
+    changes.overwrite(schemas.FACT_SPANS, reported_spans(ads, inputs.labels, rules))
+    changes.overwrite(schemas.FACT_RATES, inputs.rates)
 
 
-def _record_fact_inputs(changes: Transaction, inputs: ReportInputs, rules: ReportRules) -> None:
-    changes.overwrite(schemas.FACT_SPANS, reported_spans(inputs.ads, inputs.labels, rules))
-    changes.overwrite(schemas.FACT_RATES, inputs.rates)
+def _totals(
+    spans: DataFrame, inputs: ReportInputs, rules: ReportRules
+) -> dict[schemas.Table, DataFrame]:
+    facts = spread_over_days(spans, inputs.rates, rules)
+    return {
+        schemas.TOP_CREATIVES: top_creatives(facts, inputs.ads, rules.creative_threshold),
+        schemas.DAILY_TOTALS: daily_totals(facts),
+    }
+
+
+def _restate_funders(
+    changes: Transaction, table: schemas.Table, funders: DataFrame, fresh: DataFrame
+) -> None:
+    changes.rewrite(
+        table,
+        affected=lambda rows: rows.join(funders, F.expr(_SAME_FUNDER), "left_semi"),
+        update=lambda rows: rows.join(funders, F.expr(_SAME_FUNDER), "anti").unionByName(fresh),
+    )

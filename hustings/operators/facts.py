@@ -168,6 +168,6 @@ def daily_demographic_facts(
     """
     spans = after_cutoff(calendar_spans(ads, rules), rules.cutoff).where("currency IS NOT NULL")
     spans = attach_affiliations(captured_since(spans, since), labels)
-    groups = attach_demographics(fan_out(spans, "ad_id"), fan_out(demographics, "ad_id"))
+    groups = fan_out(attach_demographics(spans, demographics), "ad_id", "percentage")
     facts = spread_over_days(groups, rates, rules, fill=False)
     return weight_measures(facts, F.col("percentage")).select(*FACT_COLUMNS, "age", "gender")

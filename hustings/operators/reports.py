@@ -25,9 +25,14 @@ def daily_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*_FUNDER_DAY).agg(*summed_measures())
 
 
+def add_creative_key(ads: DataFrame) -> DataFrame:
+    """Add ``creative_key``, a digest of an ad's four texts."""
+    return ads.withColumn("creative_key", text_digest(*CREATIVE))
+
+
 def with_creative_key(ads: DataFrame) -> DataFrame:
-    """Swap an ad's four texts for ``creative_key``, so that they are not repeated for each day."""
-    return ads.withColumn("creative_key", text_digest(*CREATIVE)).drop(*CREATIVE)
+    """Swap an ad's four texts for ``creative_key``, so that they are not shuffled or repeated."""
+    return (ads if "creative_key" in ads.columns else add_creative_key(ads)).drop(*CREATIVE)
 
 
 def attach_creatives(rows: DataFrame, ads: DataFrame, ad_id: str = "ad_id") -> DataFrame:

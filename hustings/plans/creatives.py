@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings.analytics import creatives, wording
 from hustings.config import ReportRules
 from hustings.models import affiliation, sentiment, topics
-from hustings.operators.facts import spread_over_days
+from hustings.operators.facts import reported_spans, spread_over_days
 from hustings.operators.reports import with_creative_key
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
 
@@ -17,8 +17,8 @@ def party_top_creatives(
 ) -> DataFrame:
     """The ten messages on which each party spent most."""
     inputs = Inputs(spark, data_dir)
-    facts = spread_over_days(with_creative_key(inputs.spans(rules)), inputs.rates, rules)
-    return creatives.party_top_creatives(facts, inputs.ads)
+    spans = reported_spans(with_creative_key(inputs.ads), inputs.labels, rules)
+    return creatives.party_top_creatives(spread_over_days(spans, inputs.rates, rules), inputs.ads)
 
 
 def shared_creatives(spark: SparkSession, data_dir: str) -> DataFrame:

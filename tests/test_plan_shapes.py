@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.jobs.reports import creative_totals
 from hustings.operators.facts import daily_facts
 from hustings.plans import creatives, funders, ingestion, reporting, spend, steps
 from hustings.plans.inputs import RULES, Inputs
@@ -21,6 +23,11 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def exchanges_of(rows: DataFrame) -> list[str]:
+    """The input columns and the keys of each shuffle."""
+    return re.findall(r"\) Exchange\n(Input .*\nArguments: .*)", plan_of(rows))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -43,6 +50,23 @@ def test_totals_never_read_the_ads_texts(spark, awkward_dir):
     assert "creative_body" not in plan_of(reporting.daily_totals(spark, awkward_dir))
 
 
+def test_no_text_is_shuffled_by_funder_when_nothing_is_broadcast(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for result in (
+            creative_totals(Inputs(spark, awkward_dir).report_inputs(), RULES),
+            creatives.party_top_creatives(spark, awkward_dir),
+            creatives.party_distinctive_words(spark, awkward_dir),
+            creatives.creative_sentiment(spark, awkward_dir),
+        ):
+            by_funder = [each for each in exchanges_of(result) if "funding_entity" in each]
+            assert by_funder and not [each for each in by_funder if "creative_body" in each]
+
+
+def test_sightings_are_not_shuffled(spark, awkward_dir):
+    exchanges = exchanges_of(ingestion.parse_ad_sightings(spark, awkward_dir))
+    assert exchanges and not [each for each in exchanges if "list_pos" in each]
+
+
 def test_the_upload_flag_is_filtered_in_the_scan(spark, awkward_dir):
     assert "EqualTo(uploaded," in plan_of(steps.pending_rows(spark, awkward_dir))
 

@@ -137,6 +137,24 @@ def test_a_repeated_ad_stops_the_refresh_before_any_write(spark, warehouse):
     assert warehouse.files.names(warehouse.root) == []
 
 
+@pytest.mark.parametrize(
+    "table", [schemas.DAILY_FACTS, schemas.DAILY_TOTALS, schemas.TOP_CREATIVES]
+)
+def test_a_month_is_read_from_its_own_files(refreshed, table):
+    august = refreshed.read_partition(table, day("08-01"))
+    assert set(tuples(august, "delivery_day")) == {(day("08-25"),), (day("08-26"),)}
+    assert all("2019-08-01" in path for path in august.inputFiles())
+
+
+def test_an_update_leaves_all_reports_as_a_rebuild_would(spark, warehouse, refreshed):
+    gone = spending(20, "Gone", "09-01", "09-02", 0, 90_000)
+    before = [*ADS[2:7], *ADS[8:], ADS[0] | {"creative_body": "Reworded since"}, gone]
+    reports.refresh_reports(warehouse, inputs(spark, before), RULES, NOW)
+    reports.incremental_facts(warehouse, inputs(spark), RULES, NOW)
+    for table in schemas.REPORT_TABLES:
+        assert_same_rows(warehouse.read(table), refreshed.read(table))
+
+
 def test_an_update_restates_exactly_the_affected_ads(spark, warehouse):
     assert reports.last_refresh(warehouse) == NEVER_REFRESHED
     reports.rebuild_facts(warehouse, inputs(spark), RULES, NOW)
