@@ -13,7 +13,7 @@ from hustings.functions.text import name_key
 from hustings.operators.delivery import after_cutoff, expand_days, within_calendar
 from hustings.operators.funders import attach_affiliations, resolve_affiliations
 from hustings.operators.rates import attach_fx
-from hustings.operators.relational import last_per_key, lookup
+from hustings.operators.relational import lookup
 from hustings.schemas import LABELS
 
 TRACKED_PLATFORM = "archive"
@@ -37,7 +37,7 @@ def match_advertisers(items: DataFrame, ads: DataFrame) -> DataFrame:
 
 def merge_other_archives(
     facts: DataFrame,
-    downloads: DataFrame,
+    records: DataFrame,
     ads: DataFrame,
     rates: DataFrame,
     labels: DataFrame,
@@ -45,18 +45,14 @@ def merge_other_archives(
 ) -> DataFrame:
     """Spend and impressions per day, funder and platform, the tracked archive included.
 
-    Each download restates all earlier ones, so an item counts once, as last downloaded. It is
-    spread evenly over its days up to that download and converted at the last known rate.
+    Each of the other platforms' current ``records`` is spread evenly over its days up to its
+    download, and converted at the last known rate.
     """
-    known = downloads.where(F.col("item").isNotNull() & (F.col("downloaded_on") <= rules.as_of))
-    windows = (
-        last_per_key(known, ["platform", "item"], ["downloaded_on", "spend"])
-        .withColumn("delivery_end", F.least("delivery_end", "downloaded_on"))
-        .withColumn("days_running", inclusive_days("delivery_start", "delivery_end"))
-        .where("currency IS NOT NULL")
-    )
+    windows = records.withColumns(
+        {"delivery_start": F.col("first_day"), "delivery_end": F.least("last_day", "downloaded_on")}
+    ).withColumn("days_running", inclusive_days("delivery_start", "delivery_end"))
     spans = after_cutoff(within_calendar(windows, F.lit(rules.as_of)), rules.cutoff)
-    funders = attach_affiliations(match_advertisers(known, ads), resolve_affiliations(labels))
+    funders = attach_affiliations(match_advertisers(records, ads), resolve_affiliations(labels))
     spans = lookup(spans, funders, "advertiser")
     days = attach_fx(expand_days(spans), rates, rules.base_currency, carry_forward=True)
 

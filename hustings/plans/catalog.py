@@ -13,6 +13,7 @@ from hustings.plans import (
     funders,
     ingestion,
     lifecycle,
+    platforms,
     publishing,
     reporting,
     spend,
@@ -29,6 +30,7 @@ _AREAS = (
     creatives,
     audiences,
     lifecycle,
+    platforms,
     streams,
     steps,
 )

@@ -43,6 +43,7 @@ class Inputs(TableFolder):
     polls = _table(schemas.POLL_BATCHES)
     rate_responses = _table(schemas.RATE_RESPONSES)
     label_sheet = _table(schemas.LABEL_SHEET)
+    downloads = _table(schemas.PLATFORM_DOWNLOADS)
     ads = _table(schemas.ADS)
     published_ads = _table(schemas.PUBLISHED_ADS)
     regions = _table(schemas.AD_REGIONS)

@@ -94,6 +94,7 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
             for _ in range(14)
         ],
         schemas.LABEL_SHEET: _label_sheet(random),
+        schemas.PLATFORM_DOWNLOADS: _downloads(random),
     }
 
 
@@ -293,3 +294,30 @@ def _label_sheet(random: Random) -> list[dict]:
         party, stance = random.choice(PARTIES) or "", random.choice(STANCES)
         lines.append(f"12,{quoted(random.choice(FUNDERS))},{party},{quoted(stance)}")
     return [{"line_no": 3 + 2 * number, "line": line} for number, line in enumerate(lines)][::-1]
+
+
+def _downloads(random: Random) -> list[dict]:
+    def field(*values: str) -> str:
+        return random.choice([*values[:2] * 8, *values])
+
+    def line(platform: str) -> str:
+        record, currency = field("a", "b", ""), field("GBP", "USD", "XTS", "")
+        advertiser = field("OAK TRUST", '"Two\nlines, ""too"""', "", '"Unclosed', 'Stray"')
+        spend = field("12", "0.50", "-1", "1.", " 1", "1e3", "")
+        if platform == "search":
+            week = field("2019-11-24", "2019-12-08", "2019-02-30", "2019-1-05", "24/11/2019", "")
+            return ",".join([record, advertiser, week, currency, spend])
+        days = ("24/11/2019", "04/12/2019", "01/01/2020", "31/11/2019", "4/12/2019", "", "")
+        shown = field("1000", "", "1.5", "9" * 20)
+        return ",".join([record, currency, spend, shown, field(*days), field(*days), advertiser])
+
+    platforms = random.choices(["search", "video", "Video"], [8, 8, 1], k=90)
+    return [
+        {
+            "line_no": 3 * number,
+            "platform": platform,
+            "downloaded_on": date(2019, 12, random.choice([3, 10])),
+            "line": field(line(platform), line(platform) + ",a note", "a,short", ""),
+        }
+        for number, platform in enumerate(platforms)
+    ]

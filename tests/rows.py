@@ -24,6 +24,7 @@ INPUT_TABLES = (
     schemas.POLL_BATCHES,
     schemas.RATE_RESPONSES,
     schemas.LABEL_SHEET,
+    schemas.PLATFORM_DOWNLOADS,
     schemas.ADS,
     schemas.PUBLISHED_ADS,
     schemas.AD_REGIONS,

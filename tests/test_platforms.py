@@ -1,50 +1,60 @@
-"""Other platforms' downloads, made up for the test, beside the tracked archive."""
+"""Other platforms' downloads beside the tracked archive. All lines are made up for the tests."""
 
 from __future__ import annotations
 
 from hustings import schemas
-from hustings.analytics.platforms import merge_other_archives
 from hustings.config import ReportRules
-from hustings.operators.facts import daily_facts
-from hustings.sources.other_archives import (
-    LIFETIME_AD_TOTALS,
-    WEEKLY_ADVERTISER_SPEND,
-    read_downloads,
-)
-from tests.rows import ad, day, frame, label, rate, tuples
+from hustings.jobs.platforms import load_downloads
+from hustings.plans.platforms import merge_other_archives
+from tests.rows import ad, day, frame, label, rate, tuples, write_tables
 
 
-def test_the_latest_download_is_spread_converted_and_matched_to_funders(spark, tmp_path):
-    def downloads(platform, layout, files):
-        for downloaded_on, lines in files.items():
-            folder = tmp_path / platform / f"downloaded_on=2019-{downloaded_on}"
-            folder.mkdir(parents=True)
-            (folder / "ads.csv").write_text("\r\n".join([",".join(layout.header), *lines]))
-        return read_downloads(spark, str(tmp_path / platform), platform, layout)
-
-    weekly = {
-        "09-04": ['a1,"OAK TRUST, LTD",2019-09-02,GBP,3'],
-        "09-11": ['a1,"OAK TRUST, LTD",2019-09-02,GBP,70', "a2,No week,soon,GBP,9"],
-        "09-18": ['a1,"OAK TRUST, LTD",2019-09-02,GBP,999'],
+def download(platform: str, month_day: str, *lines: str) -> list[dict]:
+    return [
+        {"platform": platform, "downloaded_on": day(month_day), "line_no": number, "line": line}
+        for number, line in enumerate(["header", *lines])
+    ]
+
+
+def test_later_downloads_restate_earlier_ones_in_any_order_and_faults_are_kept_once(warehouse):
+    faults = {
+        'v3,GBP,1,1,01/09/2019,,"Cut off': "broken_quoting",
+        "v3,GBP,1,1,01/09/2019,": "too_few_fields",
+        "v3,,1,1,01/09/2019,,A": "no_value",
+        "v3,GBP,1,1,01/09/2019,31/09/2019,A": "bad_date",
+        "v3,GBP,1,1,12/09/2019,20/09/2019,A": "ends_before_start",
+        "v2,GBP,-1,1,01/09/2019,,A": "bad_spend",
     }
-    lifetime = {
-        "09-11": [
-            "v1,Stranger,USD,40,1000,2019-09-10T08:00:00Z,",
-            "v1,Stranger,USD,40,1000,2019-09-10T08:00:00Z,",
-            "v2,No rate,XTS,40,1000,2019-09-10T08:00:00Z,",
-        ]
+    restated = ("v1,GBP,7,1,01/09/2019,,A", "v1,GBP,8.50,many,02/09/2019,24/12/2019,,note")
+    late = download("video", "09-11", *restated, *faults) + download("radio", "09-11", "r1")
+    early = download("video", "09-04", "v1,GBP,1,1,01/09/2019,,A", "v2,GBP,2,3,01/09/2019,,B")
+    for lines in (late, early + late[:5]):
+        given = frame(warehouse.spark, schemas.PLATFORM_DOWNLOADS, lines)
+        records = load_downloads(warehouse, given)
+    assert tuples(records.drop("platform", "currency")) == [
+        ("v1", day("09-02"), day("09-11"), None, 8.5, None, day("09-11"), 2),
+        ("v2", day("09-01"), day("09-04"), "B", 2.0, 3, day("09-04"), 2),
+    ]
+    quarantined = tuples(warehouse.read(schemas.QUARANTINED_DOWNLOADS), "line", "reason")
+    assert quarantined == sorted([*faults.items(), ("r1", "unknown_platform")])
+
+
+def test_the_latest_download_is_spread_converted_and_matched_to_funders(spark, tmp_path):
+    week = 'a1,"OAK TRUST, LTD",2019-09-02,GBP,'
+    running = "40,1000,10/09/2019,,Stranger"
+    tables = {
+        schemas.PLATFORM_DOWNLOADS: [
+            *download("search", "09-04", week + "3"),
+            *download("search", "09-11", week + "70", "a2,No week,soon,GBP,9"),
+            *download("search", "09-18", week + "999"),
+            *download("video", "09-11", *[f"v1,USD,{running}"] * 2, f"v2,XTS,{running}"),
+        ],
+        schemas.ADS: [ad(1, "09-02", "09-02", funding_entity="Oak Trust", spend_upper=20_000)],
+        schemas.EXCHANGE_RATES: [rate("USD", "09-06", 2.0)],
+        schemas.FUNDER_AFFILIATIONS: [label("Oak Trust", "green")],
     }
-    elsewhere = downloads("search", WEEKLY_ADVERTISER_SPEND, weekly).union(
-        downloads("video", LIFETIME_AD_TOTALS, lifetime)
-    )
-    tracked = ad(1, "09-02", "09-02", funding_entity="Oak Trust", spend_upper=20_000)
-    inputs = (
-        frame(spark, schemas.ADS, [tracked]),
-        frame(spark, schemas.EXCHANGE_RATES, [rate("USD", "09-06", 2.0)]),
-        frame(spark, schemas.FUNDER_AFFILIATIONS, [label("Oak Trust", "green")]),
-        ReportRules(as_of=day("09-12"), full_calendar=True),
-    )
-    merged = merge_other_archives(daily_facts(*inputs), elsewhere, *inputs)
+    rules = ReportRules(as_of=day("09-12"), full_calendar=True)
+    merged = merge_other_archives(spark, write_tables(tmp_path, tables), rules)
     columns = ("platform", "delivery_day", "funding_entity", "affiliation_party", "spend_gbp")
     assert tuples(merged, *columns) == [
         ("archive", day("09-02"), "Oak Trust", "green", 20_000),
