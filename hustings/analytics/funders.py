@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hustings.functions.ranges import sum_or_zero
+from hustings.functions.ranges import bounded_sum
 from hustings.functions.text import name_key
 from hustings.operators.delivery import running_counts, with_delivery
 from hustings.operators.funders import attach_affiliations, has_label, resolve_affiliations
@@ -32,7 +32,7 @@ def large_funder_profiles(ads: DataFrame, labels: DataFrame, threshold: int) ->
         with_creative_key(ads.where("funding_entity IS NOT NULL"))
         .groupBy("funding_entity")
         .agg(
-            F.sum("spend_upper").alias("spend"),
+            bounded_sum("spend_upper").alias("spend"),
             F.count("*").alias("ad_count"),
             F.count_if("active").alias("active_ads"),
             F.count_distinct("page_id").alias("page_count"),
@@ -51,7 +51,8 @@ def funder_spellings(ads: DataFrame) -> DataFrame:
     spellings = (
         ads.where("funding_entity IS NOT NULL")
         .groupBy("funding_entity")
-        .agg(F.count("*").alias("ad_count"), sum_or_zero("spend_upper").alias("spend"))
+        .agg(F.count("*").alias("ad_count"), bounded_sum("spend_upper").alias("spend"))
+        .fillna({"spend": 0})
         .withColumn("name_key", name_key("funding_entity"))
     )
     return materialize(spellings, "spellings").where("name_key != ''")
@@ -63,8 +64,8 @@ def funder_name_variants(ads: DataFrame, threshold: int) -> DataFrame:
     names = spellings.groupBy("name_key").agg(
         F.count("*").alias("spellings"),
         busiest_funder().alias("main_name"),
-        F.sum("spend").alias("group_spend"),
-        ((F.sum("spend") > threshold) & (F.max("spend") <= threshold)).alias("hidden_large"),
+        bounded_sum("spend").alias("group_spend"),
+        ((bounded_sum("spend") > threshold) & (F.max("spend") <= threshold)).alias("hidden_large"),
     )
     variants = lookup(spellings, names.where("spellings > 1"), "name_key", how="inner")
     totals = ("ad_count", "spend", "group_spend", "hidden_large")

@@ -6,22 +6,24 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
-from hustings.config import ReportRules
-from hustings.jobs import breakdowns, dimensions, publish, reports, setup, validation
+from hustings.config import ReportRules, Scope
+from hustings.jobs import breakdowns, dimensions, platforms, publish, reports, setup, validation
 from hustings.jobs.cycle import run_cycle
-from hustings.jobs.ingest import ingest_batch
+from hustings.jobs.ingest import ingest_batch, poll_summary
 from hustings.models import affiliation
 from hustings.operators.quality import DataQualityError
 from hustings.plans.catalog import named_queries
 from hustings.session import build_session, local_settings
+from hustings.sources.ad_state import drop_old_versions
 from hustings.sources.archive import read_ad_pages
+from hustings.sources.csv_records import read_csv_records
 from hustings.sources.files import Files
-from hustings.sources.label_sheet import read_label_sheet
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming import polls, responses, uploads
@@ -59,7 +61,8 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 def cycle(spark: SparkSession, args: Namespace) -> None:
     """Run all six jobs, or resume an interrupted run."""
     warehouse, landed = Warehouse(spark, args.warehouse), TableFolder(spark, args.landed)
-    run_cycle(warehouse, landed, args.rules, args.now, **_ingest_options(args))
+    files = {"label_file": args.labels, "rate_files": args.rates}
+    run_cycle(warehouse, landed, args.rules, args.now, **files, **_ingest_options(args))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -69,11 +72,23 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_batch(warehouse, pages, landed.read(schemas.POLL_BATCHES), **_ingest_options(args))
 
 
+def show_polls(spark: SparkSession, args: Namespace) -> None:
+    """Show which polls are open or closed, and what the store holds from each."""
+    summary = poll_summary(Warehouse(spark, args.warehouse))
+    _deliver(summary.orderBy("batch_id", ascending=False), args.output)
+
+
+def load_downloads(spark: SparkSession, args: Namespace) -> None:
+    """Merge the landed downloads of other platforms into their current records."""
+    lines = TableFolder(spark, args.landed).read(schemas.PLATFORM_DOWNLOADS)
+    platforms.load_downloads(Warehouse(spark, args.warehouse), lines)
+
+
 def export_worklist(spark: SparkSession, args: Namespace) -> None:
     """Write all funders to a CSV file for labelling, and print its path."""
     warehouse = Warehouse(spark, args.warehouse)
     dimensions.export_worklist(warehouse)
-    print(warehouse.mark(dimensions.WORKLIST_FILE))
+    print(dimensions.worklist_path(warehouse))
 
 
 def refresh_rates(spark: SparkSession, args: Namespace) -> None:
@@ -84,7 +99,7 @@ def refresh_rates(spark: SparkSession, args: Namespace) -> None:
 
 def import_labels(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored labels with those of an edited worklist."""
-    sheet = read_label_sheet(spark, args.sheet)
+    sheet = read_csv_records(spark, args.sheet)
     dimensions.import_labels(Warehouse(spark, args.warehouse), sheet, args.now)
 
 
@@ -128,7 +143,7 @@ def suggest_labels(spark: SparkSession, args: Namespace) -> None:
 
 
 def update_facts(spark: SparkSession, args: Namespace) -> None:
-    """Restate only the daily facts that are out of date."""
+    """Restate only the daily facts, totals and creatives that are out of date."""
     warehouse = Warehouse(spark, args.warehouse)
     reports.incremental_facts(warehouse, reports.published_inputs(warehouse), args.rules, args.now)
 
@@ -143,6 +158,13 @@ def validate(spark: SparkSession, args: Namespace) -> None:
         raise DataQualityError(f"broken rules: {', '.join(broken)}")
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the stored and the published ads without their earlier versions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (schemas.ADS, schemas.PUBLISHED_ADS):
+        drop_old_versions(warehouse, table)
+
+
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the table versions that may be deleted once no job or reader is running."""
     for folder in Warehouse(spark, args.warehouse).unused_folders():
@@ -191,14 +213,46 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show()
 
 
-def _ingest_options(args: Namespace) -> dict[str, bool]:
-    return {"finished_only": args.finished_only, "guard_incomplete": args.guard_incomplete}
+def _given(args: Namespace, settings: type) -> dict[str, object]:
+    """The fields of a settings class for which an option of the same name was given."""
+    values = {field.name: getattr(args, field.name, None) for field in fields(settings)}
+    return {name: value for name, value in values.items() if value is not None}
+
+
+def _ingest_options(args: Namespace) -> dict[str, object]:
+    chosen = _given(args, Scope)
+    return {
+        "scope": Scope(**chosen) if chosen or args.scoped else None,
+        "finished_only": args.finished_only,
+        "guard_incomplete": args.guard_incomplete,
+    }
+
+
+def _add_rule_options(parser: ArgumentParser) -> None:
+    option = parser.add_argument_group("report rules").add_argument
+    option("--as-of", type=date.fromisoformat, help="reporting day (default: today)")
+    option("--cutoff", type=date.fromisoformat, help="the last day that is too early to report")
+    option("--funder-threshold", type=int, help="report the funders that spent more")
+    option("--creative-threshold", type=float, help="list the creatives that cost more in a day")
+    option("--full-calendar", action="store_true", help="report up to the latest stop date too")
+
+
+def _add_ingest_options(parser: ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--finished-only", action="store_true", help="let new polls wait until they have ended")
+    option("--guard-incomplete", action="store_true", help="let only complete polls stop ads")
+    note = f"Any of these drops the sightings outside the scope, which starts as {Scope()}."
+    option = parser.add_argument_group("scope", note).add_argument
+    option("--scoped", action="store_true", help="use that scope as it is")
+    for name in ("--country", "--ad-type", "--ad-status"):
+        option(name)
+    option("--platforms", type=lambda names: tuple(names.split(",")), metavar="NAME,...")
 
 
 def build_parser() -> ArgumentParser:
     """The command line: general options, then one command with its arguments."""
     parser = ArgumentParser(prog="hustings", description=__doc__)
-    parser.add_argument("--as-of", type=date.fromisoformat, help="reporting day (default: today)")
+    _add_rule_options(parser)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -215,11 +269,11 @@ def build_parser() -> ArgumentParser:
     cycle_options = add(cycle, "warehouse", "landed")
     ingest_options = add(ingest, "warehouse", "landed")
     ingest_options.add_argument("--json", metavar="PATH", help="read responses from JSON lines")
+    cycle_options.add_argument("--labels", metavar="PATH", help="read labels from this CSV file")
+    cycle_options.add_argument("--rates", metavar="PATH", help="read rates from JSON lines")
     for options in (cycle_options, ingest_options):
-        options.add_argument("--finished-only", action="store_true", help="skip unfinished polls")
-        options.add_argument(
-            "--guard-incomplete", action="store_true", help="let only complete polls stop ads"
-        )
+        _add_ingest_options(options)
+    add(load_downloads, "warehouse", "landed")
     add(export_worklist, "warehouse")
     add(refresh_rates, "warehouse", "landed")
     add(import_labels, "warehouse", "sheet")
@@ -231,6 +285,7 @@ def build_parser() -> ArgumentParser:
     add(suggest_labels, "warehouse")
     add(update_facts, "warehouse")
     add(validate, "warehouse")
+    add(compact, "warehouse")
     add(unused_folders, "warehouse")
     add(stream_polls, "warehouse", "inbox", "landed")
     add(stream_responses, "warehouse", "inbox")
@@ -238,7 +293,8 @@ def build_parser() -> ArgumentParser:
     query_options = add(query)
     query_options.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
     query_options.add_argument("tables", help="a warehouse, or a folder of <name>.parquet tables")
-    for options in (query_options, add(sql, "warehouse", "statement")):
+    sql_options = add(sql, "warehouse", "statement")
+    for options in (query_options, sql_options, add(show_polls, "warehouse")):
         options.add_argument("--output", help="a new folder for the result (default: show rows)")
     return parser
 
@@ -247,7 +303,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the data broke a rule."""
     args = build_parser().parse_args(argv)
     args.now = datetime.now(UTC)
-    args.rules = ReportRules(as_of=args.as_of or args.now.date())
+    args.rules = ReportRules(**{"as_of": args.now.date()} | _given(args, ReportRules))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hustings").setLevel(logging.INFO)
     spark = build_session(local_settings(args.local) if args.local else None)

@@ -7,12 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from hustings.config import ReportRules
+from hustings.config import ReportRules, Scope
 from hustings.jobs.dimensions import export_worklist, import_labels, refresh_rates
 from hustings.jobs.ingest import ingest_batch
 from hustings.jobs.publish import publish_batch
 from hustings.jobs.reports import published_inputs, refresh_reports
 from hustings.schemas import ARCHIVE_PAGES, DAILY_TOTALS, LABEL_SHEET, POLL_BATCHES, RATE_RESPONSES
+from hustings.sources.csv_records import read_csv_records
+from hustings.sources.rates import read_rate_responses
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 
@@ -27,21 +29,33 @@ def run_cycle(
     landed: TableFolder,
     rules: ReportRules,
     now: datetime,
+    scope: Scope | None = None,
+    label_file: str | None = None,
+    rate_files: str | None = None,
     **ingest_options: bool,
 ) -> DataFrame:
     """Run all stages in order, each reading what the earlier ones wrote; return the daily totals.
 
     A stage that fails stops the later ones. The next run for the same reporting day carries on
     after the last finished stage, while a run after a complete cycle starts a new one.
-    ``ingest_options`` are those of :func:`ingest_batch`.
+    ``scope`` and ``ingest_options`` are those of :func:`ingest_batch`. The edited CSV file
+    ``label_file`` and the JSON ``rate_files`` are read in place of their tables in ``landed``.
     """
+    spark = warehouse.spark
+
+    def rate_responses() -> DataFrame:
+        return read_rate_responses(spark, rate_files) if rate_files else landed.read(RATE_RESPONSES)
+
+    def label_sheet() -> DataFrame:
+        return read_csv_records(spark, label_file) if label_file else landed.read(LABEL_SHEET)
+
     stages = {
         "ingest": lambda: ingest_batch(
-            warehouse, landed.read(ARCHIVE_PAGES), landed.read(POLL_BATCHES), **ingest_options
+            warehouse, *map(landed.read, (ARCHIVE_PAGES, POLL_BATCHES)), scope, **ingest_options
         ),
         "export_worklist": lambda: export_worklist(warehouse),
-        "refresh_rates": lambda: refresh_rates(warehouse, landed.read(RATE_RESPONSES)),
-        "import_labels": lambda: import_labels(warehouse, landed.read(LABEL_SHEET), now),
+        "refresh_rates": lambda: refresh_rates(warehouse, rate_responses()),
+        "import_labels": lambda: import_labels(warehouse, label_sheet(), now),
         "publish": lambda: publish_batch(warehouse, rules),
         "refresh_reports": lambda: refresh_reports(
             warehouse, published_inputs(warehouse), rules, now

@@ -17,24 +17,21 @@ from hustings.sources.warehouse import Warehouse, overwrite_table
 
 logger = logging.getLogger(__name__)
 
-# The mark that holds the path of the current worklist file.
-WORKLIST_FILE = "funder_worklist"
+WORKLIST_FILE = "funder_worklist.csv"
 
 
-def export_worklist(warehouse: Warehouse) -> DataFrame:
-    """Write all funders as one CSV file for labelling, and return the numbered rows.
+def worklist_path(warehouse: Warehouse) -> str:
+    """Where the latest worklist is, whenever it was exported."""
+    return f"{warehouse.root}/{WORKLIST_FILE}"
+
 
-    The complete file takes the place of any earlier export under :data:`WORKLIST_FILE`.
-    """
+def export_worklist(warehouse: Warehouse) -> DataFrame:
+    """Replace the CSV file of all funders for labelling, and return its numbered rows."""
     worklist = order_worklist(
         funder_worklist(warehouse.read(ADS), warehouse.read(FUNDER_AFFILIATIONS))
     )
-    folder = warehouse.new_folder(WORKLIST_FILE)
-    write_worklist_csv(worklist, folder)
-    (name,) = (name for name in warehouse.files.names(folder) if name.endswith(".csv"))
-    with warehouse.transaction() as changes:
-        changes.set_mark(WORKLIST_FILE, f"{folder}/{name}")
-    logger.info("the funder worklist is %s", warehouse.mark(WORKLIST_FILE))
+    write_worklist_csv(worklist, worklist_path(warehouse))
+    logger.info("the funder worklist is %s", worklist_path(warehouse))
     return worklist
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hustings.functions.ranges import bounded_sum
 from hustings.operators.relational import lookup, number_rows
 from hustings.schemas import LABELS
 
@@ -52,19 +53,12 @@ def attach_labelled_affiliations(rows: DataFrame, labels: DataFrame) -> DataFram
 
 def funder_spend(ads: DataFrame) -> DataFrame:
     """Per funder, null included, ``spend``: its upper bounds summed without currency conversion."""
-    return ads.groupBy("funding_entity").agg(F.sum("spend_upper").alias("spend"))
+    return ads.groupBy("funding_entity").agg(bounded_sum("spend_upper").alias("spend"))
 
 
 def large_funders(ads: DataFrame, threshold: int) -> DataFrame:
-    """The named funders whose spend is above the reporting threshold.
-
-    That is decided on a sum of doubles, so that one absurd bound cannot overflow and stop a report.
-    """
-    named = ads.where("funding_entity IS NOT NULL")
-    totals = named.groupBy("funding_entity").agg(
-        F.sum("spend_upper").alias("spend"), F.expr("sum(double(spend_upper)) AS size")
-    )
-    return totals.where(F.col("size") > threshold).drop("size")
+    """The named funders whose spend is above the reporting threshold."""
+    return funder_spend(ads.where("funding_entity IS NOT NULL")).where(F.col("spend") > threshold)
 
 
 def keep_large_funders(ads: DataFrame, funders: DataFrame) -> DataFrame:
@@ -119,5 +113,5 @@ def count_large_labelled_funders(
     copies = attach_labelled_affiliations(funder_spend(ads), labels)
     if require_label:
         copies = copies.where(has_label())
-    totals = copies.groupBy("funding_entity").agg(F.sum("spend").alias("spend"))
+    totals = copies.groupBy("funding_entity").agg(bounded_sum("spend").alias("spend"))
     return totals.agg(F.count_if(F.col("spend") > threshold).alias("funder_count"))

@@ -11,7 +11,10 @@ from hustings.schemas import EXCHANGE_RATES
 
 
 def upsert_fx(rates: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The rate table with each quoted currency and day set to its most recently fetched quote."""
+    """The rate table with each quoted currency and day set to its most recently fetched quote.
+
+    Rates remember when they were fetched, so an older quote that comes late replaces nothing.
+    """
     merged = union_branches(rates, quotes)
     latest = last_per_key(merged, EXCHANGE_RATES.key, ["fetched_at", "fetch_id"])
     return latest.select(*EXCHANGE_RATES.columns)

@@ -40,7 +40,8 @@ def daily_totals(spark: SparkSession, data_dir: str, rules: ReportRules = RULES)
 def refresh_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily exchange rates once the rate service's latest quotes are merged in."""
     inputs = Inputs(spark, data_dir)
-    return refresh_rates(inputs.warehouse(schemas.EXCHANGE_RATES), inputs.rate_responses)
+    rates = refresh_rates(inputs.warehouse(schemas.EXCHANGE_RATES), inputs.rate_responses)
+    return rates.drop("fetched_at")
 
 
 def delivery_windows(spark: SparkSession, data_dir: str, rules: ReportRules = RULES) -> DataFrame:

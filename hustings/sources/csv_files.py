@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.schemas import Table
+from hustings.sources.files import Files
 from hustings.sources.label_sheet import SHEET_FIELDS
 
 ROWS_PER_FILE = 10_000
@@ -48,9 +50,17 @@ def read_typed_csv(
 
 
 def write_worklist_csv(worklist: DataFrame, path: str) -> None:
-    """Write a numbered funder worklist to a new folder as the one file that a labeller edits.
+    """Write a numbered funder worklist as the one file that a labeller edits.
 
-    The rows are split into ranges in parallel, and one task streams those to the file in turn.
+    It takes the place of an earlier file at ``path`` only once it is complete.
     """
-    in_order = worklist.orderBy("line_no").select(*SHEET_FIELDS).coalesce(1)
-    in_order.write.options(**DIALECT).csv(path)
+    files, draft = Files(worklist.sparkSession, path), f"{path}.{uuid.uuid4().hex}.draft"
+    in_order = worklist.repartition(1).sortWithinPartitions("line_no").select(*SHEET_FIELDS)
+    try:
+        in_order.write.options(**DIALECT).csv(draft)
+        (name,) = (name for name in files.names(draft) if name.endswith(".csv"))
+        # A checksum would travel with the file and make it unreadable once it has been edited.
+        files.remove(f"{draft}/.{name}.crc")
+        files.replace(f"{draft}/{name}", path)
+    finally:
+        files.remove(draft)

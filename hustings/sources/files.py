@@ -9,6 +9,7 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -54,6 +55,14 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def replace(self, source: str, target: str) -> None:
+        """Move a file into the place of ``target``, so that readers see one of the two whole."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(*(self._path(self.qualified(path)) for path in (source, target)), options)
+
     def remove(self, folder: str) -> None:
         """Delete a folder with all that is in it."""
         self._fs.delete(self._path(folder), True)

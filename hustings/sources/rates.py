@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.functions.dates import to_day, trailing_days
 from hustings.functions.parsing import json_number, json_object
+from hustings.schemas import RATE_RESPONSES
 
 # Quotes by day and then by currency, declared as strings because some are sent quoted.
 RESPONSE_SCHEMA = "struct<rates:map<string,map<string,string>>>"
@@ -15,6 +16,11 @@ RESPONSE_SCHEMA = "struct<rates:map<string,map<string,string>>>"
 LOOKBACK_DAYS = 5
 
 
+def read_rate_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Read responses that were landed as JSON lines, each with the id and time of its fetch."""
+    return spark.read.schema(RATE_RESPONSES.ddl).json(path, mode="FAILFAST")
+
+
 def read_fx_rates(responses: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row per positive quote for a day that its response was asked for."""
     quotes = (

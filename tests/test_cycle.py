@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from hustings.plans.statements import statement
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import ad, deliver, entry, page, poll, tuples, write_tables
+from tests.rows import ad, day, deliver, entry, page, poll, tuples, write_tables
 
 
 def run(*arguments: object) -> int:
@@ -49,6 +50,32 @@ def test_a_failed_stage_stops_the_cycle_and_the_next_run_resumes_there(
     assert_same_rows(spark.read.parquet(str(tmp_path / "totals")), expected)
 
 
+def test_the_cycle_takes_plain_files_and_settings_and_survives_absurd_bounds(spark, tmp_path):
+    def running(ad_id: int, funder: str, spend: int) -> dict:
+        members = {"funding_entity": funder, "spend": {"upper_bound": spend}, "currency": "USD"}
+        return entry(ad_id, ad_delivery_start_time="2019-12-11T10:00:00+0000", **members)
+
+    irish = [running(1, "Rich", 2**63 - 1), running(2, "Rich", 2**63 - 1), running(3, "A, B", 40)]
+    pages = [page(1, 0, irish, country="IE"), page(1, 1, [running(4, "Elsewhere", 99)])]
+    tables = {schemas.ARCHIVE_PAGES: pages, schemas.POLL_BATCHES: [poll(1)]}
+    landed, root = write_tables(tmp_path / "landed", tables), tmp_path / "warehouse"
+    (tmp_path / "labels.csv").write_text('spend,name,party,stance\n1,"A, B",green,\n')
+    body = json.dumps({"rates": {"2019-12-11": {"USD": 4}, "2019-12-12": {"USD": 2}}})
+    response = {"fetch_id": 1, "fetched_at": "2019-12-12T08:00:00Z", "body": body}
+    (tmp_path / "rates.json").write_text(json.dumps(response))
+    rules = ("--cutoff", "2019-12-11", "--funder-threshold", 39, "--creative-threshold", 10)
+    files = ("--labels", tmp_path / "labels.csv", "--rates", tmp_path / "rates.json")
+    assert run(*rules, "cycle", root, landed, "--country", "IE", *files) == 0
+    warehouse = Warehouse(spark, str(root))
+    columns = ("delivery_day", "funding_entity", "affiliation_party", "spend_gbp_mid")
+    assert tuples(warehouse.read(schemas.DAILY_TOTALS), *columns) == [
+        (day("12-12"), "A, B", "green", 10),
+        (day("12-12"), "Rich", None, 2.0**62),
+    ]
+    assert tuples(warehouse.read(schemas.TOP_CREATIVES), "funding_entity") == [("Rich",)]
+    assert f"{2**63 - 1},Rich," in (root / "funder_worklist.csv").read_text()
+
+
 def test_the_jobs_can_be_run_one_by_one_from_a_fresh_installation(
     spark, awkward_dir, tmp_path, capsys
 ):
@@ -60,7 +87,8 @@ def test_the_jobs_can_be_run_one_by_one_from_a_fresh_installation(
     (tmp_path / "edited.csv").write_text(worklist.replace(",Oak Trust,,", ",Oak Trust,plaid,"))
     assert run("import-labels", tmp_path, tmp_path / "edited.csv") == 0
     assert run("publish-store", tmp_path, "--details", "keyword", "demographic") == 0
-    for command in ("update-facts", "refresh-breakdowns", "suggest-labels"):
+    assert run("load-downloads", tmp_path, awkward_dir) == run("show-polls", tmp_path) == 0
+    for command in ("compact", "update-facts", "refresh-breakdowns", "suggest-labels"):
         assert run(command, tmp_path) == 0
     warehouse = Warehouse(spark, str(tmp_path))
     assert not warehouse.read(schemas.DAILY_FACTS).where("affiliation_party = 'plaid'").isEmpty()
@@ -84,8 +112,8 @@ def test_the_stream_and_transfer_commands_write_their_tables(spark, tmp_path, ca
         assert tuples(spark.table(name), "id") == [(7,)]
     run("unused-folders", root)
     unused = sorted(Path(folder).parent.name for folder in capsys.readouterr().out.split())
-    written_empty, superseded = ["ad_demographics", "ad_regions"], ["transferred_ads"]
-    assert unused == written_empty + superseded
+    written_empty = ["ad_demographics", "ad_regions", "top_creatives"]
+    assert unused == [*written_empty, "transferred_ads"]
 
 
 def test_validation_reports_each_rule(spark, warehouse, tmp_path):

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 from pathlib import Path
+from random import Random
 
 from hustings import schemas
+from hustings.functions.parsing import CSV_RECORD_PATTERN
 from hustings.jobs import dimensions
-from hustings.sources.label_sheet import read_label_sheet
+from hustings.sources.csv_records import read_csv_records
 from tests.rows import NOW, ad, at, day, frame, label, rate, settings, store, tuples
 
 
@@ -24,13 +27,14 @@ def test_the_worklist_is_one_ordered_file_that_imports_back_unchanged(spark, war
 
     expected = [(None, None), *sorted((row["spend_upper"], row["funding_entity"]) for row in ads)]
     assert [row[:3] for row in worklist] == [(n, *row) for n, row in enumerate(expected, start=1)]
-    path = Path(warehouse.mark(dimensions.WORKLIST_FILE))
+    path = Path(dimensions.worklist_path(warehouse))
+    assert list(Path(warehouse.root).rglob("*worklist*")) == [path]
     with path.open(newline="") as file:
         header, *records = csv.reader(file)
     assert header == ["spend", "funding_entity", "affiliation_party", "affiliation_brexit"]
     assert [record[1] for record in records] == [name or "" for _, name in expected]
 
-    imported = dimensions.import_labels(warehouse, read_label_sheet(spark, str(path)), NOW)
+    imported = dimensions.import_labels(warehouse, read_csv_records(spark, str(path)), NOW)
     lines = tuples(imported, "line_no", *schemas.LABELLED_FUNDER)
     assert [line[1:] for line in lines] == [row[2:] for row in worklist]
 
@@ -45,7 +49,7 @@ def test_rejected_lines_are_quarantined_and_spare_their_neighbours(spark, wareho
         "5,Padded,, leave",
     ]
     (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
-    sheet = read_label_sheet(spark, str(tmp_path / "sheet.csv"))
+    sheet = read_csv_records(spark, str(tmp_path / "sheet.csv"))
     loaded = dimensions.import_labels(warehouse, sheet, NOW)
     assert tuples(loaded) == [("Kept", None, "leave", NOW.replace(tzinfo=None), 3)]
     reasons = tuples(warehouse.read(schemas.QUARANTINED_LABELS), "line_no", "reason")
@@ -53,6 +57,15 @@ def test_rejected_lines_are_quarantined_and_spare_their_neighbours(spark, wareho
     assert dict(reasons) == expected
 
 
+def test_a_file_split_between_tasks_gives_the_records_of_a_sequential_reading(spark, tmp_path):
+    text = "".join(Random(1).choices(['"', '"', ",", ",", "a", "\n", "\r\n"], k=6_000)) + "\n"
+    (tmp_path / "sheet.csv").write_bytes(text.encode())
+    records = re.finditer(rf"({CSV_RECORD_PATTERN}|[^\r\n]*+)\r?\n", text)
+    expected = [(text.count("\n", 0, record.start()) + 1, record[1]) for record in records]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert tuples(read_csv_records(spark, str(tmp_path / "sheet.csv"))) == expected
+
+
 def test_the_latest_usable_quote_within_the_request_wins_every_time(spark, warehouse):
     def response(fetch_id: int, hour: int, quotes: dict) -> dict:
         rates = {f"2019-{month_day}": {"USD": quote} for month_day, quote in quotes.items()}
@@ -65,9 +78,9 @@ def test_the_latest_usable_quote_within_the_request_wins_every_time(spark, wareh
         response(9, 8, {"09-04": 5, "09-05": 1.1, "09-10": 1.2, "09-11": 5}),
         response(2, 9, {"09-05": "1.3", "09-10": 0}),
     ]
-    for _ in range(2):
-        rates = dimensions.refresh_rates(warehouse, frame(spark, schemas.RATE_RESPONSES, responses))
-        assert tuples(rates.drop("currency")) == [
+    for landed in (responses, responses, responses[:1]):
+        rates = dimensions.refresh_rates(warehouse, frame(spark, schemas.RATE_RESPONSES, landed))
+        assert tuples(rates.drop("currency", "fetched_at")) == [
             (day("09-04"), 1.0, None),
             (day("09-05"), 1.3, 2),
             (day("09-10"), 1.2, 9),
