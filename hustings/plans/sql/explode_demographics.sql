@@ -1,4 +1,5 @@
 -- uses: sightings
-SELECT id AS ad_id, CAST(generate_subscripts(demographics, 1) - 1 AS INTEGER) AS list_pos,
+SELECT response_id, list_pos AS entry_pos, id AS ad_id,
+    CAST(generate_subscripts(demographics, 1) - 1 AS INTEGER) AS list_pos,
     unnest(demographics, recursive := true), batch_id, false AS uploaded
 FROM sightings

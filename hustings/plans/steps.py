@@ -15,6 +15,7 @@ from hustings.plans.inputs import RECENT_CAPTURE, RULES, Inputs
 from hustings.sources.archive import read_sightings
 from hustings.sources.label_sheet import parse_label_sheet
 
+_SIGHTING = ("response_id", "entry_pos")
 _AD = ("id", "funding_entity", "currency")
 _ACTIVITY = ("id", "funding_entity", "active", "became_inactive", "batch_id")
 
@@ -26,13 +27,13 @@ def record_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable regional shares of every sighting, whether or not it ends up stored."""
-    return changes.explode_regions(read_sightings(Inputs(spark, data_dir).pages, ("regions",)))
+    return changes.explode_regions(_sightings_with(spark, data_dir, "regions"), *_SIGHTING)
 
 
 def explode_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable age and gender shares of every sighting, whether or not it ends up stored."""
-    sightings = read_sightings(Inputs(spark, data_dir).pages, ("demographics",))
-    return changes.explode_demographics(sightings)
+    sightings = _sightings_with(spark, data_dir, "demographics")
+    return changes.explode_demographics(sightings, *_SIGHTING)
 
 
 def distribution_changed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,5 +200,10 @@ def attach_creatives(spark: SparkSession, data_dir: str, rules: ReportRules = RU
     return report_operators.attach_creatives(spans, inputs.ads)
 
 
+def _sightings_with(spark: SparkSession, data_dir: str, audience: str) -> DataFrame:
+    sightings = read_sightings(Inputs(spark, data_dir).pages, (audience,))
+    return sightings.withColumnRenamed("list_pos", "entry_pos")
+
+
 def _latest_logged_poll(inputs: Inputs) -> Column:
     return inputs.sighting_log.agg(F.max("batch_id")).scalar()
