@@ -92,14 +92,17 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.4,
+    min_score: float = 0.65,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, whose main language is wanted and scores at least ``min_score``.
 
     By default all languages of the model are wanted. That rejects texts without letters, in an
-    unknown language, or too short or too mixed to tell.
+    unknown language, or too short or too mixed to tell. A model without any language can only
+    reject the first kind.
     """
+    if languages is None and not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     wanted = list(model.languages if languages is None else languages)
     judged = documents.select(F.struct("*").alias("document"), _prediction(model).alias("found"))
     accepted = F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)

@@ -66,7 +66,7 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
 
 
 def test_a_model_without_languages_determines_nothing(spark):
-    table = documents(spark, [(1, prose(1, 20))])
+    table = documents(spark, [(1, prose(1, 20)), (2, None), (3, "4")])
     blank = train_language_model(table)
     assert identify_languages(table, blank).first()[1:] == ("und", 0.0, [])
-    assert keep_identified(table, blank).isEmpty()
+    assert keep_identified(table, blank).collect() == table.take(1)
