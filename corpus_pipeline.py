@@ -9,20 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.llm.decontamination import decontaminate
-from hustings.llm.language_id import keep_identified
+from hustings.llm.language_id import keep_identified, train_language_model
 from hustings.llm.near_duplicates import drop_near_duplicates
 from hustings.llm.packing import pack_pieces
-from hustings.llm.queries import SEQUENCE_TOKENS, language_model, read_table, training_pieces
+from hustings.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
 from hustings.sources.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and keep the texts that are in one of them.
 
-    Texts that are null or have no letter go. A null label only keeps a document out of training,
-    but without any label no language is known and nothing stays. Repeated rows stay repeated.
+    Texts go if they are null, have no letter or have no clear main language. A null label only
+    keeps a document out of training, and without any label all texts with a letter stay. Repeated
+    rows stay repeated.
     """
-    return keep_identified(docs, language_model(docs))
+    return keep_identified(docs, train_language_model(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
