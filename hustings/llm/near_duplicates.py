@@ -28,8 +28,8 @@ from hustings.operators.graph import components_of_edges
 from hustings.operators.relational import fan_out, first_per_key, last_per_key, lookup
 from hustings.sources.scratch import Scratch, materialize
 
-# A block holds about a million shingles, or a thousand texts if they are short.
-BLOCK_SHINGLES = 1 << 20
+# A block holds about half a million shingles, or five hundred texts if they are short.
+BLOCK_SHINGLES = 1 << 19
 _LEAST_WEIGHT = 1 << 10
 
 _SENIORITY = ("doc_id IS NULL", "doc_id", "fingerprint")
@@ -143,7 +143,9 @@ def _components(
     late = scratch.keep(_links(meetings, rule))
     if late.isEmpty():
         return components
-    return components_of_edges(late.union(components), scratch)
+    merged = components_of_edges(late, scratch)
+    renamed = _with_component(components.toDF("member", "node"), merged)
+    return scratch.keep(merged.union(renamed.select("member", "component")))
 
 
 def _blocks(block_shingles: int, among: str = "true") -> Column:

@@ -133,21 +133,20 @@ def link_near_copies(
     """``classes`` after merging those of candidates that align, each under its smallest name.
 
     Texts already in one class are not compared, so a group of near copies takes about one
-    alignment per text. Most other candidates fail a cheap bound first: every edit flips at most
-    one bit in a table of the parities of shingle counts.
+    alignment per text. Most other candidates fail a cheap bound first: a shingle that occurs
+    only once here takes an edit, and so does each difference in the parities of the others.
     """
     classes = classes.copy()
     sizes = np.array([len(sequence) for sequence in shingles])
-    cells = 64 * (int(sizes.mean()) // 16 + 1)
-    counts = (np.bincount(each.view(np.int64) % cells, minlength=cells) for each in shingles)
-    parities = np.array([np.packbits(count & 1).view(np.uint64) for count in counts])
+    lone, parities = _edit_bounds(shingles, sizes)
     for one in range(1, len(shingles)):
         others = np.flatnonzero(classes[:one] != classes[one])
         others = others[(keys[others] == keys[one]).any(axis=1)]
         limits = rule.max_edits(sizes[others] + sizes[one])
         flips = np.bitwise_count(parities[others] ^ parities[one]).sum(axis=1, dtype=np.int64)
-        possible = np.flatnonzero(flips <= limits)
-        possible = possible[np.argsort(flips[possible])]
+        at_least = flips + lone[others] + lone[one]
+        possible = np.flatnonzero(at_least <= limits)
+        possible = possible[np.argsort(at_least[possible])]
         while len(possible):
             other, limit = others[possible[0]], int(limits[possible[0]])
             possible = possible[1:]
@@ -158,6 +157,20 @@ def link_near_copies(
     return classes
 
 
+def _edit_bounds(shingles: Sequence[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per text, its number of lone shingles and the parities of the others' counts, as bits."""
+    _, kinds, uses = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    # Each repeated shingle has a bit to itself, unless that takes over 16 bits per shingle held.
+    cells = 64 * (min(int((uses > 1).sum()) // 64, int(sizes.mean()) // 4) + 1)
+    cell_of = np.where(uses > 1, np.cumsum(uses > 1) % cells, cells)
+    lone, parities = [], []
+    for own in np.split(cell_of[kinds], np.cumsum(sizes)[:-1]):
+        counts = np.bincount(own, minlength=cells + 1)
+        lone.append(counts[-1])
+        parities.append(np.packbits(counts[:-1] & 1).view(np.uint64))
+    return np.array(lone), np.array(parities)
+
+
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ hashes >> np.uint64(31)) * _SCRAMBLE
     return hashes ^ hashes >> np.uint64(29)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from hustings.llm.placement import broadcast_if_small
 from hustings.operators.relational import fan_out, union_branches
@@ -36,9 +37,9 @@ def pack_pieces(
     """``pieces`` with the ``sequence_id`` and the ``offset`` at which each one goes.
 
     A piece has a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``. Other
-    columns are passed through without being moved between partitions, apart from those that the
-    result replaces. Repeated rows and null ids are each placed. The layout depends only on these
-    three columns, not on how the input is partitioned.
+    columns stay out of the packing and are joined back, apart from those that the result
+    replaces. Repeated rows and null ids are each placed. The layout depends only on these three
+    columns, not on how the input is partitioned.
 
     ``certified`` says that the piece's sequence is full, or that its partition provably needs all
     the sequences that it has. Exchanges go on until every piece is certified, one partition is
@@ -72,7 +73,9 @@ def pack_pieces(
             loose, sequences = placed.where("NOT certified"), open_sequences
         layout = union_branches(placed, *settled).drop("draw", "lot", "length")
         layout = materialize(layout, "layout")
-    packed = stored.join(broadcast_if_small(layout), "key")
+    # A broadcast is worth its cost only if it keeps the pieces' content from being shuffled.
+    has_content = not all(isinstance(column.dataType, NumericType) for column in pieces.schema)
+    packed = stored.join(broadcast_if_small(layout) if has_content else layout, "key")
     return packed.select("row.*", "sequence_id", "offset", "certified")
 
 

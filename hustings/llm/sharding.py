@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm.placement import broadcast_if_small, unit_hash
-from hustings.operators.relational import shuffle_partitions
+from hustings.operators.relational import shuffle_partitions, union_branches
 from hustings.sources.scratch import Scratch, materialize
 
 STRETCHES_PER_TASK = 16
@@ -26,8 +26,8 @@ def plan_shards(
     """The ``shard`` of each ``doc_id``, its ``slot`` there from 0, and its seeded ``draw``.
 
     Shards differ by at most one document, and the plan depends only on the ids, strata and seed.
-    Only those two columns are read. A null stratum is a stratum and a null id is an id. Rows
-    equal in both are one document.
+    Only those two columns are read, and the stratum is returned as a hash, ``stratum_key``. A null
+    stratum is a stratum and a null id is an id. Rows equal in both are one document.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -44,6 +44,7 @@ def plan_shards(
         ordered = _rank(scratch.keep(spread), [], "fraction", ["stratum", "doc_id"])
         plan = ordered.selectExpr(
             "doc_id",
+            "xxhash64(stratum.name) AS stratum_key",
             "draw",
             f"CAST(rank * {shards} DIV total AS INT) AS shard",
             f"rank - (shard * total + {shards - 1}) DIV {shards} AS slot",
@@ -59,23 +60,50 @@ def write_shards(
     Shard N is the Parquet folder ``shard=N``. Its files, in the order of their names, hold its
     rows in the order of their ``slot``. Input columns of these two names are replaced. All rows
     are kept, whatever their text; those that are one document share its slot.
+
+    Rows are sent straight to their file, where they meet their row of the plan. So they are
+    shuffled once, unless there are too many strata for their routes to be broadcast.
     """
     spark = documents.sparkSession
-    plan = broadcast_if_small(plan_shards(documents, shards, stratum, seed))
-    own = documents["doc_id"].eqNullSafe(plan["doc_id"])
-    placed = documents.join(plan, own & (_draw(documents, stratum, seed) == plan["draw"])).select(
-        *(documents[f"`{name}`"] for name in documents.drop("shard", "slot").columns),
-        plan["slot"],
-        plan["shard"],
+    plan = plan_shards(documents, shards, stratum, seed)
+    per_shard = math.ceil(shuffle_partitions(spark) / shards)
+    files, slots = shards * per_shard, max(math.ceil(plan.count() / shards), 1)
+    file = f"int(shard * {per_shard} + slot * {per_shard} DIV {slots})"
+    plan = plan.withColumn("file", F.expr(file))
+    rows = documents.select(
+        F.struct("*").dropFields("shard", "slot").alias("row"),
+        "doc_id",
+        F.xxhash64(documents[stratum]).alias("stratum_key"),
+        _draw(documents, stratum, seed).alias("draw"),
+    )
+    routed = (
+        rows.withColumn("cell", F.floor(F.col("draw") * files))
+        .join(_routes(plan, files), ["stratum_key", "cell"])
+        .where("draw BETWEEN lowest AND highest")
+        .drop("cell", "lowest", "highest")
     )
-    files = math.ceil(shuffle_partitions(spark) / shards)
-    slots = max(math.ceil(plan.count() / shards), 1)
-    file = F.expr(f"CAST(shard * {files} + slot * {files} DIV {slots} AS INT)")
-    in_order = placed.repartitionById(shards * files, file).sortWithinPartitions("shard", "slot")
-    in_order.write.parquet(folder, partitionBy="shard", compression="zstd")
+    document = Window.partitionBy("file", "draw", "stratum_key", "doc_id")
+    placed = (
+        union_branches(routed, plan)
+        .repartitionById(files, F.col("file"))
+        .withColumns({name: F.max(name).over(document) for name in ("slot", "shard")})
+        .where("row IS NOT NULL AND slot IS NOT NULL")
+        .select("row.*", "slot", "shard")
+        .sortWithinPartitions("shard", "slot")
+    )
+    placed.write.parquet(folder, partitionBy="shard", compression="zstd")
     return spark.read.schema(placed.schema).parquet(folder)
 
 
+def _routes(plan: DataFrame, cells: int) -> DataFrame:
+    """The range of draws that each file takes of each stratum, under each ``cell`` it touches."""
+    ranges = plan.groupBy("stratum_key", "file").agg(
+        F.min("draw").alias("lowest"), F.max("draw").alias("highest")
+    )
+    touched = f"explode(sequence(floor(lowest * {cells}), floor(highest * {cells}))) AS cell"
+    return broadcast_if_small(materialize(ranges.selectExpr("*", touched), "routes"))
+
+
 def _draw(documents: DataFrame, stratum: str, seed: int) -> Column:
     return unit_hash(F.lit(seed), documents["doc_id"], documents[stratum])
 

@@ -68,6 +68,7 @@ class UnigramCounter:
         self._spells_bytes = any(map(tokenizer.is_byte, ids))
         self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
+        self._pairs = {piece[at : at + 2] for piece in scores for at in range(len(piece) - 1)}
         self._pieces = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score, 1))
@@ -75,7 +76,7 @@ class UnigramCounter:
         # If no piece reaches into the next word, every path passes the start of each word.
         self._by_word = _SPACE in scores and not any(_SPACE in p.lstrip(_SPACE) for p in scores)
         self._words = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+").findall
-        self._count_word = functools.lru_cache(REMEMBERED_WORDS)(self._best_count)
+        self._count_word = functools.lru_cache(REMEMBERED_WORDS)(self._count_new_word)
 
     def count(self, text: str) -> int:
         """The number of pieces in the best segmentation of ``text``."""
@@ -84,23 +85,30 @@ class UnigramCounter:
             return sum(map(self._count_word, self._words(normalized)))
         return self._best_count(normalized)
 
+    def _count_new_word(self, word: str) -> int:
+        """A final mark that no piece joins to the word is a token, and the rest may be known."""
+        marked = word[-2:-1].isalpha() and not word[-1].isalpha()
+        if marked and word[-1] in self._alphabet and word[-2:] not in self._pairs:
+            return self._count_word(word[:-1]) + 1
+        return self._best_count(word)
+
     def _best_count(self, text: str) -> int:
         # The automaton reports matches by their end, and the longest first.
         matches = self._pieces.iter(text)
         if not self._alphabet.issuperset(text):
             matches = heapq.merge(matches, self._unknown_characters(text), key=itemgetter(0))
-        scores = [0.0] + [-math.inf] * len(text)
+        # Paths are filed under their last character, and the empty one under -1.
+        scores = [-math.inf] * len(text) + [0.0]
         counts = [0] * len(scores)
-        in_unknown_run = [False] * len(scores)
+        last_unknown = None
         for last, (length, score, tokens) in matches:
-            end = last + 1
-            start = end - length
-            score += scores[start]
-            if score > scores[end]:
-                scores[end] = score
-                counts[end] = counts[start] + (tokens or not in_unknown_run[start])
-                in_unknown_run[end] = not tokens
-        return counts[-1]
+            score += scores[last - length]
+            if score > scores[last]:
+                if not tokens:
+                    tokens, last_unknown = int(last_unknown != last - 1), last
+                scores[last] = score
+                counts[last] = counts[last - length] + tokens
+        return counts[len(text) - 1]
 
     def _unknown_characters(self, text: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
         """Each is a token per byte, or else has no count of its own: a whole run is one token."""

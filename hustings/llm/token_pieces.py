@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
@@ -18,6 +19,8 @@ ID_BYTES = 4
 REMEMBERED_BYTES = 128 << 20
 
 _ENTRY_BYTES = 128
+# Latin, Greek and Cyrillic letters. No normal form merges one of them with its neighbour.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _PLAIN_SPACES = bytes.maketrans(b"\t\n\r", b"   ")
 _PROBE = "It's 12.5 km, or  so...\tSaid\r\nthe Café's owner (twice), e.g. here.".encode()
 
@@ -42,6 +45,8 @@ def token_pieces(
         raise ValueError("this tokenizer cannot be applied word by word")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs a task per core; more threads would only compete for them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(tokenizer)
         encode = encoder.by_word if by_word else encoder.whole
         end, piece_bytes = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
@@ -80,6 +85,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._spellings = dict(self._letter_spellings())
+        self._letters = frozenset(map(chr, self._spellings))
+        self._split_word = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -93,15 +101,35 @@ class _Encoder:
         distinct, places = distinct_words(words)
         if self._known_bytes > REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [word for word in distinct if word not in self._known]
-        encoded = self.whole(new)
-        self._known.update(zip(new, encoded))
-        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + encoded))
-        ids = pa.array([self._known[word] for word in distinct], pa.large_binary()).take(places)
+        known = self._known.get
+        encoded = [known(word) or self._learn(word) for word in distinct]
+        ids = pa.array(encoded, pa.large_binary()).take(places)
         _, offsets, content = ids.buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_words].tolist()
         return [content[start:end].to_pybytes() for start, end in pairwise(bounds)]
 
+    def _learn(self, word: bytes) -> bytes:
+        """A word of plain letters goes straight to the model, past the costlier steps before it."""
+        text = word.decode(errors="replace")
+        if self._letters.issuperset(text):
+            ids = [token.id for token in self._split_word(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = self._known[word] = array("I", ids).tobytes()
+        self._known_bytes += _ENTRY_BYTES + len(word) + len(packed)
+        return packed
+
+    def _letter_spellings(self) -> Iterator[tuple[int, str]]:
+        """What those steps make of each letter that they leave inside a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if None in (normalizer, splitter) or any(token.content.isalpha() for token in added):
+            return
+        for letter in _LETTERS:
+            match splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a")):
+                case [(word, _)] if word[0] == word[-1] == "a":
+                    yield ord(letter), word[1:-1]
+
 
 def _independent_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """Texts cut at ASCII white space and between an ASCII letter and a comma or full stop.

@@ -69,6 +69,8 @@ def test_odd_texts_give_the_tokenizers_own_ids(spark, name, by_word):
     parts += ["<|endoftext|>", "'ll", "the"]
     texts = [None, "", " ", "<|ENDOFTEXT|>", prose(1, 20_000), "ab" * 9_000]
     texts += ["".join(rng.choices(parts, k=40)) for _ in range(300)]
+    letters = [*map(chr, range(0x600)), *" " * 300]
+    texts += ["".join(rng.choices(letters, k=200)) for _ in range(300)]
     table = with_clashing_columns(documents(spark, enumerate(texts)))
     pieces = token_pieces(table, vocabulary(name).decode(), 1, 64, by_word)
     assert sorted(map(tuple, pieces.collect())) == list(plain_pieces(enumerate(texts), 64, name))

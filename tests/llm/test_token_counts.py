@@ -42,7 +42,7 @@ def library_count():
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.dictionaries(st.text("ab▁", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
+    st.dictionaries(st.text("ab?▁", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
     st.text("aab ?é", max_size=30),
 )
 def test_ties_and_unknown_characters_go_as_in_sentencepiece(scores, text):
