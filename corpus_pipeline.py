@@ -17,9 +17,9 @@ from hustings.sources.scratch import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' labels, and keep the texts that are in one of them.
+    """Learn the languages from the documents' labels, and keep the texts that are written in them.
 
-    Texts go if they are null, have no letter or have no clear main language. A null label only
+    Texts go if they are null, have no letter or are largely in no known language. A null label only
     keeps a document out of training, and without any label all texts with a letter stay. Repeated
     rows stay repeated.
     """

@@ -92,21 +92,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.65,
+    min_share: float = 0.65,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, whose main language is wanted and scores at least ``min_score``.
+    """The rows, unchanged, of which the wanted ``languages`` together make up ``min_share``.
 
-    By default all languages of the model are wanted. That rejects texts without letters, in an
-    unknown language, or too short or too mixed to tell. A model without any language can only
-    reject the first kind.
+    By default all languages of the model are wanted. That rejects texts without letters or
+    largely in an unknown language, and keeps those that mix known ones. A model without any
+    language can only reject the first kind.
     """
     if languages is None and not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     wanted = list(model.languages if languages is None else languages)
     judged = documents.select(F.struct("*").alias("document"), _prediction(model).alias("found"))
-    accepted = F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)
-    return judged.where(accepted).select("document.*")
+    parts = F.filter("found.mixture", lambda part: part["lang"].isin(wanted))
+    share = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["share"])
+    return judged.where(share >= min_share).select("document.*")
 
 
 def _ngrams(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

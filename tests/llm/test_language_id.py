@@ -65,6 +65,13 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert keep_identified(table.limit(0), model).isEmpty()
 
 
+def test_a_mixed_text_stays_if_wanted_languages_make_up_enough_of_it(spark, model):
+    table = documents(spark, [(1, f"{prose(1, 200, 'aa')} {prose(2, 200, 'bb')}")])
+    assert keep_identified(table, model).count() == 1
+    assert keep_identified(table, model, languages=["aa", "cc"]).isEmpty()
+    assert keep_identified(table, model, min_share=0.4, languages=["aa"]).count() == 1
+
+
 def test_a_model_without_languages_determines_nothing(spark):
     table = documents(spark, [(1, prose(1, 20)), (2, None), (3, "4")])
     blank = train_language_model(table)
