@@ -158,8 +158,12 @@ def link_near_copies(
 
 
 def _edit_bounds(shingles: Sequence[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per text, its number of lone shingles and the parities of the others' counts, as bits."""
-    _, kinds, uses = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    """Per text, its number of lone shingles and the parities of the others' counts, as bits.
+
+    Repeats within a text count apart, or the bound would say little about repetitive texts.
+    """
+    labelled = np.concatenate([_occurrence_labelled(sequence) for sequence in shingles])
+    _, kinds, uses = np.unique(labelled, return_inverse=True, return_counts=True)
     # Each repeated shingle has a bit to itself, unless that takes over 16 bits per shingle held.
     cells = 64 * (min(int((uses > 1).sum()) // 64, int(sizes.mean()) // 4) + 1)
     cell_of = np.where(uses > 1, np.cumsum(uses > 1) % cells, cells)

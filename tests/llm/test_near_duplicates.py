@@ -96,6 +96,15 @@ def test_a_group_of_near_copies_takes_one_alignment_per_text(monkeypatch):
     assert len(calls) == 199
 
 
+def test_texts_that_repeat_the_same_lines_unequally_are_not_aligned(monkeypatch):
+    monkeypatch.setattr(order_minhash, "within_edits", lambda *_: pytest.fail("aligned"))
+    first, second = prose(1, 12), prose(2, 12)
+    texts = [(f"{first} " * n + f"{second} " * (60 - n)).encode() for n in (10, 30, 50)]
+    shingles = [RULE.shingles(found) for found in hashed_words(texts)]
+    one_bucket = np.zeros((3, 1), np.int64)
+    assert list(link_near_copies(shingles, one_bucket, np.arange(3), RULE)) == [0, 1, 2]
+
+
 def test_sample_classes_equal_brute_force(spark, corpus_dir):
     texts = dict(read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect())
     rows = near_duplicate_classes(spark, corpus_dir).collect()
