@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from hustings.llm.placement import fingerprint, same_document
 from hustings.llm.suffix_automaton import SuffixAutomaton
-from hustings.llm.words import split_words, text_slices, word_list, word_offsets
+from hustings.llm.words import bound_batches, split_words, text_slices, word_list, word_offsets
 from hustings.sources.scratch import materialize
 
 WINDOW = 13
@@ -89,6 +89,7 @@ def _contaminated(max_coverage: Fraction) -> Column:
 
 def _scan(documents: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
     """Each ``document`` as a struct, beside its ``scan`` against the whole benchmark."""
+    bound_batches(documents.sparkSession)
     rows = documents.select(F.struct("*").alias("document"))
     doc_id, text = F.col("document.doc_id"), F.col("document.text")
     *earlier_parts, last_part = _parts(benchmark, part_bytes)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from hustings.llm.words import distinct_words, split_words, text_slices
+from hustings.llm.words import bound_batches, distinct_words, split_words, text_slices
 
 UNDETERMINED = "und"
 NGRAM_ORDERS = 4
@@ -58,6 +58,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
     Tasks add up their own counts, so what is shuffled and collected has the size of the model.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL").select("lang", "text")
     documents = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(documents) > MAX_LANGUAGES:
@@ -86,6 +87,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Only ``text`` is looked at. If it is null or has no letter, or the model knows no language,
     the prediction is ``und`` with score 0. Repeated rows and null ids each keep their row.
     """
+    bound_batches(documents.sparkSession)
     return documents.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
 
 
@@ -103,6 +105,7 @@ def keep_identified(
     """
     if languages is None and not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
+    bound_batches(documents.sparkSession)
     wanted = list(model.languages if languages is None else languages)
     judged = documents.select(F.struct("*").alias("document"), _prediction(model).alias("found"))
     parts = F.filter("found.mixture", lambda part: part["lang"].isin(wanted))

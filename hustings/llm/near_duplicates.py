@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hustings.llm.order_minhash import OrderMinHash, hashed_words, link_near_copies
 from hustings.llm.placement import broadcast_if_small, fingerprint, same_document
-from hustings.llm.words import text_slices
+from hustings.llm.words import bound_batches, text_slices
 from hustings.operators.graph import components_of_edges
 from hustings.operators.relational import fan_out, first_per_key, last_per_key, lookup
 from hustings.sources.scratch import Scratch, materialize
@@ -47,6 +47,7 @@ def duplicate_classes(
     Repeated rows get the same answer. Rows that share only an id are different documents, told
     apart by the fingerprint of their text, and a null id comes last. Other columns are ignored.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select("doc_id", fingerprint(), "text")
     seniority = [F.expr(term) for term in _SENIORITY]
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:

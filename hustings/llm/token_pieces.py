@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hustings.llm.words import distinct_words, text_slices
+from hustings.llm.words import bound_batches, distinct_words, text_slices
 
 ID_BYTES = 4
 REMEMBERED_BYTES = 128 << 20
@@ -68,6 +68,7 @@ def token_pieces(
                     }
                 )
 
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(cut, "doc_id long, piece int, ids binary").selectExpr(
         "doc_id",

@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = ord(" ")
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
@@ -79,6 +80,16 @@ def distinct_words(words: pa.Array) -> tuple[list[bytes], np.ndarray]:
     return encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), encoded.indices.to_numpy()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a slice at a time, unless the session sets its own limit.
+
+    Spark's default batches hold up to 64 MB. They are copied several times outside the heap, and
+    an executor keeps much of that memory. The setting stays, since a DataFrame only runs later.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[list[bytes]]:
     """Whole texts as UTF-8, in lists of about ``slice_bytes``, which bounds the working memory."""
     held, size = [], 0

@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hustings.llm.placement import range_bounds, range_of
-from hustings.llm.words import split_words, text_slices, word_list, words_of
+from hustings.llm.words import (
+    BATCH_BYTES_SETTING,
+    SLICE_BYTES,
+    bound_batches,
+    split_words,
+    text_slices,
+    word_list,
+    words_of,
+)
 from tests.llm.corpus import documents, words
 
 
@@ -32,6 +40,19 @@ def test_only_ascii_letters_are_lower_cased(spark):
     assert [row[0] for row in found] == [words(text) for text in texts]
 
 
+def test_batches_are_bounded_unless_the_session_has_its_own_limit(spark):
+    spark.conf.set(BATCH_BYTES_SETTING, "5m")
+    bound_batches(spark)
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "5m"
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    bound_batches(spark)
+    texts = spark.range(100, numPartitions=1).selectExpr("repeat('a', 100000) AS text")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n long"
+    )
+    assert max(row.n for row in sizes.collect()) < 1.1 * SLICE_BYTES
+
+
 def test_ranges_are_even_by_weight_and_independent_of_partitioning(spark):
     ids = spark.range(20_000)
     keys = ids.selectExpr("lpad(id, 5, '0') AS key", "IF(id < 2000, 9, 1) AS weight")
