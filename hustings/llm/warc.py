@@ -35,6 +35,7 @@ from hustings.llm.warc_records import (
     record_id,
     target_uri,
 )
+from hustings.llm.words import bound_batches
 from hustings.operators.relational import lookup, union_branches
 from hustings.sources.files import Files
 from hustings.sources.scratch import Scratch, materialize
@@ -82,6 +83,7 @@ def write_archives(
     if files.exists(f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} holds a finished archive")
     files.make_folder(folder)
+    bound_batches(spark)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     entry_schema = _arrow_schema(_MANIFEST_COLUMNS)
 
