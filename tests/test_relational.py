@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hustings.operators.quality import DataQualityError, vocabulary
 from hustings.operators.relational import lookup, number_rows, with_previous
+from hustings.operators.sparse_vectors import sparse_vectors
 from hustings.operators.versions import number_versions
 from hustings.sources.archive import ARRIVAL_ORDER
 from tests.comparison import assert_same_rows
@@ -61,7 +61,8 @@ def test_lookup_equals_a_plain_join_in_which_null_matches_nothing(skewed, how):
     assert_same_rows(result, skewed.join(table, "value", how).select(result.columns))
 
 
-def test_a_vocabulary_is_collected_only_while_it_is_small(skewed):
-    assert vocabulary(skewed, "batch_id", at_most=3) == [(0,), (1,), (2,)]
-    with pytest.raises(DataQualityError, match="over 3 distinct values of id"):
-        vocabulary(skewed, "id", at_most=3)
+def test_sparse_vectors_have_any_number_of_dimensions_in_order(spark):
+    entries = spark.range(6000).selectExpr("id % 2 AS key", "5999 - id AS index", "id AS value")
+    vectors = dict(sparse_vectors(entries, "key").collect())
+    assert vectors[1]["indices"] == list(range(0, 6000, 2))
+    assert vectors[1]["values"] == list(range(5999, 0, -2))
