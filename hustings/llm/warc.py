@@ -111,7 +111,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of an archive; the ``payload`` of a revisit is null.
 
-    Each file is streamed by a task of its own. The read fails if a record does not match its
+    Each file is streamed by a single task. The read fails if a record does not match its
     digests or a file has not as many records as the manifest says.
     """
     folder = Files(spark, folder).qualified(folder)
