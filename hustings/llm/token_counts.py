@@ -1,26 +1,31 @@
-"""Count the tokens of a unigram tokenizer without producing them."""
+"""Count the tokens of a unigram tokenizer without producing them.
+
+An automaton lists the pieces that end at each character. Every segmentation has a boundary where
+none of them reaches across, so the *stretches* between such places are searched independently.
+"""
 
 from __future__ import annotations
 
 import functools
-import heapq
 import math
-import re
-from collections.abc import Iterator
-from operator import itemgetter
+from collections import deque
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hustings.llm.piece_automaton import PieceAutomaton
 from hustings.llm.words import bound_batches, text_slices
 
-REMEMBERED_WORDS = 1 << 20
+# These two bound the working memory and the array steps taken. Neither changes any count.
+WINDOW_CHARACTERS = 1 << 18
+SHORT_STRETCH = 96
 
-# SentencePiece's sign for a space, and how far below every piece it scores an unknown character.
-_SPACE = "\u2581"
+# How far below every piece SentencePiece scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -29,15 +34,15 @@ def count_tokens(documents: DataFrame, model: bytes) -> DataFrame:
 
     The model's pieces and scores are read as a unigram vocabulary, whatever it was trained as,
     and no start or end token is added. Null and empty texts have no tokens. Repeated rows and
-    null ids each keep their row, and other columns are ignored. Nothing is shuffled.
+    null ids each keep their row, and other columns are ignored. Nothing is shuffled, and tasks
+    receive about 500 bytes of tables per piece of the vocabulary.
     """
+    counter = UnigramCounter(model)
 
     @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = UnigramCounter(model)
-        for batch in batches:
-            texts = (text.decode(errors="replace") for part in text_slices(batch) for text in part)
-            yield pa.array(map(counter.count, texts), pa.int64())
+    def count(texts: pa.Array) -> pa.Array:
+        parts = ([text.decode(errors="replace") for text in part] for part in text_slices(texts))
+        return pa.array([n for part in parts for n in counter.count(part)], pa.int64())
 
     bound_batches(documents.sparkSession)
     return documents.select("doc_id", count("text").alias("n_tokens"))
@@ -52,7 +57,7 @@ class UnigramCounter:
     """
 
     def __init__(self, model: bytes) -> None:
-        tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._tokenizer = tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(tokenizer.get_piece_size())
         special = (
             tokenizer.is_control,
@@ -65,55 +70,100 @@ class UnigramCounter:
             for piece in ids
             if not any(test(piece) for test in special)
         }
-        self._normalize = tokenizer.normalize
         self._spells_bytes = any(map(tokenizer.is_byte, ids))
-        self._unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+        self._unknown_score = np.float64(min(scores.values()) - _UNKNOWN_PENALTY)
         self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
         self._pairs = {piece[at : at + 2] for piece in scores for at in range(len(piece) - 1)}
-        self._pieces = ahocorasick.Automaton()
-        for piece, score in scores.items():
-            self._pieces.add_word(piece, (len(piece), score, 1))
-        self._pieces.make_automaton()
-        # If no piece reaches into the next word, every path passes the start of each word.
-        self._by_word = _SPACE in scores and not any(_SPACE in p.lstrip(_SPACE) for p in scores)
-        self._words = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+").findall
-        self._count_word = functools.lru_cache(REMEMBERED_WORDS)(self._count_new_word)
-
-    def count(self, text: str) -> int:
-        """The number of pieces in the best segmentation of ``text``."""
-        normalized = self._normalize(text)
-        if self._by_word:
-            return sum(map(self._count_word, self._words(normalized)))
-        return self._best_count(normalized)
-
-    def _count_new_word(self, word: str) -> int:
-        """A final mark that no piece joins to the word is a token, and the rest may be known."""
-        marked = word[-2:-1].isalpha() and not word[-1].isalpha()
-        if marked and word[-1] in self._alphabet and word[-2:] not in self._pairs:
-            return self._count_word(word[:-1]) + 1
-        return self._best_count(word)
-
-    def _best_count(self, text: str) -> int:
-        # The automaton reports matches by their end, and the longest first.
-        matches = self._pieces.iter(text)
-        if not self._alphabet.issuperset(text):
-            matches = heapq.merge(matches, self._unknown_characters(text), key=itemgetter(0))
-        # Paths are filed under their last character, and the empty one under -1.
-        scores = [-math.inf] * len(text) + [0.0]
-        counts = [0] * len(scores)
-        last_unknown = None
-        for last, (length, score, tokens) in matches:
-            score += scores[last - length]
-            if score > scores[last]:
-                if not tokens:
-                    tokens, last_unknown = int(last_unknown != last - 1), last
-                scores[last] = score
-                counts[last] = counts[last - length] + tokens
-        return counts[len(text) - 1]
-
-    def _unknown_characters(self, text: str) -> Iterator[tuple[int, tuple[int, float, int]]]:
-        """Each is a token per byte, or else has no count of its own: a whole run is one token."""
-        for at, character in enumerate(text):
-            if character not in self._alphabet:
-                tokens = len(character.encode()) if self._spells_bytes else 0
-                yield at, (1, self._unknown_score, tokens)
+        self._pieces = PieceAutomaton(scores)
+        ending = np.isfinite(self._pieces.scores)
+        self._known = ending[0].copy()
+        self._reach = (ending * np.arange(len(ending), dtype=np.int16)[:, None]).max(axis=0)
+
+    def count(self, texts: Sequence[str]) -> list[int]:
+        """The number of pieces in the best segmentation of each text."""
+        normalized = [self._tokenizer.normalize(text) for text in texts]
+        bounds = np.cumsum([0, *map(len, normalized)])
+        tokens_before = np.zeros(len(bounds), np.int64)
+        for start, window in self._windows("".join(normalized)):
+            starts, counts = self._count_stretches(window, bounds - start)
+            tokens_before += np.append(0, counts.cumsum())[np.searchsorted(starts, bounds - start)]
+        return np.diff(tokens_before).tolist()
+
+    def _windows(self, text: str) -> Iterator[tuple[int, str]]:
+        """``text`` in parts with their starts, cut between characters that no token joins."""
+
+        def joined(pair: str) -> bool:
+            return pair in self._pairs or not self._spells_bytes and self._alphabet.isdisjoint(pair)
+
+        start = 0
+        while start < len(text):
+            end = start + WINDOW_CHARACTERS
+            while end < len(text) and joined(text[end - 1 : end + 1]):
+                end += 1
+            yield start, text[start:end]
+            start = end
+
+    def _count_stretches(self, window: str, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the token count of each stretch; none goes across any of ``bounds``."""
+        content = np.frombuffer(window.encode(), np.uint8)
+        last_bytes = np.flatnonzero(np.append(content[1:] & 0xC0 != 0x80, True))
+        states = self._pieces.states(content).take(last_bytes)
+        # The tokens of a character on its own. An unknown one is a token per byte, or else has no
+        # count of its own: a whole run of them is one token.
+        alone = self._known.take(states).astype(np.int8)
+        if self._spells_bytes and not alone.all():
+            np.copyto(alone, np.diff(last_bytes, prepend=-1), where=alone == 0)
+        places = np.arange(len(window), dtype=np.int32)
+        opens = np.minimum.accumulate((places - self._reach.take(states))[::-1])[::-1] == places
+        opens[1:] &= alone[1:] + alone[:-1] > 0
+        opens[bounds[(bounds >= 0) & (bounds < len(window))]] = True
+        starts = np.flatnonzero(opens)
+        sizes = np.diff(starts, append=len(window))
+        counts = np.empty(len(starts), np.int64)
+        short = np.flatnonzero(sizes <= SHORT_STRETCH)
+        short = short[np.argsort(-sizes[short].astype(np.int16), kind="stable")]
+        counts[short] = self._search_side_by_side(states, alone, starts[short], sizes[short])
+        for long in np.flatnonzero(sizes > SHORT_STRETCH):
+            span = slice(starts[long], starts[long] + sizes[long])
+            counts[long] = self._search(states[span].tolist(), alone[span].tolist())
+        return starts, counts
+
+    def _search(self, states: Sequence[int], alone: Sequence[int]) -> int:
+        """The count of one stretch. ``paths[n]`` is the best that ends ``n`` characters back."""
+
+        @functools.cache
+        def matches(state: int) -> list[tuple[int, float]]:
+            scores = self._pieces.scores[:, state].tolist()
+            scores[0] = max(scores[0], float(self._unknown_score))
+            return [(back, score) for back, score in enumerate(scores) if score > -math.inf]
+
+        paths, in_run = deque([(0.0, 0)], len(self._pieces.scores)), False
+        for at, (state, own) in enumerate(zip(states, alone)):
+            best, back = max([(paths[n][0] + score, n) for n, score in matches(state) if n <= at])
+            paths.appendleft((best, paths[back][1] + (1 if back else own or not in_run)))
+            in_run = not (back or own)
+        return paths[0][1]
+
+    def _search_side_by_side(
+        self, states: np.ndarray, alone: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """``_search`` for many stretches, longest first, with a character of each per step."""
+        counts, in_run = np.zeros(len(starts), np.int16), np.zeros(len(starts), bool)
+        paths = deque([(np.zeros(len(starts)), counts.copy())], len(self._pieces.scores))
+        for step, live in enumerate(np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))):
+            at = starts[:live] + step
+            here, own = states.take(at).astype(np.intp), alone.take(at)
+            best, before = np.full(live, -np.inf), np.zeros(live, np.int16)
+            for scores, (score, count) in islice(zip(self._pieces.scores, paths), 1, None):
+                longer = score[:live] + scores.take(here)
+                before += (longer >= best) * (count[:live] - before)
+                np.maximum(best, longer, out=best)
+            score, count = paths[0]
+            last = np.maximum(self._pieces.scores[0].take(here), self._unknown_score)
+            single = score[:live] + last
+            wins = single > best
+            added = np.maximum(own, ~in_run[:live])
+            counts[:live] = np.where(wins, count[:live] + added, before + 1)
+            paths.appendleft((np.maximum(best, single), counts[:live].copy()))
+            in_run = wins & (own == 0)
+        return counts

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import functools
 import struct
+from unittest import mock
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import models
 
+from hustings.llm.piece_automaton import PieceAutomaton
 from hustings.llm.queries import COUNTING_VOCABULARY, read_table, token_counts
 from hustings.llm.token_counts import UnigramCounter, count_tokens
 from tests.llm.corpus import documents, prose, vocabulary, with_clashing_columns
@@ -43,17 +46,31 @@ def library_count():
 @settings(deadline=None, max_examples=300)
 @given(
     st.dictionaries(st.text("ab?▁", min_size=1, max_size=4), st.integers(-4, -1), min_size=1),
-    st.text("aab ?é", max_size=30),
+    st.lists(st.text("aab ?é", max_size=30), min_size=1, max_size=4),
 )
-def test_ties_and_unknown_characters_go_as_in_sentencepiece(scores, text):
+def test_ties_and_unknown_characters_go_as_in_sentencepiece(scores, texts):
     model = unigram_file(scores)
-    expected = SentencePieceProcessor(model_proto=model).encode(text)
-    assert UnigramCounter(model).count(text) == len(expected)
+    expected = [len(SentencePieceProcessor(model_proto=model).encode(text)) for text in texts]
+    counter = UnigramCounter(model)
+    assert counter.count(texts) == expected
+    with mock.patch.multiple("hustings.llm.token_counts", WINDOW_CHARACTERS=11, SHORT_STRETCH=1):
+        assert counter.count(texts) == expected
+
+
+def test_the_automaton_finds_every_piece_at_every_place():
+    scores = {"a": -1, "ka": -2, "aka": -3, "a k": -4, "ki ko": -5, "на": -6, "ан": -7, "\x16": -8}
+    text = prose(1, 300) + prose(2, 300, "cc")
+    automaton = PieceAutomaton(scores)
+    states = automaton.states(np.frombuffer(text.encode(), np.uint8))
+    for end in range(1, len(text) + 1):
+        found = automaton.scores[:, states[len(text[:end].encode()) - 1]]
+        expected = {len(p): score for p, score in scores.items() if text[:end].endswith(p)}
+        assert {n + 1: found[n] for n in np.flatnonzero(np.isfinite(found))} == expected
 
 
 def test_the_longest_last_piece_wins_a_tie():
     scores = {"▁": -1, "a": -1, "bc": -2, "▁ab": -3, "c": -1}
-    assert UnigramCounter(unigram_file(scores)).count("abc") == len(["▁", "a", "bc"])
+    assert UnigramCounter(unigram_file(scores)).count(["abc"]) == [len(["▁", "a", "bc"])]
 
 
 def test_sample_counts_equal_the_library(spark, sample_dirs):
