@@ -22,7 +22,12 @@ _ENTRY_BYTES = 128
 # Latin, Greek and Cyrillic letters. No normal form merges one of them with its neighbour.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 _PLAIN_SPACES = bytes.maketrans(b"\t\n\r", b"   ")
-_PROBE = "It's 12.5 km, or  so...\tSaid\r\nthe Café's owner (twice), e.g. here.".encode()
+_MARKS = ".,;:!?)\"#$%&*+=@^~"
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+_PROBE = (
+    "It's 12.5 km, or  so...\tSaid\r\nthe Café's owner (twice), e.g. here."
+    + "".join(f" so{mark} café{mark}{mark}" for mark in _MARKS)
+).encode()
 
 
 def token_pieces(
@@ -35,7 +40,7 @@ def token_pieces(
     adds no special tokens and neither pads nor truncates.
 
     ``by_word`` tokenises each distinct word once per task, which is several times faster. It is
-    for tokenizers that drop white space and part letters from a following comma or full stop,
+    for tokenizers that drop white space and part letters from a following punctuation mark,
     and one that plainly does not is refused.
 
     A null text is empty and so has one token. Repeated rows and null ids each get their pieces,
@@ -111,7 +116,7 @@ class _Encoder:
 
     def _learn(self, word: bytes) -> bytes:
         """A word of plain letters goes straight to the model, past the costlier steps before it."""
-        text = word.decode(errors="replace")
+        text = word.removeprefix(b" ").decode(errors="replace")
         if self._letters.issuperset(text):
             ids = [token.id for token in self._split_word(text.translate(self._spellings))]
         else:
@@ -133,19 +138,21 @@ class _Encoder:
 
 
 def _independent_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut at ASCII white space and between an ASCII letter and a comma or full stop.
+    """Texts cut before ASCII white space, and between a Latin-1 letter and a punctuation mark.
 
-    Also gives the number of parts before each text, and that of all parts.
+    A part keeps the space before it, so no byte has to move. Also gives the number of parts before
+    each text, and that of all parts.
     """
     joined = b" ".join([b"", *texts, b""]).translate(_PLAIN_SPACES)
     content = np.frombuffer(joined, np.uint8)
-    this, before = content[1:], content[:-1]
-    after_letter = (before | 0x20) - ord("a") < 26
-    parted = after_letter & ((this == ord(".")) | (this == ord(",")))
-    starts = np.flatnonzero((this != ord(" ")) & (before == ord(" ")) | parted)
-    ends = np.flatnonzero((this == ord(" ")) & (before != ord(" ")) | parted)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined.translate(None, b" "))]
+    marks = np.flatnonzero(np.frombuffer(joined.translate(_IS_MARK), bool))
+    before = content[marks - 1] | 0x20
+    # All characters that start with the byte C3 are letters, but for the times and division signs.
+    accented = (content[marks - 2] == 0xC3) & (before != 0xB7)
+    opens = content == ord(" ")
+    opens[marks] = (before - ord("a") < 26) | accented
+    offsets = np.flatnonzero(opens)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
     text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
-    return words, np.searchsorted(starts, text_starts)
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+    return words, np.searchsorted(offsets, text_starts)

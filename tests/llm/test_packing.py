@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import string
 from zlib import crc32
 
 import numpy as np
@@ -69,6 +70,8 @@ def test_odd_texts_give_the_tokenizers_own_ids(spark, name, by_word):
     parts += ["<|endoftext|>", "'ll", "the"]
     texts = [None, "", " ", "<|ENDOFTEXT|>", prose(1, 20_000), "ab" * 9_000]
     texts += ["".join(rng.choices(parts, k=40)) for _ in range(300)]
+    marked = [*"asÀéÿ×÷9 \u0338" * 3, *string.punctuation, "<|endoftext|>"]
+    texts += ["".join(rng.choices(marked, k=60)) for _ in range(300)]
     letters = [*map(chr, range(0x600)), *" " * 300]
     texts += ["".join(rng.choices(letters, k=200)) for _ in range(300)]
     table = with_clashing_columns(documents(spark, enumerate(texts)))
