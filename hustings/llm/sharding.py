@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm.placement import broadcast_if_small, unit_hash
-from hustings.operators.relational import shuffle_partitions, union_branches
+from hustings.operators.relational import number_rows, shuffle_partitions, union_branches
 from hustings.sources.scratch import Scratch, materialize
 
 STRETCHES_PER_TASK = 16
@@ -23,33 +23,15 @@ STRETCHES_PER_TASK = 16
 def plan_shards(
     documents: DataFrame, shards: int, stratum: str = "source", seed: int = 0
 ) -> DataFrame:
-    """The ``shard`` of each ``doc_id``, its ``slot`` there from 0, and its seeded ``draw``.
+    """Per row: ``doc_id``, its ``shard``, its ``slot`` there from 0, and its seeded ``draw``.
 
-    Shards differ by at most one document, and the plan depends only on the ids, strata and seed.
-    Only those two columns are read, and the stratum is returned as a hash, ``stratum_key``. A null
-    stratum is a stratum and a null id is an id. Rows equal in both are one document.
+    Shards differ by at most one row, and the plan depends only on the ids, strata and seed. Only
+    those two columns are read, and the stratum is returned as a hash, ``stratum_key``. A null
+    stratum is a stratum and a null id is an id. Rows equal in both each get a slot, and a ``copy``
+    number that tells them apart; it is null for all other rows.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
-    drawn = documents.select(
-        "doc_id",
-        F.struct(documents[stratum].alias("name")).alias("stratum"),
-        _draw(documents, stratum, seed).alias("draw"),
-    )
-    with Scratch(documents.sparkSession, "interleaving") as scratch:
-        ranked = _rank(scratch.keep(drawn.distinct()), ["stratum"], "draw", ["doc_id"])
-        # A phase per stratum keeps the many small strata from all meeting in the middle.
-        fraction = (F.col("rank") + unit_hash(F.lit(seed), "stratum")) / F.col("total")
-        spread = ranked.select("doc_id", "stratum", "draw", fraction.alias("fraction"))
-        ordered = _rank(scratch.keep(spread), [], "fraction", ["stratum", "doc_id"])
-        plan = ordered.selectExpr(
-            "doc_id",
-            "xxhash64(stratum.name) AS stratum_key",
-            "draw",
-            f"CAST(rank * {shards} DIV total AS INT) AS shard",
-            f"rank - (shard * total + {shards - 1}) DIV {shards} AS slot",
-        )
-        return materialize(plan, "shard-plan")
+    narrow = documents.select("doc_id", documents[stratum].alias("stratum"))
+    return _plan(_drawn(narrow, "stratum", seed), shards, seed)
 
 
 def write_shards(
@@ -59,30 +41,26 @@ def write_shards(
 
     Shard N is the Parquet folder ``shard=N``. Its files, in the order of their names, hold its
     rows in the order of their ``slot``. Input columns of these two names are replaced. All rows
-    are kept, whatever their text; those that are one document share its slot.
+    are kept, whatever their text, and each has a slot of its own, even if it is repeated.
 
     Rows are sent straight to their file, where they meet their row of the plan. So they are
     shuffled once, unless there are too many strata for their routes to be broadcast.
     """
     spark = documents.sparkSession
-    plan = plan_shards(documents, shards, stratum, seed)
+    drawn = _drawn(documents, stratum, seed)
+    plan = _plan(drawn, shards, seed)
     per_shard = math.ceil(shuffle_partitions(spark) / shards)
     files, slots = shards * per_shard, max(math.ceil(plan.count() / shards), 1)
     file = f"int(shard * {per_shard} + slot * {per_shard} DIV {slots})"
     plan = plan.withColumn("file", F.expr(file))
-    rows = documents.select(
-        F.struct("*").dropFields("shard", "slot").alias("row"),
-        "doc_id",
-        F.xxhash64(documents[stratum]).alias("stratum_key"),
-        _draw(documents, stratum, seed).alias("draw"),
-    )
+    rows = drawn.withColumn("stratum_key", F.xxhash64("stratum.name")).drop("stratum")
     routed = (
         rows.withColumn("cell", F.floor(F.col("draw") * files))
         .join(_routes(plan, files), ["stratum_key", "cell"])
         .where("draw BETWEEN lowest AND highest")
         .drop("cell", "lowest", "highest")
     )
-    document = Window.partitionBy("file", "draw", "stratum_key", "doc_id")
+    document = Window.partitionBy("file", "draw", "stratum_key", "doc_id", "copy")
     placed = (
         union_branches(routed, plan)
         .repartitionById(files, F.col("file"))
@@ -104,8 +82,54 @@ def _routes(plan: DataFrame, cells: int) -> DataFrame:
     return broadcast_if_small(materialize(ranges.selectExpr("*", touched), "routes"))
 
 
-def _draw(documents: DataFrame, stratum: str, seed: int) -> Column:
-    return unit_hash(F.lit(seed), documents["doc_id"], documents[stratum])
+def _drawn(documents: DataFrame, stratum: str, seed: int) -> DataFrame:
+    """Each ``row`` with the ``doc_id``, ``stratum`` and ``copy`` that name it, and its ``draw``."""
+    rows = documents.select(
+        F.struct("*").dropFields("shard", "slot").alias("row"),
+        "doc_id",
+        F.struct(documents[stratum].alias("name")).alias("stratum"),
+    )
+    draw = unit_hash(F.lit(seed), "doc_id", "stratum.name", "copy")
+    return _with_copy(rows).withColumn("draw", draw)
+
+
+def _with_copy(rows: DataFrame) -> DataFrame:
+    """Number the rows that share their id and stratum, in an order that their content decides.
+
+    Only those rows are moved. A stored serial number lets equal ones spread over many tasks.
+    """
+    rows = rows.withColumn("name", F.xxhash64("doc_id", "stratum"))
+    shared = materialize(rows.groupBy("name").count().where("count > 1").select("name"), "repeats")
+    if shared.isEmpty():
+        return rows.withColumn("copy", F.lit(None).cast("long")).drop("name")
+    shared = broadcast_if_small(shared)
+    copies = rows.join(shared, "name", "left_semi").withColumns(
+        {"content": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}
+    )
+    order = ["name", "content", "serial"]
+    with Scratch(rows.sparkSession, "copies") as scratch:
+        numbered = number_rows(scratch.keep(copies), order, "copy")
+    return union_branches(rows.join(shared, "name", "left_anti"), numbered).drop(*order)
+
+
+def _plan(drawn: DataFrame, shards: int, seed: int) -> DataFrame:
+    if shards < 1:
+        raise ValueError("there must be at least one shard")
+    ties = ["doc_id", "copy"]
+    with Scratch(drawn.sparkSession, "interleaving") as scratch:
+        ranked = _rank(scratch.keep(drawn.drop("row")), ["stratum"], "draw", ties)
+        # A phase per stratum keeps the many small strata from all meeting in the middle.
+        fraction = (F.col("rank") + unit_hash(F.lit(seed), "stratum")) / F.col("total")
+        spread = ranked.select(*ties, "stratum", "draw", fraction.alias("fraction"))
+        ordered = _rank(scratch.keep(spread), [], "fraction", ["stratum", *ties])
+        plan = ordered.selectExpr(
+            *ties,
+            "xxhash64(stratum.name) AS stratum_key",
+            "draw",
+            f"CAST(rank * {shards} DIV total AS INT) AS shard",
+            f"rank - (shard * total + {shards - 1}) DIV {shards} AS slot",
+        )
+        return materialize(plan, "shard-plan")
 
 
 def _rank(rows: DataFrame, groups: Sequence[str], key: str, ties: Sequence[str]) -> DataFrame:

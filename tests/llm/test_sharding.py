@@ -38,6 +38,15 @@ def test_the_plan_follows_the_seed_and_not_the_partitioning(spark):
     assert plan == sorted(plan_shards(mixed_sources(other).repartition(5), 7).collect())
 
 
+def test_rows_with_one_id_spread_over_all_shards(spark):
+    table = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'one' AS source")
+    plan = plan_shards(table, 6).toPandas()
+    assert len(plan) == 3000
+    for _, shard in plan.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(500))
+        assert 120 < shard["doc_id"].isna().sum() < 215
+
+
 def test_files_hold_all_rows_in_slot_order(spark, tmp_path, without_broadcasts):
     rows = [(n, prose(n, 3), None, "ab"[n % 2]) for n in range(60)]
     rows += [rows[0], (None, None), (61, ""), (62, prose(0, 50_000))]
@@ -46,10 +55,10 @@ def test_files_hold_all_rows_in_slot_order(spark, tmp_path, without_broadcasts):
     passed = [f"`{name}`" for name in table.drop("shard", "slot").columns]
     assert written.select(passed).exceptAll(table.select(passed)).isEmpty()
     assert written.count() == len(rows)
-    for shard, size in enumerate([32, 31]):
+    for shard, size in enumerate([32, 32]):
         files = sorted(Path(tmp_path, "shards", f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
-        assert len(files) > 1 and slots == sorted(slots) and set(slots) == set(range(size))
+        assert len(files) > 1 and slots == list(range(size))
     assert write_shards(table.limit(0), str(tmp_path / "none"), 2).isEmpty()
 
 
