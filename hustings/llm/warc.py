@@ -129,7 +129,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(held, schema)
 
     manifest = read_manifest(spark, folder)
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, _RECORD_COLUMNS)
+    by_file = manifest.repartitionByRange(max(manifest.count(), 1), "file")
+    return by_file.mapInArrow(read, _RECORD_COLUMNS)
 
 
 def index_records(records: DataFrame) -> DataFrame:

@@ -73,6 +73,12 @@ def test_files_are_sorted_rolled_and_the_same_on_every_run(spark, tmp_path, with
     assert restored.count() == pages.select("html").distinct().count()
 
 
+def test_files_are_dealt_evenly_to_the_tasks_that_read_them(spark, tmp_path):
+    files = write_archives(many_pages(spark), str(tmp_path), CAPTURED).count()
+    tasks = read_archives(spark, str(tmp_path)).selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == files > 4
+
+
 def test_an_interrupted_write_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
