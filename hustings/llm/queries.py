@@ -14,12 +14,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hustings.llm.bpe import decode_ids, encode_texts
+from hustings.llm.bpe_vocabulary import read_vocabulary
 from hustings.llm.decontamination import find_contamination
 from hustings.llm.language_id import LanguageModel, identify_languages, train_language_model
+from hustings.llm.lexical_search import Bm25, search
 from hustings.llm.licence_templates import LICENCE_NAMES
 from hustings.llm.licences import scan_licences
 from hustings.llm.near_duplicates import duplicate_classes
 from hustings.llm.packing import pack_pieces
+from hustings.llm.resampling import resample
 from hustings.llm.sharding import write_shards
 from hustings.llm.token_counts import count_tokens
 from hustings.llm.token_pieces import token_pieces
@@ -33,6 +37,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 TRAINING_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 # Pages do not say when they were fetched, and a WARC record must have a date.
 UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 URL_RULES = (
@@ -231,5 +236,55 @@ def packed_sequences(
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark, and its rank if it is in the quarter drawn."""
+    documents, target = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return resample(documents, target, percent=25, min_words=20, seed=7)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their text."""
+    vocabulary = read_vocabulary(_vocabulary(BYTE_VOCABULARY, tokenizer_dir))
+    encoded = encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return decode_ids(encoded, vocabulary).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    documents, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search(documents, items, k=50, scoring=Bm25(k1_tenths=20, b_percent=50))
+
+
+BEST_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT id, is_item, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+          UNION ALL SELECT item_id, true, text FROM benchmark)
+), counted AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS length,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+), valued AS (
+    SELECT doc_id, term, 50 + 50 * length * n // total AS norm,
+           floor(1000 * ln((2 * n + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 20 * norm)) AS value
+    FROM (SELECT *, count(DISTINCT doc_id) OVER () AS n, sum(tf) OVER () AS total FROM counted)
+), scored AS (
+    SELECT id AS item_id, doc_id, sum(value)::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN valued USING (term)
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 50
+"""
+
+
 def _vocabulary(name: str, tokenizer_dir: str | None) -> bytes:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name).read_bytes()

@@ -17,7 +17,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = (
     "fingerprint key draw shard slot score rank range start length document scan found earlier "
-    "node size count kept class_id all words total host path rule verdict content payload tile"
+    "node size count kept class_id all words total host path rule verdict content payload tile "
+    "weight n_words n_features keys position row digit block offset bag norm members term n_tokens"
 ).split()
 
 _SYLLABLES = {
