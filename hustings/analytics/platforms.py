@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from hustings.analytics.funders import busiest_funder, funder_spellings
 from hustings.config import ReportRules
 from hustings.functions.dates import inclusive_days
-from hustings.functions.ranges import prorate, to_base_currency
+from hustings.functions.ranges import prorate, sum_or_zero, to_base_currency
 from hustings.functions.text import name_key
-from hustings.operators.delivery import after_cutoff, expand_days, within_calendar
+from hustings.operators.delivery import after_cutoff, expand_days
 from hustings.operators.funders import attach_affiliations, resolve_affiliations
 from hustings.operators.rates import attach_fx
 from hustings.operators.relational import lookup
 from hustings.schemas import LABELS
+from hustings.sources.other_archives import LAYOUTS
 
 TRACKED_PLATFORM = "archive"
 
@@ -43,30 +44,24 @@ def merge_other_archives(
     labels: DataFrame,
     rules: ReportRules,
 ) -> DataFrame:
-    """Spend and impressions per day, funder and platform, the tracked archive included.
+    """Per day and funder: its labels, its spend in pounds on each platform, and their total.
 
-    Each of the other platforms' current ``records`` is spread evenly over its days up to its
-    download, and converted at the last known rate.
+    Each of the other platforms' current ``records`` is spread evenly over its days. No threshold
+    applies to them, but as in the ``facts``, a foreign-currency day without a rate is left out.
     """
-    windows = records.withColumns(
-        {"delivery_start": F.col("first_day"), "delivery_end": F.least("last_day", "downloaded_on")}
-    ).withColumn("days_running", inclusive_days("delivery_start", "delivery_end"))
-    spans = after_cutoff(within_calendar(windows, F.lit(rules.as_of)), rules.cutoff)
-    funders = attach_affiliations(match_advertisers(records, ads), resolve_affiliations(labels))
-    spans = lookup(spans, funders, "advertiser")
-    days = attach_fx(expand_days(spans), rates, rules.base_currency, carry_forward=True)
-
-    funder_day = ("delivery_day", "funding_entity", *LABELS)
-    spend = to_base_currency(F.col("spend"), F.col("gbp_value"))
-    elsewhere = days.select(
-        *funder_day,
-        "platform",
-        prorate(spend, F.col("days_running")).alias("spend_gbp"),
-        prorate(F.col("impressions"), F.col("days_running")).alias("impressions"),
-    )
-    tracked = facts.select(*funder_day, F.lit(TRACKED_PLATFORM), "spend_gbp_mid", "impressions_mid")
-    return (
-        elsewhere.union(tracked)
-        .groupBy(*funder_day, "platform")
-        .agg(*(F.sum(name).alias(name) for name in ("spend_gbp", "impressions")))
+    spans = records.withColumn("days_running", inclusive_days("first_day", "last_day"))
+    spans = lookup(after_cutoff(spans, rules.cutoff), match_advertisers(records, ads), "advertiser")
+    days = attach_fx(expand_days(spans), rates, rules.base_currency)
+    spend = prorate(to_base_currency(F.col("spend"), F.col("gbp_value")), F.col("days_running"))
+    funder_day = ("delivery_day", "funding_entity")
+    elsewhere = days.select(*funder_day, "platform", spend.alias("spend"))
+    tracked = facts.select(*funder_day, F.lit(TRACKED_PLATFORM), "spend_gbp_mid")
+    amounts = {
+        f"{name}_spend": sum_or_zero(F.when(F.col("platform") == name, F.col("spend")))
+        for name in (TRACKED_PLATFORM, *LAYOUTS)
+    }
+    sums = (amount.alias(name) for name, amount in amounts.items())
+    totals = elsewhere.union(tracked).groupBy(*funder_day).agg(*sums)
+    return attach_affiliations(totals, resolve_affiliations(labels)).selectExpr(
+        *funder_day, *LABELS, *amounts, f"{' + '.join(amounts)} AS total_spend"
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hustings.analytics import platforms
 from hustings.config import ReportRules
@@ -19,9 +18,8 @@ def load_platform_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_other_archives(
     spark: SparkSession, data_dir: str, rules: ReportRules = RULES
 ) -> DataFrame:
-    """Spend and impressions per day, funder and platform, the tracked archive included."""
+    """Each funder's daily spend in the tracked archive and on each other platform."""
     inputs = Inputs(spark, data_dir)
-    known = inputs.downloads.where(F.col("downloaded_on") <= rules.as_of)
-    records = load_downloads(new_warehouse(spark), known)
+    records = load_downloads(new_warehouse(spark), inputs.downloads)
     facts = inputs.facts(rules)
     return platforms.merge_other_archives(facts, records, *inputs.report_inputs(), rules)

@@ -12,7 +12,7 @@ WITH split AS (
             try_strptime(regexp_extract(f[5], '^\d\d/\d\d/\d{4}$'), '%d/%m/%Y')
         ) AS DATE) AS first_day,
         CAST(try_strptime(regexp_extract(f[6], '^\d\d/\d\d/\d{4}$'), '%d/%m/%Y') AS DATE) AS stated,
-        CASE WHEN weekly THEN first_day + 6
+        CASE WHEN weekly THEN least(first_day + 6, downloaded_on)
             WHEN f[6] IS NULL OR stated > downloaded_on THEN downloaded_on
             ELSE stated END AS last_day,
         IF(weekly, f[2], f[7]) AS advertiser, IF(weekly, f[4], f[2]) AS currency,

@@ -45,7 +45,7 @@ LAYOUTS = {
 def parse_downloads(lines: DataFrame) -> DataFrame:
     """Each line after its download's header as a typed record, or with the ``reason`` it is none.
 
-    Totals so far end on the day of their download at the latest. Unreadable impressions are null.
+    A record ends on the day of its download at the latest. Unreadable impressions are null.
     """
     download = ("platform", "downloaded_on")
     headers = lines.groupBy(*download).agg(F.min("line_no").alias("line_no"))
@@ -73,7 +73,7 @@ def parse_downloads(lines: DataFrame) -> DataFrame:
         .withColumn("fields", evaluated_once(csv_fields(F.col("line"))))
         .withColumn("raw", evaluated_once(_by_platform(_named_fields)))
         .withColumns(typed)
-        .withColumn("last_day", F.coalesce(period_end, F.least("stated_end", "downloaded_on")))
+        .withColumn("last_day", F.least(F.coalesce(period_end, "stated_end"), "downloaded_on"))
         .select(*PLATFORM_RECORDS.columns, "line", reason.alias("reason"))
     )
 

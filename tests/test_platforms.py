@@ -6,6 +6,8 @@ from hustings import schemas
 from hustings.config import ReportRules
 from hustings.jobs.platforms import load_downloads
 from hustings.plans.platforms import merge_other_archives
+from hustings.plans.statements import statement
+from tests.comparison import assert_same_rows, run_sql
 from tests.rows import ad, day, frame, label, rate, tuples, write_tables
 
 
@@ -39,6 +41,15 @@ def test_later_downloads_restate_earlier_ones_in_any_order_and_faults_are_kept_o
     assert quarantined == sorted([*faults.items(), ("r1", "unknown_platform")])
 
 
+def test_a_week_ends_on_the_day_of_its_download_and_cannot_start_after_it(warehouse):
+    weeks = [f"a1,A,2019-09-{first_day},GBP,7" for first_day in ("02", "09", "12")]
+    lines = frame(warehouse.spark, schemas.PLATFORM_DOWNLOADS, download("search", "09-11", *weeks))
+    days = tuples(load_downloads(warehouse, lines), "first_day", "last_day")
+    assert days == [(day("09-02"), day("09-08")), (day("09-09"), day("09-11"))]
+    quarantined = tuples(warehouse.read(schemas.QUARANTINED_DOWNLOADS), "line", "reason")
+    assert quarantined == [(weeks[2], "ends_before_start")]
+
+
 def test_the_latest_download_is_spread_converted_and_matched_to_funders(spark, tmp_path):
     week = 'a1,"OAK TRUST, LTD",2019-09-02,GBP,'
     running = "40,1000,10/09/2019,,Stranger"
@@ -46,19 +57,35 @@ def test_the_latest_download_is_spread_converted_and_matched_to_funders(spark, t
         schemas.PLATFORM_DOWNLOADS: [
             *download("search", "09-04", week + "3"),
             *download("search", "09-11", week + "70", "a2,No week,soon,GBP,9"),
-            *download("search", "09-18", week + "999"),
             *download("video", "09-11", *[f"v1,USD,{running}"] * 2, f"v2,XTS,{running}"),
         ],
         schemas.ADS: [ad(1, "09-02", "09-02", funding_entity="Oak Trust", spend_upper=20_000)],
-        schemas.EXCHANGE_RATES: [rate("USD", "09-06", 2.0)],
+        schemas.EXCHANGE_RATES: [rate("USD", "09-10", 2.0)],
         schemas.FUNDER_AFFILIATIONS: [label("Oak Trust", "green")],
     }
     rules = ReportRules(as_of=day("09-12"), full_calendar=True)
     merged = merge_other_archives(spark, write_tables(tmp_path, tables), rules)
-    columns = ("platform", "delivery_day", "funding_entity", "affiliation_party", "spend_gbp")
-    assert tuples(merged, *columns) == [
-        ("archive", day("09-02"), "Oak Trust", "green", 20_000),
-        *(("search", day(f"09-0{n}"), "Oak Trust", "green", 10) for n in range(2, 9)),
-        ("video", day("09-10"), "Stranger", None, 10),
-        ("video", day("09-11"), "Stranger", None, 10),
+    oak = ("Oak Trust", "green", None)
+    assert tuples(merged) == [
+        (day("09-02"), *oak, 20_000, 10, 0, 20_010),
+        *((day(f"09-0{n}"), *oak, 0, 10, 0, 10) for n in range(3, 9)),
+        (day("09-10"), "Stranger", None, None, 0, 0, 10, 10),
     ]
+
+
+def test_matching_advertisers_neither_loses_nor_multiplies_spend(spark, awkward_dir):
+    sql = f"""
+        WITH days AS (
+            SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE rate_date
+            FROM ({statement("load_platform_downloads")})
+        ), amounts AS (
+            SELECT rate_date AS delivery_day,
+                spend / IF(currency = 'GBP', 1, gbp_value) / (last_day - first_day + 1) AS spend
+            FROM days LEFT JOIN exchange_rates USING (currency, rate_date)
+            WHERE currency = 'GBP' OR gbp_value > 0
+            UNION ALL SELECT delivery_day, spend_gbp_mid FROM ({statement("daily_facts")})
+        )
+        SELECT delivery_day, coalesce(sum(spend), 0) AS spend FROM amounts GROUP BY delivery_day
+    """
+    by_day = merge_other_archives(spark, awkward_dir).groupBy("delivery_day").sum("total_spend")
+    assert_same_rows(by_day.toDF("delivery_day", "spend"), run_sql(awkward_dir, sql))
