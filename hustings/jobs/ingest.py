@@ -4,12 +4,20 @@ What a sighting does depends on all earlier ones, yet responses land late and po
 order. So each response is parsed once, when it is first received, and kept. If something changes
 for a poll that was applied, the store goes back to a restore point from before that poll, and all
 polls since are applied again. The store therefore always equals one run over all that has landed.
+
+A poll is always applied with the settings that it was first received under, so applying it again
+removes no ad. A narrow ledger tells which responses are new, and the kept entries of a poll are
+opened only if that poll is applied again.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +45,12 @@ from hustings.operators.changes import (
     with_content_hashes,
 )
 from hustings.operators.relational import union_branches
-from hustings.operators.responses import incomplete_polls, select_scope, summarize_entries
+from hustings.operators.responses import (
+    incomplete_polls,
+    poll_ids,
+    select_own_scope,
+    summarize_entries,
+)
 from hustings.schemas import (
     AD_DEMOGRAPHICS,
     AD_KEYWORDS,
@@ -45,8 +58,10 @@ from hustings.schemas import (
     AD_STATE,
     ADS,
     POLL_LOG,
+    POLLS_PER_RANGE,
     QUARANTINED_RESPONSES,
     RECEIVED_ENTRIES,
+    RESPONSE_LEDGER,
     SIGHTING_LOG,
     Table,
 )
@@ -71,10 +86,35 @@ class _Arrivals:
     response_ids: DataFrame
     log: pa.Table
 
-    @property
+    @cached_property
     def polls(self) -> DataFrame:
         return self.response_ids.sparkSession.createDataFrame(self.log)
 
+    def ids(self, condition: Callable[[dict], object]) -> list[int]:
+        """The polls whose row in the log meets a condition, in order."""
+        return sorted(poll["id"] for poll in self.log.to_pylist() if condition(poll))
+
+    def tracked(self, entries: DataFrame) -> DataFrame:
+        """The sightings among ``entries`` that lie within the scope of their poll."""
+        sightings, scoped = sightings_of(entries), self.ids(lambda poll: poll["scope"])
+        return select_own_scope(sightings, self.polls) if scoped else sightings
+
+
+@dataclass(frozen=True)
+class _Run:
+    """The ``polls`` to apply, which are all in the log from ``first_poll`` on.
+
+    Attributes:
+        incomplete: Those that must not stop the ads that they missed.
+        undone: The ads that lost a change to the restore point. They get a new revision even if
+            no poll touches them this time.
+    """
+
+    polls: DataFrame
+    first_poll: int
+    incomplete: DataFrame | None
+    undone: DataFrame
+
 
 def ingest_batch(
     warehouse: Warehouse,
@@ -91,49 +131,57 @@ def ingest_batch(
     quarantine and the poll log are committed together.
 
     Args:
-        scope: Ignore the sightings outside it; by default all count.
+        scope: In the polls that are new, ignore the sightings outside it; by default all count.
         finished_only: Leave new polls without an end time for a later run.
-        guard_incomplete: Do not let a poll that was cut short mark unseen ads as stopped.
+        guard_incomplete: Do not let a new poll that was cut short mark unseen ads as stopped.
     """
-    arrivals = _find_arrivals(warehouse, pages, polls, finished_only)
-    logged = arrivals.log.to_pylist()
-    outdated = [poll["id"] for poll in logged if not poll["applied"]]
+    arrivals = _find_arrivals(warehouse, pages, polls, scope, finished_only, guard_incomplete)
+    outdated = arrivals.ids(lambda poll: not poll["applied"])
     if not outdated:
         return []
-    points = _restore_points(warehouse, before=min(outdated))
+    points = _restore_points(warehouse, before=outdated[0])
     commit, last_poll = list(points.items())[-1]
-    batch_ids = sorted(poll["id"] for poll in logged if last_poll is None or poll["id"] > last_poll)
-    log = arrivals.polls
-    polls = log.where(F.col("id").isin(batch_ids))
+    batch_ids = arrivals.ids(lambda poll: last_poll is None or poll["id"] > last_poll)
+    undone = changed_ads(warehouse, since=int(commit))
     with (
         Scratch(warehouse.spark, "ingest") as scratch,
         warehouse.rewound(_ORDER_DEPENDENT, int(commit)),
         warehouse.transaction() as changes,
     ):
-        changes.overwrite(POLL_LOG, log.withColumn("applied", F.lit(True)).coalesce(1))
+        changes.overwrite(POLL_LOG, arrivals.polls.withColumn("applied", F.lit(True)).coalesce(1))
         changes.set_mark(RESTORE_POINTS, points)
         changes.set_mark(_LAST_APPLIED, batch_ids[-1])
-        received = _receive(warehouse, changes, scratch, pages, arrivals, scope)
-        entries = received.where(F.col("batch_id").isin(batch_ids))
-        sightings = _tracked(entries, polls, scope)
+        entries = _receive(warehouse, changes, scratch, pages, arrivals)
+        received_before = arrivals.ids(lambda poll: poll["arrived"] < poll["responses"])
+        if again := sorted(set(batch_ids).intersection(received_before)):
+            entries = entries.unionByName(_kept_entries(warehouse, again))
+        sightings = arrivals.tracked(entries)
         changes.append(AD_KEYWORDS, new_keywords(warehouse.read(AD_KEYWORDS), sightings))
-        partial = incomplete_polls(summarize_entries(entries), polls) if guard_incomplete else None
-        _update_ads(warehouse, changes, scratch, sightings, polls, partial)
+        polls = arrivals.polls.where(F.col("id").isin(batch_ids))
+        incomplete = _incomplete(entries, polls, arrivals.ids(lambda poll: poll["guarded"]))
+        run = _Run(polls, batch_ids[0], incomplete, undone)
+        _update_ads(warehouse, changes, scratch, sightings, run)
     logger.info("applied polls %s", batch_ids)
     return batch_ids
 
 
 def log_sightings(warehouse: Warehouse, pages: DataFrame, polls: DataFrame) -> int:
     """Receive new responses and log their sightings, but apply none; return the next poll's id."""
-    arrivals = _find_arrivals(warehouse, pages, polls, finished_only=False)
+    arrivals = _find_arrivals(warehouse, pages, polls)
     with Scratch(warehouse.spark, "receive") as scratch, warehouse.transaction() as changes:
         changes.overwrite(POLL_LOG, arrivals.polls.coalesce(1))
-        _receive(warehouse, changes, scratch, pages, arrivals, scope=None)
+        _receive(warehouse, changes, scratch, pages, arrivals)
         next_id = latest_batch(polls).first()["next_batch_id"]
     logger.info("the next poll gets id %d", next_id)
     return next_id
 
 
+def changed_ads(warehouse: Warehouse, since: int) -> DataFrame:
+    """The ``id`` of each ad that polls have changed or restated after the commit ``since``."""
+    revised = read_state(warehouse, ADS).where(F.col("revision") > since).select("id")
+    return revised if since < warehouse.commit_number else revised.limit(0)
+
+
 def poll_summary(warehouse: Warehouse) -> DataFrame:
     """Per received poll: whether it is open or closed, and how many stored rows bear its id."""
     ads = read_state(warehouse, ADS)
@@ -154,17 +202,37 @@ def poll_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _find_arrivals(
-    warehouse: Warehouse, pages: DataFrame, polls: DataFrame, finished_only: bool
+    warehouse: Warehouse,
+    pages: DataFrame,
+    polls: DataFrame,
+    scope: Scope | None = None,
+    finished_only: bool = False,
+    guarded: bool = False,
 ) -> _Arrivals:
-    received = warehouse.read(RECEIVED_ENTRIES).where("coalesce(list_pos, 0) = 0")
     key = ["batch_id", "response_id"]
-    new = pages.select(key).distinct().join(received.select(key).distinct(), key, "left_anti")
-    log = record_batch(warehouse.read(POLL_LOG), polls, new)
+    new = pages.select(key).distinct()
+    if warehouse.folders(RESPONSE_LEDGER):
+        new = new.join(_ledger(warehouse, poll_ids(pages, "batch_id")), key, "left_anti")
+    log = record_batch(warehouse.read(POLL_LOG), polls, new, scope, guarded)
     if finished_only:
         log = log.where("end_time IS NOT NULL OR responses > arrived")
     return _Arrivals(new, log.toArrow())
 
 
+def _ledger(warehouse: Warehouse, batch_ids: Sequence[int]) -> DataFrame:
+    """The responses received for some polls, read from the partitions of these alone."""
+    ranges = {math.trunc(Fraction(batch_id, POLLS_PER_RANGE)) for batch_id in batch_ids}
+    wanted = F.col("poll_range").isin(ranges) & F.col("batch_id").isin(batch_ids)
+    return warehouse.scan(RESPONSE_LEDGER).where(wanted)
+
+
+def _kept_entries(warehouse: Warehouse, batch_ids: Sequence[int]) -> DataFrame:
+    """The entries that earlier runs received for some polls, read from those runs' files alone."""
+    receipts = _ledger(warehouse, batch_ids).select("receipt").distinct().collect()
+    in_runs = F.col("receipt").isin([row["receipt"] for row in receipts])
+    return warehouse.scan(RECEIVED_ENTRIES).where(in_runs & F.col("batch_id").isin(batch_ids))
+
+
 def _restore_points(warehouse: Warehouse, before: int) -> dict[str, int | None]:
     """By commit, oldest first: the last poll applied then, if it came ``before`` the given one."""
     now = {str(warehouse.commit_number): warehouse.mark(_LAST_APPLIED)}
@@ -179,38 +247,33 @@ def _receive(
     scratch: Scratch,
     pages: DataFrame,
     arrivals: _Arrivals,
-    scope: Scope | None,
 ) -> DataFrame:
-    """Parse and keep the new responses, log their sightings and faults, and return all entries."""
-    grown = [poll for poll in arrivals.log.to_pylist() if poll["arrived"]]
-    first_seen = [poll["id"] for poll in grown if poll["arrived"] == poll["responses"]]
+    """Parse and keep the new responses, log their sightings and faults; return their entries."""
+    first_seen = arrivals.ids(lambda poll: poll["arrived"] == poll["responses"])
     new = pages.where(F.col("batch_id").isin(first_seen))
-    if resumed := [poll["id"] for poll in grown if poll["arrived"] < poll["responses"]]:
+    if resumed := arrivals.ids(lambda poll: 0 < poll["arrived"] < poll["responses"]):
         in_resumed = F.col("batch_id").isin(resumed)
         late = scratch.keep(arrivals.response_ids.where(in_resumed).select("response_id"))
         new = new.unionByName(pages.where(in_resumed).join(late, "response_id", "left_semi"))
-    stamp = F.lit(warehouse.commit_number)
-    changes.append(RECEIVED_ENTRIES, triage_entries(new).withColumn("received_after", stamp))
-    entries = changes.read(RECEIVED_ENTRIES)
-    fresh = entries.where(F.col("received_after") == stamp)
+    receipt = F.lit(warehouse.commit_number + 1)
+    changes.append(RECEIVED_ENTRIES, triage_entries(new).withColumn("receipt", receipt))
+    fresh = changes.read(RECEIVED_ENTRIES).where(F.col("receipt") == receipt)
+    changes.append(RESPONSE_LEDGER, fresh.select(*RESPONSE_LEDGER.columns).distinct())
     changes.append(QUARANTINED_RESPONSES, faults_of(fresh))
-    sightings = distinct_sightings(_tracked(fresh, arrivals.polls, scope))
-    changes.append(SIGHTING_LOG, record_sightings(sightings))
-    return entries
+    changes.append(SIGHTING_LOG, record_sightings(distinct_sightings(arrivals.tracked(fresh))))
+    return fresh
 
 
-def _tracked(entries: DataFrame, polls: DataFrame, scope: Scope | None) -> DataFrame:
-    sightings = sightings_of(entries)
-    return select_scope(sightings, polls, scope) if scope else sightings
+def _incomplete(entries: DataFrame, polls: DataFrame, guarded: Sequence[int]) -> DataFrame | None:
+    """Those of the ``guarded`` polls that were cut short."""
+    if not guarded:
+        return None
+    summaries = summarize_entries(entries.where(F.col("batch_id").isin(guarded)))
+    return incomplete_polls(summaries, polls.where(F.col("id").isin(guarded)))
 
 
 def _update_ads(
-    warehouse: Warehouse,
-    changes: Transaction,
-    scratch: Scratch,
-    sightings: DataFrame,
-    polls: DataFrame,
-    incomplete: DataFrame | None,
+    warehouse: Warehouse, changes: Transaction, scratch: Scratch, sightings: DataFrame, run: _Run
 ) -> None:
     """Add a version of each ad that changed, with its audiences, and decide which are running."""
     sighted = sightings.select("id").distinct()
@@ -221,28 +284,22 @@ def _update_ads(
     )
     chosen = scratch.keep(last_changes(classify_changes(sightings, known)))
     chosen = as_new_version(warehouse, chosen)
-    update_state(
-        warehouse,
-        changes,
-        ADS,
-        affected=lambda ads: ads.where(may_be_running()).unionByName(
-            ads.join(sighted, "id", "left_semi")
-        ),
-        update=lambda ads: update_activity(
-            apply_changes(ads, chosen), record_sightings(sightings), polls, incomplete
-        ),
-    )
+    touched = ~F.col("uploaded") & (F.col("batch_id") >= run.first_poll)
+
+    def update(ads: DataFrame) -> DataFrame:
+        ads = apply_changes(ads, chosen)
+        ads = update_activity(ads, record_sightings(sightings), run.polls, run.incomplete)
+        flagged = ads.join(run.undone.withColumn("undone", F.lit(True)), "id", "left")
+        revision = F.when(touched | F.col("undone"), warehouse.commit_number + 1)
+        return flagged.withColumn("revision", F.coalesce(revision, "revision"))
+
+    state = read_state(warehouse, ADS)
+    named = state.join(sighted.union(run.undone), "id", "left_semi")
+    update_state(warehouse, changes, ADS, state.where(may_be_running()).unionByName(named), update)
     replacements = scratch.keep(with_content(chosen, sightings, "version"))
     in_state = dict.fromkeys(("active", "became_inactive", "uploaded"), F.lit(None))
     content = replacements.withColumns({"capture_date_time": F.col("captured_at"), **in_state})
     changes.append(ADS.content, content)
-    _replace_details(changes, AD_REGIONS, replacements, explode_regions(replacements))
-    _replace_details(changes, AD_DEMOGRAPHICS, replacements, explode_demographics(replacements))
-
-
-def _replace_details(changes: Transaction, table: Table, ads: DataFrame, fresh: DataFrame) -> None:
-    changes.rewrite(
-        table,
-        affected=lambda rows: rows_of_ads(rows, ads),
-        update=lambda rows: replace_rows_of_ads(rows, ads, fresh),
-    )
+    for table, explode in ((AD_REGIONS, explode_regions), (AD_DEMOGRAPHICS, explode_demographics)):
+        replace = partial(replace_rows_of_ads, ads=replacements, fresh=explode(replacements))
+        changes.rewrite(table, rows_of_ads(warehouse.read(table), replacements), replace)

@@ -2,6 +2,10 @@
 
 Rows are marked as uploaded in a commit of their own, after the one that publishes them. A stop
 in between leaves them waiting, and sending them again only replaces their published copies.
+
+A late response or end time can give a stored row the id of an earlier poll. What the store sends
+therefore replaces what it sent before by revision, not by poll, and any number of publications
+leave the same rows as a single one at the end.
 """
 
 from __future__ import annotations
@@ -14,17 +18,18 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.config import ReportRules
+from hustings.operators.changes import replace_rows_of_ads, rows_of_ads
 from hustings.operators.delivery import day_spine, delivery_bounds
 from hustings.operators.publishing import (
     drop_superseded_among,
+    due_revisions,
     mark_published,
-    merge_uploads,
+    merge_revisions,
     pending_rows,
     publishable_affiliations,
-    winning_uploads,
 )
 from hustings.operators.quality import duplicate_keys, require_values
-from hustings.operators.relational import lookup, union_branches
+from hustings.operators.relational import union_branches
 from hustings.sources.ad_state import read_state, update_state
 from hustings.sources.csv_files import ROWS_PER_FILE, read_typed_csv, write_chunked_csv
 from hustings.sources.scratch import Scratch
@@ -32,33 +37,21 @@ from hustings.sources.warehouse import Transaction, Warehouse
 
 
 class Detail(NamedTuple):
-    """One kind of detail row.
-
-    Attributes:
-        label: The column that names what a row is about.
-        replaced_if: When a ``sent`` row takes the place of an ``old`` published row of its ad.
-    """
+    """One kind of detail row, and the column that names what such a row is about."""
 
     stored: schemas.Table
     published: schemas.Table
     label: str
-    replaced_if: str
 
 
-_SAME_PLACE_OR_OLDER_LIST = "old.list_pos = sent.list_pos OR old.batch_id < sent.batch_id"
-
 DETAILS = {
-    "keyword": Detail(
-        schemas.AD_KEYWORDS, schemas.PUBLISHED_KEYWORDS, "keyword", "old.keyword = sent.keyword"
-    ),
-    "region": Detail(
-        schemas.AD_REGIONS, schemas.PUBLISHED_REGIONS, "region", _SAME_PLACE_OR_OLDER_LIST
-    ),
-    "demographic": Detail(
-        schemas.AD_DEMOGRAPHICS, schemas.PUBLISHED_DEMOGRAPHICS, "age", _SAME_PLACE_OR_OLDER_LIST
-    ),
+    "keyword": Detail(schemas.AD_KEYWORDS, schemas.PUBLISHED_KEYWORDS, "keyword"),
+    "region": Detail(schemas.AD_REGIONS, schemas.PUBLISHED_REGIONS, "region"),
+    "demographic": Detail(schemas.AD_DEMOGRAPHICS, schemas.PUBLISHED_DEMOGRAPHICS, "age"),
 }
 
+_PUBLISHED_THROUGH = "published_through"
+
 _SENT_COLUMNS = {
     "kind": "string",
     "ad_id": "bigint",
@@ -79,16 +72,16 @@ def publish_batch(warehouse: Warehouse, rules: ReportRules) -> DataFrame:
     ads, rates = warehouse.read(schemas.ADS), warehouse.read(schemas.EXCHANGE_RATES)
     labels = publishable_affiliations(warehouse.read(schemas.FUNDER_AFFILIATIONS))
     require_values({schemas.PUBLISHED_ADS: pending_rows(ads), schemas.PUBLISHED_RATES: rates})
-    # The rows that the store began with are not the ones that the published table began with.
-    waiting = pending_rows(read_state(warehouse, schemas.ADS)).fillna({"version": 0})
-    content = warehouse.read(schemas.ADS.content)
+    state, content = read_state(warehouse, schemas.ADS), warehouse.read(schemas.ADS.content)
+    due = due_revisions(state, warehouse.mark(_PUBLISHED_THROUGH, 0))
     with Scratch(warehouse.spark, "publish") as scratch, warehouse.transaction() as changes:
+        changes.set_mark(_PUBLISHED_THROUGH, warehouse.commit_number)
         changes.overwrite(schemas.CALENDAR, day_spine(delivery_bounds(ads), rules))
         changes.overwrite(schemas.PUBLISHED_AFFILIATIONS, labels)
         changes.overwrite(schemas.PUBLISHED_RATES, rates)
-        merge_published(warehouse, changes, scratch, waiting, content)
+        merge_published(warehouse, changes, scratch, due, content)
     with warehouse.transaction() as changes:
-        update_state(warehouse, changes, schemas.ADS, pending_rows, mark_published)
+        update_state(warehouse, changes, schemas.ADS, pending_rows(state), _mark_sent)
     return warehouse.read(schemas.PUBLISHED_ADS)
 
 
@@ -99,34 +92,28 @@ def merge_published(
     sent: DataFrame,
     content: DataFrame,
 ) -> None:
-    """Let the ``sent`` state of each ad replace the published one, unless that is of a later poll.
+    """Merge the ``sent`` state, one row per ad, into the published by :func:`merge_revisions`.
 
     A ``version`` that is not published yet is fetched from ``content``, where 0 stands for null.
     """
     table = schemas.PUBLISHED_ADS
     state, stored = read_state(warehouse, table), warehouse.read(table.content)
-    present = stored.selectExpr("id", "version", "true AS present")
-    winners = scratch.keep(lookup(winning_uploads(state, sent), present, "id", "version"))
-    update_state(
-        warehouse,
-        changes,
-        table,
-        affected=lambda rows: rows.join(winners, "id", "left_semi"),
-        update=lambda rows: merge_uploads(rows, winners.select(rows.columns)),
-    )
-    fresh = _versions(content, winners.where("present IS NULL")).select(stored.columns)
+    outdated = state.join(sent, "id", "left_semi")
+    update_state(warehouse, changes, table, outdated, lambda rows: merge_revisions(rows, sent))
+    fresh = _versions(content, sent.join(stored, ["id", "version"], "anti")).select(stored.columns)
     if warehouse.has(table.state):
         changes.append(table.content, fresh)
     else:
         repeated = scratch.keep(duplicate_keys(state, "id").select("id"))
-        kept = drop_superseded_among(stored.join(winners, "id", "left_anti"), repeated)
-        changes.overwrite(table.content, kept.unionByName(fresh))
+        changes.overwrite(table.content, drop_superseded_among(stored, repeated).unionByName(fresh))
 
 
 def publish_details(warehouse: Warehouse, kinds: Collection[str] = tuple(DETAILS)) -> DataFrame:
     """Publish the waiting rows of the chosen :data:`DETAILS` and return what was sent.
 
-    A published table that does not exist yet starts from the rows already marked as uploaded.
+    A published table that does not exist yet starts from the rows already marked as uploaded. An
+    ad with a waiting row gets the whole of its stored list in place of the published one, and a
+    list that the store has emptied is withdrawn.
     """
     details = {kind: DETAILS[kind] for kind in kinds}
     if not details:
@@ -143,6 +130,20 @@ def publish_details(warehouse: Warehouse, kinds: Collection[str] = tuple(DETAILS
     return union_branches(*(_as_sent(kind, waiting[kind]) for kind in details))
 
 
+def published_summary(warehouse: Warehouse) -> DataFrame:
+    """Per published ad: its status, its numbers of published details, and what its facts say."""
+    counted = {f"{kind}_rows": detail.published for kind, detail in DETAILS.items()}
+    counted["fact_days"] = schemas.DAILY_FACTS
+    tagged = (warehouse.read(table).withColumn(name, F.lit(1)) for name, table in counted.items())
+    amounts = [*counted, "spend_gbp_mid"]
+    sums = (F.sum(name).alias(name) for name in amounts)
+    party = F.max("affiliation_party").alias("affiliation_party")
+    per_ad = union_branches(*tagged).groupBy(F.col("ad_id").alias("id")).agg(party, *sums)
+    status = ("id", "batch_id", "active", "became_inactive", "funding_entity")
+    ads = warehouse.read(schemas.PUBLISHED_ADS).select(*status)
+    return ads.join(per_ad, "id", "left").fillna(0, amounts)
+
+
 def transfer_ads(
     ads: DataFrame, target: Warehouse, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
@@ -174,27 +175,26 @@ def _versions(content: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _merge_details(warehouse: Warehouse, changes: Transaction, detail: Detail) -> None:
     stored = warehouse.read(detail.stored)
-    waiting = pending_rows(stored)
+    lists = stored.groupBy(F.col("ad_id").alias("id")).agg(F.every("uploaded").alias("current"))
     # An ad whose list has become empty sends no row, but its published list is outdated too.
-    ads = read_state(warehouse, schemas.ADS).selectExpr("id AS ad_id", "batch_id")
-    emptied = ads.join(stored.select("ad_id").distinct(), "ad_id", "left_anti")
-    sent = union_branches(waiting, emptied).alias("sent")
-
-    def matching(published: DataFrame, how: str) -> DataFrame:
-        replaced = F.expr(f"old.ad_id = sent.ad_id AND ({detail.replaced_if})")
-        return published.alias("old").join(sent, replaced, how)
-
+    ads = read_state(warehouse, schemas.ADS).select("id")
+    outdated = ads.join(lists, "id", "full").where("current IS NOT TRUE")
+    fresh = rows_of_ads(stored, lists.where("NOT current"))
     changes.rewrite(
         detail.published,
-        affected=lambda published: matching(published, "left_semi"),
-        update=lambda published: matching(published, "left_anti").unionByName(waiting),
+        affected=rows_of_ads(warehouse.read(detail.published), outdated),
+        update=lambda published: replace_rows_of_ads(published, outdated, fresh.drop("uploaded")),
     )
 
 
+def _mark_sent(state: DataFrame) -> DataFrame:
+    return mark_published(state.withColumn("sent", F.expr("sent OR NOT uploaded")))
+
+
 def _mark_uploaded(warehouse: Warehouse, tables: Collection[schemas.Table]) -> None:
     with warehouse.transaction() as changes:
         for table in tables:
-            changes.rewrite(table, affected=pending_rows, update=mark_published)
+            changes.rewrite(table, pending_rows(warehouse.read(table)), mark_published)
 
 
 def _as_sent(kind: str, rows: DataFrame) -> DataFrame:

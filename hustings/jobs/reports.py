@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,10 +13,10 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.config import ReportRules
+from hustings.operators import incremental
 from hustings.operators.delivery import delivery_window
 from hustings.operators.facts import reported_spans, spread_over_days
-from hustings.operators.incremental import affected_ads, invalidate_facts, refresh_watermark
-from hustings.operators.quality import check_unique, duplicate_keys, require_none
+from hustings.operators.quality import check_unique, key_multiplicity, require_none
 from hustings.operators.reports import (
     add_creative_key,
     daily_totals,
@@ -26,7 +28,11 @@ from hustings.sources.warehouse import Transaction, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_SAME_FUNDER = "funding_entity <=> funder"
+# A rebuild gives the fact table a bucket for so many ads, and one task writes each bucket.
+ADS_PER_BUCKET = 1_000_000
+
+_FACT_BUCKETS = "fact_buckets"
+_REFRESHED_AT = "facts_refreshed_at"
 
 
 class ReportInputs(NamedTuple):
@@ -69,15 +75,14 @@ def refresh_reports(
 
     The reported spans are worked out once, and the last three tables are all spread from them.
     """
-    _require_unique_ids(inputs.ads)
+    ad_count = _count_unique_ads(inputs.ads)
     with warehouse.transaction() as changes:
-        changes.overwrite(schemas.DELIVERY_WINDOWS, delivery_window(inputs.ads, rules.as_of))
         _record_fact_inputs(changes, inputs, rules, with_creatives=True)
+        changes.overwrite(schemas.DELIVERY_WINDOWS, delivery_window(inputs.ads, rules.as_of))
         spans = changes.read(schemas.FACT_SPANS)
-        facts = spread_over_days(spans, inputs.rates, rules)
-        changes.overwrite(schemas.DAILY_FACTS, audit_columns(facts, now))
         for table, rows in _totals(spans, inputs, rules).items():
             changes.overwrite(table, rows)
+        _overwrite_facts(changes, spans, ad_count, inputs.rates, rules, now)
     return warehouse.read(schemas.DAILY_TOTALS)
 
 
@@ -90,9 +95,8 @@ def rebuild_facts(
         return warehouse.read(schemas.DAILY_FACTS)
     with warehouse.transaction() as changes:
         _record_fact_inputs(changes, inputs, rules, with_creatives=False)
-        _require_unique_ids(inputs.ads)
-        facts = spread_over_days(changes.read(schemas.FACT_SPANS), inputs.rates, rules)
-        changes.overwrite(schemas.DAILY_FACTS, audit_columns(facts, now))
+        ad_count, spans = _count_unique_ads(inputs.ads), changes.read(schemas.FACT_SPANS)
+        _overwrite_facts(changes, spans, ad_count, inputs.rates, rules, now)
     return warehouse.read(schemas.DAILY_FACTS)
 
 
@@ -102,48 +106,68 @@ def incremental_facts(
     """Restate only the ads whose facts are out of date, and return the whole fact table.
 
     The tables equal those of :func:`rebuild_facts`, except that the other ads' facts keep their
-    load time. Totals and creatives are restated in the same commit, for the funders of these ads.
-    Months without an outdated row are not rewritten.
+    load time. The stored spans tell in which months and buckets the outdated facts lie, and no
+    others are opened. Totals and creatives are restated in the same commit, for the funders and
+    days of these ads.
     """
-    logger.info("the facts were last refreshed at %s", last_refresh(warehouse))
-    if not warehouse.has(schemas.FACT_SPANS):
+    refreshed_at = warehouse.mark(_REFRESHED_AT) or last_refresh(warehouse)
+    logger.info("the facts were last refreshed at %s", refreshed_at)
+    if warehouse.mark(_FACT_BUCKETS) is None:
         return rebuild_facts(warehouse, inputs, rules, now)
     has_totals = warehouse.has(schemas.DAILY_TOTALS)
     with Scratch(warehouse.spark, "restate") as scratch, warehouse.transaction() as changes:
         _record_fact_inputs(changes, inputs, rules, with_creatives=has_totals)
-        _require_unique_ids(inputs.ads)
-        spans = changes.read(schemas.FACT_SPANS)
-        old_spans, old_rates = map(warehouse.read, (schemas.FACT_SPANS, schemas.FACT_RATES))
-        affected = scratch.keep(
-            affected_ads(old_spans, spans, old_rates, inputs.rates, rules.base_currency)
-        )
-        restated = spread_over_days(spans.join(affected, "ad_id", "left_semi"), inputs.rates, rules)
-        restated = audit_columns(restated, now).select(*schemas.DAILY_FACTS.columns)
-        changes.rewrite(
-            schemas.DAILY_FACTS,
-            affected=lambda facts: facts.join(affected, "ad_id", "left_semi"),
-            update=lambda facts: invalidate_facts(facts, affected).unionByName(restated),
-        )
+        _count_unique_ads(inputs.ads)
         if has_totals:
             changes.overwrite(schemas.DELIVERY_WINDOWS, delivery_window(inputs.ads, rules.as_of))
-            funders = old_spans.union(spans).join(affected, "ad_id", "left_semi")
-            funders = scratch.keep(funders.selectExpr("funding_entity AS funder").distinct())
-            theirs = spans.join(funders, F.expr(_SAME_FUNDER), "left_semi")
-            for table, rows in _totals(theirs, inputs, rules).items():
-                _restate_funders(changes, table, funders, rows)
+        spans = warehouse.read(schemas.FACT_SPANS), changes.read(schemas.FACT_SPANS)
+        rates = warehouse.read(schemas.FACT_RATES), inputs.rates
+        affected = incremental.affected_ads(*spans, *rates, rules.base_currency)
+        _restate(warehouse, changes, scratch, scratch.keep(affected), inputs, rules, now)
     return warehouse.read(schemas.DAILY_FACTS)
 
 
+def restate_ads(
+    warehouse: Warehouse,
+    inputs: ReportInputs,
+    ads: DataFrame,
+    summary: DataFrame,
+    rules: ReportRules,
+    now: datetime,
+) -> None:
+    """Update all four reports for some ``ads``, where the rows of all others are known to hold.
+
+    Unlike :func:`incremental_facts`, this works out windows and spans for these ads alone.
+    ``summary`` is that of all ads by funder.
+    """
+    with Scratch(warehouse.spark, "restate") as scratch, warehouse.transaction() as changes:
+        ads = scratch.keep(with_creative_key(ads))
+        ids = ads.selectExpr("id AS ad_id")
+        spans = reported_spans(ads, inputs.labels, rules, all_ads=summary)
+        fresh = {
+            schemas.FACT_SPANS: scratch.keep(spans.select(*schemas.FACT_SPANS.columns)),
+            schemas.DELIVERY_WINDOWS: delivery_window(ads, rules.as_of),
+        }
+        stale = {table: warehouse.read(table).join(ids, "ad_id", "left_semi") for table in fresh}
+        for table, rows in fresh.items():
+            changes.rewrite(table, stale[table], partial(_replace_ads, ids=ids, fresh=rows))
+        affected = incremental.respanned_ads(stale[schemas.FACT_SPANS], fresh[schemas.FACT_SPANS])
+        _restate(warehouse, changes, scratch, scratch.keep(affected), inputs, rules, now)
+
+
 def last_refresh(warehouse: Warehouse) -> datetime:
     """When facts were last loaded into a warehouse, in UTC."""
-    watermark = refresh_watermark(warehouse.read(schemas.DAILY_FACTS))
+    watermark = incremental.refresh_watermark(warehouse.read(schemas.DAILY_FACTS))
     return watermark.first()["last_refresh"].astimezone(UTC)
 
 
-def _require_unique_ids(ads: DataFrame) -> None:
-    if not duplicate_keys(ads, "id").isEmpty():
+def _count_unique_ads(ads: DataFrame) -> int:
+    """The number of ads, provided that none occurs twice."""
+    ads_by_copies = dict(key_multiplicity(ads, "id").collect())
+    if set(ads_by_copies) - {1}:
         copies = check_unique(ads.select("id", "batch_id"), "id")
         require_none(copies, "ads occur twice and would be counted twice")
+    return ads_by_copies.get(1, 0)
 
 
 def _record_fact_inputs(
@@ -166,11 +190,59 @@ def _totals(
     }
 
 
-def _restate_funders(
-    changes: Transaction, table: schemas.Table, funders: DataFrame, fresh: DataFrame
+def _facts(
+    spans: DataFrame, buckets: int, rates: DataFrame, rules: ReportRules, now: datetime
+) -> DataFrame:
+    """Spans are dealt out by bucket before they are spread, which gives each folder one file."""
+    facts = spread_over_days(spans.repartition(buckets, "ad_id"), rates, rules)
+    return audit_columns(facts, now).select(*schemas.DAILY_FACTS.columns)
+
+
+def _overwrite_facts(
+    changes: Transaction,
+    spans: DataFrame,
+    ad_count: int,
+    rates: DataFrame,
+    rules: ReportRules,
+    now: datetime,
 ) -> None:
+    buckets = max(math.ceil(ad_count / ADS_PER_BUCKET), schemas.FEWEST_AD_BUCKETS)
+    changes.set_mark(_FACT_BUCKETS, buckets)
+    changes.set_mark(_REFRESHED_AT, now.isoformat())
+    changes.overwrite(schemas.daily_facts_table(buckets), _facts(spans, buckets, rates, rules, now))
+
+
+def _restate(
+    warehouse: Warehouse,
+    changes: Transaction,
+    scratch: Scratch,
+    affected: DataFrame,
+    inputs: ReportInputs,
+    rules: ReportRules,
+    now: datetime,
+) -> None:
+    """Take the ``affected`` ads from their stored spans to those that ``changes`` has written."""
+    spans, buckets = changes.read(schemas.FACT_SPANS), warehouse.mark(_FACT_BUCKETS)
+    before = warehouse.scan(schemas.FACT_SPANS).join(affected, "ad_id", "left_semi")
+    after = spans.join(affected, "ad_id", "left_semi")
+    facts = _facts(after, buckets, inputs.rates, rules, now)
+    changes.set_mark(_REFRESHED_AT, now.isoformat())
     changes.rewrite(
-        table,
-        affected=lambda rows: rows.join(funders, F.expr(_SAME_FUNDER), "left_semi"),
-        update=lambda rows: rows.join(funders, F.expr(_SAME_FUNDER), "anti").unionByName(fresh),
+        schemas.daily_facts_table(buckets),
+        affected=incremental.months_of(before),
+        update=partial(_replace_ads, ids=affected, fresh=facts),
     )
+    if warehouse.has(schemas.DAILY_TOTALS):
+        periods = scratch.keep(incremental.funder_periods(before.unionByName(after)))
+        restated = _totals(incremental.within_periods(spans, periods), inputs, rules)
+        for table, rows in restated.items():
+            update = partial(_replace_periods, periods=periods, fresh=rows)
+            changes.rewrite(table, incremental.months_of(periods), update)
+
+
+def _replace_ads(rows: DataFrame, ids: DataFrame, fresh: DataFrame) -> DataFrame:
+    return incremental.invalidate_facts(rows, ids).unionByName(fresh)
+
+
+def _replace_periods(rows: DataFrame, periods: DataFrame, fresh: DataFrame) -> DataFrame:
+    return incremental.outside_periods(rows, periods).unionByName(fresh)

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.config import Scope
+from hustings.operators.responses import scope_value
+
 _ACTIVITY = ("active", "became_inactive", "batch_id", "uploaded")
 
 
@@ -32,26 +35,46 @@ def latest_batch(polls: DataFrame) -> DataFrame:
     return latest.selectExpr("*", "latest_batch_id + 1 AS next_batch_id")
 
 
-def record_batch(poll_log: DataFrame, polls: DataFrame, responses: DataFrame) -> DataFrame:
+def record_batch(
+    poll_log: DataFrame,
+    polls: DataFrame,
+    responses: DataFrame,
+    scope: Scope | None = None,
+    guarded: bool = False,
+) -> DataFrame:
     """The poll log with the latest that ``polls`` knows and with the new ``responses`` counted.
 
-    A poll enters the log with its first response and is open until it has an end time, which it
-    then keeps. It is no longer ``applied`` once it gains a response or its record changes.
-    ``arrived`` is the number of its responses that are new.
+    A poll enters the log with its first response, and keeps the ``scope`` and ``guarded`` given
+    then. With a scope it also keeps every term that it has had, so no sighting ever stops counting.
+    It is open until it has an end time, which it then keeps. It is no longer ``applied`` once it
+    gains a response or its record changes. ``arrived`` is the number of its responses that are new.
     """
     record = "struct(start_time, end_time, active_only, search_terms)"
     arrivals = responses.groupBy(F.col("batch_id").alias("id")).agg(F.count("*").alias("arrived"))
     outdated = "given IS NULL OR given.end_time IS NULL AND logged.end_time IS NOT NULL"
+    is_new = F.isnull("responses")
+    settled = {
+        "record": F.expr(f"IF({outdated}, logged, given)"),
+        "scope": F.when(is_new, scope_value(scope)).otherwise(F.col("scope")),
+        "guarded": F.when(is_new, guarded).otherwise(F.col("guarded")),
+    }
+    earlier_terms = F.when(F.col("scope").isNotNull(), F.col("logged.search_terms"))
+    terms = F.coalesce(
+        F.array_union(earlier_terms, "record.search_terms"), earlier_terms, "record.search_terms"
+    )
     return (
-        poll_log.selectExpr("id", f"{record} AS logged", "responses", "applied")
+        poll_log.selectExpr("id", f"{record} AS logged", "responses", "applied", "scope", "guarded")
         .join(arrivals, "id", "full")
         .join(polls.groupBy("id").agg(F.expr(f"max({record}) AS given")), "id", "left")
-        .withColumn("record", F.expr(f"IF({outdated}, logged, given)"))
+        .withColumns(settled)
+        .withColumn("record", F.col("record").withField("search_terms", F.array_distinct(terms)))
         .selectExpr(
             "id",
             "record.*",
             "coalesce(responses, 0) + coalesce(arrived, 0) AS responses",
             "applied IS TRUE AND arrived IS NULL AND record <=> logged AS applied",
+            "scope",
+            "guarded",
             "coalesce(arrived, 0) AS arrived",
         )
     )

@@ -77,7 +77,9 @@ def with_content_hashes(ads: DataFrame) -> DataFrame:
 
 
 def _with_fingerprint(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``hashes``, one per field, and their joint ``digest``."""
+    """Add ``hashes``, one per field, unless the rows have them, and their joint ``digest``."""
+    if "hashes" in rows.columns:
+        return rows.selectExpr("*", "xxhash64(hashes) AS digest")
     columns = [f"{name}_hash" for name in fields]
     fingerprint = (f"array({', '.join(columns)}) AS hashes", "xxhash64(hashes) AS digest")
     return with_field_hashes(rows, fields).selectExpr("*", *fingerprint).drop(*columns)
@@ -90,7 +92,7 @@ def classify_changes(
 
     A sighting is compared with the one before it, and an ad's first with its row in ``known``.
     That equals comparing with the version stored at the time: a sighting that was not stored
-    did not differ from it.
+    did not differ from it. Each also gets its ``hashes``, which can stand for it in ``known``.
     """
     compared = with_previous(
         distinct_sightings(_with_fingerprint(sightings, fields)),
@@ -113,7 +115,7 @@ def classify_changes(
     """
     changed_fields = f"IF(previous_digest != digest, concat_ws(',', {differences}), NULL)"
     classified = compared.selectExpr("*", status, f"{changed_fields} AS changed_fields")
-    return classified.drop("digest", "hashes", "previous_digest", "previous_hashes")
+    return classified.drop("digest", "previous_digest", "previous_hashes")
 
 
 def changes_only(classified: DataFrame) -> DataFrame:

@@ -58,25 +58,32 @@ def captured_since(ads: DataFrame, since: datetime) -> DataFrame:
     return ads.where(F.col("capture_date_time") > F.lit(since))
 
 
-def calendar_spans(ads: DataFrame, rules: ReportRules) -> DataFrame:
+def calendar_spans(
+    ads: DataFrame, rules: ReportRules, all_ads: DataFrame | None = None
+) -> DataFrame:
     """Ads, their id as ``ad_id``, with their window and the span of it inside the calendar."""
     windows = with_delivery(ads, rules.as_of).withColumnRenamed("id", "ad_id")
-    return within_calendar(windows, last_calendar_day(ads, rules))
+    return within_calendar(windows, last_calendar_day(all_ads or ads, rules))
 
 
 def reported_spans(
-    ads: DataFrame, labels: DataFrame | None, rules: ReportRules, resolve: bool = True
+    ads: DataFrame,
+    labels: DataFrame | None,
+    rules: ReportRules,
+    resolve: bool = True,
+    all_ads: DataFrame | None = None,
 ) -> DataFrame:
     """One row per ad that is reported, with ``first_day``, ``last_day`` and, if given, labels.
 
-    ``ads`` must be all ads, as the funder threshold and the calendar depend on every one.
-    Without ``resolve``, an ad has a row for each label row of its funder.
+    The funder threshold and the calendar depend on every ad. If ``ads`` are only some, ``all_ads``
+    must stand for the whole, for which their summary by funder is enough. Without ``resolve``, an
+    ad has a row for each label row of its funder.
     """
-    funders = large_funders(ads, rules.funder_threshold).select("funding_entity")
+    funders = large_funders(all_ads or ads, rules.funder_threshold).select("funding_entity")
     if labels is not None:
         labels = resolve_affiliations(labels) if resolve else labels.select(*LABELLED_FUNDER)
         funders = funders.join(labels, "funding_entity", "left")
-    spans = after_cutoff(calendar_spans(ads, rules), rules.cutoff)
+    spans = after_cutoff(calendar_spans(ads, rules, all_ads), rules.cutoff)
     return keep_large_funders(route_ads(spans, rules.base_currency), funders)
 
 

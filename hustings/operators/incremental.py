@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.config import NEVER_REFRESHED
-from hustings.operators.relational import lookup
+from hustings.config import NEVER_REFRESHED, ReportRules
+from hustings.functions.ranges import bounded_sum
+from hustings.operators.delivery import last_calendar_day, with_delivery
+from hustings.operators.funders import large_funders
+from hustings.operators.relational import lookup, union_branches
 from hustings.schemas import FACT_RATES, FACT_SPANS, Table
 
+_SAME_FUNDER = "funding_entity <=> funder"
+
 
 def refresh_watermark(facts: DataFrame) -> DataFrame:
     """One row with ``last_refresh``, the latest load time of any fact."""
@@ -32,6 +37,11 @@ def _changed_keys(table: Table, before: DataFrame, after: DataFrame) -> DataFram
     )
 
 
+def respanned_ads(old_spans: DataFrame, new_spans: DataFrame) -> DataFrame:
+    """The ``ad_id`` of each ad whose span was added, removed or altered."""
+    return _changed_keys(FACT_SPANS, old_spans, new_spans)
+
+
 def affected_ads(
     old_spans: DataFrame,
     new_spans: DataFrame,
@@ -49,10 +59,62 @@ def affected_ads(
     repriced = lookup(new_spans, revised_days, "currency", how="inner").where(
         "exists(revised, day -> day BETWEEN first_day AND last_day)"
     )
-    respanned = _changed_keys(FACT_SPANS, old_spans, new_spans)
-    return respanned.union(repriced.select("ad_id")).distinct()
+    return respanned_ads(old_spans, new_spans).union(repriced.select("ad_id")).distinct()
+
+
+def funder_summary(ads: DataFrame) -> DataFrame:
+    """Each funder's ads as a single one, which gives the same large funders and calendar."""
+    return ads.groupBy("funding_entity").agg(
+        bounded_sum("spend_upper").alias("spend_upper"),
+        F.min("delivery_start_time").alias("delivery_start_time"),
+        F.max("delivery_stop_time").alias("delivery_stop_time"),
+    )
+
+
+def ads_to_restate(
+    ads: DataFrame, changed: DataFrame, before: DataFrame, after: DataFrame, rules: ReportRules
+) -> DataFrame:
+    """The ads whose ``id`` has ``changed``, and those on whose facts this has an effect.
+
+    The summaries by funder ``before`` and ``after`` the change tell which these are: the ads of a
+    funder that crossed the threshold, and those that reach the calendar's end if that has moved.
+    """
+    large = (large_funders(summary, rules.funder_threshold) for summary in (before, after))
+    crossed = union_branches(*large).groupBy("funding_entity").count().where("count = 1")
+    old_end, new_end = (last_calendar_day(summary, rules) for summary in (before, after))
+    reclipped = (old_end != new_end) & (F.col("delivery_end") > F.least(old_end, new_end))
+    flagged = ads.join(changed.withColumn("changed", F.lit(True)), "id", "left")
+    flagged = lookup(flagged, crossed.withColumn("crossed", F.lit(True)), "funding_entity")
+    wanted = F.col("changed") | F.col("crossed") | reclipped
+    return with_delivery(flagged, rules.as_of).where(wanted).select(ads.columns)
 
 
 def invalidate_facts(facts: DataFrame, affected: DataFrame) -> DataFrame:
     """The facts that remain valid: those of ads that are not ``affected``."""
     return facts.join(affected, "ad_id", "left_anti")
+
+
+def months_of(spans: DataFrame) -> DataFrame:
+    """Each span once per month that it touches, with the month's first as its ``delivery_day``."""
+    months = "sequence(trunc(first_day, 'month'), last_day, INTERVAL 1 MONTH)"
+    return spans.withColumn("delivery_day", F.explode(F.expr(months)))
+
+
+def funder_periods(spans: DataFrame) -> DataFrame:
+    """Per ``funder``, null included: the ``first_day`` and the ``last_day`` of any of its spans."""
+    return spans.groupBy(F.col("funding_entity").alias("funder")).agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    )
+
+
+def within_periods(spans: DataFrame, periods: DataFrame) -> DataFrame:
+    """The part of each span that lies in the period of its funder."""
+    bounds = periods.selectExpr("funder", "first_day AS opens", "last_day AS closes")
+    part = {"first_day": F.greatest("first_day", "opens"), "last_day": F.least("last_day", "closes")}
+    return spans.join(bounds, F.expr(_SAME_FUNDER)).withColumns(part).where("first_day <= last_day")
+
+
+def outside_periods(totals: DataFrame, periods: DataFrame) -> DataFrame:
+    """The daily rows that do not lie in a period of their funder."""
+    inside = f"{_SAME_FUNDER} AND delivery_day BETWEEN first_day AND last_day"
+    return totals.join(periods, F.expr(inside), "left_anti")

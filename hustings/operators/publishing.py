@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.dates import to_day
 from hustings.functions.text import text_digest
-from hustings.operators.relational import last_per_key, lookup
+from hustings.operators.relational import last_per_key, lookup, union_branches
 from hustings.schemas import AD_CONTENT, CREATIVE
 
 
@@ -47,11 +47,45 @@ def drop_superseded_among(ads: DataFrame, repeated: DataFrame) -> DataFrame:
     return lookup(ads, repeated, "id", how="left_anti").unionByName(latest)
 
 
-def winning_uploads(published: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Those of ``uploads``, one per ad, that no published copy from a later poll outranks."""
-    latest = published.groupBy("id").agg(F.max("batch_id").alias("_latest"))
-    compared = uploads.join(latest, "id", "left")
-    return compared.where("_latest IS NULL OR batch_id >= _latest").drop("_latest")
+def due_revisions(state: DataFrame, published_through: int) -> DataFrame:
+    """The state of the ads that wait, and of those restated after commit ``published_through``.
+
+    Applying polls again can put an ad back to a row that does not wait. If the store has never
+    sent that row, what it has sent since is ``withdrawn``. The rows that a store began with have
+    revision 0, and version 0 to tell them from those that the published table began with.
+    """
+    due = state.where(~F.col("uploaded") | (F.col("revision") > published_through))
+    flagged = due.withColumn("withdrawn", F.expr("uploaded AND sent IS NOT TRUE"))
+    return flagged.fillna(0, ["version", "revision"]).drop("uploaded", "sent")
+
+
+def merge_revisions(published: DataFrame, sent: DataFrame) -> DataFrame:
+    """The published state, one row per ad, once the ``sent`` rows are merged in.
+
+    Of this store's copies the latest ``revision`` counts, whatever its poll. Of the copies without
+    a revision the latest poll's counts. Between these two the later poll wins, and the store on a
+    tie. So the result depends only on the store's final row, not on what it sent before.
+    """
+    copy = "struct(batch_id, version, active, became_inactive)"
+    own = f"struct(revision, is_sent, IF(withdrawn, NULL, {copy}) AS copy)"
+    stored = published.selectExpr("*", "false AS is_sent", "false AS withdrawn")
+    return (
+        union_branches(stored, sent.withColumn("is_sent", F.lit(True)))
+        .groupBy("id")
+        .agg(
+            F.expr(f"max({own}) FILTER (WHERE revision IS NOT NULL) AS own"),
+            F.expr(f"max(IF(revision IS NULL, {copy}, displaced)) AS other"),
+        )
+        .where("own.copy IS NOT NULL OR other IS NOT NULL")
+        .selectExpr(
+            "id",
+            "other IS NULL OR own.copy.batch_id >= other.batch_id AS own_wins",
+            "IF(own_wins, own.copy, other) AS copy",
+            "IF(own_wins, own.revision, NULL) AS revision",
+            "IF(own_wins, other, NULL) AS displaced",
+        )
+        .select("id", "copy.*", "revision", "displaced")
+    )
 
 
 def merge_uploads(published: DataFrame, uploads: DataFrame) -> DataFrame:

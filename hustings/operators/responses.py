@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hustings.config import Scope
 from hustings.operators.relational import lookup, union_branches
+from hustings.schemas import POLL_LOG
 from hustings.sources.archive import distinct_responses, parse_pages
 
 _SUMMARY = (
@@ -96,16 +100,29 @@ def select_scope(sightings: DataFrame, polls: DataFrame, scope: Scope) -> DataFr
 
     An ad that names no platform is given the benefit of the doubt.
     """
-    platforms = F.col("platforms")
-    on_tracked_platform = (
-        platforms.isNull()
-        | (F.size(platforms) == 0)
-        | F.arrays_overlap(platforms, F.lit(list(scope.platforms)))
-    )
-    requested = sightings.where(
-        (F.col("country") == scope.country)
-        & (F.col("ad_type") == scope.ad_type)
-        & (F.col("ad_status") == scope.ad_status)
-        & on_tracked_platform
-    )
+    requested = sightings.where(_requested_in(scope_value(scope)))
     return lookup(requested, polled_terms(polls), "batch_id", "search_term", how="left_semi")
+
+
+def select_own_scope(sightings: DataFrame, poll_log: DataFrame) -> DataFrame:
+    """:func:`select_scope` with the ``scope`` that each poll has in the log; none keeps all."""
+    settings = poll_log.selectExpr("id AS batch_id", "scope", "search_terms")
+    tracked = _requested_in(F.col("scope")) & F.expr("array_contains(search_terms, search_term)")
+    judged = lookup(sightings, settings, "batch_id").where(F.isnull("scope") | tracked)
+    return judged.drop("scope", "search_terms")
+
+
+def scope_value(scope: Scope | None) -> Column:
+    """A scope as the struct that the poll log holds."""
+    text = F.lit(scope and json.dumps(asdict(scope))).cast("string")
+    return F.from_json(text, POLL_LOG.columns["scope"])
+
+
+def _requested_in(scope: Column) -> Column:
+    names_none = F.expr("coalesce(array_size(platforms), 0) = 0")
+    return (
+        (F.col("country") == scope["country"])
+        & (F.col("ad_type") == scope["ad_type"])
+        & (F.col("ad_status") == scope["ad_status"])
+        & (names_none | F.arrays_overlap("platforms", scope["platforms"]))
+    )

@@ -4,6 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+
+class Partition(NamedTuple):
+    """A column that names the folder of a stored row, and the SQL that gives its value."""
+
+    column: str
+    sql_type: str
+    value: str
 
 
 @dataclass(frozen=True, eq=False)
@@ -15,7 +24,7 @@ class Table:
         key: The columns that should identify a row; empty where rows may repeat.
         required: The columns that must never be null.
         optional: Columns that tell where a row came from and that older data may lack.
-        partition: A SQL expression that splits the stored rows into folders. It is chosen so
+        partitions: Further columns that split the stored rows into folders. They are chosen so
             that settled rows end up in folders which later updates do not have to rewrite.
         state: A narrow table for the columns that change far more often than the others. Once it
             exists, it has their values and says which ``version`` of each row's content counts.
@@ -26,7 +35,7 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
-    partition: str | None = None
+    partitions: tuple[Partition, ...] = ()
     state: Table | None = None
 
     @property
@@ -79,8 +88,9 @@ AD_STATUS = {
 LABELLED_FUNDER = {"funding_entity": "string", **dict.fromkeys(LABELS, "string")}
 MEASURE_COLUMNS = dict.fromkeys(MEASURES, "double")
 
-BY_POLL_RANGE = "batch_id div 32"
-BY_DELIVERY_MONTH = "trunc(delivery_day, 'month')"
+POLLS_PER_RANGE = 32
+BY_POLL_RANGE = Partition("poll_range", "bigint", f"batch_id div {POLLS_PER_RANGE}")
+BY_DELIVERY_MONTH = Partition("delivery_month", "date", "trunc(delivery_day, 'month')")
 
 # Landed input.
 
@@ -132,11 +142,13 @@ PLATFORM_DOWNLOADS = Table(
 
 # The store: the current version of everything that is tracked.
 
+# An ad's ``revision`` is the number of the commit that last changed it. Unlike its ``batch_id``, it
+# rises even when polls are applied again. ``sent`` says that this store has published the ad.
 AD_STATE = Table(
     "ad_state",
-    {"id": "bigint", "version": "bigint", **AD_STATUS},
+    {"id": "bigint", "version": "bigint", **AD_STATUS, "revision": "bigint", "sent": "boolean"},
     key=("id",),
-    partition=BY_POLL_RANGE,
+    partitions=(BY_POLL_RANGE,),
 )
 ADS = Table(
     "ads",
@@ -150,7 +162,7 @@ ADS = Table(
 def _detail_table(name: str, columns: Mapping[str, str], key: str) -> Table:
     """Declare a table of rows that belong to an ad and are published on their own."""
     columns = {"ad_id": "bigint", **columns, "batch_id": "bigint", "uploaded": "boolean"}
-    return Table(name, columns, ("ad_id", key), tuple(columns), partition=BY_POLL_RANGE)
+    return Table(name, columns, ("ad_id", key), tuple(columns), partitions=(BY_POLL_RANGE,))
 
 
 AD_REGIONS = _detail_table(
@@ -166,14 +178,28 @@ SIGHTING_LOG = Table(
     "batch_ad_ids",
     {"batch_id": "bigint", "ad_id": "bigint"},
     required=("batch_id", "ad_id"),
-    partition=BY_POLL_RANGE,
+    partitions=(BY_POLL_RANGE,),
 )
+# A poll keeps the ``scope`` and the ``guarded`` setting of the run that first received it.
 POLL_LOG = Table(
     "poll_log",
-    {**POLL_BATCHES.columns, "responses": "bigint", "applied": "boolean"},
+    {
+        **POLL_BATCHES.columns,
+        "responses": "bigint",
+        "applied": "boolean",
+        "scope": "struct<country:string,ad_type:string,ad_status:string,platforms:array<string>>",
+        "guarded": "boolean",
+    },
     key=("id",),
     required=("id",),
 )
+# Which responses have been taken in. Their ``receipt`` is the number of the commit that did so.
+RESPONSE_LEDGER = Table(
+    "response_ledger",
+    {"batch_id": "bigint", "response_id": "bigint", "receipt": "bigint"},
+    key=("response_id",),
+    partitions=(BY_POLL_RANGE,),
+)
 # Every response as it was parsed, a row per entry, from which polls can be applied again.
 RECEIVED_ENTRIES = Table(
     "received_entries",
@@ -186,9 +212,8 @@ RECEIVED_ENTRIES = Table(
         **AD_CONTENT,
         **AUDIENCE_LISTS,
         "platforms": "array<string>",
-        "received_after": "bigint",
     },
-    partition=BY_POLL_RANGE,
+    partitions=(Partition("receipt", "bigint", "receipt"),),
 )
 SEARCH_TERMS = Table(
     "search_terms", {"term": "string", "date_added": "timestamp"}, key=("term",), required=("term",)
@@ -225,6 +250,11 @@ AD_VERSIONS = Table(
     },
     key=("id", "version_no"),
 )
+BACKFILLED_KEYWORDS = Table(
+    "backfilled_keywords",
+    {"ad_id": "bigint", "keyword": "string", "mentions": "bigint", "term_batch_id": "bigint"},
+    key=("ad_id", "keyword"),
+)
 PLATFORM_RECORDS = Table(
     "platform_records",
     {
@@ -265,6 +295,11 @@ QUARANTINED_DOWNLOADS = Table(
     {**PLATFORM_DOWNLOADS.columns, "reason": "string"},
     key=PLATFORM_DOWNLOADS.key,
 )
+QUARANTINED_LINES = Table(
+    "quarantined_lines",
+    {"file": "string", "line": "string", "reason": "string"},
+    key=("file", "line"),
+)
 REPEATED_IDS = Table("repeated_ids", {"id": "bigint", "copies": "bigint"}, key=("id",))
 RULE_VIOLATIONS = Table(
     "rule_violations",
@@ -282,11 +317,23 @@ def _published(table: Table) -> Table:
         name=f"published_{table.name}",
         columns={name: kind for name, kind in table.columns.items() if name != "uploaded"},
         required=tuple(name for name in table.required if name != "uploaded"),
-        state=table.state and _published(table.state),
     )
 
 
-PUBLISHED_ADS = _published(ADS)
+# A copy that this store sent has its ``revision``, and one from any other loader has none. The
+# best of those is kept as ``displaced`` behind the store's, which a correction may rank lower.
+PUBLISHED_AD_STATE = Table(
+    "published_ad_state",
+    {
+        **{name: kind for name, kind in _published(AD_STATE).columns.items() if name != "sent"},
+        "displaced": (
+            "struct<batch_id:bigint,version:bigint,active:boolean,became_inactive:timestamp>"
+        ),
+    },
+    key=("id",),
+    partitions=(BY_POLL_RANGE,),
+)
+PUBLISHED_ADS = replace(_published(ADS), state=PUBLISHED_AD_STATE)
 PUBLISHED_REGIONS = _published(AD_REGIONS)
 PUBLISHED_DEMOGRAPHICS = _published(AD_DEMOGRAPHICS)
 PUBLISHED_KEYWORDS = _published(AD_KEYWORDS)
@@ -313,6 +360,7 @@ DELIVERY_WINDOWS = Table(
     },
     key=("ad_id",),
     required=("ad_id",),
+    partitions=(BY_POLL_RANGE,),
 )
 FACT_COLUMNS = {
     "ad_id": "bigint",
@@ -322,25 +370,38 @@ FACT_COLUMNS = {
     "page_name": "string",
     **MEASURE_COLUMNS,
 }
-DAILY_FACTS = Table(
-    "daily_facts",
-    {**FACT_COLUMNS, "batch_id": "bigint", "added_date_time": "timestamp"},
-    key=("ad_id", "delivery_day"),
-    required=("ad_id", "delivery_day", "added_date_time"),
-    partition=BY_DELIVERY_MONTH,
-)
+FEWEST_AD_BUCKETS = 4
+
+
+def daily_facts_table(buckets: int) -> Table:
+    """Declare the fact table. Any declaration reads it, but writers must agree on ``buckets``.
+
+    Within a month, the poll range parts running ads from those that stopped long ago, and the
+    bucket confines an update to a share of them. It is the task that ``repartition`` picks.
+    """
+    by_ad = Partition("ad_bucket", "int", f"pmod(hash(ad_id), {buckets})")
+    return Table(
+        "daily_facts",
+        {**FACT_COLUMNS, "batch_id": "bigint", "added_date_time": "timestamp"},
+        key=("ad_id", "delivery_day"),
+        required=("ad_id", "delivery_day", "added_date_time"),
+        partitions=(BY_DELIVERY_MONTH, BY_POLL_RANGE, by_ad),
+    )
+
+
+DAILY_FACTS = daily_facts_table(FEWEST_AD_BUCKETS)
 DEMOGRAPHIC_FACTS = Table(
     "demographic_facts",
     {**FACT_COLUMNS, "age": "string", "gender": "string", "added_date_time": "timestamp"},
     required=DAILY_FACTS.required,
-    partition=BY_DELIVERY_MONTH,
+    partitions=(BY_DELIVERY_MONTH,),
 )
 DAILY_TOTALS = Table(
     "daily_totals",
     {"delivery_day": "date", **LABELLED_FUNDER, **MEASURE_COLUMNS},
     key=("delivery_day", "funding_entity"),
     required=("delivery_day",),
-    partition=BY_DELIVERY_MONTH,
+    partitions=(BY_DELIVERY_MONTH,),
 )
 TOP_CREATIVES = Table(
     "top_creatives",
@@ -351,7 +412,7 @@ TOP_CREATIVES = Table(
     },
     key=("delivery_day", "funding_entity", *CREATIVE),
     required=("delivery_day",),
-    partition=BY_DELIVERY_MONTH,
+    partitions=(BY_DELIVERY_MONTH,),
 )
 REGION_TOTALS = Table(
     "region_totals",
@@ -363,7 +424,7 @@ REGION_TOTALS = Table(
         "ad_count": "bigint",
     },
     key=("delivery_day", "funding_entity", "region"),
-    partition=BY_DELIVERY_MONTH,
+    partitions=(BY_DELIVERY_MONTH,),
 )
 SPEND_SUBTOTALS = Table(
     "spend_subtotals",
@@ -397,6 +458,17 @@ FACT_SPANS = Table(
         "snapshot_url": "string",
     },
     key=("ad_id",),
+    partitions=(BY_POLL_RANGE,),
+)
+# All ads of a funder as one, which is enough to work out the threshold and the calendar.
+FUNDER_SUMMARY = Table(
+    "funder_summary",
+    {
+        "funding_entity": "string",
+        "spend_upper": "bigint",
+        **dict.fromkeys(("delivery_start_time", "delivery_stop_time"), "timestamp"),
+    },
+    key=("funding_entity",),
 )
 FACT_RATES = Table(
     "fact_rates",
@@ -417,3 +489,4 @@ PUBLISHED_TABLES = (
     CALENDAR,
 )
 REPORT_TABLES = (DELIVERY_WINDOWS, DAILY_FACTS, DAILY_TOTALS, TOP_CREATIVES, DEMOGRAPHIC_FACTS)
+MONTHLY_TABLES = (DAILY_FACTS, DAILY_TOTALS, TOP_CREATIVES, DEMOGRAPHIC_FACTS, REGION_TOTALS)

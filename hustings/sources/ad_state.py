@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hustings.schemas import Table
+from hustings.sources.parquet_folders import read_folders
 from hustings.sources.warehouse import Transaction, Transform, Warehouse
 
 
 def read_state(warehouse: Warehouse, table: Table) -> DataFrame:
     """The state of a table's ads, without their content."""
-    holder = table.state if warehouse.has(table.state) else table.content
-    return warehouse.read(holder).select(*table.state.columns)
+    holder = table.state if warehouse.has(table.state) else table
+    return read_folders(warehouse.spark, table.state.ddl, warehouse.folders(holder))
 
 
 def update_state(
-    warehouse: Warehouse, changes: Transaction, table: Table, affected: Transform, update: Transform
+    warehouse: Warehouse, changes: Transaction, table: Table, affected: DataFrame, update: Transform
 ) -> None:
     """:meth:`Transaction.rewrite` for the state of a table's ads."""
     if warehouse.has(table.state):
@@ -41,6 +42,9 @@ def drop_old_versions(warehouse: Warehouse, table: Table) -> None:
     if not warehouse.has(table.state):
         return
     content, state = warehouse.read(table.content), warehouse.read(table.state)
+    if "displaced" in table.state.columns:
+        needed = "IF(displaced IS NULL, array(version), array(version, displaced.version))"
+        state = state.selectExpr("id", f"explode({needed}) AS version")
     current = (content["id"] == state["id"]) & content["version"].eqNullSafe(state["version"])
     with warehouse.transaction() as changes:
         changes.overwrite(table.content, content.join(state, current, "left_semi"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.schemas import Table
-from hustings.sources.warehouse import Warehouse, read_folders
+from hustings.sources.parquet_folders import read_folders
+from hustings.sources.warehouse import Warehouse
 
 
 class TableFolder:

@@ -17,14 +17,19 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from itertools import chain
 from typing import Any
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hustings.schemas import ADS, PUBLISHED_ADS, Table
+from hustings.schemas import ADS, MONTHLY_TABLES, PUBLISHED_ADS, Table
 from hustings.sources.files import Files
+from hustings.sources.parquet_folders import (
+    folders_holding,
+    read_folders,
+    read_partitioned,
+    write_partitioned,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -67,33 +72,35 @@ class Warehouse:
         """The Parquet folders that make up the table now, for readers outside this library."""
         return self._paths(table.name)
 
+    def scan(self, table: Table) -> DataFrame:
+        """The rows in the table's files, followed by its partition columns."""
+        return read_partitioned(self.spark, table, f"{self.root}/{table.name}", self.folders(table))
+
     def read(self, table: Table, derive: Transform = lambda rows: rows) -> DataFrame:
         """The table's committed rows; none if it has never been written.
 
+        A filter on a report's ``delivery_day`` reads only the months that it leaves.
+
         ``derive`` may add columns. It sees the rows before they are joined to the table's state,
         so texts that are wanted only for a digest do not pass through that join.
         """
         if table.state is None or not self.has(table.state):
-            return derive(read_folders(self.spark, table.ddl, self.folders(table)))
+            rows = self.scan(table)
+            return derive(rows.selectExpr(*table.columns) if table.partitions else rows)
         content, state = derive(self.read(table.content)), self.read(table.state)
         current = (content["id"] == state["id"]) & content["version"].eqNullSafe(state["version"])
         names = [name for name in content.columns if name != "version"]
         fresher = [name for name in table.state.columns if name not in ("id", "version")]
         return content.drop(*fresher).join(state, current).drop(state["id"]).selectExpr(*names)
 
-    def read_partition(self, table: Table, value: object) -> DataFrame:
-        """The rows with this value of the table's partition expression; no other file is opened."""
-        folders = [path for path in self.folders(table) if path.endswith(f"/part={value}")]
-        adopted = [path for path in self.folders(table) if "/part=" not in path]
-        rows = read_folders(self.spark, table.ddl, folders + adopted)
-        return rows.where(F.expr(table.partition) == F.lit(value))
-
     def create_views(self) -> None:
-        """Offer every table to Spark SQL as a temporary view under its own name."""
+        """Offer every table to Spark SQL under its name; reports with their partition columns."""
         for name, ddl in self._head.schemas.items():
             read_folders(self.spark, ddl, self._paths(name)).createOrReplaceTempView(name)
         for table in filter(self.has, (ADS, PUBLISHED_ADS)):
             self.read(table).createOrReplaceTempView(table.name)
+        for table in filter(self.has, MONTHLY_TABLES):
+            self.scan(table).createOrReplaceTempView(table.name)
 
     def unused_folders(self) -> list[str]:
         """The table versions that neither the latest commit nor a restore point needs."""
@@ -113,7 +120,7 @@ class Warehouse:
 
     def new_folder(self, name: str) -> str:
         """An unused path for the next version of a table or an export."""
-        return f"{self.root}/{name}/{self._head.number + 1:06d}-{uuid.uuid4().hex}"
+        return f"{self.root}/{name}/write={self._head.number + 1:06d}-{uuid.uuid4().hex}"
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -179,18 +186,20 @@ class Transaction:
         """Add rows to a table."""
         self._start(table, lambda: self._warehouse.folders(table) + self._write(table, rows))
 
-    def rewrite(self, table: Table, affected: Transform, update: Transform) -> None:
+    def rewrite(self, table: Table, affected: DataFrame, update: Transform) -> None:
         """Change some rows of a table at the cost of the partitions that hold them.
 
-        ``affected`` filters the table down to the rows that may change. ``update`` is given all
-        rows of the partitions that hold one of them and returns what takes their place.
+        ``affected`` stands for the stored rows that may change, and needs only the columns that
+        decide their partitions. ``update`` is given all rows of these partitions and returns what
+        takes their place.
         """
 
         def run() -> list[str]:
-            folders = self._warehouse.folders(table)
-            stale = self._folders_holding(table, affected) if len(folders) > 1 else folders
+            stale = folders = self._warehouse.folders(table)
+            if len(folders) > 1:
+                stale = folders_holding(affected, table, self._home(table), folders)
             rows = update(read_folders(self._warehouse.spark, table.ddl, stale))
-            return [folder for folder in folders if folder not in stale] + self._write(table, rows)
+            return sorted(set(folders) - set(stale)) + self._write(table, rows)
 
         self._start(table, run)
 
@@ -199,8 +208,9 @@ class Transaction:
         self._marks[name] = value
 
     def read(self, table: Table) -> DataFrame:
-        """Wait for this transaction's write of a table and return the table as it will be."""
-        return read_folders(self._warehouse.spark, table.ddl, self._writes[table.name].result())
+        """Wait for this transaction's write of a table and scan the table as it will be."""
+        folders = self._writes[table.name].result()
+        return read_partitioned(self._warehouse.spark, table, self._home(table), folders)
 
     def applied_to(self, base: Commit) -> Commit:
         """Wait for all writes and return the state that they lead to."""
@@ -221,36 +231,10 @@ class Transaction:
         self._writes[table.name] = self._pool.submit(in_callers_job_group)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = self._warehouse.new_folder(table.name)
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        if table.partition is None:
-            rows.selectExpr(*typed).write.parquet(folder)
-            return [folder]
-        rows.selectExpr(*typed, f"{table.partition} AS part").write.parquet(
-            folder, partitionBy="part"
-        )
-        names = self._warehouse.files.names(folder)
-        return [f"{folder}/{name}" for name in names if name.startswith("part=")]
-
-    def _folders_holding(self, table: Table, affected: Transform) -> list[str]:
-        """The table's folders that hold an affected row, plus any adopted from elsewhere."""
-        home = f"{self._warehouse.root}/{table.name}/"
-        folder = F.regexp_extract("_metadata.file_path", rf".*/{table.name}/(.+)/[^/]+", 1)
-        located = self._warehouse.read(table).withColumn("_folder", folder)
-        found = affected(located).select("_folder").distinct().collect()
-        hit = {unquote(row["_folder"]) for row in found}
-        return [
-            path
-            for path in self._warehouse.folders(table)
-            if not path.startswith(home) or path.removeprefix(home) in hit
-        ]
-
+        return write_partitioned(rows, table, self._warehouse.new_folder(table.name))
 
-def read_folders(spark: SparkSession, ddl: str, folders: Sequence[str]) -> DataFrame:
-    """Read Parquet folders with a declared schema. No folders give no rows."""
-    if not folders:
-        return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{ddl}>>)) LIMIT 0")
-    return spark.read.schema(ddl).parquet(*folders)
+    def _home(self, table: Table) -> str:
+        return f"{self._warehouse.root}/{table.name}"
 
 
 def overwrite_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

@@ -5,41 +5,44 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hustings.config import ReportRules
 from hustings.jobs.ingest import ingest_batch
-from hustings.jobs.reports import refresh_reports, report_inputs
-from hustings.schemas import ADS, ARCHIVE_PAGES, EXCHANGE_RATES, FUNDER_AFFILIATIONS, POLL_BATCHES
+from hustings.jobs.upkeep import follow_store
+from hustings.operators.responses import poll_ids
+from hustings.schemas import ARCHIVE_PAGES, POLL_BATCHES, POLL_LOG
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming.inbox import drain, read_inbox
 
-_REPORT_SOURCES = (ADS, EXCHANGE_RATES, FUNDER_AFFILIATIONS)
-_REPORTS_BUILT_FROM = "reports_built_from"
+RECHECKED_POLLS = 4
 
 
-def stream_polls(warehouse: Warehouse, inbox: str, landed: TableFolder, rules: ReportRules) -> None:
+def stream_polls(
+    warehouse: Warehouse,
+    inbox: str,
+    landed: TableFolder,
+    rules: ReportRules,
+    rechecked_polls: int = RECHECKED_POLLS,
+) -> None:
     """Apply the finished polls whose records have landed, and bring the reports up to date.
 
     The stream follows poll records rather than responses: an ad's absence means something only
     once all responses of a poll are in ``landed``, which its end time vouches for. A poll that
-    ends after a later one is put in its place, and each delivery also takes in late responses.
+    ends after a later one is put in its place.
+
+    A delivery reads the responses of its own polls, and looks for late ones in the latest
+    ``rechecked_polls`` that were applied. To take in a late response of an older poll, deliver
+    that poll's record again. The reports are restated only for the ads that a delivery affects.
     """
 
     def apply(polls: DataFrame) -> None:
-        ingest_batch(warehouse, landed.read(ARCHIVE_PAGES), polls, finished_only=True)
-        _refresh_if_outdated(warehouse, rules)
+        recent = warehouse.read(POLL_LOG).orderBy(F.desc("id")).limit(rechecked_polls)
+        batch_ids = poll_ids(polls.select("id").union(recent.select("id")), "id")
+        pages = landed.read(ARCHIVE_PAGES).where(F.col("batch_id").isin(batch_ids))
+        ingest_batch(warehouse, pages, polls, finished_only=True)
+        follow_store(warehouse, rules, datetime.now(UTC))
 
     drain(read_inbox(warehouse.spark, inbox, POLL_BATCHES), warehouse, "polls", apply)
-    _refresh_if_outdated(warehouse, rules)
-
-
-def _refresh_if_outdated(warehouse: Warehouse, rules: ReportRules) -> None:
-    """Rebuild the reports unless they come from these very table versions and rules."""
-    sources = [repr(rules), *map(warehouse.folders, _REPORT_SOURCES)]
-    if warehouse.mark(_REPORTS_BUILT_FROM) == sources:
-        return
-    inputs = report_inputs(warehouse, *_REPORT_SOURCES)
-    refresh_reports(warehouse, inputs, rules, datetime.now(UTC))
-    with warehouse.transaction() as changes:
-        changes.set_mark(_REPORTS_BUILT_FROM, sources)
+    follow_store(warehouse, rules, datetime.now(UTC))

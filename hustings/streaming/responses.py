@@ -7,19 +7,12 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hustings.operators.changes import (
-    COMPARED_FIELDS,
-    VERSION_COLUMNS,
-    changes_only,
-    classify_changes,
-    with_content,
-    with_field_hashes,
-)
+from hustings.operators.changes import VERSION_COLUMNS, changes_only, classify_changes, with_content
 from hustings.operators.funders import resolve_affiliations
 from hustings.operators.relational import first_per_key, last_per_key, lookup, union_branches
 from hustings.operators.responses import poll_ids, response_counts, summarize_responses
 from hustings.operators.versions import number_versions
-from hustings.schemas import AD_VERSIONS, ARCHIVE_PAGES, LABELLED_FUNDER, Table
+from hustings.schemas import AD_VERSIONS, ARCHIVE_PAGES, BY_POLL_RANGE, LABELLED_FUNDER, Table
 from hustings.sources.archive import ARRIVAL_ORDER, read_sightings
 from hustings.sources.scratch import Scratch
 from hustings.sources.warehouse import Warehouse, append_table
@@ -41,6 +34,13 @@ CHANGE_FEED = Table(
     },
     key=("id", "version_no"),
 )
+# All that the feed has to remember of an ad: the number, poll and field hashes of its last version.
+FEED_STATE = Table(
+    "change_feed_state",
+    {"id": "bigint", "version_no": "int", "batch_id": "bigint", "hashes": "array<bigint>"},
+    key=("id",),
+    partitions=(BY_POLL_RANGE,),
+)
 NEW_AD_ALERTS = Table(
     "new_ad_alerts",
     {
@@ -69,42 +69,46 @@ COUNTED_RESPONSES = Table("counted_responses", {"response_id": "bigint"}, key=("
 HEALTH_WINDOW = "15 minutes"
 
 _POLLS_IN_FEED = "polls_in_change_feed"
+_VERDICT = ("status", "changed_fields")
 
 
 def stream_changes(warehouse: Warehouse, inbox: str) -> None:
     """Append to :data:`CHANGE_FEED` each sighting that is new or differs from its ad's last.
 
-    Polls must land whole and in order, as each is read only once. The feed is its own state: an
-    ad's latest row is what its next sighting is compared with. Unlike keyed stream state, that
-    never gathers all sightings of a much-seen ad in one task.
+    Polls must land whole and in order, as each is read only once. The feed is never read: an ad's
+    next sighting is compared with its row in :data:`FEED_STATE`, which is committed with the feed.
+    Unlike Spark's keyed state, that never gathers all sightings of a much-seen ad in one task.
     """
 
     def apply(pages: DataFrame) -> None:
-        done = warehouse.mark(_POLLS_IN_FEED, [])
-        if again := poll_ids(pages.where(F.col("batch_id").isin(done)), "batch_id"):
+        done, landed = set(warehouse.mark(_POLLS_IN_FEED, [])), set(poll_ids(pages, "batch_id"))
+        if again := sorted(landed & done):
             logger.warning("polls %s are in the feed; their further responses are not read", again)
-        feed, unread = warehouse.read(CHANGE_FEED), pages.where(~F.col("batch_id").isin(done))
+        state, unread = warehouse.read(FEED_STATE), F.col("batch_id").isin(landed - done)
         with Scratch(warehouse.spark, "feed") as scratch, warehouse.transaction() as changes:
-            sightings = scratch.keep(read_sightings(unread, keep_copies=True))
-            changes.append(CHANGE_FEED, _next_versions(feed, sightings, scratch))
-            changes.set_mark(_POLLS_IN_FEED, done + poll_ids(sightings, "batch_id"))
+            sightings = scratch.keep(read_sightings(pages.where(unread), keep_copies=True))
+            versions = _next_versions(state, sightings, scratch)
+            changes.append(CHANGE_FEED, with_content(versions, sightings, "version_no", *_VERDICT))
+            latest = last_per_key(versions.select(*FEED_STATE.columns), ["id"], ["version_no"])
+            changes.rewrite(
+                FEED_STATE,
+                affected=state.join(latest, "id", "left_semi"),
+                update=lambda rows: last_per_key(rows.union(latest), ["id"], ["version_no"]),
+            )
+            changes.set_mark(_POLLS_IN_FEED, sorted(done | landed))
 
     drain(read_inbox(warehouse.spark, inbox, ARCHIVE_PAGES), warehouse, CHANGE_FEED.name, apply)
 
 
-def _next_versions(feed: DataFrame, sightings: DataFrame, scratch: Scratch) -> DataFrame:
-    history = with_field_hashes(feed, COMPARED_FIELDS).drop(*COMPARED_FIELDS)
-    history = lookup(history, sightings.select("id").distinct(), "id", how="left_semi")
-    classified = classify_changes(sightings, last_per_key(history, ["id"], ["version_no"]))
-    verdict = ("status", "changed_fields")
-    versions = scratch.keep(
-        changes_only(classified).select("id", *ARRIVAL_ORDER, "captured_at", *verdict)
-    )
-    earlier = history.groupBy("id").agg(F.max("version_no").alias("earlier"))
-    numbered = lookup(number_versions(versions), earlier, "id").withColumn(
-        "version_no", F.expr("coalesce(earlier, 0) + version_no")
-    )
-    return with_content(numbered, sightings, "version_no", *verdict)
+def _next_versions(state: DataFrame, sightings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sightings that make a version, without their content, numbered on from ``state``."""
+    known = state.join(sightings.select("id").distinct(), "id", "left_semi")
+    changed = changes_only(classify_changes(sightings, known))
+    changed = scratch.keep(changed.select("id", *ARRIVAL_ORDER, "captured_at", "hashes", *_VERDICT))
+    earlier = state.selectExpr("id", "version_no AS earlier")
+    numbered = lookup(number_versions(changed), earlier, "id")
+    version_no = F.expr("coalesce(earlier, 0) + version_no")
+    return scratch.keep(numbered.withColumn("version_no", version_no))
 
 
 def stream_new_ad_alerts(

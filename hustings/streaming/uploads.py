@@ -12,7 +12,7 @@ from hustings.operators.relational import union_branches
 from hustings.schemas import BY_POLL_RANGE, PUBLISHED_ADS, Table
 from hustings.sources.ad_state import as_new_version
 from hustings.sources.scratch import Scratch
-from hustings.sources.warehouse import Transaction, Warehouse
+from hustings.sources.warehouse import Warehouse
 from hustings.streaming.inbox import drain, read_inbox
 
 _COUNTS = {"ad_count": "bigint", "active_ads": "bigint", "exact_spend": EXACT_TOTAL}
@@ -28,7 +28,7 @@ AD_CONTRIBUTIONS = Table(
     "ad_contributions",
     {"id": "bigint", "batch_id": "bigint", "funding_entity": "string", **_COUNTS},
     key=("id",),
-    partition=BY_POLL_RANGE,
+    partitions=(BY_POLL_RANGE,),
 )
 
 
@@ -38,7 +38,7 @@ def stream_publish_ads(warehouse: Warehouse, inbox: str) -> None:
     def apply(uploads: DataFrame) -> None:
         with Scratch(warehouse.spark, "uploads") as scratch, warehouse.transaction() as changes:
             latest = scratch.keep(as_new_version(warehouse, drop_superseded(uploads)))
-            sent = latest.select(*PUBLISHED_ADS.state.columns)
+            sent = latest.select("id", "version", "batch_id", "active", "became_inactive")
             merge_published(warehouse, changes, scratch, sent, latest)
 
     drain(read_inbox(warehouse.spark, inbox, PUBLISHED_ADS), warehouse, PUBLISHED_ADS.name, apply)
@@ -56,7 +56,8 @@ def stream_funder_totals(warehouse: Warehouse, inbox: str, threshold: int) -> No
     )
 
     def apply(arrived: DataFrame) -> None:
-        differences = _differences(warehouse.read(AD_CONTRIBUTIONS), drop_superseded(arrived))
+        counted, latest = warehouse.read(AD_CONTRIBUTIONS), drop_superseded(arrived)
+        differences = _differences(counted, latest)
         totals = (
             union_branches(warehouse.read(FUNDER_TOTALS), differences)
             .groupBy("funding_entity")
@@ -67,19 +68,12 @@ def stream_funder_totals(warehouse: Warehouse, inbox: str, threshold: int) -> No
         is_large = F.col("funding_entity").isNotNull() & (F.col("spend") > threshold)
         with warehouse.transaction() as changes:
             changes.overwrite(FUNDER_TOTALS, totals.withColumn("is_large", is_large))
-            _upsert(changes, AD_CONTRIBUTIONS, arrived)
+            revised = counted.join(latest, "id", "left_semi")
+            changes.rewrite(AD_CONTRIBUTIONS, revised, lambda rows: merge_uploads(rows, arrived))
 
     drain(contributions, warehouse, FUNDER_TOTALS.name, apply)
 
 
-def _upsert(changes: Transaction, table: Table, uploads: DataFrame) -> None:
-    changes.rewrite(
-        table,
-        affected=lambda rows: rows.join(uploads.select("id").distinct(), "id", "left_semi"),
-        update=lambda rows: merge_uploads(rows, uploads),
-    )
-
-
 def _differences(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each ad that is new or newer, its contribution and the negative of its former one."""
 

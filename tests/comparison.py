@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as Spark explains it."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings import schemas
+from hustings.jobs.ingest import ingest_batch
 from hustings.schemas import Table
 from hustings.sources.warehouse import Warehouse
 
@@ -133,6 +134,13 @@ def store(warehouse: Warehouse, tables: Mapping[Table, Iterable[dict]]) -> None:
             changes.overwrite(table, frame(warehouse.spark, table, rows))
 
 
+def receive(warehouse: Warehouse, pages: list[dict], polls: list[dict], **options) -> list[int]:
+    """Ingest responses and poll records, and return the ids of the polls applied."""
+    spark = warehouse.spark
+    given = frame(spark, schemas.ARCHIVE_PAGES, pages), frame(spark, schemas.POLL_BATCHES, polls)
+    return ingest_batch(warehouse, *given, **options)
+
+
 def write_tables(folder: Path, tables: Mapping[Table, Iterable[dict]]) -> str:
     """Write a folder of all input tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -169,3 +177,18 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def unreadable(folders: Iterable[str | Path]) -> Iterator[None]:
+    """Blank out the Parquet files in some folders for a ``with`` block, so opening one fails."""
+    files = [path for folder in folders for path in Path(folder).glob("*.parquet")]
+    contents = [path.read_bytes() for path in files]
+    assert files
+    try:
+        for path, content in zip(files, contents):
+            path.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for path, content in zip(files, contents):
+            path.write_bytes(content)

@@ -46,7 +46,8 @@ def test_a_failed_stage_stops_the_cycle_and_the_next_run_resumes_there(
 
     assert run("query", "duplicate_keys", root, "--output", tmp_path / "repeats") == 0
     assert spark.read.parquet(str(tmp_path / "repeats")).isEmpty()
-    assert run("sql", root, "SELECT * FROM daily_totals", "--output", tmp_path / "totals") == 0
+    totals = "SELECT * EXCEPT (delivery_month) FROM daily_totals"
+    assert run("sql", root, totals, "--output", tmp_path / "totals") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "totals")), expected)
 
 

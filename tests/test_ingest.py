@@ -13,7 +13,7 @@ from hustings.jobs import ingest
 from hustings.jobs.setup import bootstrap_store, row_counts
 from hustings.sources.archive import faults_of, read_ad_pages, read_sightings, triage_entries
 from hustings.sources.warehouse import Warehouse
-from tests.rows import NOW, entry, frame, page, poll, tuples
+from tests.rows import NOW, entry, frame, page, poll, receive, tuples, unreadable
 
 X, Y, Z = 1, 2, 3
 WALES, ENGLAND = {"region": "Wales", "percentage": "0.4"}, {"region": "England", "percentage": 0.6}
@@ -61,12 +61,6 @@ def assert_same_store(warehouse: Warehouse, expected: Warehouse) -> None:
         assert tuples(warehouse.read(table)) == tuples(expected.read(table))
 
 
-def receive(warehouse: Warehouse, pages: list[dict], polls: list[dict], **options) -> list[int]:
-    spark = warehouse.spark
-    given = frame(spark, schemas.ARCHIVE_PAGES, pages), frame(spark, schemas.POLL_BATCHES, polls)
-    return ingest.ingest_batch(warehouse, *given, **options)
-
-
 def stop(*_):
     raise InterruptedError
 
@@ -155,6 +149,17 @@ def test_late_responses_replay_only_from_the_last_restore_point_before_them(
     assert_same_store(warehouse, all_at_once)
 
 
+def test_a_run_opens_only_what_was_received_for_the_polls_that_it_applies(warehouse):
+    receive(warehouse, PAGES[:4], POLLS)
+    tables = (schemas.RECEIVED_ENTRIES, schemas.RESPONSE_LEDGER, schemas.SIGHTING_LOG)
+    on_time, late = page(40, 0, [entry(X)]), page(40, 1, [entry(Z)])
+    with unreadable(folder for table in tables for folder in warehouse.folders(table)):
+        assert receive(warehouse, [on_time], [poll(40)]) == [40]
+        assert receive(warehouse, [on_time, late], []) == [40]
+    assert tuples(warehouse.read(schemas.ADS), "id", "active") == [(X, True), (Y, False), (Z, True)]
+    assert warehouse.read(schemas.RESPONSE_LEDGER).count() == 6
+
+
 def test_a_poll_that_ends_after_later_ones_does_not_override_them(warehouse, all_at_once):
     waiting = [poll(1, end_time=None), *POLLS[1:]]
     assert receive(warehouse, PAGES, waiting, finished_only=True) == [2, 3, 4, 5, 6]

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,15 +12,10 @@ from hustings.jobs.reports import creative_totals
 from hustings.operators.facts import daily_facts
 from hustings.plans import creatives, funders, ingestion, reporting, spend, steps
 from hustings.plans.inputs import RULES, Inputs
+from tests.comparison import plan_of
 from tests.rows import settings
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def exchanges_of(rows: DataFrame) -> list[str]:
     """The input columns and the keys of each shuffle."""
     return re.findall(r"\) Exchange\n(Input .*\nArguments: .*)", plan_of(rows))

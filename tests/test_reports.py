@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -15,8 +16,8 @@ from hustings.operators.facts import daily_facts, daily_facts_unfilled
 from hustings.operators.funders import count_large_labelled_funders
 from hustings.operators.quality import DataQualityError
 from hustings.sources.warehouse import Warehouse
-from tests.comparison import assert_same_rows
-from tests.rows import NOW, ad, at, day, frame, label, rate, tuples
+from tests.comparison import assert_same_rows, plan_of
+from tests.rows import NOW, ad, at, day, frame, label, rate, tuples, unreadable
 
 RULES = ReportRules(as_of=day("09-10"))
 
@@ -140,10 +141,32 @@ def test_a_repeated_ad_stops_the_refresh_before_any_write(spark, warehouse):
 @pytest.mark.parametrize(
     "table", [schemas.DAILY_FACTS, schemas.DAILY_TOTALS, schemas.TOP_CREATIVES]
 )
-def test_a_month_is_read_from_its_own_files(refreshed, table):
-    august = refreshed.read_partition(table, day("08-01"))
-    assert set(tuples(august, "delivery_day")) == {(day("08-25"),), (day("08-26"),)}
-    assert all("2019-08-01" in path for path in august.inputFiles())
+@pytest.mark.parametrize(
+    ("condition", "days"), [("= '2019-08-25'", ["08-25"]), ("< '2019-09-01'", ["08-25", "08-26"])]
+)
+def test_a_date_filter_reads_only_the_files_of_its_month(spark, refreshed, table, condition, days):
+    refreshed.create_views()
+    with unreadable(path for path in refreshed.folders(table) if "=2019-08-01" not in path):
+        for rows in (refreshed.read(table), spark.table(table.name)):
+            august = rows.where(f"delivery_day {condition}")
+            assert re.search(r"PartitionFilters: \[.*delivery_month#\d+ IN", plan_of(august))
+            assert set(tuples(august, "delivery_day")) == {(day(each),) for each in days}
+
+
+def test_one_changed_long_running_ad_opens_only_its_own_bucket(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(reports, "ADS_PER_BUCKET", 10)
+    rules = replace(RULES, as_of=day("11-10"))
+    ads = [spending(ad_id, "A", "08-01", None, 0, 1000) for ad_id in range(60)]
+    reports.rebuild_facts(warehouse, inputs(spark, ads), rules, NOW)
+    bucket = warehouse.scan(schemas.DAILY_FACTS).where("ad_id = 0").first()["ad_bucket"]
+    folders = warehouse.folders(schemas.DAILY_FACTS)
+    others = {path for path in folders if not path.endswith(f"ad_bucket={bucket}")}
+    assert (len(folders), len(others)) == (4 * 6, 4 * 5)
+    revised = inputs(spark, [ads[0] | {"spend_upper": 5000}, *ads[1:]])
+    with unreadable(others):
+        facts = reports.incremental_facts(warehouse, revised, rules, NOW)
+    assert set(folders) & set(warehouse.folders(schemas.DAILY_FACTS)) == others
+    assert_same_rows(facts.drop("added_date_time"), daily_facts(*revised, rules))
 
 
 def test_an_update_leaves_all_reports_as_a_rebuild_would(spark, warehouse, refreshed):

@@ -3,20 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hustings import schemas
+from hustings.jobs.reports import refresh_reports, report_inputs
 from hustings.jobs.setup import adopt_tables
+from hustings.jobs.upkeep import follow_store
 from hustings.plans.inputs import RULES, Inputs
 from hustings.plans.statements import statement
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming import inbox, polls, responses, uploads
 from tests.awkward_tables import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import deliver, write_tables
+from tests.rows import (
+    NOW,
+    ad,
+    deliver,
+    entry,
+    frame,
+    page,
+    poll,
+    store,
+    tuples,
+    unreadable,
+    write_tables,
+)
 
 TABLES = awkward_tables(seed=2)
 
@@ -84,6 +99,63 @@ def test_polls_that_end_out_of_order(spark, warehouse, data_dir, run_stream):
     )
 
 
+def test_a_delivery_reads_its_own_polls_and_restates_the_ads_that_they_affect(
+    spark, warehouse, tmp_path
+):
+    def revised(ad_id: int, funder: str, spend: int, stop: str = "12-03") -> dict:
+        times = {"ad_delivery_start_time": "11-28", "ad_delivery_stop_time": stop}
+        times = {name: f"2019-{month_day}T12:00:00+0000" for name, month_day in times.items()}
+        return entry(ad_id, funding_entity=funder, spend={"upper_bound": spend}, **times)
+
+    ads = [
+        ad(1, "11-28", "12-03", funding_entity="Large", spend_upper=20_000),
+        ad(2, "10-30", "11-29", funding_entity="Large", spend_upper=20_000),
+        ad(3, "11-28", "12-03", funding_entity="Small", spend_upper=9_000),
+        ad(4, "12-01", None, spend_upper=500),
+        ad(5, "09-01", "09-02", spend_upper=500),
+    ]
+    # What each poll shows, and the ads whose facts that changes.
+    steps = {
+        40: ([revised(1, "Large", 30_000), revised(6, "Small", 2_000)], {1, 3, 6}),
+        41: ([revised(6, "Small", 10, stop="12-08")], {1, 4}),
+    }
+    store(warehouse, {schemas.ADS: ads})
+    pages = [page(batch_id, 0, entries) for batch_id, (entries, _) in steps.items()]
+    landed = tmp_path / "landed" / "archive_pages.parquet"
+    frame(spark, schemas.ARCHIVE_PAGES, pages).write.parquet(str(landed), partitionBy="batch_id")
+    follow_store(warehouse, RULES, NOW)
+    for batch_id, (_, expected) in steps.items():
+        record, started = poll(batch_id, active_only=False), datetime.now(UTC)
+        folder = deliver(tmp_path / "inbox", schemas.POLL_BATCHES, [record])
+        reported = [path for table in schemas.MONTHLY_TABLES for path in warehouse.folders(table)]
+        other_polls = [landed / f"batch_id={other}" for other in steps if other != batch_id]
+        with unreadable([*other_polls, *(path for path in reported if "=2019-09-01" in path)]):
+            polls.stream_polls(warehouse, folder, Inputs(spark, landed.parent), RULES, 0)
+        facts = warehouse.read(schemas.DAILY_FACTS)
+        restated = facts.where(facts["added_date_time"] >= started).collect()
+        assert {row["ad_id"] for row in restated} == expected
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    refresh_reports(rebuilt, report_inputs(warehouse, schemas.ADS, *schemas.DIMENSIONS), RULES, NOW)
+    for table in (*schemas.REPORT_TABLES, schemas.FACT_SPANS):
+        tables = (each.read(table).drop("added_date_time") for each in (warehouse, rebuilt))
+        assert_same_rows(*tables)
+
+
+def test_the_feed_remembers_ads_without_being_read(warehouse, tmp_path):
+    def land(batch_id: int, *entries: dict) -> None:
+        pages = [page(batch_id, 0, list(entries))]
+        folder = deliver(tmp_path / "inbox", schemas.ARCHIVE_PAGES, pages)
+        responses.stream_changes(warehouse, folder)
+
+    land(1, entry(1), entry(1, ad_creative_body="Text"), entry(2), entry(3))
+    with unreadable(warehouse.folders(responses.CHANGE_FEED)):
+        land(70, entry(1, ad_creative_body="Text", page_name="Oak"), entry(2), entry(4))
+    feed = warehouse.read(responses.CHANGE_FEED).where("batch_id = 70")
+    assert tuples(feed, "id", "version_no", "changed_fields") == [(1, 3, "page_name"), (4, 1, None)]
+    state = tuples(warehouse.read(responses.FEED_STATE).drop("hashes"))
+    assert state == [(1, 3, 70), (2, 1, 1), (3, 1, 1), (4, 1, 70)]
+
+
 def test_change_feed(run_stream):
     job, feed = responses.stream_changes, responses.CHANGE_FEED
     run_stream(job, schemas.ARCHIVE_PAGES, whole_polls(), feed, "stream_changes")

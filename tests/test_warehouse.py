@@ -9,14 +9,14 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from hustings.schemas import Table
+from hustings.schemas import Partition, Table
 from hustings.sources.scratch import Scratch, shared_folder
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse, append_table, overwrite_table
-from tests.rows import tuples
+from tests.rows import tuples, unreadable
 
 NUMBERS = Table("numbers", {"id": "bigint"})
-DECADES = Table("decades", {"id": "bigint"}, partition="id div 10")
+DECADES = Table("decades", {"id": "bigint"}, partitions=(Partition("decade", "int", "id div 10"),))
 
 
 def reopened(warehouse: Warehouse) -> Warehouse:
@@ -58,10 +58,10 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, warehouse):
 def test_a_rewrite_leaves_unaffected_partitions_where_they_are(spark, warehouse):
     overwrite_table(warehouse, DECADES, spark.range(30))
     first, second, third = warehouse.folders(DECADES)
-    with warehouse.transaction() as changes:
+    with unreadable([first, third]), warehouse.transaction() as changes:
         changes.rewrite(
             DECADES,
-            affected=lambda rows: rows.where("id = 15"),
+            affected=spark.range(15, 16),
             update=lambda rows: rows.where("id != 15").union(spark.range(40, 41)),
         )
     assert {first, third} < set(warehouse.folders(DECADES))
@@ -69,6 +69,16 @@ def test_a_rewrite_leaves_unaffected_partitions_where_they_are(spark, warehouse)
     assert [row[0] for row in tuples(warehouse.read(DECADES))] == [*range(15), *range(16, 30), 40]
 
 
+def test_spark_prunes_partitions_across_writes_and_beside_adopted_files(spark, warehouse, tmp_path):
+    spark.range(9, 11).write.parquet(str(tmp_path / "adopted"))
+    with warehouse.transaction() as changes:
+        changes.create(DECADES, [str(tmp_path / "adopted")])
+    for start in (1, 2):
+        append_table(warehouse, DECADES, spark.range(start, 30, 10))
+    with unreadable(path for path in warehouse.folders(DECADES) if path.endswith(("=0", "=2"))):
+        assert tuples(warehouse.scan(DECADES).where("decade = 1")) == [(10, 1), (11, 1), (12, 1)]
+
+
 def test_a_warehouse_can_be_moved_and_lists_its_superseded_versions(spark, warehouse, tmp_path):
     overwrite_table(warehouse, NUMBERS, spark.range(1))
     superseded = warehouse.folders(NUMBERS)
