@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from hustings import schemas
 from hustings.config import ReportRules, Scope
 from hustings.jobs import breakdowns, dimensions, platforms, publish, reports, setup, validation
+from hustings.jobs.backfill import backfill_search_terms
 from hustings.jobs.cycle import run_cycle
 from hustings.jobs.ingest import ingest_batch, poll_summary
+from hustings.jobs.landing import load_json_lines, load_label_file
 from hustings.models import affiliation
 from hustings.operators.quality import DataQualityError
 from hustings.plans.catalog import named_queries
 from hustings.session import build_session, local_settings
 from hustings.sources.ad_state import drop_old_versions
-from hustings.sources.archive import read_ad_pages
-from hustings.sources.csv_records import read_csv_records
 from hustings.sources.files import Files
+from hustings.sources.scratch import Scratch
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming import polls, responses, uploads
@@ -61,15 +62,27 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 def cycle(spark: SparkSession, args: Namespace) -> None:
     """Run all six jobs, or resume an interrupted run."""
     warehouse, landed = Warehouse(spark, args.warehouse), TableFolder(spark, args.landed)
-    files = {"label_file": args.labels, "rate_files": args.rates}
-    run_cycle(warehouse, landed, args.rules, args.now, **files, **_ingest_options(args))
+    files = {"label_file": args.labels, "rate_files": args.rates, "page_files": args.json}
+    options = {"details": args.details, **files, **_ingest_options(args)}
+    run_cycle(warehouse, landed, args.rules, args.now, **options)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Apply the landed polls to the store."""
     warehouse, landed = Warehouse(spark, args.warehouse), TableFolder(spark, args.landed)
-    pages = read_ad_pages(spark, args.json) if args.json else landed.read(schemas.ARCHIVE_PAGES)
-    ingest_batch(warehouse, pages, landed.read(schemas.POLL_BATCHES), **_ingest_options(args))
+    with Scratch(spark, "landed") as scratch:
+        if args.json:
+            pages = load_json_lines(warehouse, args.json, schemas.ARCHIVE_PAGES, scratch)
+        else:
+            pages = landed.read(schemas.ARCHIVE_PAGES)
+        ingest_batch(warehouse, pages, landed.read(schemas.POLL_BATCHES), **_ingest_options(args))
+
+
+def backfill_terms(spark: SparkSession, args: Namespace) -> None:
+    """List the stored ads that mention a search term with which no poll has found them."""
+    warehouse, landed = Warehouse(spark, args.warehouse), TableFolder(spark, args.landed)
+    ads, keywords = warehouse.read(schemas.ADS), warehouse.read(schemas.AD_KEYWORDS)
+    backfill_search_terms(warehouse, ads, landed.read(schemas.POLL_BATCHES), keywords)
 
 
 def show_polls(spark: SparkSession, args: Namespace) -> None:
@@ -99,8 +112,9 @@ def refresh_rates(spark: SparkSession, args: Namespace) -> None:
 
 def import_labels(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored labels with those of an edited worklist."""
-    sheet = read_csv_records(spark, args.sheet)
-    dimensions.import_labels(Warehouse(spark, args.warehouse), sheet, args.now)
+    with Scratch(spark, "landed") as scratch:
+        sheet = load_label_file(spark, args.sheet, scratch)
+        dimensions.import_labels(Warehouse(spark, args.warehouse), sheet, args.now)
 
 
 def publish_store(spark: SparkSession, args: Namespace) -> None:
@@ -239,6 +253,7 @@ def _add_rule_options(parser: ArgumentParser) -> None:
 
 def _add_ingest_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
+    option("--json", metavar="PATH", help="read responses from JSON lines")
     option("--finished-only", action="store_true", help="let new polls wait until they have ended")
     option("--guard-incomplete", action="store_true", help="let only complete polls stop ads")
     note = f"Any of these drops the sightings outside the scope, which starts as {Scope()}."
@@ -268,7 +283,6 @@ def build_parser() -> ArgumentParser:
     add(adopt, "warehouse", "source")
     cycle_options = add(cycle, "warehouse", "landed")
     ingest_options = add(ingest, "warehouse", "landed")
-    ingest_options.add_argument("--json", metavar="PATH", help="read responses from JSON lines")
     cycle_options.add_argument("--labels", metavar="PATH", help="read labels from this CSV file")
     cycle_options.add_argument("--rates", metavar="PATH", help="read rates from JSON lines")
     for options in (cycle_options, ingest_options):
@@ -277,8 +291,11 @@ def build_parser() -> ArgumentParser:
     add(export_worklist, "warehouse")
     add(refresh_rates, "warehouse", "landed")
     add(import_labels, "warehouse", "sheet")
-    options = add(publish_store, "warehouse")
-    options.add_argument("--details", nargs="+", choices=publish.DETAILS, help="details to send")
+    for options in (cycle_options, add(publish_store, "warehouse")):
+        options.add_argument(
+            "--details", nargs="+", choices=publish.DETAILS, default=(), help="details to send"
+        )
+    add(backfill_terms, "warehouse", "landed")
     add(transfer, "warehouse", "target")
     add(refresh_reports, "warehouse")
     add(refresh_breakdowns, "warehouse")

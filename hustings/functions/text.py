@@ -17,6 +17,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def search_words(text: Column | str) -> Column:
+    """The runs of letters and decimal digits in the lower-cased text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
 def phrases(word_list: Column, length: int = 3) -> Column:
     """The distinct runs of ``length`` consecutive words, each joined with spaces."""
     count = F.greatest(F.size(word_list) - (length - 1), F.lit(0))
@@ -45,5 +50,5 @@ def name_key(name: Column | str) -> Column:
     def nfkc(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFKC")
 
-    runs = F.regexp_extract_all(F.lower(nfkc(name)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    runs = search_words(nfkc(name))
     return F.regexp_replace(F.array_join(runs, " "), _COMPANY_SUFFIX_PATTERN, "")

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from hustings import schemas
 from hustings.config import ReportRules, Scope
 from hustings.jobs.dimensions import export_worklist, import_labels, refresh_rates
 from hustings.jobs.ingest import ingest_batch
-from hustings.jobs.publish import publish_batch
+from hustings.jobs.landing import load_json_lines, load_label_file
+from hustings.jobs.publish import publish_batch, publish_details
 from hustings.jobs.reports import published_inputs, refresh_reports
-from hustings.schemas import ARCHIVE_PAGES, DAILY_TOTALS, LABEL_SHEET, POLL_BATCHES, RATE_RESPONSES
-from hustings.sources.csv_records import read_csv_records
-from hustings.sources.rates import read_rate_responses
+from hustings.sources.scratch import Scratch
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 
@@ -32,31 +33,45 @@ def run_cycle(
     scope: Scope | None = None,
     label_file: str | None = None,
     rate_files: str | None = None,
+    page_files: str | None = None,
+    details: Collection[str] = (),
     **ingest_options: bool,
 ) -> DataFrame:
     """Run all stages in order, each reading what the earlier ones wrote; return the daily totals.
 
     A stage that fails stops the later ones. The next run for the same reporting day carries on
-    after the last finished stage, while a run after a complete cycle starts a new one.
-    ``scope`` and ``ingest_options`` are those of :func:`ingest_batch`. The edited CSV file
-    ``label_file`` and the JSON ``rate_files`` are read in place of their tables in ``landed``.
+    after the last finished stage, while a run after a complete cycle starts a new one. However the
+    input is split between cycles, the published tables and the reports equal those of a single one.
+
+    ``scope`` and ``ingest_options`` are those of :func:`ingest_batch`, and ``details`` names the
+    kinds that are published beside the ads. The edited CSV file ``label_file`` and the JSON lines
+    in ``rate_files`` and ``page_files`` are read in place of their tables in ``landed``.
     """
-    spark = warehouse.spark
+    spark, scratch = warehouse.spark, Scratch(warehouse.spark, "cycle")
+
+    def rows(table: schemas.Table, files: str | None = None) -> DataFrame:
+        return load_json_lines(warehouse, files, table, scratch) if files else landed.read(table)
 
-    def rate_responses() -> DataFrame:
-        return read_rate_responses(spark, rate_files) if rate_files else landed.read(RATE_RESPONSES)
+    def ingest() -> None:
+        pages, polls = rows(schemas.ARCHIVE_PAGES, page_files), rows(schemas.POLL_BATCHES)
+        ingest_batch(warehouse, pages, polls, scope, **ingest_options)
 
     def label_sheet() -> DataFrame:
-        return read_csv_records(spark, label_file) if label_file else landed.read(LABEL_SHEET)
+        if label_file:
+            return load_label_file(spark, label_file, scratch)
+        return rows(schemas.LABEL_SHEET)
+
+    def publish() -> None:
+        publish_batch(warehouse, rules)
+        if details:
+            publish_details(warehouse, details)
 
     stages = {
-        "ingest": lambda: ingest_batch(
-            warehouse, *map(landed.read, (ARCHIVE_PAGES, POLL_BATCHES)), scope, **ingest_options
-        ),
+        "ingest": ingest,
         "export_worklist": lambda: export_worklist(warehouse),
-        "refresh_rates": lambda: refresh_rates(warehouse, rate_responses()),
+        "refresh_rates": lambda: refresh_rates(warehouse, rows(schemas.RATE_RESPONSES, rate_files)),
         "import_labels": lambda: import_labels(warehouse, label_sheet(), now),
-        "publish": lambda: publish_batch(warehouse, rules),
+        "publish": publish,
         "refresh_reports": lambda: refresh_reports(
             warehouse, published_inputs(warehouse), rules, now
         ),
@@ -65,12 +80,13 @@ def run_cycle(
     progress = warehouse.mark(CYCLE_PROGRESS, {})
     interrupted = progress.get("as_of") == as_of and len(progress["finished"]) < len(stages)
     finished = progress["finished"] if interrupted else []
-    for name, stage in stages.items():
-        if name in finished:
-            continue
-        logger.info("running stage %s for %s", name, as_of)
-        stage()
-        finished = [*finished, name]
-        with warehouse.transaction() as changes:
-            changes.set_mark(CYCLE_PROGRESS, {"as_of": as_of, "finished": finished})
-    return warehouse.read(DAILY_TOTALS)
+    with scratch:
+        for name, stage in stages.items():
+            if name in finished:
+                continue
+            logger.info("running stage %s for %s", name, as_of)
+            stage()
+            finished = [*finished, name]
+            with warehouse.transaction() as changes:
+                changes.set_mark(CYCLE_PROGRESS, {"as_of": as_of, "finished": finished})
+    return warehouse.read(schemas.DAILY_TOTALS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hustings.analytics import lifecycle, search_terms
 from hustings.config import ReportRules
+from hustings.jobs import backfill
 from hustings.jobs.ingest import log_sightings
 from hustings.plans.inputs import RULES, Inputs, new_warehouse
 from hustings.schemas import SIGHTING_LOG
@@ -67,3 +68,9 @@ def search_term_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimal_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search terms in the order in which the fewest find the most ads."""
     return search_terms.minimal_search_terms(Inputs(spark, data_dir).keywords)
+
+
+def backfill_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads whose text mentions each search term, and whether a poll has recorded that."""
+    inputs, warehouse = Inputs(spark, data_dir), new_warehouse(spark)
+    return backfill.backfill_search_terms(warehouse, inputs.ads, inputs.polls, inputs.keywords)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hustings.functions.dates import wall_clock_timestamp
 from hustings.functions.parsing import canonical_url, extract_ad_id, json_number, json_object
 from hustings.schemas import ARCHIVE_PAGES, CREATIVE, QUARANTINED_RESPONSES
+from hustings.sources.json_lines import parse_json_lines, sound_rows
 from hustings.sources.scratch import materialize
 
 # What identifies a sighting, and the order in which sightings reached the tracker.
@@ -92,8 +93,11 @@ def page_schema(fields: Sequence[str] = AD_FIELDS) -> str:
 
 
 def read_ad_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read responses that a crawler landed as JSON lines, one response and its request each."""
-    return spark.read.schema(ARCHIVE_PAGES.ddl).json(path, mode="FAILFAST")
+    """Read responses that a crawler landed as JSON lines, one response and its request each.
+
+    Lines that are cut off or incomplete are left out; the jobs also quarantine them.
+    """
+    return sound_rows(parse_json_lines(spark, path, ARCHIVE_PAGES))
 
 
 def distinct_responses(pages: DataFrame) -> DataFrame:

@@ -1,52 +1,126 @@
-"""Splitting a CSV file into its records in parallel, although quoted fields may span lines."""
+"""Splitting a CSV file into its records in parallel, although quoted fields may span lines.
+
+Whether a line starts inside a quoted field depends on all lines before it. Each block of the file
+works out its own effect on that state, and these effects, one row per block, are then chained.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hustings.functions.parsing import CSV_FIELD_PATTERN
-from hustings.operators.relational import lookup, number_rows
+from hustings.sources.scratch import Scratch
 
 _QUOTED = r'(?:[^"]++|"")*+'
 # A line that starts a record and ends inside a quoted field.
 _OPENS = rf'\A(?:{CSV_FIELD_PATTERN},)*+"{_QUOTED}\z'
 # Read from inside a quoted field: a line that ends inside one too, and one that ends the record.
 _CONTINUES = rf'\A{_QUOTED}(?:",(?:{CSV_FIELD_PATTERN},)*+"{_QUOTED})?\z'
-_CLOSES = rf'\A{_QUOTED}"(?:,{CSV_FIELD_PATTERN})*+\r?\z'
+_CLOSES = rf'\A{_QUOTED}"(?:,{CSV_FIELD_PATTERN})*+\z'
+
+# A line with its end, in a text that was cut at line feeds or at carriage returns. The second cut
+# may part the two halves of a CRLF, and leaves the line feed at the start of the next line.
+_LINES = {"\n": r"[^\r\n]*+(?:\r\n|\r|\n)", "\r": r"(?:\A\n)?+[^\r\n]*+[\r\n]"}
+_FIELDS_INSPECTED = 1_000
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_records(spark: SparkSession, path: str, scratch: Scratch | None = None) -> DataFrame:
     """Each record of an RFC 4180 file as its raw ``line``, and the ``line_no`` where it starts.
 
-    Lines end with a line feed, which a carriage return may precede. A record with broken quoting
-    ends with its line and does not swallow the ones after it.
+    Lines may end in LF, CRLF or CR, also mixed; inside a quoted field these stay as they are. A
+    record with broken quoting ends with its line and does not swallow the ones after it. The
+    files of a folder are read as one, in the order of their names. The result reads ``scratch``.
     """
-    read = spark.read.text(path, lineSep="\n").selectExpr(
-        "value", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS serial"
-    )
-    lines = number_rows(read, ["block", "serial"], "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    lines = (scratch or Scratch(spark, "csv-lines")).keep(_scan_blocks(_read_lines(spark, path)))
+    inside = F.coalesce("anchor_before", "enters_open") != F.col("flipped_before")
+    continues = inside & F.coalesce("next_closes", "later_closes", F.lit(False))
+    opener = F.coalesce(F.col("lines_before") + F.col("stop_before"), "earlier_stop")
+    line_no = F.when(continues, opener).otherwise(F.col("lines_before") + F.col("place"))
+    in_order = F.sort_array(F.collect_list(F.struct("lines_before", "place", "raw")))["raw"]
     return (
-        lines.join(_spanning_records(lines), "place", "left")
-        .groupBy(F.coalesce("first_place", "place").alias("line_no"))
-        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("line"))
+        lines.join(F.broadcast(_chain_blocks(lines)), "block")
+        .groupBy(line_no.alias("line_no"))
+        .agg(F.btrim(F.array_join(in_order, ""), F.lit("\r\n")).alias("line"))
     )
 
 
-def _spanning_records(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each line that is part of a longer record, and the record's first."""
-    value = F.col("value")
-    # No quoted field runs through these lines, so a record can only reach from one to the next.
-    stops = lines.where(~value.rlike(_CONTINUES)).select(
-        "place", value.rlike(_OPENS).alias("opens"), value.rlike(_CLOSES).alias("closes")
+def detect_line_end(spark: SparkSession, path: str) -> str:
+    """The character at which the file is best cut: CR if most of its first lines end in no LF."""
+    fields = spark.read.text(path, lineSep=",").selectExpr(f"left(value, {_FIELDS_INSPECTED})")
+    head = ",".join(row[0] for row in fields.take(_FIELDS_INSPECTED))
+    return "\r" if head.count("\r") - head.count("\r\n") > head.count("\n") else "\n"
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``raw`` line with its end, the ``block`` that it was read from and its order there."""
+    line_end = detect_line_end(spark, path)
+    lines = F.regexp_extract_all(F.concat("value", F.lit(line_end)), F.lit(_LINES[line_end]), 0)
+    pieces = spark.read.text(path, lineSep=line_end).selectExpr(
+        "value",
+        "struct(_metadata.file_path, _metadata.file_block_start) AS block",
+        "monotonically_increasing_id() AS serial",
+    )
+    return pieces.select("block", "serial", F.posexplode(lines).alias("part", "raw"))
+
+
+def _scan_blocks(lines: DataFrame) -> DataFrame:
+    """What each line can learn about the quoting within its own block.
+
+    A quoted field runs through any line but a *stop*, so a record can only reach from one stop to
+    the next. A stop that could both open and close a record flips the state, and any other fixes
+    it. The ``anchor`` of the latter is the state at the start of the block that, after the flips
+    so far, would give the same.
+    """
+    in_block = Window.partitionBy("block").orderBy("serial", "part")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy("block").orderBy(F.desc("serial"), F.desc("part"))
+    text = F.btrim("raw", F.lit("\r\n"))
+    kinds = {
+        "stop": ~text.rlike(_CONTINUES),
+        "opens": text.rlike(_OPENS),
+        "closes": text.rlike(_CLOSES),
+    }
+    flips = F.col("opens") & F.col("closes")
+    counted = {
+        "place": F.row_number().over(in_block),
+        "flipped": F.count_if(flips).over(so_far) % 2 == 1,
+    }
+    marked = {
+        "anchor": F.when(F.col("stop") & ~flips, F.col("opens") != F.col("flipped")),
+        "stop_place": F.when(F.col("stop"), F.col("place")),
+    }
+    around = {
+        "flipped_before": F.col("flipped") != flips,
+        "anchor_before": F.last("anchor", True).over(before),
+        "stop_before": F.last("stop_place", True).over(before),
+        "next_closes": F.last(F.when(F.col("stop"), F.col("closes")), True).over(backwards),
+    }
+    scanned = lines.withColumns(kinds).withColumns(counted).withColumns(marked).withColumns(around)
+    return scanned.drop("serial", "part", *kinds)
+
+
+def _chain_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block with what the others tell it. The windows see only these rows."""
+    blocks = lines.groupBy("block").agg(
+        F.count("*").alias("lines"),
+        F.max_by("flipped", "place").alias("flips"),
+        F.expr("max_by(anchor, place) FILTER (WHERE anchor IS NOT NULL) AS anchor"),
+        F.max("stop_place").alias("last_stop"),
+        F.min_by("next_closes", "place").alias("closes"),
+    )
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    counted = {
+        "lines_before": F.coalesce(F.sum("lines").over(before), F.lit(0)),
+        "flipped": F.count_if("flips").over(before) % 2 == 1,
+    }
+    anchor = F.last(F.col("anchor") != F.col("flipped"), True).over(before)
+    return blocks.withColumns(counted).select(
+        "block",
+        "lines_before",
+        (F.coalesce(anchor, F.lit(False)) != F.col("flipped")).alias("enters_open"),
+        F.last(F.col("lines_before") + F.col("last_stop"), True).over(before).alias("earlier_stop"),
+        F.last("closes", True).over(after).alias("later_closes"),
     )
-    stops = number_rows(stops, ["place"], "stop")
-    openers = stops.where("opens").selectExpr("stop", "place AS first_place")
-    closers = stops.where("closes").selectExpr("stop - 1 AS stop", "place AS last_place")
-    # A line that closes a record cannot open the next, so every other pair of a run counts.
-    pairs = number_rows(openers.join(closers, "stop"), ["stop"], "pair")
-    pairs = pairs.withColumn("run", F.expr("stop - pair"))
-    runs = pairs.groupBy("run").agg(F.min("pair").alias("first_pair"))
-    records = lookup(pairs, runs, "run").where("(pair - first_pair) % 2 = 0")
-    return records.selectExpr("explode(sequence(first_place, last_place)) AS place", "first_place")

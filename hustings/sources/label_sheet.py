@@ -50,3 +50,11 @@ def read_affiliations(sheet: DataFrame, now: datetime) -> DataFrame:
 def rejected_lines(sheet: DataFrame) -> DataFrame:
     """The records of a sheet that cannot be loaded, each with its reason."""
     return parse_label_sheet(sheet).where("reason IS NOT NULL").select("line_no", "line", "reason")
+
+
+def is_readable(sheet: DataFrame) -> bool:
+    """Whether any record of a sheet is accepted, or it is nothing but a sound header."""
+    if not parse_label_sheet(sheet).where("reason IS NULL").isEmpty():
+        return True
+    complete = sheet.select(F.size(csv_fields(F.col("line"))) >= len(SHEET_FIELDS))
+    return [row[0] for row in complete.take(2)] == [True]

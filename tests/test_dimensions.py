@@ -8,6 +8,8 @@ import re
 from pathlib import Path
 from random import Random
 
+import pytest
+
 from hustings import schemas
 from hustings.functions.parsing import CSV_RECORD_PATTERN
 from hustings.jobs import dimensions
@@ -57,11 +59,18 @@ def test_rejected_lines_are_quarantined_and_spare_their_neighbours(spark, wareho
     assert dict(reasons) == expected
 
 
-def test_a_file_split_between_tasks_gives_the_records_of_a_sequential_reading(spark, tmp_path):
-    text = "".join(Random(1).choices(['"', '"', ",", ",", "a", "\n", "\r\n"], k=6_000)) + "\n"
+@pytest.mark.parametrize("line_ends", [["\n", "\r\n"], ["\r"] * 6 + ["\n"], ["\n", "\n", "\r"]])
+def test_a_file_split_between_tasks_gives_the_records_of_a_sequential_reading(
+    spark, tmp_path, line_ends
+):
+    random = Random(1)
+    noise = "".join(random.choices('"",,a$$', k=6_000))
+    spanning_blocks = f'$a"b$"{"a,$" * 1_500}"$"{"a,$" * 1_500}a"b$'
+    text = re.sub(r"\$", lambda _: random.choice(line_ends), noise + spanning_blocks + noise)
+    text = f"a{text}a{line_ends[0]}"
     (tmp_path / "sheet.csv").write_bytes(text.encode())
-    records = re.finditer(rf"({CSV_RECORD_PATTERN}|[^\r\n]*+)\r?\n", text)
-    expected = [(text.count("\n", 0, record.start()) + 1, record[1]) for record in records]
+    records = re.finditer(rf"({CSV_RECORD_PATTERN}|[^\r\n]*+)(?:\r\n|\r|\n)", text)
+    expected = [(len(text[: record.start()].splitlines()) + 1, record[1]) for record in records]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert tuples(read_csv_records(spark, str(tmp_path / "sheet.csv"))) == expected
 
