@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,8 @@ from hustings.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,7 +40,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self._spark = spark
-        self.path = f"{shared_folder(spark)}/hustings-{label}-{uuid.uuid4().hex}"
+        self.path = f"{_scope.get() or shared_folder(spark)}/hustings-{label}-{uuid.uuid4().hex}"
 
     def keep(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
         """Write ``rows`` once and read them back: lineage is cut and their true size is known."""
@@ -53,3 +58,14 @@ class Scratch:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, for a result that reads them more than once."""
     return Scratch(rows.sparkSession, label).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put every :class:`Scratch` that a ``with`` block makes into one folder, then remove it."""
+    with Scratch(spark, "scope") as scratch:
+        outer = _scope.set(scratch.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
