@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences, in four stages.
 
 Every stage takes the session, the documents that its predecessor kept and the folder of tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever these are called. Texts of any
+length are read whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hustings.llm.decontamination import decontaminate
@@ -13,15 +16,16 @@ from hustings.llm.language_id import keep_identified, train_language_model
 from hustings.llm.near_duplicates import drop_near_duplicates
 from hustings.llm.packing import pack_pieces
 from hustings.llm.queries import SEQUENCE_TOKENS, read_table, training_pieces
-from hustings.sources.scratch import Scratch
+from hustings.sources.scratch import Scratch, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' labels, and keep the texts that are written in them.
 
     Texts go if they are null, have no letter or are largely in no known language. A null label only
-    keeps a document out of training, and without any label all texts with a letter stay. Repeated
-    rows stay repeated.
+    keeps a document out of training, and without any label all texts with a letter stay. A tie
+    between languages does not matter, as all are kept. Long texts are judged whole, repeated rows
+    stay repeated, other columns of any name pass through, and an empty table stays empty.
     """
     return keep_identified(docs, train_language_model(docs))
 
@@ -29,7 +33,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of exact and near copies: that with the smallest id.
 
-    Repeated rows are copies, and so are all null and empty texts.
+    Repeated rows are copies, of which the first stays, and so are all null and empty texts. A null
+    id loses to any other. Long texts are compared whole, other columns of any name pass through,
+    and an empty table stays empty.
     """
     return drop_near_duplicates(docs)
 
@@ -37,7 +43,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats the benchmark, and cut it from the rest.
 
-    Documents without such a passage stay as they are, null texts and repeated rows included.
+    Documents without such a passage stay as they are, null texts and repeated rows included. Long
+    texts are searched whole, other columns of any name pass through, and no rows give no rows.
     """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -45,7 +52,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    Every row is packed; a null or empty text is just the token that ends a document.
+    Every row is packed; a null or empty text is just the token that ends a document. Only a text
+    that is longer than a sequence is cut. Pieces of equal length are taken in the order of a hash
+    of their id and number. Other columns of any name are ignored, and no rows give no pieces.
     """
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
@@ -61,10 +70,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``; an empty table gives an empty result.
 
-    Each stage's result is written to the shared folder as Parquet and read back for the next.
+    Each stage's result is written to the shared folder as Parquet and read back for the next. Its
+    input and its intermediates are then removed, so that only the last result remains.
     """
-    results = Scratch(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = results.keep(stage(spark, docs, sf_dir))
+    docs, earlier = read_table(spark, sf_dir, "documents"), nullcontext()
+    for name, stage in STAGES:
+        result = Scratch(spark, name)
+        with earlier, scratch_scope(spark):
+            docs = result.keep(stage(spark, docs, sf_dir))
+        earlier = result
     return docs
