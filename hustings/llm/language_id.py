@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from hustings.llm.words import bound_batches, distinct_words, split_words, text_slices
+from hustings.llm.words import SLICE_BYTES, bound_batches, distinct_words, split_words, text_slices
 
 UNDETERMINED = "und"
 NGRAM_ORDERS = 4
-# The model has 2 ** FEATURE_BITS numbers per language, a megabyte, and goes to every task.
+# N-grams are hashed to at most so many bits.
 FEATURE_BITS = 18
-MAX_LANGUAGES = 512
+# The model goes to every task. It has about so many numbers of four bytes for all its languages.
+MODEL_CELLS = 1 << 23
 
+_FEWEST_BITS = 4
+# Working memory grows with the number of languages, so beyond so many, slices of text shrink.
+_LANGUAGES_PER_SLICE = 16
 # The share of each language's n-grams that is borrowed from all languages and from chance.
 _SMOOTHING = 0.02
 # No single word counts against a language by more than so many nats: it may be a name or a loan.
@@ -52,27 +56,33 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    @property
+    def feature_bits(self) -> int:
+        """The number of bits to which n-grams are hashed."""
+        return self.log_probabilities.shape[1].bit_length() - 1
 
-def train_language_model(labelled: DataFrame) -> LanguageModel:
+
+def train_language_model(labelled: DataFrame, model_cells: int = MODEL_CELLS) -> LanguageModel:
     """Count the n-grams of every whole ``text`` that has a ``lang``; repeated rows count again.
 
-    Tasks add up their own counts, so what is shuffled and collected has the size of the model.
+    There may be any number of languages. They share ``model_cells`` evenly: by default n-grams are
+    hashed to 18 bits for up to 32 languages, to 15 for 256 and to 13 for 1,024. Tasks add up their
+    own counts, so what each one holds and what is collected is no larger than the model.
     """
     bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL").select("lang", "text")
-    documents = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(documents) > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
+    documents = dict(labelled.groupBy("lang").count().collect())
     languages = tuple(sorted(documents))
-    counted = labelled.mapInArrow(_count_ngrams, "lang string, feature long, n double")
-    totals = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages), 1 << FEATURE_BITS), np.float32)
-    rows = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, totals["feature"].to_numpy()] = totals["n"].to_numpy()
-    own = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    borrowed = (own.sum(axis=0) + 1 / counts.shape[1]) / (len(languages) + 1)
+    bits = (model_cells // max(len(languages), 1)).bit_length() - 1
+    bits = min(max(bits, _FEWEST_BITS), FEATURE_BITS)
+    counted = labelled.mapInArrow(partial(_count_ngrams, languages, bits), "cell int, n double")
+    totals = counted.groupBy("cell").agg(F.sum("n").cast("float").alias("n")).toArrow()
+    shares = np.zeros((len(languages), 1 << bits), np.float32)
+    shares.ravel()[totals["cell"].to_numpy()] = totals["n"].to_numpy()
+    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
+    borrowed = (shares.sum(axis=0) + 1 / shares.shape[1]) / (len(languages) + 1)
     sizes = np.array([documents[language] for language in languages], float)
-    smoothed = (1 - _SMOOTHING) * own + _SMOOTHING * borrowed
+    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING * borrowed
     return LanguageModel(languages, np.log(sizes / sizes.sum()), np.log(smoothed))
 
 
@@ -85,7 +95,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     commoner language and then to the first by name.
 
     Only ``text`` is looked at. If it is null or has no letter, or the model knows no language,
-    the prediction is ``und`` with score 0. Repeated rows and null ids each keep their row.
+    the prediction is ``und`` with score 0. A text of any length is judged whole. Repeated rows
+    and null ids each keep their row, and an empty table gives no rows.
     """
     bound_batches(documents.sparkSession)
     return documents.select("doc_id", _prediction(model).alias("found")).select("doc_id", "found.*")
@@ -113,7 +124,7 @@ def keep_identified(
     return judged.where(share >= min_share).select("document.*")
 
 
-def _ngrams(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(words: Sequence[bytes], bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashed n-grams of each order at each place, the words' first places, and their letters.
 
     A word's places are the boundary before it and its characters. N-grams stop at its end.
@@ -127,38 +138,41 @@ def _ngrams(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     shorter = np.zeros(len(points), np.uint32)
     for order in range(NGRAM_ORDERS):
         hashes = ((shorter[1:] ^ shorter[1:] >> 15) + points[:-1]) * _MULTIPLIER
-        features[order] = hashes >> (32 - FEATURE_BITS)
+        features[order] = hashes >> (32 - bits)
         shorter[:-1] = hashes
         shorter[boundary] = ~np.uint32(order << 21)
     return features, starts[:-1], letters
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
+def _count_ngrams(
+    languages: Sequence[str], bits: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((len(languages), 1 << bits))
+    by_language = dict(zip(languages, totals))
     for batch in batches:
         for language in batch["lang"].unique():
-            counts = totals.setdefault(language.as_py(), np.zeros(1 << FEATURE_BITS))
+            counts = by_language[language.as_py()]
             for part in text_slices(batch["text"].filter(pc.equal(batch["lang"], language))):
                 words, places = distinct_words(split_words(part).values)
-                features, starts, letters = _ngrams(words)
+                features, starts, letters = _ngrams(words, bits)
                 uses = np.bincount(places, minlength=len(words)) * (letters > 0)
                 weights = np.repeat(uses.astype(float), np.diff(starts, append=features.shape[1]))
                 for of_order in features:
                     counts += np.bincount(of_order, weights, len(counts))
-    for language, counts in totals.items():
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch(
-            {"lang": pa.repeat(language, len(seen)), "feature": seen, "n": counts[seen]}
-        )
+    for row, counts in enumerate(totals):
+        seen = np.flatnonzero(counts).astype(np.int32)
+        yield pa.record_batch({"cell": row << bits | seen, "n": counts[seen]})
 
 
 def _prediction(model: LanguageModel) -> Column:
     result = StructType.fromDDL(_PREDICTION)
     arrow_result = to_arrow_type(result)
+    slice_bytes = SLICE_BYTES // max(len(model.languages) // _LANGUAGES_PER_SLICE, 1)
 
     @F.arrow_udf(result)
     def predict(texts: pa.Array) -> pa.Array:
-        found = (each for part in text_slices(texts) for each in _predict_texts(model, part))
+        parts = text_slices(texts, slice_bytes)
+        found = (each for part in parts for each in _predict_texts(model, part))
         return pa.array(found, arrow_result)
 
     return predict("text")
@@ -167,17 +181,19 @@ def _prediction(model: LanguageModel) -> Column:
 def _predict_texts(model: LanguageModel, texts: Sequence[bytes]) -> Iterator[tuple]:
     words = split_words(texts)
     distinct, places = distinct_words(words.values)
-    features, starts, letters = _ngrams(distinct)
-    chance = np.full(features.shape[1], -FEATURE_BITS * np.log(2))
-    # The orders tell much the same, so they are averaged rather than added up.
-    per_place = (table[features].mean(axis=0) for table in model.log_probabilities)
-    evidence = np.stack([np.add.reduceat(each, starts) for each in chain(per_place, [chance])], 1)
-    evidence = np.maximum(evidence - evidence.max(axis=1, keepdims=True), -_MAX_EVIDENCE)
+    features, starts, letters = _ngrams(distinct, model.feature_bits)
+    evidence = np.empty((len(distinct), len(model.languages) + 1), np.float32)
+    for language, table in enumerate(model.log_probabilities):
+        # The orders tell much the same, so they are averaged rather than added up.
+        evidence[:, language] = np.add.reduceat(table[features].mean(axis=0), starts)
+    evidence[:, -1] = np.diff(starts, append=features.shape[1]) * -model.feature_bits * np.log(2)
+    evidence -= evidence.max(axis=1, keepdims=True)
+    np.maximum(evidence, -_MAX_EVIDENCE, out=evidence)
     weights = np.ceil(letters / _LETTERS_PER_WORD)
-    for used in words.by_text(places):
-        weight = weights[used]
+    for used, uses in map(np.unique_counts, words.by_text(places)):
+        weight = weights[used] * uses
         if model.languages and weight.any():
-            yield _describe(model, evidence.take(used, axis=0), weight)
+            yield _describe(model, evidence.take(used, axis=0).astype(float), weight)
         else:
             yield UNDETERMINED, 0.0, []
 

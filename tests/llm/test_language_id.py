@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+import string
 from zlib import crc32
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hustings.llm import language_id
 from hustings.llm.language_id import identify_languages, keep_identified, train_language_model
 from hustings.llm.queries import document_languages, held_out, language_model, read_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -77,3 +81,43 @@ def test_a_model_without_languages_determines_nothing(spark):
     blank = train_language_model(table)
     assert identify_languages(table, blank).first()[1:] == ("und", 0.0, [])
     assert keep_identified(table, blank).collect() == table.take(1)
+
+
+def test_six_hundred_languages_share_a_model_of_fixed_size(spark):
+    def text(language: int, seed: int) -> str:
+        letters, rng = random.Random(language), random.Random(seed)
+        syllables = ["".join(letters.choices(string.ascii_lowercase, k=2)) for _ in range(10)]
+        return " ".join("".join(rng.choices(syllables, k=3)) for _ in range(80))
+
+    rows = [(n, text(n, seed), f"l{n}") for n in range(600) for seed in range(2)]
+    many = train_language_model(documents(spark, rows))
+    assert len(many.languages) == 600 and many.log_probabilities.size <= language_id.MODEL_CELLS
+    found = identify_languages(documents(spark, [(n, text(n, 9)) for n in range(600)]), many)
+    assert all(row.lang_pred == f"l{row.doc_id}" for row in found.collect())
+
+
+def test_a_tie_goes_to_the_commoner_language_and_then_to_the_first_by_name(spark):
+    text = prose(1, 200)
+    table = documents(spark, [(0, text, "a"), *((1, t, lang) for lang in "cb" for t in (text, ""))])
+    assert identify_languages(table, train_language_model(table)).first().lang_pred == "b"
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_the_mixture_equals_a_search_of_all_sets_and_shares(seed):
+    rng = np.random.default_rng(seed)
+    present = rng.permutation(4)[: 1 + seed % 3]
+    evidence = -rng.uniform(2, 8, (300, 4))
+    evidence[np.arange(300), rng.choice(present, 300, p=rng.dirichlet([9] * len(present)))] = 0
+
+    def fit(mixture: dict[int, float]) -> float:
+        likelihoods = np.exp(evidence[:, list(mixture)]) @ list(mixture.values())
+        return np.log(likelihoods).sum() - len(mixture) * language_id._PENALTY * np.log(302)
+
+    mixtures = (
+        dict(zip(languages, np.diff([0, *cuts, 50]) / 50))
+        for size in (1, 2, 3)
+        for languages in itertools.combinations(range(4), size)
+        for cuts in itertools.combinations(range(1, 50), size - 1)
+    )
+    found = language_id._choose_mixture(evidence, np.ones(300), int(evidence.sum(axis=0).argmax()))
+    assert found == pytest.approx(max(mixtures, key=fit), abs=0.02)
