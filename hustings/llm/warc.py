@@ -40,8 +40,8 @@ from hustings.operators.relational import lookup, union_branches
 from hustings.sources.files import Files
 from hustings.sources.scratch import Scratch, materialize
 
-FILE_BYTES = 1 << 30
-RANGE_BYTES = 8 << 30
+FILE_BYTES = 64 << 20
+RANGE_BYTES = 256 << 20
 MIN_RANGES = 24
 READ_BATCH_BYTES = 8 << 20
 MANIFEST = "manifest"
@@ -62,12 +62,14 @@ def write_archives(
     captured_at: datetime,
     min_revisit_bytes: int = 0,
     file_bytes: int = FILE_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Write a record for each ``page_id``, ``url`` and ``html``, and return the manifest.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is
-    a response and the others are revisits of it. Records are sorted by id into ranges, and a task
-    writes each range to files of at most ``file_bytes``; only a lone record can exceed that.
+    a response and the others are revisits of it. Records are sorted by id into ranges of about
+    ``range_bytes``, or into ``MIN_RANGES`` if that makes more. A task writes each range to files
+    of at most ``file_bytes``; only a lone record, which is never cut, can exceed that.
     Payloads are shuffled once. Ranges, record ids and file names depend only on the arguments.
 
     A file is written under a temporary name and renamed when it is whole, to a name that holds
@@ -75,7 +77,8 @@ def write_archives(
     tasks may be retried, and so may a job that broke off. A finished archive is never replaced.
 
     Null html is an empty payload, a null or empty URL is ``about:blank``, and a null id is the
-    smallest. Rows equal in all three are written once. Other columns are ignored.
+    smallest. Rows equal in all three are written once. Other columns are ignored, and an empty
+    table gives an archive without files.
     """
     spark = pages.sparkSession
     files = Files(spark, folder)
@@ -97,7 +100,7 @@ def write_archives(
 
     staged = f"{folder}/_{MANIFEST}-{uuid.uuid4().hex}"
     with Scratch(spark, "payloads") as scratch:
-        ordered = _sorted_records(pages, min_revisit_bytes, scratch)
+        ordered = _sorted_records(pages, min_revisit_bytes, range_bytes, scratch)
         ordered.mapInArrow(write, _MANIFEST_COLUMNS).write.json(staged)
     files.rename(staged, f"{folder}/{MANIFEST}")
     return read_manifest(spark, folder)
@@ -153,7 +156,9 @@ def _arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def _sorted_records(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
+def _sorted_records(
+    pages: DataFrame, min_revisit_bytes: int, range_bytes: int, scratch: Scratch
+) -> DataFrame:
     """The pages in sorted ranges. A revisit is preceded by a row that names its ``original``.
 
     Revisits are found among the digests alone. Sorting their rows in with the pages saves the
@@ -181,7 +186,7 @@ def _sorted_records(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch)
     revisits = lookup(large, originals, "content", how="inner").where("key != original.key")
     weighed = digests.selectExpr("key", f"size + {_HEADER_BYTES}L AS weight")
     total = weighed.agg(F.sum("weight")).first()[0] or 0
-    bounds = range_bounds(weighed, min(total / MIN_RANGES, RANGE_BYTES))
+    bounds = range_bounds(weighed, min(total / MIN_RANGES, range_bytes))
     return (
         union_branches(keyed, revisits)
         .drop("content", "copies")

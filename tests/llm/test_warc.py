@@ -13,7 +13,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from hustings.llm.queries import archived_pages
+from hustings.llm import warc
+from hustings.llm.queries import archived_pages, read_table
 from hustings.llm.warc import read_archives, write_archives
 from hustings.llm.warc_records import compressed_record, parse_records
 from hustings.sources.files import Files
@@ -54,6 +55,30 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, tmp_path):
     assert len(found) == len(expected) and set(map(tuple, found)) == expected
 
 
+def test_the_query_equals_a_plain_reading_of_pages_with_copies(spark, corpus_dir, tmp_path):
+    sample = read_table(spark, corpus_dir, "pages")
+    copies = sample.selectExpr("explode(array(-1 - page_id, 2 * page_id + 9999))", "url", "html")
+    sample.union(copies.sample(0.3, seed=1)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = sorted(read_table(spark, str(tmp_path), "pages").collect())
+    last_with, expected = {page.html or "": page.page_id for page in pages}, []
+    for page_id, _, html in pages:
+        payload, last = (html or "").encode(), last_with[html or ""]
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        record = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), digest, *record))
+    assert sorted(map(tuple, archived_pages(spark, str(tmp_path)).collect())) == expected
+
+
+def test_writing_tasks_grow_with_the_input(spark, tmp_path, monkeypatch):
+    def ranges(count: int) -> int:
+        pages = spark.range(count).selectExpr("id AS page_id", "'' AS url", "lpad(id, 500) AS html")
+        manifest = write_archives(pages, str(tmp_path / str(count)), CAPTURED, range_bytes=200_000)
+        return len({row.file.split("-")[1] for row in manifest.collect()})
+
+    monkeypatch.setattr(warc, "MIN_RANGES", 1)
+    assert [ranges(2_000), ranges(8_000)] == pytest.approx([10, 40], abs=2)
+
+
 def test_files_are_sorted_rolled_and_the_same_on_every_run(spark, tmp_path, without_broadcasts):
     pages, first, second = many_pages(spark), tmp_path / "first run", tmp_path / "second"
     manifest = write_archives(pages, str(first), CAPTURED, file_bytes=6_000).collect()
