@@ -1,231 +1,142 @@
 """Sort documents into classes of exact and near copies.
 
-1. Every text is sketched where it is read. Texts with the same words become one *node*.
-2. Nodes that agree on a band of their sketches share a bucket. All buckets with the same smallest
-   node form one *circle*, so that a text is not sent anywhere once per band.
-3. Only the texts in circles are fetched. A circle is dealt into blocks of bounded size, and a
-   task aligns the candidates in a block and reports one link per text, never all pairs.
-4. The blocks of a circle still have to meet where they hold different classes. Texts with too
-   many shingles of their own cannot link to any other and leave; the rest meet block by block.
-
-So every pair of candidates that aligns ends up in one class, however crowded its bucket.
+Every text is sketched where it is read and stays there. Texts with the same words become one
+*node*. Nodes that agree on a band of their sketches share a bucket, and all buckets with the same
+oldest node form one *circle*, so that a node is not sent anywhere once per band. Any two nodes of a
+circle that align end up in one class, however crowded it is: see ``near_links``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hustings.llm.order_minhash import OrderMinHash, hashed_words, link_near_copies
-from hustings.llm.placement import broadcast_if_small, fingerprint, same_document
+from hustings.llm.near_links import BLOCK_WORDS, link_circles, with_component
+from hustings.llm.order_minhash import OrderMinHash, hashed_words, symbols, word_parities
+from hustings.llm.pinned import Pinned
+from hustings.llm.placement import broadcast_if_small, fingerprint
 from hustings.llm.words import bound_batches, text_slices
-from hustings.operators.graph import components_of_edges
-from hustings.operators.relational import fan_out, first_per_key, last_per_key, lookup
+from hustings.operators.relational import lookup
 from hustings.sources.scratch import Scratch, materialize
 
-# A block holds about half a million shingles, or five hundred texts if they are short.
-BLOCK_SHINGLES = 1 << 19
-_LEAST_WEIGHT = 1 << 10
 
-_SENIORITY = ("doc_id IS NULL", "doc_id", "fingerprint")
+class _Graph(NamedTuple):
+    """The nodes, each with the ``key`` of its oldest row, their links and their components."""
+
+    nodes: DataFrame
+    links: DataFrame
+    components: DataFrame
 
 
 def duplicate_classes(
-    documents: DataFrame, rule: OrderMinHash = OrderMinHash(), block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame, rule: OrderMinHash = OrderMinHash(), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``fingerprint``, its ``class_id`` and whether it is the one ``kept``.
+    """Per row: ``doc_id``, ``fingerprint``, ``class_id``, ``kept``, ``class_size`` and ``n_links``.
 
     A class holds the documents that a chain of near copies connects. The one with the smallest
-    id is kept and names the class. ASCII case, punctuation and spacing make no difference. Texts
-    without words are copies only if they are equal, and null equals empty.
+    id is kept and names the class. ``n_links`` counts the different texts with which a document
+    was aligned; texts that are already in one class are not. ASCII case, punctuation and spacing
+    make no difference, and texts of any length are compared whole. Texts without words are copies
+    only if they are equal, and null equals empty.
 
     Repeated rows get the same answer. Rows that share only an id are different documents, told
-    apart by the fingerprint of their text, and a null id comes last. Other columns are ignored.
+    apart by the fingerprint of their text, and a null id comes last. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    bound_batches(documents.sparkSession)
-    texts = documents.select("doc_id", fingerprint(), "text")
-    seniority = [F.expr(term) for term in _SENIORITY]
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
-        sketched = texts.select("doc_id", "fingerprint", _sketch(rule).alias("sketch"))
-        sketches = scratch.keep(sketched.select("doc_id", "fingerprint", "sketch.*"))
-        distinct = first_per_key(sketches, ["digest"], seniority)
-        nodes = scratch.keep(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = _members(texts, nodes, scratch)
-        components = _components(members, rule, block_shingles, scratch)
-        classed = _with_component(nodes.drop("bands", "size"), components)
-        keepers = first_per_key(classed, ["component"], seniority).selectExpr(
-            "component", "doc_id AS class_id", "fingerprint AS kept_fingerprint"
+        corpus = _sketched(documents.select("doc_id", "text"), rule, scratch)
+        nodes, links, components = _graph(corpus, rule, block_words, scratch)
+        classed = with_component(nodes, components)
+        classes = classed.groupBy("component").agg(
+            F.min_by("doc_id", "node").alias("class_id"),
+            F.min_by("fingerprint", "node").alias("kept_fingerprint"),
+            F.sum("copies").alias("class_size"),
         )
-        by_digest = lookup(classed.select("digest", "component"), keepers, "component")
-        classes = lookup(sketches, by_digest, "digest").selectExpr(
+        degrees = links.selectExpr("explode(array(node, parent)) AS node").groupBy("node").count()
+        linked = classed.select("digest", "node", "component").join(degrees, "node", "left")
+        rows = corpus.rows.select("row.doc_id", "fingerprint", "sketch.digest")
+        found = lookup(rows, lookup(linked, classes, "component"), "digest").selectExpr(
             "doc_id",
             "fingerprint",
             "class_id",
             "doc_id <=> class_id AND fingerprint = kept_fingerprint AS kept",
+            "class_size",
+            "coalesce(count, 0) AS n_links",
         )
-        return materialize(classes, "duplicate-classes")
+        return materialize(found, "duplicate-classes")
 
 
 def drop_near_duplicates(documents: DataFrame, rule: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row of each class of ``duplicate_classes``, with all its columns as they were.
 
-    If several rows have the id and text of the kept document, any one of them stays.
+    If several rows have the id and text of the kept document, the first of them stays. The result
+    reads a copy of the documents in the shared folder, and no text is shuffled.
     """
-    counted = duplicate_classes(documents, rule).groupBy("doc_id", "fingerprint", "kept").count()
-    surplus = materialize(counted.where("NOT kept OR count > 1"), "surplus")
-
-    def listed(table: DataFrame, how: str) -> DataFrame:
-        same = same_document(documents["doc_id"], documents["text"], table)
-        return documents.join(broadcast_if_small(table), same, how)
-
-    single, repeated = listed(surplus, "left_anti"), surplus.where("kept")
-    if repeated.isEmpty():
-        return single
-    return single.union(listed(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    corpus = _sketched(documents, rule, Scratch(documents.sparkSession, "sketched"))
+    with Scratch(documents.sparkSession, "near-duplicates") as scratch:
+        nodes, _, components = _graph(corpus, rule, BLOCK_WORDS, scratch)
+        keepers = materialize(nodes.join(components, "node", "left_anti").select("key"), "keepers")
+    return corpus.join(keepers, "row").select("row.*")
 
 
-def _sketch(rule: OrderMinHash) -> Column:
-    """A ``digest`` of the text's words, its ``size`` in shingles and the keys of its ``bands``."""
+def _sketched(documents: DataFrame, rule: OrderMinHash, scratch: Scratch) -> Pinned:
+    """Each ``row`` with the ``fingerprint`` of its text and a ``sketch`` of its words."""
 
-    @F.arrow_udf("digest binary, size long, bands array<long>")
+    @F.arrow_udf("digest binary, size long, parities binary, bands array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        digests, sizes, bands = [], [], []
+        found = {"digest": [], "size": [], "parities": [], "bands": []}
         for part in text_slices(texts):
             for words in hashed_words(part):
-                shingles = rule.shingles(words)
-                digests.append(xxhash.xxh3_128_digest(words))
-                sizes.append(len(shingles))
-                bands.append(rule.band_keys(shingles))
-        return pa.StructArray.from_arrays([digests, sizes, bands], ["digest", "size", "bands"])
+                found["digest"].append(xxhash.xxh3_128_digest(words))
+                found["size"].append(len(words))
+                found["parities"].append(word_parities(words))
+                found["bands"].append(rule.band_keys(rule.shingles(words)))
+        return pa.StructArray.from_arrays(list(found.values()), list(found))
 
-    return sketch("text")
+    bound_batches(documents.sparkSession)
+    row = F.struct("*").alias("row")
+    return Pinned(documents.select(row, fingerprint(), sketch("text").alias("sketch")), scratch)
+
+
+def _graph(corpus: Pinned, rule: OrderMinHash, block_words: int, scratch: Scratch) -> _Graph:
+    nodes = scratch.keep(_nodes(corpus))
+    seats = scratch.keep(_seats(corpus, nodes.select("key", "node"), scratch))
+    members = corpus.join(seats.select("key", "node").distinct(), "row.text")
+    words = scratch.keep(members.select("node", _words("text").alias("words")))
+    return _Graph(nodes, *link_circles(seats.drop("key"), words, rule, block_words, scratch))
+
+
+def _nodes(corpus: Pinned) -> DataFrame:
+    """Each ``digest`` with its ``copies`` and oldest row. The older, the smaller its ``node``."""
+    seniority = F.expr("struct(row.doc_id IS NULL AS nameless, row.doc_id, fingerprint, key)")
+    return (
+        corpus.rows.groupBy(F.col("sketch.digest").alias("digest"))
+        .agg(F.min(seniority).alias("oldest"), F.count("*").alias("copies"))
+        .orderBy("oldest")
+        .select("digest", "copies", "oldest.*", F.monotonically_increasing_id().alias("node"))
+    )
 
 
-def _members(texts: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that shares a bucket, with its ``size``, ``text`` and circles' ``leaders``."""
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+def _seats(corpus: Pinned, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each node once per circle, with its ``leader`` and the ``votes`` of the bands they share."""
+    entries = corpus.join(nodes, "sketch.bands").select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     shared = broadcast_if_small(scratch.keep(buckets.where("n > 1").drop("n")))
-    circled = lookup(entries, shared, "bucket", how="inner").groupBy("node")
-    wanted = scratch.keep(
-        circled.agg(F.collect_set("leader").alias("leaders")).join(
-            nodes.select("node", "doc_id", "fingerprint", "size"), "node"
-        )
-    )
-    same = same_document(texts["doc_id"], texts["text"], wanted)
-    fetched = texts.join(broadcast_if_small(wanted), same).select("node", "leaders", "size", "text")
-    return scratch.keep(fetched.dropDuplicates(["node"]))
+    circled = lookup(entries, shared, "bucket", how="inner").groupBy("node", "leader")
+    outlines = corpus.join(nodes, "sketch.size", "sketch.parities")
+    return circled.agg(F.count("*").alias("votes")).join(outlines, "node")
 
 
-def _components(
-    members: DataFrame, rule: OrderMinHash, block_shingles: int, scratch: Scratch
-) -> DataFrame:
-    """The ``component`` of each ``node`` that is not the smallest of its own."""
-    seats = members.select(F.explode("leaders").alias("leader"), "node", "size", "text")
-    circles = scratch.keep(seats.groupBy("leader").agg(_blocks(block_shingles).alias("blocks")))
-    # The leader sits in every block, which joins up a large group of its copies in one step.
-    own = "array(pmod(xxhash64(leader, node), blocks))"
-    dealt = lookup(seats, broadcast_if_small(circles), "leader").selectExpr(
-        "*",
-        "node AS component",
-        f"explode(IF(node = leader, sequence(0L, blocks - 1), {own})) AS tile",
-    )
-    components = components_of_edges(scratch.keep(_links(dealt, rule)), scratch)
-    split = circles.where("blocks > 1").select("leader")
-    if split.isEmpty():
-        return components
-    apart = lookup(seats, broadcast_if_small(split), "leader", how="left_semi")
-    meetings = _meetings(_with_component(apart, components), rule, block_shingles, scratch)
-    late = scratch.keep(_links(meetings, rule))
-    if late.isEmpty():
-        return components
-    merged = components_of_edges(late, scratch)
-    renamed = _with_component(components.toDF("member", "node"), merged)
-    return scratch.keep(merged.union(renamed.select("member", "component")))
-
-
-def _blocks(block_shingles: int, among: str = "true") -> Column:
-    """The number of blocks that the rows of a group fill, but no more than there are rows."""
-    weight = f"least(greatest(size, {_LEAST_WEIGHT}), {block_shingles})"
-    return F.expr(f"ceil(sum(IF({among}, {weight}, 0)) / {block_shingles})")
-
+def _words(text: str) -> Column:
+    """The words of a text as packed ``symbols``."""
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    named = lookup(rows, broadcast_if_small(components), "node")
-    return named.withColumn("component", F.coalesce("component", "node"))
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        found = (words for part in text_slices(texts) for words in hashed_words(part))
+        return pa.array([symbols(words).tobytes() for words in found], pa.binary())
 
-
-def _meetings(
-    seats: DataFrame, rule: OrderMinHash, block_shingles: int, scratch: Scratch
-) -> DataFrame:
-    """Tiles in which the *strays*, outside their circle's largest component, meet all its texts."""
-    sizes = seats.groupBy("leader", "component").count()
-    largest = last_per_key(sizes, ["leader"], ["count", "component"])
-    mixed = (
-        seats.groupBy("leader")
-        .agg(F.expr("min(size) AS shortest"), F.expr("min(component) < max(component) AS mixed"))
-        .where("mixed")
-        .join(largest.selectExpr("leader", "component AS largest"), "leader")
-    )
-    mixed = broadcast_if_small(scratch.keep(mixed))
-    seats = scratch.keep(lookup(seats, mixed, "leader", how="inner"))
-    private = broadcast_if_small(scratch.keep(_private_shingles(seats, rule)))
-    # Near copies match this share of the shingles that they have between them.
-    needed = rule.similarity / (1 + rule.similarity)
-    partner = F.greatest("shortest", F.col("size") * rule.similarity)
-    can_link = F.expr("size - coalesce(private, 0)") >= (F.col("size") + partner) * needed - 1e-6
-    seats = lookup(seats, private, "node").where(can_link)
-    seats = seats.withColumn("stray", F.col("component") != F.col("largest"))
-    counts = seats.groupBy("leader").agg(
-        _blocks(block_shingles, "stray").alias("stray_blocks"),
-        _blocks(block_shingles, "NOT stray").alias("other_blocks"),
-    )
-    counts = broadcast_if_small(scratch.keep(counts.where("stray_blocks > 0")))
-    return lookup(seats, counts, "leader", how="inner").selectExpr(
-        "*",
-        "IF(stray, pmod(xxhash64(node), stray_blocks), "
-        "stray_blocks + pmod(xxhash64(node), other_blocks)) AS own",
-        "explode(sequence(0L, stray_blocks + IF(stray, other_blocks, 0) - 1)) AS met",
-    ).withColumn("tile", F.expr("greatest(own, met) * stray_blocks + least(own, met)"))
-
-
-def _private_shingles(seats: DataFrame, rule: OrderMinHash) -> DataFrame:
-    """Per node, how many distinct shingles it has that no other node in ``seats`` has."""
-
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = batch["node"].to_numpy()
-            for part in text_slices(batch["text"]):
-                sets = [np.unique(rule.shingles(words)) for words in hashed_words(part)]
-                holder = np.repeat(nodes[: len(part)], [len(shingles) for shingles in sets])
-                nodes = nodes[len(part) :]
-                shingles, first, holders = np.unique(
-                    np.concatenate(sets).view(np.int64), return_index=True, return_counts=True
-                )
-                yield pa.record_batch({"shingle": shingles, "node": holder[first], "n": holders})
-
-    texts = seats.select("node", "text").dropDuplicates(["node"])
-    held = texts.mapInArrow(count_holders, "shingle long, node long, n long").groupBy("shingle")
-    alone = held.agg(F.min("node").alias("node"), F.sum("n").alias("n")).where("n = 1")
-    return alone.groupBy("node").agg(F.count("*").alias("private"))
-
-
-def _links(dealt: DataFrame, rule: OrderMinHash) -> DataFrame:
-    """Edges from each component to the smallest that it is found to belong with in a tile."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        parts = text_slices(tile["text"])
-        shingles = [rule.shingles(words) for part in parts for words in hashed_words(part)]
-        keys = np.array([rule.band_keys(sequence) for sequence in shingles])
-        before = tile["component"].to_numpy()
-        after = link_near_copies(shingles, keys, before, rule)
-        edges = np.unique(np.stack([before, after])[:, before != after], axis=1)
-        return pa.table({"node": edges[0], "parent": edges[1]})
-
-    tiles = fan_out(dealt.select("leader", "tile", "component", "text"), "leader", "tile")
-    return tiles.groupBy("leader", "tile").applyInArrow(link, "node long, parent long")
+    return pack(text)

@@ -8,9 +8,13 @@ edit similarity (Marçais et al., "Locality-sensitive hashing for the edit dista
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import xxhash
@@ -29,21 +33,23 @@ _STRIP = 4096
 class OrderMinHash:
     """When two texts are near copies, and how hard such texts are looked for.
 
-    Texts are compared as sequences of shingles of ``shingle_words`` words; a shorter text is one
-    shingle. Their similarity is the share of matches among the columns of their best alignment
-    by insertions and deletions. That is their Jaccard similarity if the shared shingles are in
-    the same order, and less if passages have moved. Near copies reach ``similarity``.
+    The similarity of two texts is the share of matches among the columns of the best alignment of
+    their words by insertions and deletions. Near copies reach ``similarity``: at 0.8, one word in
+    nine may be replaced, or one in five left out. Passages that have moved do not match.
 
-    A sketch holds ``sampled`` shingles and a band joins ``sketches_per_band`` sketches. Texts are
-    candidates if they agree on any of the ``bands``. With the defaults, a pair right at the
-    threshold is missed about once in 15,000 times, and closer pairs far less often.
+    Sketches are made of shingles of ``shingle_words`` words; a shorter text is one shingle. A
+    sketch holds ``sampled`` shingles and a band joins ``sketches_per_band`` sketches. Texts are
+    candidates if they agree on any of the ``bands``. With the defaults and edits at random places,
+    a pair right at the threshold is found over 99 times in 100 if words were replaced, and about
+    nine times in ten if they were left out. Closer pairs are hardly ever missed. Texts that have
+    fewer than ``sampled`` shingles in common are never candidates.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    sampled: int = 3
-    sketches_per_band: int = 2
-    bands: int = 32
+    sampled: int = 2
+    sketches_per_band: int = 1
+    bands: int = 48
     seed: int = 0
 
     def shingles(self, words: np.ndarray) -> np.ndarray:
@@ -70,10 +76,18 @@ class OrderMinHash:
         in_order = shingles[lowest].reshape(self.bands, -1)
         return (in_order * self._place_weights[:, : in_order.shape[1]]).sum(axis=1).view(np.int64)
 
-    def max_edits(self, total_shingles: np.ndarray) -> np.ndarray:
-        """How many insertions and deletions may part near copies with so many shingles in all."""
+    def max_edits(self, total_words: np.ndarray) -> np.ndarray:
+        """How many insertions and deletions may part near copies with so many words in all."""
         share = (1 - self.similarity) / (1 + self.similarity)
-        return (total_shingles * share + 1e-7).astype(np.int64)
+        return (total_words * share + 1e-7).astype(np.int64)
+
+    @property
+    def max_broken_pairs(self) -> float:
+        """Per word of a text, how many of its word pairs a near copy can lack.
+
+        Leaving a word out breaks two pairs, and putting one in breaks one.
+        """
+        return (1 - self.similarity) * max(2, 1 / self.similarity)
 
     @cached_property
     def _permutations(self) -> np.ndarray:
@@ -86,6 +100,15 @@ class OrderMinHash:
         return np.random.default_rng([self.seed, 1]).integers(1 << 64, size=shape, dtype="u8") | 1
 
 
+class Seat(NamedTuple):
+    """What screening knows of a text: its length in words and its ``word_parities``."""
+
+    node: int
+    component: int
+    size: int
+    parities: bytes
+
+
 def hashed_words(texts: Sequence[bytes]) -> list[np.ndarray]:
     """A 64-bit hash of each word of each text. A text without words is one word as a whole."""
     words = split_words(texts)
@@ -97,6 +120,23 @@ def hashed_words(texts: Sequence[bytes]) -> list[np.ndarray]:
     ]
 
 
+def symbols(words: np.ndarray) -> np.ndarray:
+    """The 32 bits of each hashed word by which texts are aligned."""
+    return words.astype(np.uint32)
+
+
+def word_parities(words: np.ndarray) -> bytes:
+    """Words dealt into two to four cells each, and a bit per cell for whether it has an odd number.
+
+    An insertion or a deletion flips one bit, so texts are at least as many edits apart as their
+    bits. Repeats count apart, or that would say little about repetitive texts. The number of cells
+    is a power of two, so longer parities fold onto shorter ones.
+    """
+    cells = max(2 << len(words).bit_length(), 64)
+    labelled = _occurrence_labelled(symbols(words).astype(np.uint64)).view(np.int64)
+    return np.packbits(np.bincount(labelled % cells, minlength=cells) & 1).tobytes()
+
+
 def within_edits(first: Sequence[int], second: Sequence[int], limit: int) -> bool:
     """Whether at most ``limit`` insertions and deletions turn one sequence into the other.
 
@@ -127,52 +167,53 @@ def within_edits(first: Sequence[int], second: Sequence[int], limit: int) -> boo
     return len(first) + len(second) - 2 * matched <= limit
 
 
-def link_near_copies(
-    shingles: Sequence[np.ndarray], keys: np.ndarray, classes: np.ndarray, rule: OrderMinHash
-) -> np.ndarray:
-    """``classes`` after merging those of candidates that align, each under its smallest name.
+def closest_partners(
+    asking: Sequence[Seat], offered: Sequence[Seat], rule: OrderMinHash, count: int
+) -> Iterator[tuple[int, int, int]]:
+    """Each asking node with up to ``count`` partners, and the fewest edits that can part them.
 
-    Texts already in one class are not compared, so a group of near copies takes about one
-    alignment per text. Most other candidates fail a cheap bound first: a shingle that occurs
-    only once here takes an edit, and so does each difference in the parities of the others.
-    """
-    classes = classes.copy()
-    sizes = np.array([len(sequence) for sequence in shingles])
-    lone, parities = _edit_bounds(shingles, sizes)
-    for one in range(1, len(shingles)):
-        others = np.flatnonzero(classes[:one] != classes[one])
-        others = others[(keys[others] == keys[one]).any(axis=1)]
-        limits = rule.max_edits(sizes[others] + sizes[one])
-        flips = np.bitwise_count(parities[others] ^ parities[one]).sum(axis=1, dtype=np.int64)
-        at_least = flips + lone[others] + lone[one]
-        possible = np.flatnonzero(at_least <= limits)
-        possible = possible[np.argsort(at_least[possible])]
-        while len(possible):
-            other, limit = others[possible[0]], int(limits[possible[0]])
-            possible = possible[1:]
-            if within_edits(shingles[one].tolist(), shingles[other].tolist(), limit):
-                smaller, larger = sorted(classes[[one, other]])
-                classes[classes == larger] = smaller
-                possible = possible[classes[others[possible]] != smaller]
-    return classes
-
-
-def _edit_bounds(shingles: Sequence[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Per text, its number of lone shingles and the parities of the others' counts, as bits.
-
-    Repeats within a text count apart, or the bound would say little about repetitive texts.
+    A partner is an offered node of another component that neither its size nor its parities rule
+    out as a near copy. Those with the fewest edits come first, and among them the smallest.
     """
-    labelled = np.concatenate([_occurrence_labelled(sequence) for sequence in shingles])
-    _, kinds, uses = np.unique(labelled, return_inverse=True, return_counts=True)
-    # Each repeated shingle has a bit to itself, unless that takes over 16 bits per shingle held.
-    cells = 64 * (min(int((uses > 1).sum()) // 64, int(sizes.mean()) // 4) + 1)
-    cell_of = np.where(uses > 1, np.cumsum(uses > 1) % cells, cells)
-    lone, parities = [], []
-    for own in np.split(cell_of[kinds], np.cumsum(sizes)[:-1]):
-        counts = np.bincount(own, minlength=cells + 1)
-        lone.append(counts[-1])
-        parities.append(np.packbits(counts[:-1] & 1).view(np.uint64))
-    return np.array(lone), np.array(parities)
+    by_size = sorted(offered, key=attrgetter("size"))
+    shelves = [_Shelf(list(seats)) for _, seats in groupby(by_size, lambda s: len(s.parities))]
+    for seat in asking:
+        found = [partner for shelf in shelves for partner in shelf.closest(seat, rule, count)]
+        yield from ((seat.node, node, edits) for edits, node in sorted(found)[:count])
+
+
+class _Shelf:
+    """Seats with parities of one width, by ascending size."""
+
+    def __init__(self, seats: Sequence[Seat]) -> None:
+        *numbers, parities = zip(*seats)
+        self._nodes, self._components, self._sizes = np.array(numbers)
+        self._size_list = numbers[-1]
+        self._parities = np.frombuffer(b"".join(parities), np.uint64).reshape(len(seats), -1)
+        self._by_width: dict[int, np.ndarray] = {}
+
+    def closest(self, seat: Seat, rule: OrderMinHash, count: int) -> Iterator[tuple[int, int]]:
+        first = bisect_left(self._size_list, seat.size * rule.similarity - 1e-6)
+        near = slice(first, bisect_right(self._size_list, seat.size / rule.similarity + 1e-6))
+        if near.start == near.stop:
+            return
+        own = np.frombuffer(seat.parities, np.uint64).reshape(1, -1)
+        width = min(own.shape[1], self._parities.shape[1])
+        if width not in self._by_width:
+            self._by_width[width] = _folded(self._parities, width)
+        flips = np.bitwise_count(self._by_width[width][:, near] ^ _folded(own, width))
+        edits = flips.sum(axis=0, dtype=np.int32)
+        possible = edits <= rule.max_edits(self._sizes[near] + seat.size)
+        possible &= self._components[near] != seat.component
+        if possible.any():
+            edits, nodes = edits[possible], self._nodes[near][possible]
+            best = np.lexsort((nodes, edits))[:count]
+            yield from zip(edits[best].tolist(), nodes[best].tolist())
+
+
+def _folded(parities: np.ndarray, width: int) -> np.ndarray:
+    """Rows of parities as if made with only ``width`` words of cells, one column for each."""
+    return np.bitwise_xor.reduce(parities.reshape(len(parities), -1, width), axis=1).T.copy()
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:

@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from hustings.llm.placement import broadcast_if_small
+from hustings.llm.pinned import Pinned
 from hustings.operators.relational import fan_out, union_branches
 from hustings.sources.scratch import Scratch, materialize
 
@@ -37,27 +36,25 @@ def pack_pieces(
     """``pieces`` with the ``sequence_id`` and the ``offset`` at which each one goes.
 
     A piece has a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``. Other
-    columns stay out of the packing and are joined back, apart from those that the result
-    replaces. Repeated rows and null ids are each placed. The layout depends only on these three
-    columns, not on how the input is partitioned.
+    columns are never shuffled and come back as they were, apart from those that the result
+    replaces. Repeated rows and null ids are each placed, and an empty table stays empty. A hash of
+    these three columns breaks ties, so the layout does not depend on how the input is partitioned.
 
     ``certified`` says that the piece's sequence is full, or that its partition provably needs all
     the sequences that it has. Exchanges go on until every piece is certified, one partition is
     left, or an exchange saves nothing. They never add a sequence.
     """
-    keyed = pieces.drop("sequence_id", "offset", "certified").select(
-        F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")
-    )
-    stored = materialize(keyed, "pieces")
+    rows = pieces.drop("sequence_id", "offset", "certified").select(F.struct("*").alias("row"))
+    stored = Pinned(rows, Scratch(pieces.sparkSession, "pieces"))
     # At first every piece is a sequence of its own.
-    loose = stored.selectExpr(
+    loose = stored.rows.selectExpr(
         "key",
         "xxhash64(row.doc_id, row.piece, row.length) AS draw",
         "draw AS lot",
         "CAST(row.length AS BIGINT) AS length",
         "key AS sequence_id",
     )
-    settled, count, sequences = [], stored.count(), math.inf
+    settled, count, sequences = [], stored.rows.count(), math.inf
     with Scratch(pieces.sparkSession, "packing") as scratch:
         for attempt in itertools.count():
             partitions = max(math.ceil(count / pieces_per_partition), 1)
@@ -73,10 +70,7 @@ def pack_pieces(
             loose, sequences = placed.where("NOT certified"), open_sequences
         layout = union_branches(placed, *settled).drop("draw", "lot", "length")
         layout = materialize(layout, "layout")
-    # A broadcast is worth its cost only if it keeps the pieces' content from being shuffled.
-    has_content = not all(isinstance(column.dataType, NumericType) for column in pieces.schema)
-    packed = stored.join(broadcast_if_small(layout) if has_content else layout, "key")
-    return packed.select("row.*", "sequence_id", "offset", "certified")
+    return stored.join(layout, "row").select("row.*", "sequence_id", "offset", "certified")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from hustings.llm.words import bound_batches, distinct_words, text_slices
 
 ID_BYTES = 4
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 48 << 20
 
 _ENTRY_BYTES = 128
 # Latin, Greek and Cyrillic letters. No normal form merges one of them with its neighbour.
@@ -44,7 +44,7 @@ def token_pieces(
     and one that plainly does not is refused.
 
     A null text is empty and so has one token. Repeated rows and null ids each get their pieces,
-    and other columns are ignored. Nothing is shuffled.
+    other columns are ignored, and an empty table gives no pieces. Nothing is shuffled.
     """
     if by_word and (probed := _Encoder(tokenizer)).by_word([_PROBE]) != probed.whole([_PROBE]):
         raise ValueError("this tokenizer cannot be applied word by word")

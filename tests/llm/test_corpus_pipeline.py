@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -33,7 +35,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         )
         docs = kept
     assert docs.where(docs["text"].contains(ITEM)).isEmpty()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
     packed = corpus_pipeline.run(spark, folder).collect()
+    assert [path.name.split("-")[1] for path in set(shared.iterdir()) - before] == ["packing"]
     assert {row.doc_id for row in packed} == {row[0] for row in clean}
     assert all(len(row.ids) == 4 * row.length <= 4 * (4096 - row.offset) for row in packed)
 

@@ -11,9 +11,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hustings.llm import order_minhash
+from hustings.llm import near_links, order_minhash
 from hustings.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from hustings.llm.order_minhash import OrderMinHash, hashed_words, link_near_copies, within_edits
+from hustings.llm.order_minhash import (
+    OrderMinHash,
+    Seat,
+    closest_partners,
+    hashed_words,
+    within_edits,
+    word_parities,
+)
 from hustings.llm.queries import near_duplicate_classes, read_table
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
 
@@ -28,19 +35,16 @@ def common_length(first, second) -> int:
 
 
 def brute_force(texts: dict[int, str | None]) -> dict[int, int]:
-    shingles = {}
-    for name, text in texts.items():
-        found = words(text) or [text or ""]
-        shingles[name] = [hash(tuple(found[at : at + 5])) for at in range(max(len(found) - 4, 1))]
-    bags = {name: Counter(sequence) for name, sequence in shingles.items()}
+    hashed = {name: list(map(hash, words(text) or [text or ""])) for name, text in texts.items()}
+    bags = {name: Counter(sequence) for name, sequence in hashed.items()}
     classes = {name: name for name in texts}
     for a, b in itertools.combinations(texts, 2):
-        needed = 4 * (len(shingles[a]) + len(shingles[b]))
-        if classes[a] == classes[b] or 9 * min(len(shingles[a]), len(shingles[b])) < needed:
+        needed = 4 * (len(hashed[a]) + len(hashed[b]))
+        if classes[a] == classes[b] or 9 * min(len(hashed[a]), len(hashed[b])) < needed:
             continue
         if 9 * (bags[a] & bags[b]).total() < needed:
             continue
-        if 9 * common_length(shingles[a], shingles[b]) >= needed:
+        if 9 * common_length(hashed[a], hashed[b]) >= needed:
             old, new = max(classes[a], classes[b]), min(classes[a], classes[b])
             classes = {name: new if label == old else label for name, label in classes.items()}
     return classes
@@ -57,6 +61,11 @@ def sketch(text: str, rule: OrderMinHash = RULE) -> np.ndarray:
     return rule.band_keys(rule.shingles(hashed_words([text.encode()])[0]))
 
 
+def seat(node: int, text: str) -> Seat:
+    (found,) = hashed_words([text.encode()])
+    return Seat(node, node, len(found), word_parities(found))
+
+
 def classes_of(spark, texts, **options) -> dict[int, int]:
     result = duplicate_classes(documents(spark, texts.items()), **options)
     return dict(result.select("doc_id", "class_id").collect())
@@ -73,7 +82,7 @@ def test_the_banded_alignment_is_exact_at_its_limit(first, second):
 
 
 def test_sketches_notice_order_and_repetition():
-    first, second, many = prose(1, 300), prose(2, 300), OrderMinHash(bands=400)
+    first, second, many = prose(1, 300), prose(2, 300), OrderMinHash(5, 0.8, 3, 2, bands=400)
     whole = sketch(f"{first} {second}", many)
     assert (whole == sketch(edited(f"{first} {second}", 1, 0), many)).mean() > 0.8
     assert (whole == sketch(f"{second} {first}", many)).mean() < 0.15
@@ -81,28 +90,41 @@ def test_sketches_notice_order_and_repetition():
 
 
 def test_pairs_at_the_threshold_become_candidates():
+    found = Counter()
     for seed in range(300):
-        longer = prose(seed, 104)
-        assert (sketch(longer) == sketch(" ".join(longer.split()[:84]))).any()
+        text, kept = prose(seed, 180), sorted(random.Random(seed).sample(range(180), 144))
+        copies = {
+            "cut short": " ".join(text.split()[:144]),
+            "replaced": edited(text, 20, seed),
+            "left out": " ".join(np.array(text.split())[kept]),
+        }
+        found.update(how for how, copy in copies.items() if (sketch(text) == sketch(copy)).any())
+    assert found["cut short"] == 300 and found["replaced"] >= 297 and found["left out"] >= 255
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.integers(1, 140), st.randoms())
+def test_screening_never_overstates_the_edits_between_texts(size, rng):
+    first = [rng.randrange(50) for _ in range(size)]
+    second = [word for word in first if rng.random() < 0.93] + [99] * rng.randint(1, 9)
+    distance = len(first) + len(second) - 2 * common_length(first, second)
+    seats = [seat(node, " ".join(map(str, text))) for node, text in enumerate([first, second])]
+    found = list(closest_partners(seats, seats, RULE, 5))
+    assert all(edits <= distance for _, _, edits in found)
+    assert len(found) == 2 or 9 * distance > len(first) + len(second)
 
 
-def test_a_group_of_near_copies_takes_one_alignment_per_text(monkeypatch):
-    calls = []
-    monkeypatch.setattr(order_minhash, "within_edits", lambda *pair: not calls.append(pair))
-    texts = [edited(prose(1, 300), 1, seed).encode() for seed in range(200)]
-    shingles = [RULE.shingles(found) for found in hashed_words(texts)]
-    keys = np.array([RULE.band_keys(each) for each in shingles])
-    assert not link_near_copies(shingles, keys, np.arange(200), RULE).any()
-    assert len(calls) == 199
+def test_a_group_of_near_copies_takes_one_alignment_per_text(spark):
+    rows = [(seed, edited(prose(1, 300), 3, seed)) for seed in range(200)]
+    found = duplicate_classes(documents(spark, rows)).collect()
+    assert {(row.class_id, row.class_size) for row in found} == {(0, 200)}
+    assert sum(row.n_links for row in found) == 2 * 199
 
 
-def test_texts_that_repeat_the_same_lines_unequally_are_not_aligned(monkeypatch):
-    monkeypatch.setattr(order_minhash, "within_edits", lambda *_: pytest.fail("aligned"))
+def test_texts_that_repeat_the_same_lines_unequally_are_not_aligned():
     first, second = prose(1, 12), prose(2, 12)
-    texts = [(f"{first} " * n + f"{second} " * (60 - n)).encode() for n in (10, 30, 50)]
-    shingles = [RULE.shingles(found) for found in hashed_words(texts)]
-    one_bucket = np.zeros((3, 1), np.int64)
-    assert list(link_near_copies(shingles, one_bucket, np.arange(3), RULE)) == [0, 1, 2]
+    seats = [seat(n, f"{first} " * n + f"{second} " * (60 - n)) for n in (10, 30, 50)]
+    assert not list(closest_partners(seats, seats, RULE, 5))
 
 
 def test_sample_classes_equal_brute_force(spark, corpus_dir):
@@ -114,18 +136,27 @@ def test_sample_classes_equal_brute_force(spark, corpus_dir):
 
 def test_crowded_buckets_lose_no_link_when_dealt_into_small_blocks(spark, without_broadcasts):
     base, passage = prose(1, 150), prose(2, 80)
-    copies = [edited(base, 1 + seed % 4, seed) for seed in range(60)]
-    boilerplate = [f"{passage} {prose(seed, 9 + seed % 12)}" for seed in range(100, 160)]
-    seconds = [edited(text, 1, seed) for seed, text in enumerate((copies + boilerplate)[::5], 200)]
+    copies = [edited(base, 1 + seed % 19, seed) for seed in range(60)]
+    boilerplate = [f"{passage} {prose(seed, 9 + seed % 12 * 9)}" for seed in range(100, 160)]
+    seconds = [edited(text, 4, seed) for seed, text in enumerate((copies + boilerplate)[::5], 200)]
     texts = dict(enumerate([*copies, *boilerplate, *seconds]))
-    assert classes_of(spark, texts, block_shingles=4096) == brute_force(texts)
+    assert classes_of(spark, texts, block_words=4096) == brute_force(texts)
+
+
+def test_a_near_copy_is_found_behind_any_number_of_closer_looking_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_links, "_LIKELY_VOTES", 1_000)
+    passages = [prose(seed, 40) for seed in range(4)]
+    # These have the same words, so screening puts all of them ahead of any edited copy.
+    rearranged = [" ".join(order) for order in itertools.permutations(passages)]
+    texts = dict(enumerate([*rearranged, *(f"{text} and more" for text in rearranged)]))
+    assert classes_of(spark, texts) == {name: name % 24 for name in texts}
 
 
 def test_the_threshold_is_inclusive_and_odd_texts_are_classed(spark):
-    base, long = prose(1, 104).split(), prose(2, 30_000)
-    other = prose(3, 104).split()
+    base, long = prose(1, 100).split(), prose(2, 30_000)
+    other = prose(3, 100).split()
     texts = [
-        *(" ".join(part) for part in (base, base[:84], other, other[:83], base[52:] + base[:52])),
+        *(" ".join(part) for part in (base, base[:80], other, other[:79], base[50:] + base[:50])),
         *(None, "", "?!", "?!", "...", "Two words", "two, WORDS!", "two words more"),
         *(long, edited(long, 100, 0), "la " * 9_000, "la " * 10_000),
     ]
