@@ -47,7 +47,8 @@ def find_contamination(
     and takes one pass per part.
 
     Null texts have no words, on either side. An item without an id hits words but is not listed.
-    Repeated rows and null ids each keep their row, and other columns are ignored.
+    Repeated rows and null ids each keep their row, and other columns are ignored. Texts of any
+    length are searched whole. No documents give no rows, and an empty benchmark hits nothing.
     """
     scanned = _scan(documents.select("doc_id", "text"), benchmark, window, automaton_bytes)
     return scanned.select(

@@ -42,7 +42,9 @@ def scan_licences(
     inverse document frequency. So names and years may be filled in and some words changed.
 
     Null and empty texts have no words and no matches. Rows equal in ``doc_id`` and ``text``
-    count once, a null id is an id like any other, and other columns are ignored.
+    count once, a null id is an id like any other, and other columns are ignored. Texts of any
+    length are scanned whole, templates that match at one place are all listed, and an empty table
+    gives no rows.
     """
     if not 0 < len(templates) <= MAX_TEMPLATES:
         raise ValueError(f"give between 1 and {MAX_TEMPLATES} templates")

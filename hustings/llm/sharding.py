@@ -28,7 +28,7 @@ def plan_shards(
     Shards differ by at most one row, and the plan depends only on the ids, strata and seed. Only
     those two columns are read, and the stratum is returned as a hash, ``stratum_key``. A null
     stratum is a stratum and a null id is an id. Rows equal in both each get a slot, and a ``copy``
-    number that tells them apart; it is null for all other rows.
+    number that tells them apart; it is null for all other rows. An empty table gives no rows.
     """
     narrow = documents.select("doc_id", documents[stratum].alias("stratum"))
     return _plan(_drawn(narrow, "stratum", seed), shards, seed)
@@ -41,7 +41,8 @@ def write_shards(
 
     Shard N is the Parquet folder ``shard=N``. Its files, in the order of their names, hold its
     rows in the order of their ``slot``. Input columns of these two names are replaced. All rows
-    are kept, whatever their text, and each has a slot of its own, even if it is repeated.
+    are kept, be their text null, empty or very long, and each has a slot of its own, even if it is
+    repeated. An empty table gives a folder without shards.
 
     Rows are sent straight to their file, where they meet their row of the plan. So they are
     shuffled once, unless there are too many strata for their routes to be broadcast.

@@ -35,7 +35,8 @@ def count_tokens(documents: DataFrame, model: bytes) -> DataFrame:
     The model's pieces and scores are read as a unigram vocabulary, whatever it was trained as,
     and no start or end token is added. Null and empty texts have no tokens. Repeated rows and
     null ids each keep their row, and other columns are ignored. Nothing is shuffled, and tasks
-    receive about 500 bytes of tables per piece of the vocabulary.
+    receive about 500 bytes of tables per piece of the vocabulary. A text of any length is counted
+    whole, of equal scores the longest last piece wins, and an empty table gives no rows.
     """
     counter = UnigramCounter(model)
 

@@ -44,6 +44,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     A null or empty host or path in a rule fits all. Rules with another verdict, or with characters
     that no host or path can hold, fit nothing. A null URL has an empty host and path. Rows equal
     in id and URL count once, a null id is an id like any other, and other columns are ignored.
+    URLs of any length are judged whole. No pages give no rows, and no rules give all the default.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default must be one of {VERDICTS}")

@@ -40,7 +40,8 @@ def top_k(
 
     A row takes no part if its id or vector is null, or a component is null or not finite. Of rows
     that share an id the greatest vector counts. Shorter vectors are padded with zeros. Scores
-    beyond the range of bigint are cut to it, and are in no set order among themselves.
+    beyond the range of bigint are cut to it, and are in no set order among themselves. Vectors of
+    any length count whole. If either table is empty, so is the result.
     """
     queries, vectors = _usable(queries, scale), _usable(vectors, scale)
     measures = ("count(*)", "coalesce(max(size(embedding)), 0)")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from pathlib import Path
 from zlib import crc32
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from hustings.llm.placement import unit_hash
 from hustings.llm.queries import read_table, stratified_shards
 from hustings.llm.sharding import plan_shards, write_shards
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -29,6 +32,32 @@ def test_every_shard_has_the_size_and_mixture_of_the_others(spark):
         assert abs(counts["hot"] - 1500 / 7) < 20
 
 
+def test_the_plan_equals_a_plain_sort_by_fractional_rank(spark):
+    table, seed = mixed_sources(spark), F.lit(5)
+    hashes = unit_hash(seed, "doc_id", "source"), unit_hash(seed, "source")
+    by_source = defaultdict(list)
+    for doc_id, source, draw, phase in table.select("*", *hashes).collect():
+        by_source[source, phase].append((draw, doc_id))
+    order = sorted(
+        ((rank + phase) / len(rows), doc_id)
+        for (_, phase), rows in by_source.items()
+        for rank, (_, doc_id) in enumerate(sorted(rows))
+    )
+    expected, filled = [], Counter()
+    for place, (_, doc_id) in enumerate(order):
+        shard = place * 7 // len(order)
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    plan = plan_shards(table, 7, seed=5).select("doc_id", "shard", "slot")
+    assert sorted(map(tuple, plan.collect())) == sorted(expected)
+
+
+def test_a_null_text_has_the_size_and_checksum_of_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = stratified_shards(spark, str(tmp_path)).select("size", "text_crc32")
+    assert list(map(tuple, listed.collect())) == [(8, 0)] * 2
+
+
 def test_the_plan_follows_the_seed_and_not_the_partitioning(spark):
     table = mixed_sources(spark)
     plan = sorted(plan_shards(table, 7).collect())
