@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm.near_links import BLOCK_WORDS, link_circles, with_component
@@ -128,7 +128,8 @@ def _seats(corpus: Pinned, nodes: DataFrame, scratch: Scratch) -> DataFrame:
     shared = broadcast_if_small(scratch.keep(buckets.where("n > 1").drop("n")))
     circled = lookup(entries, shared, "bucket", how="inner").groupBy("node", "leader")
     outlines = corpus.join(nodes, "sketch.size", "sketch.parities")
-    return circled.agg(F.count("*").alias("votes")).join(outlines, "node")
+    seats = circled.agg(F.count("*").alias("votes")).join(outlines, "node")
+    return seats.withColumn("home", F.min("leader").over(Window.partitionBy("node")))
 
 
 def _words(text: str) -> Column:

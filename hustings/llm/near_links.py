@@ -2,10 +2,11 @@
 
 1. Each node is aligned with the leader that it shares most bands with. That joins up most of a
    group of copies, of any size, at one alignment per text.
-2. The *strays*, outside their circle's largest component, are screened against all its nodes by
-   the parities of their word counts. These take a few bits a word and rule no near copy out.
-3. A stray is aligned with its few closest partners. If it has more and is still a stray after
-   that, it asks again for eight times as many, until none is left untried.
+2. The nodes of a *party* need not meet in a circle: they are in one component, or they all meet in
+   an older circle, their *home*. The *strays*, outside the largest party, are screened against the
+   whole circle by the parities of their words. These take a few bits a word and lose no near copy.
+3. A stray is aligned with its few closest partners, and leaves its circles if it has no more.
+   The rest go through the last two steps again, with eight times as many partners each time.
 
 Words are sent only to an alignment. Screening is spread over tiles of bounded size, and its work
 is that of strays times nodes. So in a crowded circle, texts with too much of their own leave first.
@@ -28,10 +29,10 @@ from hustings.operators.graph import components_of_edges
 from hustings.operators.relational import fan_out, lookup, top_per_group
 from hustings.sources.scratch import Scratch
 
-# A block holds the parities of about a million words, or of a thousand texts if they are short.
-BLOCK_WORDS = 1 << 20
+# A block holds the parities of half a million words, or of five hundred texts if they are short.
+BLOCK_WORDS = 1 << 19
 # From so many blocks of strays on, counting word pairs costs less than the screening that it saves.
-CROWDED_BLOCKS = 8
+CROWDED_BLOCKS = 16
 
 _LEAST_WEIGHT = 1 << 10
 _LIKELY_VOTES = 3
@@ -44,19 +45,20 @@ def link_circles(
 ) -> tuple[DataFrame, DataFrame]:
     """The verified links from a ``node`` to an older ``parent``, and the components they make.
 
-    ``seats`` has a row per ``node`` and ``leader`` with their ``votes`` and the node's ``size`` and
-    ``parities``. ``words`` has the symbols of each of these nodes.
+    ``seats`` has a row per ``node`` and ``leader`` with their ``votes``, the node's ``size`` and
+    ``parities``, and its oldest leader as its ``home``. ``words`` has the symbols of each node.
     """
     likely = seats.where(f"node != leader AND votes >= {_LIKELY_VOTES}").groupBy("node")
     pairs = likely.agg(F.expr("max_by(leader, struct(votes, -leader)) AS partner"))
     links = scratch.keep(_aligned(pairs, words, rule))
     components = broadcast_if_small(components_of_edges(links, scratch))
-    anchors = scratch.keep(_anchors(with_component(seats, components), block_words))
-    seats = _without_loners(seats, anchors.where("crowded"), words, rule, scratch)
-    seats, wanted = seats.withColumn("unsettled", F.lit(True)), _FIRST_PARTNERS
+    seated = _seated(seats, components, block_words, scratch)
+    if not seated.where("crowded").isEmpty():
+        seats = _without_loners(seated, words, rule, scratch)
+        seated = _seated(seats, components, block_words, scratch)
+    wanted = _FIRST_PARTNERS
     while True:
-        tiles = _tiles(seats, anchors, components, block_words, scratch)
-        ranked = scratch.keep(_partners(tiles, rule, wanted + 1))
+        ranked = scratch.keep(_partners(seated, rule, wanted + 1))
         deepest = ranked.agg(F.max("rank")).first()[0]
         if deepest is None:
             return links, components
@@ -66,9 +68,9 @@ def link_circles(
             components = broadcast_if_small(components_of_edges(links, scratch))
         if deepest <= wanted:
             return links, components
-        unsettled = ranked.where(F.col("rank") > wanted).selectExpr("node", "true AS unsettled")
-        seats = lookup(seats.drop("unsettled"), broadcast_if_small(unsettled), "node")
-        wanted *= 8
+        unsettled = ranked.where(F.col("rank") > wanted).selectExpr("node", "true AS open")
+        seats = lookup(seated, broadcast_if_small(unsettled), "node").where("open OR NOT stray")
+        seated, wanted = _seated(seats, components, block_words, scratch), 8 * wanted
 
 
 def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -96,29 +98,36 @@ def _aligned(pairs: DataFrame, words: DataFrame, rule: OrderMinHash) -> DataFram
     return near.selectExpr("younger AS node", "older AS parent")
 
 
-def _weight(block_words: int) -> Column:
-    """The share of a block that a seat takes."""
-    return F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)), F.lit(block_words)) / block_words
-
-
-def _anchors(seats: DataFrame, block_words: int) -> DataFrame:
-    """Per circle with several components: a ``node`` of the largest, and if it is ``crowded``.
+def _seated(
+    seats: DataFrame, components: DataFrame, block_words: int, scratch: Scratch
+) -> DataFrame:
+    """The seats of the circles that hold more than one party, and whether each is a ``stray``.
 
-    The anchor never changes, so a node that has once been spared from asking stays with it.
+    A circle's strays fill so many ``rows`` of blocks, and all its nodes so many ``columns``.
     """
-    parts = seats.groupBy("leader", "component").agg(F.sum(_weight(block_words)).alias("blocks"))
-    circles = parts.groupBy("leader").agg(
-        F.expr("max_by(component, struct(blocks, -component)) AS node"),
-        F.expr(f"sum(blocks) - max(blocks) >= {CROWDED_BLOCKS} AS crowded"),
-        F.count("*").alias("parts"),
+    seats = with_component(seats.select("leader", "home", "node", "size", "parities"), components)
+    parties = "IF(home = leader, array(component), array(component, -1 - home))"
+    share = f"least(greatest(size, {_LEAST_WEIGHT}), {block_words}) / {block_words}"
+    members = seats.selectExpr("leader", f"explode({parties}) AS party", f"{share} AS blocks")
+    parts = members.groupBy("leader", "party").agg(F.sum("blocks").alias("blocks"))
+    whole = "sum(blocks) FILTER (WHERE party >= 0)"
+    grids = parts.groupBy("leader").agg(
+        F.expr("max_by(party, struct(blocks, -party)) AS largest"),
+        F.expr(f"ceil({whole} - max(blocks)) AS rows"),
+        F.expr(f"ceil({whole}) AS columns"),
     )
-    return circles.where("parts > 1").drop("parts")
+    grids = broadcast_if_small(scratch.keep(grids.where("rows > 0")))
+    roles = {
+        "stray": F.expr(f"NOT array_contains({parties}, largest)"),
+        "crowded": F.col("rows") >= CROWDED_BLOCKS,
+    }
+    return scratch.keep(lookup(seats, grids, "leader", how="inner").withColumns(roles))
 
 
 def _without_loners(
-    seats: DataFrame, crowded: DataFrame, words: DataFrame, rule: OrderMinHash, scratch: Scratch
+    seated: DataFrame, words: DataFrame, rule: OrderMinHash, scratch: Scratch
 ) -> DataFrame:
-    """Unseat from ``crowded`` circles the nodes that cannot be a near copy of any other there.
+    """Unseat from the crowded circles the nodes that cannot be a near copy of any other there.
 
     They have more word pairs of their own than the edits between near copies could account for.
     """
@@ -133,30 +142,16 @@ def _without_loners(
             )
             yield pa.record_batch({"pair": pairs, "node": holder[first], "n": holders})
 
-    if crowded.isEmpty():
-        return seats
-    seats = lookup(seats, broadcast_if_small(crowded.drop("node")), "leader")
-    texts = words.join(seats.where("crowded"), "node", "left_semi")
+    texts = words.join(seated.where("crowded"), "node", "left_semi")
     held = texts.mapInArrow(count_holders, "pair long, node long, n long").groupBy("pair")
     alone = held.agg(F.min("node").alias("node"), F.sum("n").alias("n")).where("n = 1")
     own = broadcast_if_small(scratch.keep(alone.groupBy("node").agg(F.count("*").alias("own"))))
     loner = F.col("crowded") & (F.col("own") > F.col("size") * rule.max_broken_pairs + 1e-6)
-    return lookup(seats, own, "node").where(~loner.eqNullSafe(True)).drop("crowded", "own")
+    return lookup(seated, own, "node").where(~loner.eqNullSafe(True))
 
 
-def _tiles(
-    seats: DataFrame, anchors: DataFrame, components: DataFrame, block_words: int, scratch: Scratch
-) -> DataFrame:
-    """Per circle, a grid in which each block of the strays that still ``ask`` meets each block."""
-    mains = with_component(anchors, components).selectExpr("leader", "component AS main")
-    mains = broadcast_if_small(scratch.keep(mains))
-    seats = lookup(with_component(seats, components), mains, "leader", how="inner")
-    seats = seats.withColumn("stray", F.expr("unsettled AND component != main"))
-    grids = seats.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(F.col("stray"), _weight(block_words)))).alias("rows"),
-        F.ceil(F.sum(_weight(block_words))).alias("columns"),
-    )
-    grids = broadcast_if_small(scratch.keep(grids.where("rows > 0")))
+def _tiles(seated: DataFrame) -> DataFrame:
+    """Every node is offered all along its column, and a stray ``asks`` all along its row."""
     places = """
         inline(concat(
             transform(sequence(0L, rows - 1), row ->
@@ -165,11 +160,11 @@ def _tiles(
                 struct(pmod(xxhash64(node), rows) AS row, column, true AS asks))
         ))
     """
-    return lookup(seats, grids, "leader", how="inner").selectExpr("leader", places, *Seat._fields)
+    return seated.selectExpr("leader", places, *Seat._fields)
 
 
-def _partners(tiles: DataFrame, rule: OrderMinHash, count: int) -> DataFrame:
-    """The ``count`` closest ``partner`` nodes of each ``node`` that asks, with their ``rank``."""
+def _partners(seated: DataFrame, rule: OrderMinHash, count: int) -> DataFrame:
+    """The ``count`` closest ``partner`` nodes of each stray ``node``, with their ``rank``."""
     names = ["node", "partner", "edits"]
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
@@ -185,6 +180,6 @@ def _partners(tiles: DataFrame, rule: OrderMinHash, count: int) -> DataFrame:
             yield pa.record_batch(list(np.array(pairs, np.int64).T), names)
 
     tile = ("leader", "row", "column")
-    dealt = fan_out(tiles, *tile).sortWithinPartitions(*tile)
+    dealt = fan_out(_tiles(seated), *tile).sortWithinPartitions(*tile)
     found = dealt.mapInArrow(in_batches, ", ".join(f"{name} long" for name in names))
     return top_per_group(found.distinct(), ["node"], ["edits", "partner"], count, "rank")

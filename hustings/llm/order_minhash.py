@@ -8,11 +8,10 @@ edit similarity (Marçais et al., "Locality-sensitive hashing for the edit dista
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, product
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -175,45 +174,44 @@ def closest_partners(
     A partner is an offered node of another component that neither its size nor its parities rule
     out as a near copy. Those with the fewest edits come first, and among them the smallest.
     """
-    by_size = sorted(offered, key=attrgetter("size"))
-    shelves = [_Shelf(list(seats)) for _, seats in groupby(by_size, lambda s: len(s.parities))]
-    for seat in asking:
-        found = [partner for shelf in shelves for partner in shelf.closest(seat, rule, count)]
-        yield from ((seat.node, node, edits) for edits, node in sorted(found)[:count])
-
-
-class _Shelf:
-    """Seats with parities of one width, by ascending size."""
-
-    def __init__(self, seats: Sequence[Seat]) -> None:
-        *numbers, parities = zip(*seats)
-        self._nodes, self._components, self._sizes = np.array(numbers)
-        self._size_list = numbers[-1]
-        self._parities = np.frombuffer(b"".join(parities), np.uint64).reshape(len(seats), -1)
-        self._by_width: dict[int, np.ndarray] = {}
-
-    def closest(self, seat: Seat, rule: OrderMinHash, count: int) -> Iterator[tuple[int, int]]:
-        first = bisect_left(self._size_list, seat.size * rule.similarity - 1e-6)
-        near = slice(first, bisect_right(self._size_list, seat.size / rule.similarity + 1e-6))
-        if near.start == near.stop:
-            return
-        own = np.frombuffer(seat.parities, np.uint64).reshape(1, -1)
-        width = min(own.shape[1], self._parities.shape[1])
-        if width not in self._by_width:
-            self._by_width[width] = _folded(self._parities, width)
-        flips = np.bitwise_count(self._by_width[width][:, near] ^ _folded(own, width))
-        edits = flips.sum(axis=0, dtype=np.int32)
-        possible = edits <= rule.max_edits(self._sizes[near] + seat.size)
-        possible &= self._components[near] != seat.component
-        if possible.any():
-            edits, nodes = edits[possible], self._nodes[near][possible]
-            best = np.lexsort((nodes, edits))[:count]
-            yield from zip(edits[best].tolist(), nodes[best].tolist())
-
-
-def _folded(parities: np.ndarray, width: int) -> np.ndarray:
-    """Rows of parities as if made with only ``width`` words of cells, one column for each."""
-    return np.bitwise_xor.reduce(parities.reshape(len(parities), -1, width), axis=1).T.copy()
+    found = [np.empty((3, 0), np.int64)]
+    found += (_screen(*shelves, rule) for shelves in product(_shelves(asking), _shelves(offered)))
+    nodes, partners, edits = found = np.concatenate(found, axis=1)
+    order = np.lexsort((partners, edits, nodes))
+    leading = np.arange(len(order)) - np.searchsorted(nodes[order], nodes[order]) < count
+    return zip(*found[:, order[leading]].tolist())
+
+
+def _shelves(seats: Sequence[Seat]) -> Iterator[Seat]:
+    """The seats whose parities have the same width, as one seat of arrays by ascending size."""
+    by_size = sorted(seats, key=attrgetter("size"))
+    for width, alike in groupby(by_size, lambda seat: len(seat.parities)):
+        *numbers, parities = zip(*alike)
+        yield Seat(*np.array(numbers), np.frombuffer(b"".join(parities), "u1").reshape(-1, width))
+
+
+def _screen(asking: Seat, offered: Seat, rule: OrderMinHash) -> np.ndarray:
+    """The nodes, partners and edits of two shelves. One matrix product compares all their bits."""
+    shortest, longest = zip(asking.size[[0, -1]], offered.size[[0, -1]])
+    if max(shortest) * rule.similarity > min(longest) + 1e-6:
+        return np.empty((3, 0), np.int64)
+    width = min(asking.parities.shape[1], offered.parities.shape[1])
+    own, theirs = _signs(asking.parities, width), _signs(offered.parities, width)
+    agreement = own @ theirs.T
+    lenient = 8 * width - 2 * rule.max_edits(asking.size + offered.size[-1])
+    rows, columns = np.nonzero(agreement >= lenient.astype(own.dtype)[:, None])
+    edits = (8 * width - agreement[rows, columns].astype(np.int64)) // 2
+    edits = np.maximum(edits, np.abs(asking.size[rows] - offered.size[columns]))
+    possible = edits <= rule.max_edits(asking.size[rows] + offered.size[columns])
+    possible &= asking.component[rows] != offered.component[columns]
+    return np.array([asking.node[rows], offered.node[columns], edits])[:, possible]
+
+
+def _signs(parities: np.ndarray, width: int) -> np.ndarray:
+    """Parities folded to ``width`` bytes, as 1 and -1 in a type that adds them up exactly."""
+    folded = np.bitwise_xor.reduce(parities.reshape(len(parities), -1, width), axis=1)
+    signs = 1 - 2 * np.unpackbits(folded, axis=1).view(np.int8)
+    return signs.astype(np.float32 if 8 * width <= 1 << 24 else np.float64)
 
 
 def _mixed(hashes: np.ndarray) -> np.ndarray:

@@ -134,7 +134,8 @@ def test_sample_classes_equal_brute_force(spark, corpus_dir):
     assert all(row.kept == (row.doc_id == row.class_id) for row in rows)
 
 
-def test_crowded_buckets_lose_no_link_when_dealt_into_small_blocks(spark, without_broadcasts):
+def test_crowded_buckets_lose_no_link_in_small_blocks(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(near_links, "CROWDED_BLOCKS", 3)
     base, passage = prose(1, 150), prose(2, 80)
     copies = [edited(base, 1 + seed % 19, seed) for seed in range(60)]
     boilerplate = [f"{passage} {prose(seed, 9 + seed % 12 * 9)}" for seed in range(100, 160)]
