@@ -75,6 +75,6 @@ def _unsupported(description: dict[str, Any]) -> list[str]:
         "model": model.get("type") != "BPE"
         or any(map(model.get, options))
         or not model["vocab"].keys() >= set(_byte_alphabet()),
-        "added_tokens": any(token[how] for token in description["added_tokens"] for how in matching),
+        "added_tokens": any(each[how] for each in description["added_tokens"] for how in matching),
     }
     return [part for part, departure in departs.items() if departure]

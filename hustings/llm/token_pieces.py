@@ -56,6 +56,8 @@ def token_pieces(
         encode = encoder.by_word if by_word else encoder.whole
         end, piece_bytes = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
         for batch in batches:
+            # A worker outlives its tasks, and Arrow would keep all the memory that they once used.
+            pa.default_memory_pool().release_unused()
             first_row = 0
             for part in text_slices(batch["text"]):
                 pieces = [
