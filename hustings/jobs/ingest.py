@@ -63,7 +63,6 @@ from hustings.schemas import (
     RECEIVED_ENTRIES,
     RESPONSE_LEDGER,
     SIGHTING_LOG,
-    Table,
 )
 from hustings.sources.ad_state import as_new_version, read_state, update_state
 from hustings.sources.archive import distinct_sightings, faults_of, sightings_of, triage_entries

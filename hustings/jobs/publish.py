@@ -100,11 +100,12 @@ def merge_published(
     state, stored = read_state(warehouse, table), warehouse.read(table.content)
     outdated = state.join(sent, "id", "left_semi")
     update_state(warehouse, changes, table, outdated, lambda rows: merge_revisions(rows, sent))
-    fresh = _versions(content, sent.join(stored, ["id", "version"], "anti")).select(stored.columns)
     if warehouse.has(table.state):
-        changes.append(table.content, fresh)
+        wanted = sent.join(stored, ["id", "version"], "left_anti")
+        changes.append(table.content, _versions(_writes_of(content, wanted), wanted))
     else:
         repeated = scratch.keep(duplicate_keys(state, "id").select("id"))
+        fresh = _versions(content, sent).select(stored.columns)
         changes.overwrite(table.content, drop_superseded_among(stored, repeated).unionByName(fresh))
 
 
@@ -166,11 +167,14 @@ def load_csv(warehouse: Warehouse, table: schemas.Table, folder: str) -> DataFra
     return warehouse.read(table)
 
 
-def _versions(content: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted rows. A version is one write, so the filter skips the files of all others."""
+def _writes_of(content: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of the wanted versions. A version is one write, so other files are skipped."""
     numbers = [row["version"] for row in wanted.select("version").distinct().collect()]
-    written = F.col("version").isin(numbers) | F.col("version").isNull() & F.lit(0 in numbers)
-    return content.where(written).fillna({"version": 0}).join(wanted, ["id", "version"], "semi")
+    return content.where(F.col("version").isin(numbers) | F.isnull("version") & F.lit(0 in numbers))
+
+
+def _versions(content: DataFrame, wanted: DataFrame) -> DataFrame:
+    return content.fillna({"version": 0}).join(wanted, ["id", "version"], "left_semi")
 
 
 def _merge_details(warehouse: Warehouse, changes: Transaction, detail: Detail) -> None:

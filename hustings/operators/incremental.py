@@ -109,8 +109,8 @@ def funder_periods(spans: DataFrame) -> DataFrame:
 
 def within_periods(spans: DataFrame, periods: DataFrame) -> DataFrame:
     """The part of each span that lies in the period of its funder."""
-    bounds = periods.selectExpr("funder", "first_day AS opens", "last_day AS closes")
-    part = {"first_day": F.greatest("first_day", "opens"), "last_day": F.least("last_day", "closes")}
+    bounds = periods.selectExpr("funder", "first_day AS opens", "last_day AS ends")
+    part = {"first_day": F.greatest("first_day", "opens"), "last_day": F.least("last_day", "ends")}
     return spans.join(bounds, F.expr(_SAME_FUNDER)).withColumns(part).where("first_day <= last_day")
 
 

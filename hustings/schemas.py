@@ -212,6 +212,7 @@ RECEIVED_ENTRIES = Table(
         **AD_CONTENT,
         **AUDIENCE_LISTS,
         "platforms": "array<string>",
+        "receipt": "bigint",
     },
     partitions=(Partition("receipt", "bigint", "receipt"),),
 )

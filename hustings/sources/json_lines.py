@@ -23,7 +23,7 @@ def parse_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
         .selectExpr("_metadata.file_path AS file", "value AS line")
         .withColumn("row", json_object("line", f"struct<{table.ddl}>"))
         .withColumn("reason", reason)
-        .withColumns({name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file", "line")})
+        .withColumns({raw: F.when(F.isnotnull("reason"), F.col(raw)) for raw in ("file", "line")})
     )
 
 

@@ -34,7 +34,7 @@ def read_partitioned(
     own = [path for path in folders if path.startswith(f"{home}/")]
     adopted = [path for path in folders if not path.startswith(f"{home}/")]
     if not own:
-        return read_folders(spark, table.ddl, adopted).selectExpr("*", *_partition_values(table))
+        return read_folders(spark, table.ddl, adopted).selectExpr(*_stored_values(table))
     types = table.columns | {part.column: part.sql_type for part in table.partitions}
     ddl = ", ".join(map(" ".join, types.items()))
     rows = spark.read.schema(ddl).option("basePath", home).parquet(*own)
@@ -46,9 +46,8 @@ def read_partitioned(
 
 def write_partitioned(rows: DataFrame, table: Table, folder: str) -> list[str]:
     """Write a table's columns of ``rows`` into a new folder; return the folders that hold files."""
-    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
     columns = [part.column for part in table.partitions]
-    writer = rows.selectExpr(*typed, *_partition_values(table)).write.partitionBy(columns)
+    writer = rows.selectExpr(*_stored_values(table)).write.partitionBy(columns)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     files, leaves = Files(rows.sparkSession, folder), [folder]
     for _ in columns:
@@ -75,6 +74,13 @@ def _partition_values(table: Table) -> list[str]:
     return [f"CAST({part.value} AS {part.sql_type}) AS {part.column}" for part in table.partitions]
 
 
+def _stored_values(table: Table) -> list[str]:
+    in_folders = {part.column for part in table.partitions}
+    in_files = (column for column in table.columns.items() if column[0] not in in_folders)
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in in_files]
+    return typed + _partition_values(table)
+
+
 def _prunable_by_day(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """The same rows, joined to the calendar of their months, which has 31 rows a month at most.
 
