@@ -238,10 +238,10 @@ class Transaction:
 
 
 def overwrite_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Replace one table and return it as stored."""
+    """Replace one table and return all its rows, straight from their files."""
     with warehouse.transaction() as changes:
         changes.overwrite(table, rows)
-    return warehouse.read(table)
+    return read_folders(warehouse.spark, table.ddl, warehouse.folders(table))
 
 
 def append_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

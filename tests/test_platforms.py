@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from hustings import schemas
 from hustings.config import ReportRules
 from hustings.jobs.platforms import load_downloads
@@ -73,7 +75,9 @@ def test_the_latest_download_is_spread_converted_and_matched_to_funders(spark, t
     ]
 
 
-def test_matching_advertisers_neither_loses_nor_multiplies_spend(spark, awkward_dir):
+@pytest.mark.parametrize("sample", [False, True])
+def test_matching_neither_loses_nor_multiplies_spend(spark, awkward_dir, sample_dirs, sample):
+    folder = str(sample_dirs / "sf0.01") if sample else awkward_dir
     sql = f"""
         WITH days AS (
             SELECT *, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE rate_date
@@ -82,10 +86,10 @@ def test_matching_advertisers_neither_loses_nor_multiplies_spend(spark, awkward_
             SELECT rate_date AS delivery_day,
                 spend / IF(currency = 'GBP', 1, gbp_value) / (last_day - first_day + 1) AS spend
             FROM days LEFT JOIN exchange_rates USING (currency, rate_date)
-            WHERE currency = 'GBP' OR gbp_value > 0
+            WHERE rate_date > '2019-08-24' AND (currency = 'GBP' OR gbp_value > 0)
             UNION ALL SELECT delivery_day, spend_gbp_mid FROM ({statement("daily_facts")})
         )
         SELECT delivery_day, coalesce(sum(spend), 0) AS spend FROM amounts GROUP BY delivery_day
     """
-    by_day = merge_other_archives(spark, awkward_dir).groupBy("delivery_day").sum("total_spend")
-    assert_same_rows(by_day.toDF("delivery_day", "spend"), run_sql(awkward_dir, sql))
+    by_day = merge_other_archives(spark, folder).groupBy("delivery_day").sum("total_spend")
+    assert_same_rows(by_day.toDF("delivery_day", "spend"), run_sql(folder, sql))
