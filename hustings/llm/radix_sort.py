@@ -3,8 +3,8 @@
 The integer keys are laid side by side as one composite key, using only the bits in which they
 vary. Each pass is a stable counting sort on one digit of it: blocks of consecutive rows count
 their digits, prefix sums over these counts tell each block where its rows of a digit start, and
-that gives every row its next position. Nothing is sampled, so equal or clustered keys cost no
-more than any others, and no group is larger than a block.
+that gives every row its next position. Nothing is sampled, no group is larger than a block and no
+block is larger than a task's share, so equal or clustered keys cost no more than any others.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.operators.relational import shuffle_partitions
 from hustings.sources.scratch import Scratch, materialize
 
 DIGIT_BITS = 12
@@ -51,6 +52,7 @@ def radix_rank(
     )
     with Scratch(rows.sparkSession, "radix-sort") as scratch:
         keyed = scratch.keep(keyed)
+        block_rows = min(block_rows, keyed.count() // shuffle_partitions(rows.sparkSession) + 1)
         *lower, highest = _digits(list(_fields(keyed, len(keys))), digit_bits)
         for digit in lower:
             keyed = scratch.keep(_counting_pass(keyed, digit, block_rows))

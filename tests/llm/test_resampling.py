@@ -15,6 +15,7 @@ from hustings.llm import queries
 from hustings.llm.radix_sort import radix_rank
 from hustings.llm.resampling import resample
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
+from tests.rows import settings
 
 
 def buckets(text: str | None) -> list[int]:
@@ -93,3 +94,15 @@ def test_radix_ranks_equal_a_comparison_sort(spark, firsts, seconds, digit_bits)
     assert ranked.columns == table.columns
     found = sorted(map(tuple, ranked.select("rank", "serial").collect()))
     assert found == [(rank, row[2]) for rank, row in enumerate(rows, start=1)]
+
+
+def test_rows_with_one_digit_are_ranked_by_many_tasks(spark, without_broadcasts):
+    unmerged = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, unmerged):
+        ranked = radix_rank(spark.range(4_000, numPartitions=1), [F.col("id") >= 3_990])
+    assert ranked.where("rank = id + 1").count() == 4_000
+    by_task = ranked.groupBy(F.input_file_name()).count()
+    assert max(row["count"] for row in by_task.collect()) < 4_000 / 3
