@@ -7,7 +7,8 @@ polls since are applied again. The store therefore always equals one run over al
 
 A poll is always applied with the settings that it was first received under, so applying it again
 removes no ad. A narrow ledger tells which responses are new, and the kept entries of a poll are
-opened only if that poll is applied again.
+opened only if that poll is applied again. Sightings are compared with a stored digest of each ad,
+so the stored texts are not read either.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ from hustings.operators.changes import (
     stored_versions,
     with_content,
     with_content_hashes,
+    with_fingerprint,
 )
 from hustings.operators.relational import union_branches
 from hustings.operators.responses import (
@@ -53,6 +55,7 @@ from hustings.operators.responses import (
 )
 from hustings.schemas import (
     AD_DEMOGRAPHICS,
+    AD_DIGESTS,
     AD_KEYWORDS,
     AD_REGIONS,
     AD_STATE,
@@ -74,7 +77,7 @@ logger = logging.getLogger(__name__)
 # Besides so many of the latest restore points the very first is kept, for responses of any age.
 RECENT_RESTORE_POINTS = 8
 
-_ORDER_DEPENDENT = (ADS, AD_STATE, AD_REGIONS, AD_DEMOGRAPHICS, AD_KEYWORDS)
+_ORDER_DEPENDENT = (ADS, AD_STATE, AD_DIGESTS, AD_REGIONS, AD_DEMOGRAPHICS, AD_KEYWORDS)
 _LAST_APPLIED = "last_applied_poll"
 
 
@@ -271,17 +274,36 @@ def _incomplete(entries: DataFrame, polls: DataFrame, guarded: Sequence[int]) ->
     return incomplete_polls(summaries, polls.where(F.col("id").isin(guarded)))
 
 
+def _stored_digests(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+    """The digest of each stored ad. Only a store that no poll has changed yet is read for them."""
+    if warehouse.has(AD_DIGESTS):
+        return warehouse.read(AD_DIGESTS)
+    ads = warehouse.read(ADS, derive=with_content_hashes)
+    versions = stored_versions(ads, warehouse.read(AD_REGIONS), warehouse.read(AD_DEMOGRAPHICS))
+    return scratch.keep(with_fingerprint(versions).select(*AD_DIGESTS.columns))
+
+
+def _update_digests(
+    warehouse: Warehouse, changes: Transaction, stored: DataFrame, fresh: DataFrame
+) -> None:
+    def update(digests: DataFrame) -> DataFrame:
+        return digests.join(fresh, "id", "left_anti").unionByName(fresh)
+
+    if warehouse.has(AD_DIGESTS):
+        changes.rewrite(AD_DIGESTS, stored.join(fresh, "id", "left_semi"), update)
+    else:
+        changes.overwrite(AD_DIGESTS, update(stored))
+
+
 def _update_ads(
     warehouse: Warehouse, changes: Transaction, scratch: Scratch, sightings: DataFrame, run: _Run
 ) -> None:
     """Add a version of each ad that changed, with its audiences, and decide which are running."""
     sighted = sightings.select("id").distinct()
-    known = stored_versions(
-        warehouse.read(ADS, derive=with_content_hashes).join(sighted, "id", "left_semi"),
-        rows_of_ads(warehouse.read(AD_REGIONS), sighted),
-        rows_of_ads(warehouse.read(AD_DEMOGRAPHICS), sighted),
-    )
-    chosen = scratch.keep(last_changes(classify_changes(sightings, known)))
+    digests = _stored_digests(warehouse, scratch)
+    known = digests.join(sighted, "id", "left_semi")
+    chosen = scratch.keep(last_changes(classify_changes(sightings, known), "digest"))
+    _update_digests(warehouse, changes, digests, chosen.select(*AD_DIGESTS.columns))
     chosen = as_new_version(warehouse, chosen)
     touched = ~F.col("uploaded") & (F.col("batch_id") >= run.first_poll)
 

@@ -76,8 +76,14 @@ def with_content_hashes(ads: DataFrame) -> DataFrame:
     return with_field_hashes(ads, [name for name in COMPARED_FIELDS if name not in DISTRIBUTIONS])
 
 
-def _with_fingerprint(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``hashes``, one per field, unless the rows have them, and their joint ``digest``."""
+def with_fingerprint(rows: DataFrame, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
+    """Add ``hashes``, one per field, and their joint ``digest``, unless the rows have them.
+
+    Rows that have only their digest get null hashes.
+    """
+    if "digest" in rows.columns:
+        unknown = F.lit(None).cast("array<bigint>")
+        return rows if "hashes" in rows.columns else rows.withColumn("hashes", unknown)
     if "hashes" in rows.columns:
         return rows.selectExpr("*", "xxhash64(hashes) AS digest")
     columns = [f"{name}_hash" for name in fields]
@@ -93,14 +99,15 @@ def classify_changes(
     A sighting is compared with the one before it, and an ad's first with its row in ``known``.
     That equals comparing with the version stored at the time: a sighting that was not stored
     did not differ from it. Each also gets its ``hashes``, which can stand for it in ``known``.
+    So can its ``digest`` alone, which tells whether an ad has changed but not in which fields.
     """
     compared = with_previous(
-        distinct_sightings(_with_fingerprint(sightings, fields)),
+        distinct_sightings(with_fingerprint(sightings, fields)),
         key="id",
         order=ARRIVAL_ORDER,
         block=arrival_block(),
         values=("digest", "hashes"),
-        seeds=_with_fingerprint(known, fields),
+        seeds=with_fingerprint(known, fields),
     )
     differences = ", ".join(
         f"IF(hashes[{place}] != previous_hashes[{place}], '{name}', NULL)"
@@ -115,7 +122,7 @@ def classify_changes(
     """
     changed_fields = f"IF(previous_digest != digest, concat_ws(',', {differences}), NULL)"
     classified = compared.selectExpr("*", status, f"{changed_fields} AS changed_fields")
-    return classified.drop("digest", "previous_digest", "previous_hashes")
+    return classified.drop("previous_digest", "previous_hashes")
 
 
 def changes_only(classified: DataFrame) -> DataFrame:

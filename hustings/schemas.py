@@ -157,6 +157,13 @@ ADS = Table(
     required=("id", "capture_date_time", "batch_id", "uploaded"),
     state=AD_STATE,
 )
+# A hash of all compared fields of each ad's current version, which stands for it in a comparison.
+AD_DIGESTS = Table(
+    "ad_digests",
+    {"id": "bigint", "batch_id": "bigint", "digest": "bigint"},
+    key=("id",),
+    partitions=(BY_POLL_RANGE,),
+)
 
 
 def _detail_table(name: str, columns: Mapping[str, str], key: str) -> Table:

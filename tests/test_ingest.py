@@ -13,7 +13,7 @@ from hustings.jobs import ingest
 from hustings.jobs.setup import bootstrap_store, row_counts
 from hustings.sources.archive import faults_of, read_ad_pages, read_sightings, triage_entries
 from hustings.sources.warehouse import Warehouse
-from tests.rows import NOW, entry, frame, page, poll, receive, tuples, unreadable
+from tests.rows import NOW, ad, entry, frame, page, poll, receive, store, tuples, unreadable
 
 X, Y, Z = 1, 2, 3
 WALES, ENGLAND = {"region": "Wales", "percentage": "0.4"}, {"region": "England", "percentage": 0.6}
@@ -160,6 +160,18 @@ def test_a_run_opens_only_what_was_received_for_the_polls_that_it_applies(wareho
     assert warehouse.read(schemas.RESPONSE_LEDGER).count() == 6
 
 
+def test_stored_texts_are_read_only_by_the_first_run(warehouse):
+    worded = {"ad_creative_body": "Text", **REORDERED}
+    store(warehouse, {schemas.ADS: [ad(X), ad(Y), ad(Z)]})
+    receive(warehouse, [page(40, 0, [entry(X, **worded)])], [poll(40)])
+    later = page(41, 0, [entry(X, **worded), entry(Y), entry(Z, **MORE_SPEND)])
+    with unreadable(warehouse.folders(schemas.ADS)):
+        assert receive(warehouse, [later], [poll(41)]) == [41]
+    captures = [page(40, 0, None)["captured_at"], ad(Y)["capture_date_time"], later["captured_at"]]
+    stored = tuples(warehouse.read(schemas.ADS), "id", "capture_date_time")
+    assert stored == list(zip((X, Y, Z), captures))
+
+
 def test_a_poll_that_ends_after_later_ones_does_not_override_them(warehouse, all_at_once):
     waiting = [poll(1, end_time=None), *POLLS[1:]]
     assert receive(warehouse, PAGES, waiting, finished_only=True) == [2, 3, 4, 5, 6]
