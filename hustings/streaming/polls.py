@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,38 +12,66 @@ from hustings.config import ReportRules
 from hustings.jobs.ingest import ingest_batch
 from hustings.jobs.upkeep import follow_store
 from hustings.operators.responses import poll_ids
-from hustings.schemas import ARCHIVE_PAGES, POLL_BATCHES, POLL_LOG
+from hustings.schemas import POLL_BATCHES, POLL_LOG, Table
+from hustings.sources.landed_files import index_new_files, pages_in
+from hustings.sources.parquet_folders import read_folders
+from hustings.sources.scratch import Scratch
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
 from hustings.streaming.inbox import drain, read_inbox
 
-RECHECKED_POLLS = 4
+# The polls that each file of responses holds.
+LANDED_FILES = Table(
+    "landed_files",
+    {"file": "string", "size": "bigint", "modified": "timestamp", "batch_id": "bigint"},
+    key=("file", "size", "modified", "batch_id"),
+)
+# The finished polls whose record was delivered ahead of all their responses.
+AWAITED_POLLS = replace(POLL_BATCHES, name="awaited_polls")
 
 
-def stream_polls(
-    warehouse: Warehouse,
-    inbox: str,
-    landed: TableFolder,
-    rules: ReportRules,
-    rechecked_polls: int = RECHECKED_POLLS,
-) -> None:
+def stream_polls(warehouse: Warehouse, inbox: str, landed: TableFolder, rules: ReportRules) -> None:
     """Apply the finished polls whose records have landed, and bring the reports up to date.
 
     The stream follows poll records rather than responses: an ad's absence means something only
     once all responses of a poll are in ``landed``, which its end time vouches for. A poll that
     ends after a later one is put in its place.
 
-    A delivery reads the responses of its own polls, and looks for late ones in the latest
-    ``rechecked_polls`` that were applied. To take in a late response of an older poll, deliver
-    that poll's record again. The reports are restated only for the ads that a delivery affects.
+    A response that lands late all the same is taken in by the next call, however old its poll is
+    and even if no record is delivered. Only new files and those that hold a delivered poll are
+    opened, and the reports are restated only for the ads that these affect.
     """
 
     def apply(polls: DataFrame) -> None:
-        recent = warehouse.read(POLL_LOG).orderBy(F.desc("id")).limit(rechecked_polls)
-        batch_ids = poll_ids(polls.select("id").union(recent.select("id")), "id")
-        pages = landed.read(ARCHIVE_PAGES).where(F.col("batch_id").isin(batch_ids))
-        ingest_batch(warehouse, pages, polls, finished_only=True)
+        _take_in(warehouse, landed, polls)
         follow_store(warehouse, rules, datetime.now(UTC))
 
     drain(read_inbox(warehouse.spark, inbox, POLL_BATCHES), warehouse, "polls", apply)
-    follow_store(warehouse, rules, datetime.now(UTC))
+    apply(read_folders(warehouse.spark, POLL_BATCHES.ddl, []))
+
+
+def _take_in(warehouse: Warehouse, landed: TableFolder, delivered: DataFrame) -> None:
+    """Ingest the ``delivered`` polls, and what new files hold for those delivered before.
+
+    Files enter the index last. After a stop they count as new again, which ingestion ignores.
+    """
+    index, delivered_ids = warehouse.read(LANDED_FILES), poll_ids(delivered, "id")
+    with Scratch(warehouse.spark, "delivery") as scratch:
+        fresh = index_new_files(landed, index, scratch)
+        if not delivered_ids and fresh.isEmpty():
+            return
+        awaited = warehouse.read(AWAITED_POLLS).where(~F.col("id").isin(delivered_ids))
+        polls = _unlogged(warehouse, awaited).unionByName(delivered)
+        known_ids = poll_ids(polls.select("id").union(warehouse.read(POLL_LOG).select("id")), "id")
+        is_known = F.col("batch_id").isin(known_ids)
+        files = index.where(F.col("batch_id").isin(delivered_ids)).unionByName(fresh)
+        pages = pages_in(landed, files.where(is_known)).where(is_known)
+        ingest_batch(warehouse, pages, polls, finished_only=True)
+        unanswered = _unlogged(warehouse, polls.where("end_time IS NOT NULL"))
+        with warehouse.transaction() as changes:
+            changes.overwrite(LANDED_FILES, index.join(fresh, "file", "anti").unionByName(fresh))
+            changes.overwrite(AWAITED_POLLS, unanswered.coalesce(1))
+
+
+def _unlogged(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+    return polls.join(warehouse.read(POLL_LOG), "id", "left_anti")

@@ -181,14 +181,23 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
 
 @contextmanager
 def unreadable(folders: Iterable[str | Path]) -> Iterator[None]:
-    """Blank out the Parquet files in some folders for a ``with`` block, so opening one fails."""
+    """Blank out the Parquet files in some folders for a ``with`` block, so opening one fails.
+
+    They keep their sizes and times, so a listing shows no change.
+    """
+
+    def fill(path: Path, content: bytes) -> None:
+        before = path.stat()
+        path.write_bytes(content)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
     files = [path for folder in folders for path in Path(folder).glob("*.parquet")]
     contents = [path.read_bytes() for path in files]
     assert files
     try:
         for path, content in zip(files, contents):
-            path.write_bytes(bytes(len(content)))
+            fill(path, bytes(len(content)))
         yield
     finally:
         for path, content in zip(files, contents):
-            path.write_bytes(content)
+            fill(path, content)

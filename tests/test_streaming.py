@@ -6,13 +6,13 @@ from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hustings import schemas
 from hustings.jobs.reports import refresh_reports, report_inputs
 from hustings.jobs.setup import adopt_tables
-from hustings.jobs.upkeep import follow_store
 from hustings.plans.inputs import RULES, Inputs
 from hustings.plans.statements import statement
 from hustings.sources.warehouse import Warehouse
@@ -22,6 +22,7 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.rows import (
     NOW,
     ad,
+    arrow_table,
     deliver,
     entry,
     frame,
@@ -123,14 +124,15 @@ def test_a_delivery_reads_its_own_polls_and_restates_the_ads_that_they_affect(
     pages = [page(batch_id, 0, entries) for batch_id, (entries, _) in steps.items()]
     landed = tmp_path / "landed" / "archive_pages.parquet"
     frame(spark, schemas.ARCHIVE_PAGES, pages).write.parquet(str(landed), partitionBy="batch_id")
-    follow_store(warehouse, RULES, NOW)
+    folder = deliver(tmp_path / "inbox", schemas.POLL_BATCHES, [])
+    polls.stream_polls(warehouse, folder, Inputs(spark, landed.parent), RULES)
     for batch_id, (_, expected) in steps.items():
         record, started = poll(batch_id, active_only=False), datetime.now(UTC)
         folder = deliver(tmp_path / "inbox", schemas.POLL_BATCHES, [record])
         reported = [path for table in schemas.MONTHLY_TABLES for path in warehouse.folders(table)]
         other_polls = [landed / f"batch_id={other}" for other in steps if other != batch_id]
         with unreadable([*other_polls, *(path for path in reported if "=2019-09-01" in path)]):
-            polls.stream_polls(warehouse, folder, Inputs(spark, landed.parent), RULES, 0)
+            polls.stream_polls(warehouse, folder, Inputs(spark, landed.parent), RULES)
         facts = warehouse.read(schemas.DAILY_FACTS)
         restated = facts.where(facts["added_date_time"] >= started).collect()
         assert {row["ad_id"] for row in restated} == expected
@@ -141,6 +143,31 @@ def test_a_delivery_reads_its_own_polls_and_restates_the_ads_that_they_affect(
         assert_same_rows(*tables)
 
 
+def test_late_responses_of_any_finished_poll_need_no_new_record(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def land(name: str, pages: list[dict]) -> list[tuple]:
+        pq.write_table(arrow_table(schemas.ARCHIVE_PAGES, pages), landed / f"{name}.parquet")
+        polls.stream_polls(warehouse, folder, Inputs(spark, landed.parent), RULES)
+        return tuples(warehouse.read(schemas.SIGHTING_LOG))
+
+    monkeypatch.setattr(polls, "follow_store", lambda *_: None)
+    landed = tmp_path / "landed here" / "archive_pages.parquet"
+    landed.mkdir(parents=True)
+    records = [*map(poll, range(1, 9)), poll(9, end_time=None)]
+    folder = deliver(tmp_path / "inbox", schemas.POLL_BATCHES, records)
+    on_time = [page(batch_id, 0, [entry(1)]) for batch_id in range(1, 8)]
+    first = land("first", on_time)
+    assert first == [(batch_id, 1) for batch_id in range(1, 8)]
+    old, unanswered, unfinished = (page(batch_id, 1, [entry(2)]) for batch_id in (1, 8, 9))
+    assert land("second 100%", [unanswered, unfinished]) == [*first, (8, 2)]
+    assert land("first", [*on_time, old]) == sorted([*first, (1, 2), (8, 2)])
+    commits = warehouse.commit_number
+    with unreadable([landed]):
+        polls.stream_polls(warehouse, folder, Inputs(spark, landed.parent), RULES)
+    assert warehouse.commit_number == commits
+
+
 def test_the_feed_remembers_ads_without_being_read(warehouse, tmp_path):
     def land(batch_id: int, *entries: dict) -> None:
         pages = [page(batch_id, 0, list(entries))]
