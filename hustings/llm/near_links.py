@@ -20,13 +20,13 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hustings.llm.order_minhash import OrderMinHash, Seat, closest_partners, within_edits
 from hustings.llm.placement import broadcast_if_small
 from hustings.operators.graph import components_of_edges
-from hustings.operators.relational import fan_out, lookup, top_per_group
+from hustings.operators.relational import fan_out, lookup, shuffle_partitions, top_per_group
 from hustings.sources.scratch import Scratch
 
 # A block holds the parities of half a million words, or of five hundred texts if they are short.
@@ -35,6 +35,8 @@ BLOCK_WORDS = 1 << 19
 CROWDED_BLOCKS = 16
 
 _LEAST_WEIGHT = 1 << 10
+_HEAVY_LOAD = 1 / 8
+_CIRCLES_PER_DECK = 1 << 16
 _LIKELY_VOTES = 3
 _FIRST_PARTNERS = 4
 _PAIRS_AT_ONCE = 1 << 16
@@ -78,6 +80,19 @@ def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return lookup(rows, components, "node").withColumn("component", F.coalesce("component", "node"))
 
 
+def deal_tiles(grids: DataFrame) -> DataFrame:
+    """Add each circle's ``first_task``, from which its tiles go round the tasks in turn.
+
+    A hash would put several heavy tiles on one task. So heavy circles follow each other by falling
+    ``load``, in decks of bounded size, and only a light circle is a deck of its own.
+    """
+    heavy, tiles = F.col("load") >= _HEAVY_LOAD, F.expr("CAST(rows * columns AS BIGINT)")
+    decks = grids.where(heavy).count() // _CIRCLES_PER_DECK + 1
+    deck = F.when(heavy, -1 - F.pmod(F.xxhash64("leader"), decks)).otherwise(F.col("leader"))
+    earlier = F.sum(tiles).over(Window.partitionBy(deck).orderBy(F.desc("load"), "leader")) - tiles
+    return grids.withColumn("first_task", F.hash(deck) + earlier)
+
+
 def _aligned(pairs: DataFrame, words: DataFrame, rule: OrderMinHash) -> DataFrame:
     """Those pairs of a ``node`` and a ``partner`` that are near copies, each once."""
 
@@ -103,7 +118,8 @@ def _seated(
 ) -> DataFrame:
     """The seats of the circles that hold more than one party, and whether each is a ``stray``.
 
-    A circle's strays fill so many ``rows`` of blocks, and all its nodes so many ``columns``.
+    A circle's strays fill so many ``rows`` of blocks, and all its nodes so many ``columns``. Each
+    of its tiles has a ``load`` of up to two blocks.
     """
     seats = with_component(seats.select("leader", "home", "node", "size", "parities"), components)
     parties = "IF(home = leader, array(component), array(component, -1 - home))"
@@ -115,8 +131,9 @@ def _seated(
         F.expr("max_by(party, struct(blocks, -party)) AS largest"),
         F.expr(f"ceil({whole} - max(blocks)) AS rows"),
         F.expr(f"ceil({whole}) AS columns"),
+        F.expr(f"try_divide({whole} - max(blocks), rows) + {whole} / columns AS load"),
     )
-    grids = broadcast_if_small(scratch.keep(grids.where("rows > 0")))
+    grids = broadcast_if_small(deal_tiles(scratch.keep(grids.where("rows > 0"))))
     roles = {
         "stray": F.expr(f"NOT array_contains({parties}, largest)"),
         "crowded": F.col("rows") >= CROWDED_BLOCKS,
@@ -151,7 +168,10 @@ def _without_loners(
 
 
 def _tiles(seated: DataFrame) -> DataFrame:
-    """Every node is offered all along its column, and a stray ``asks`` all along its row."""
+    """Every node is offered all along its column, and a stray ``asks`` all along its row.
+
+    Each tile is in the partition that it was dealt to.
+    """
     places = """
         inline(concat(
             transform(sequence(0L, rows - 1), row ->
@@ -160,7 +180,10 @@ def _tiles(seated: DataFrame) -> DataFrame:
                 struct(pmod(xxhash64(node), rows) AS row, column, true AS asks))
         ))
     """
-    return seated.selectExpr("leader", places, *Seat._fields)
+    tasks = shuffle_partitions(seated.sparkSession)
+    task = F.expr(f"CAST(pmod(first_task + row * columns + column, {tasks}) AS INT)")
+    dealt = seated.selectExpr("*", places).withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.select("leader", "row", "column", "asks", *Seat._fields)
 
 
 def _partners(seated: DataFrame, rule: OrderMinHash, count: int) -> DataFrame:
@@ -179,7 +202,6 @@ def _partners(seated: DataFrame, rule: OrderMinHash, count: int) -> DataFrame:
         for pairs in itertools.batched(screen(batches), _PAIRS_AT_ONCE):
             yield pa.record_batch(list(np.array(pairs, np.int64).T), names)
 
-    tile = ("leader", "row", "column")
-    dealt = fan_out(_tiles(seated), *tile).sortWithinPartitions(*tile)
+    dealt = _tiles(seated).sortWithinPartitions("leader", "row", "column")
     found = dealt.mapInArrow(in_batches, ", ".join(f"{name} long" for name in names))
     return top_per_group(found.distinct(), ["node"], ["edits", "partner"], count, "rank")

@@ -144,6 +144,15 @@ def test_crowded_buckets_lose_no_link_in_small_blocks(spark, without_broadcasts,
     assert classes_of(spark, texts, block_words=4096) == brute_force(texts)
 
 
+def test_heavy_tiles_share_no_task_while_there_are_enough(spark):
+    circles = spark.range(500).selectExpr(
+        "id AS leader", "1 + id % 2 AS rows", "1 + id % 5 AS columns", "IF(id < 20, 2, 0) AS load"
+    )
+    heavy = near_links.deal_tiles(circles).where("load > 0").collect()
+    tasks = [row.first_task + tile for row in heavy for tile in range(row.rows * row.columns)]
+    assert sorted(task % 90 for task in tasks) == list(range(90))
+
+
 def test_a_near_copy_is_found_behind_any_number_of_closer_looking_texts(spark, monkeypatch):
     monkeypatch.setattr(near_links, "_LIKELY_VOTES", 1_000)
     passages = [prose(seed, 40) for seed in range(4)]
