@@ -11,6 +11,7 @@ leave the same rows as a single one at the end.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,11 @@ class Detail(NamedTuple):
     published: schemas.Table
     label: str
 
+    @property
+    def mark(self) -> str:
+        """The mark that holds the last commit whose changes the published table has."""
+        return f"{self.published.name}_through"
+
 
 DETAILS = {
     "keyword": Detail(schemas.AD_KEYWORDS, schemas.PUBLISHED_KEYWORDS, "keyword"),
@@ -114,17 +120,19 @@ def publish_details(warehouse: Warehouse, kinds: Collection[str] = tuple(DETAILS
 
     A published table that does not exist yet starts from the rows already marked as uploaded. An
     ad with a waiting row gets the whole of its stored list in place of the published one, and a
-    list that the store has emptied is withdrawn.
+    list that the store has emptied is withdrawn. A table that another loader filled gets the lists
+    of all stored ads once.
     """
     details = {kind: DETAILS[kind] for kind in kinds}
     if not details:
         raise ValueError(f"choose at least one of {', '.join(DETAILS)}")
     waiting = {kind: pending_rows(warehouse.read(details[kind].stored)) for kind in details}
     require_values({detail.published: waiting[kind] for kind, detail in details.items()})
-    with warehouse.transaction() as changes:
-        for kind, detail in details.items():
+    with Scratch(warehouse.spark, "details") as scratch, warehouse.transaction() as changes:
+        for detail in details.values():
+            changes.set_mark(detail.mark, warehouse.commit_number)
             if warehouse.has(detail.published):
-                _merge_details(warehouse, changes, detail)
+                _merge_details(warehouse, changes, scratch, detail)
             else:
                 changes.overwrite(detail.published, warehouse.read(detail.stored))
     _mark_uploaded(warehouse, [detail.stored for detail in details.values()])
@@ -177,18 +185,18 @@ def _versions(content: DataFrame, wanted: DataFrame) -> DataFrame:
     return content.fillna({"version": 0}).join(wanted, ["id", "version"], "left_semi")
 
 
-def _merge_details(warehouse: Warehouse, changes: Transaction, detail: Detail) -> None:
-    stored = warehouse.read(detail.stored)
-    lists = stored.groupBy(F.col("ad_id").alias("id")).agg(F.every("uploaded").alias("current"))
-    # An ad whose list has become empty sends no row, but its published list is outdated too.
-    ads = read_state(warehouse, schemas.ADS).select("id")
-    outdated = ads.join(lists, "id", "full").where("current IS NOT TRUE")
-    fresh = rows_of_ads(stored, lists.where("NOT current"))
-    changes.rewrite(
-        detail.published,
-        affected=rows_of_ads(warehouse.read(detail.published), outdated),
-        update=lambda published: replace_rows_of_ads(published, outdated, fresh.drop("uploaded")),
-    )
+def _merge_details(
+    warehouse: Warehouse, changes: Transaction, scratch: Scratch, detail: Detail
+) -> None:
+    """The outdated ads are stored first. If they prove few, neither detail table is shuffled."""
+    stored, published = warehouse.read(detail.stored), warehouse.read(detail.published)
+    # An ad whose list has become empty has no waiting row, but it has a new version.
+    is_new = F.coalesce("version", F.lit(0)) > warehouse.mark(detail.mark, -1)
+    replaced = read_state(warehouse, schemas.ADS).where(is_new).select("id")
+    outdated = scratch.keep(replaced.union(pending_rows(stored).select("ad_id")).distinct())
+    fresh = rows_of_ads(stored, outdated).drop("uploaded")
+    update = partial(replace_rows_of_ads, ads=outdated, fresh=fresh)
+    changes.rewrite(detail.published, rows_of_ads(published, outdated), update)
 
 
 def _mark_sent(state: DataFrame) -> DataFrame:

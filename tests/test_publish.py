@@ -15,7 +15,20 @@ from hustings.jobs import publish
 from hustings.jobs.ingest import ingest_batch
 from hustings.operators.quality import DataQualityError
 from hustings.sources.ad_state import drop_old_versions
-from tests.rows import ad, day, entry, frame, label, page, poll, rate, store, tuples
+from tests.rows import (
+    ad,
+    day,
+    entry,
+    frame,
+    label,
+    page,
+    poll,
+    rate,
+    receive,
+    store,
+    tuples,
+    unreadable,
+)
 
 RULES = ReportRules(as_of=day("09-10"))
 
@@ -111,6 +124,20 @@ def test_a_list_that_has_become_empty_is_withdrawn_but_unknown_ads_keep_theirs(w
     assert tuples(warehouse.read(schemas.PUBLISHED_REGIONS), "ad_id") == [(2,)]
 
 
+def test_published_lists_are_opened_only_once_an_ad_has_changed(warehouse):
+    in_wales = {"region_distribution": [{"region": "Wales", "percentage": 0.5}]}
+    lists = [region(1, 0, "Wales", 1), region(2, 0, "Wales", 40)]
+    store(warehouse, {schemas.ADS: [ad(1), ad(2), ad(3)], schemas.AD_REGIONS: lists})
+    publish.publish_details(warehouse, ["region"])
+    receive(warehouse, [page(41, 0, [entry(1, **in_wales), entry(3)])], [poll(41)])
+    with unreadable(warehouse.folders(schemas.PUBLISHED_REGIONS)):
+        publish.publish_details(warehouse, ["region"])
+    receive(warehouse, [page(42, 0, [entry(1)])], [poll(42)])
+    publish.publish_details(warehouse, ["keyword"])
+    publish.publish_details(warehouse, ["region"])
+    assert tuples(warehouse.read(schemas.PUBLISHED_REGIONS), "ad_id") == [(2,)]
+
+
 def test_any_text_survives_a_transfer_in_files_of_limited_length(spark, warehouse):
     marks = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "\u2028", "👉"]
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(marks, repeat=size)]
