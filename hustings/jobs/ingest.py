@@ -8,7 +8,7 @@ polls since are applied again. The store therefore always equals one run over al
 A poll is always applied with the settings that it was first received under, so applying it again
 removes no ad. A narrow ledger tells which responses are new, and the kept entries of a poll are
 opened only if that poll is applied again. Sightings are compared with a stored digest of each ad,
-so the stored texts are not read either.
+so the stored texts are not read either, nor are audience rows outside the partitions that change.
 """
 
 from __future__ import annotations
@@ -40,11 +40,9 @@ from hustings.operators.changes import (
     last_changes,
     new_keywords,
     replace_rows_of_ads,
-    rows_of_ads,
-    stored_versions,
+    stored_digests,
     with_content,
     with_content_hashes,
-    with_fingerprint,
 )
 from hustings.operators.relational import union_branches
 from hustings.operators.responses import (
@@ -153,7 +151,9 @@ def ingest_batch(
         changes.overwrite(POLL_LOG, arrivals.polls.withColumn("applied", F.lit(True)).coalesce(1))
         changes.set_mark(RESTORE_POINTS, points)
         changes.set_mark(_LAST_APPLIED, batch_ids[-1])
-        entries = _receive(warehouse, changes, scratch, pages, arrivals)
+        _receive(warehouse, changes, scratch, pages, arrivals)
+        digests = _read_digests(warehouse, scratch)
+        entries = _log_received(warehouse, changes, arrivals)
         received_before = arrivals.ids(lambda poll: poll["arrived"] < poll["responses"])
         if again := sorted(set(batch_ids).intersection(received_before)):
             entries = entries.unionByName(_kept_entries(warehouse, again))
@@ -162,7 +162,7 @@ def ingest_batch(
         polls = arrivals.polls.where(F.col("id").isin(batch_ids))
         incomplete = _incomplete(entries, polls, arrivals.ids(lambda poll: poll["guarded"]))
         run = _Run(polls, batch_ids[0], incomplete, undone)
-        _update_ads(warehouse, changes, scratch, sightings, run)
+        _update_ads(warehouse, changes, scratch, sightings, digests, run)
     logger.info("applied polls %s", batch_ids)
     return batch_ids
 
@@ -173,6 +173,7 @@ def log_sightings(warehouse: Warehouse, pages: DataFrame, polls: DataFrame) -> i
     with Scratch(warehouse.spark, "receive") as scratch, warehouse.transaction() as changes:
         changes.overwrite(POLL_LOG, arrivals.polls.coalesce(1))
         _receive(warehouse, changes, scratch, pages, arrivals)
+        _log_received(warehouse, changes, arrivals)
         next_id = latest_batch(polls).first()["next_batch_id"]
     logger.info("the next poll gets id %d", next_id)
     return next_id
@@ -249,8 +250,8 @@ def _receive(
     scratch: Scratch,
     pages: DataFrame,
     arrivals: _Arrivals,
-) -> DataFrame:
-    """Parse and keep the new responses, log their sightings and faults; return their entries."""
+) -> None:
+    """Start to parse and keep the new responses."""
     first_seen = arrivals.ids(lambda poll: poll["arrived"] == poll["responses"])
     new = pages.where(F.col("batch_id").isin(first_seen))
     if resumed := arrivals.ids(lambda poll: 0 < poll["arrived"] < poll["responses"]):
@@ -259,7 +260,11 @@ def _receive(
         new = new.unionByName(pages.where(in_resumed).join(late, "response_id", "left_semi"))
     receipt = F.lit(warehouse.commit_number + 1)
     changes.append(RECEIVED_ENTRIES, triage_entries(new).withColumn("receipt", receipt))
-    fresh = changes.read(RECEIVED_ENTRIES).where(F.col("receipt") == receipt)
+
+
+def _log_received(warehouse: Warehouse, changes: Transaction, arrivals: _Arrivals) -> DataFrame:
+    """Wait for the new responses, log them with their sightings and faults; return the entries."""
+    fresh = changes.read(RECEIVED_ENTRIES).where(F.col("receipt") == warehouse.commit_number + 1)
     changes.append(RESPONSE_LEDGER, fresh.select(*RESPONSE_LEDGER.columns).distinct())
     changes.append(QUARANTINED_RESPONSES, faults_of(fresh))
     changes.append(SIGHTING_LOG, record_sightings(distinct_sightings(arrivals.tracked(fresh))))
@@ -274,18 +279,20 @@ def _incomplete(entries: DataFrame, polls: DataFrame, guarded: Sequence[int]) ->
     return incomplete_polls(summaries, polls.where(F.col("id").isin(guarded)))
 
 
-def _stored_digests(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
+def _read_digests(warehouse: Warehouse, scratch: Scratch) -> DataFrame:
     """The digest of each stored ad. Only a store that no poll has changed yet is read for them."""
     if warehouse.has(AD_DIGESTS):
         return warehouse.read(AD_DIGESTS)
     ads = warehouse.read(ADS, derive=with_content_hashes)
-    versions = stored_versions(ads, warehouse.read(AD_REGIONS), warehouse.read(AD_DEMOGRAPHICS))
-    return scratch.keep(with_fingerprint(versions).select(*AD_DIGESTS.columns))
+    audiences = warehouse.read(AD_REGIONS), warehouse.read(AD_DEMOGRAPHICS)
+    return scratch.keep(stored_digests(ads, *audiences))
 
 
 def _update_digests(
-    warehouse: Warehouse, changes: Transaction, stored: DataFrame, fresh: DataFrame
+    warehouse: Warehouse, changes: Transaction, stored: DataFrame, chosen: DataFrame
 ) -> None:
+    fresh = chosen.withColumn("audience_polls", F.array("batch_id")).select(*AD_DIGESTS.columns)
+
     def update(digests: DataFrame) -> DataFrame:
         return digests.join(fresh, "id", "left_anti").unionByName(fresh)
 
@@ -296,14 +303,18 @@ def _update_digests(
 
 
 def _update_ads(
-    warehouse: Warehouse, changes: Transaction, scratch: Scratch, sightings: DataFrame, run: _Run
+    warehouse: Warehouse,
+    changes: Transaction,
+    scratch: Scratch,
+    sightings: DataFrame,
+    digests: DataFrame,
+    run: _Run,
 ) -> None:
     """Add a version of each ad that changed, with its audiences, and decide which are running."""
     sighted = sightings.select("id").distinct()
-    digests = _stored_digests(warehouse, scratch)
     known = digests.join(sighted, "id", "left_semi")
     chosen = scratch.keep(last_changes(classify_changes(sightings, known), "digest"))
-    _update_digests(warehouse, changes, digests, chosen.select(*AD_DIGESTS.columns))
+    _update_digests(warehouse, changes, digests, chosen)
     chosen = as_new_version(warehouse, chosen)
     touched = ~F.col("uploaded") & (F.col("batch_id") >= run.first_poll)
 
@@ -321,6 +332,8 @@ def _update_ads(
     in_state = dict.fromkeys(("active", "became_inactive", "uploaded"), F.lit(None))
     content = replacements.withColumns({"capture_date_time": F.col("captured_at"), **in_state})
     changes.append(ADS.content, content)
+    replaced = digests.join(chosen, "id", "left_semi")
+    old_audiences = replaced.select(F.explode("audience_polls").alias("batch_id"))
     for table, explode in ((AD_REGIONS, explode_regions), (AD_DEMOGRAPHICS, explode_demographics)):
         replace = partial(replace_rows_of_ads, ads=replacements, fresh=explode(replacements))
-        changes.rewrite(table, rows_of_ads(warehouse.read(table), replacements), replace)
+        changes.rewrite(table, old_audiences, replace)

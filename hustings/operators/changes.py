@@ -47,13 +47,35 @@ def stored_versions(ads: DataFrame, regions: DataFrame, demographics: DataFrame)
     A list is no longer than it was in the one archive entry that it came from. The other compared
     fields are hashed ahead of the joins, so that a comparison does not drag texts through them.
     """
-    ads = with_content_hashes(ads)
+    audiences = _audiences(regions, demographics).drop("audience_polls")
+    return with_content_hashes(ads).join(audiences, "id", "left")
+
+
+def stored_digests(ads: DataFrame, regions: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Per ``id``: its ``batch_id``, the ``digest`` of its version and its ``audience_polls``.
+
+    Audience rows whose ad is not stored get a row without a digest, as they must go if it appears.
+    """
+    hashed = with_content_hashes(ads).withColumn("is_stored", F.lit(True))
+    versions = hashed.join(_audiences(regions, demographics), "id", "full")
+    return with_fingerprint(versions).selectExpr(
+        "id",
+        "coalesce(batch_id, array_max(audience_polls)) AS batch_id",
+        "IF(is_stored, digest, NULL) AS digest",
+        "audience_polls",
+    )
+
+
+def _audiences(regions: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Per ``id``: its two lists, each null if it has no row, and the polls that wrote them."""
+    entries, lists = [], []
     for name, rows in (("regions", regions), ("demographics", demographics)):
-        share = F.struct(*DISTRIBUTIONS[name], "percentage").alias("share")
-        in_order = F.sort_array(F.collect_list(F.struct("list_pos", share)))["share"]
-        lists = rows.groupBy(F.col("ad_id").alias("id")).agg(in_order.alias(name))
-        ads = ads.join(lists, "id", "left")
-    return ads
+        entry = F.struct("list_pos", F.struct(*DISTRIBUTIONS[name], "percentage").alias("share"))
+        entries.append(rows.select(F.col("ad_id").alias("id"), "batch_id", entry.alias(name)))
+        in_order = F.sort_array(F.collect_list(name))["share"]
+        lists.append(F.when(F.size(F.collect_list(name)) > 0, in_order).alias(name))
+    polls = F.collect_set("batch_id").alias("audience_polls")
+    return union_branches(*entries).groupBy("id").agg(*lists, polls)
 
 
 def distribution_changed(old: Column, new: Column) -> Column:

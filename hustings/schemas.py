@@ -158,9 +158,10 @@ ADS = Table(
     state=AD_STATE,
 )
 # A hash of all compared fields of each ad's current version, which stands for it in a comparison.
+# The ``audience_polls`` wrote its region and demographic rows, and so name their partitions.
 AD_DIGESTS = Table(
     "ad_digests",
-    {"id": "bigint", "batch_id": "bigint", "digest": "bigint"},
+    {"id": "bigint", "batch_id": "bigint", "digest": "bigint", "audience_polls": "array<bigint>"},
     key=("id",),
     partitions=(BY_POLL_RANGE,),
 )

@@ -172,6 +172,23 @@ def test_stored_texts_are_read_only_by_the_first_run(warehouse):
     assert stored == list(zip((X, Y, Z), captures))
 
 
+def test_a_run_opens_only_the_audience_partitions_of_the_ads_that_it_changes(warehouse):
+    # The rows of Y were written by two polls, and Z has a row although it is not stored.
+    rows = [(X, 0, 1), (Y, 0, 40), (Y, 1, 70), (Z, 0, 100)]
+    share = {"region": "Wales", "percentage": 0.4, "uploaded": True}
+    regions = [dict(zip(("ad_id", "list_pos", "batch_id"), row)) | share for row in rows]
+    store(warehouse, {schemas.ADS: [ad(X), ad(Y)], schemas.AD_REGIONS: regions})
+    unchanged = entry(X, region_distribution=[WALES])
+    receive(warehouse, [page(130, 0, [unchanged, entry(4, **REORDERED)])], [poll(130)])
+    later = page(160, 0, [unchanged, entry(Y, **REORDERED), entry(Z), entry(4)])
+    folders = warehouse.folders(schemas.AD_REGIONS)
+    with unreadable(path for path in folders if path.endswith("poll_range=0")):
+        receive(warehouse, [later], [poll(160)])
+    stored = tuples(warehouse.read(schemas.AD_REGIONS), "ad_id", "region", "batch_id")
+    assert stored == [(X, "Wales", 1), (Y, "England", 160), (Y, "Wales", 160)]
+    assert tuples(warehouse.read(schemas.ADS), "id") == [(X,), (Y,), (Z,), (4,)]
+
+
 def test_a_poll_that_ends_after_later_ones_does_not_override_them(warehouse, all_at_once):
     waiting = [poll(1, end_time=None), *POLLS[1:]]
     assert receive(warehouse, PAGES, waiting, finished_only=True) == [2, 3, 4, 5, 6]
