@@ -19,7 +19,9 @@ from hustings.operators.facts import reported_spans, spread_over_days
 from hustings.operators.quality import check_unique, key_multiplicity, require_none
 from hustings.operators.reports import (
     add_creative_key,
+    costly_creatives,
     daily_totals,
+    spell_out_creatives,
     top_creatives,
     with_creative_key,
 )
@@ -108,7 +110,7 @@ def incremental_facts(
     The tables equal those of :func:`rebuild_facts`, except that the other ads' facts keep their
     load time. The stored spans tell in which months and buckets the outdated facts lie, and no
     others are opened. Totals and creatives are restated in the same commit, for the funders and
-    days of these ads.
+    days of those ads whose figures have moved.
     """
     refreshed_at = warehouse.mark(_REFRESHED_AT) or last_refresh(warehouse)
     logger.info("the facts were last refreshed at %s", refreshed_at)
@@ -130,19 +132,19 @@ def incremental_facts(
 def restate_ads(
     warehouse: Warehouse,
     inputs: ReportInputs,
-    ads: DataFrame,
+    ids: DataFrame,
     summary: DataFrame,
     rules: ReportRules,
     now: datetime,
 ) -> None:
-    """Update all four reports for some ``ads``, where the rows of all others are known to hold.
+    """Update all four reports for the ads with some ``ids``, where all other rows still hold.
 
-    Unlike :func:`incremental_facts`, this works out windows and spans for these ads alone.
-    ``summary`` is that of all ads by funder.
+    Unlike :func:`incremental_facts`, this digests texts and works out windows and spans for these
+    ads alone. ``summary`` is that of all ads by funder.
     """
     with Scratch(warehouse.spark, "restate") as scratch, warehouse.transaction() as changes:
-        ads = scratch.keep(with_creative_key(ads))
-        ids = ads.selectExpr("id AS ad_id")
+        ids = scratch.keep(ids.selectExpr("id AS ad_id"))
+        ads = scratch.keep(with_creative_key(_ads_named(inputs.ads, ids)))
         spans = reported_spans(ads, inputs.labels, rules, all_ads=summary)
         fresh = {
             schemas.FACT_SPANS: scratch.keep(spans.select(*schemas.FACT_SPANS.columns)),
@@ -190,6 +192,11 @@ def _totals(
     }
 
 
+def _ads_named(ads: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ads whose ``ad_id`` is in stored ``rows``. If those are few, they filter the scan."""
+    return ads.join(rows.selectExpr("ad_id AS id"), "id", "left_semi")
+
+
 def _facts(
     spans: DataFrame, buckets: int, rates: DataFrame, rules: ReportRules, now: datetime
 ) -> DataFrame:
@@ -223,8 +230,8 @@ def _restate(
 ) -> None:
     """Take the ``affected`` ads from their stored spans to those that ``changes`` has written."""
     spans, buckets = changes.read(schemas.FACT_SPANS), warehouse.mark(_FACT_BUCKETS)
-    before = warehouse.scan(schemas.FACT_SPANS).join(affected, "ad_id", "left_semi")
-    after = spans.join(affected, "ad_id", "left_semi")
+    before = warehouse.scan(schemas.FACT_SPANS).join(affected, "ad_id")
+    after = spans.join(affected, "ad_id")
     facts = _facts(after, buckets, inputs.rates, rules, now)
     changes.set_mark(_REFRESHED_AT, now.isoformat())
     changes.rewrite(
@@ -233,11 +240,31 @@ def _restate(
         update=partial(_replace_ads, ids=affected, fresh=facts),
     )
     if warehouse.has(schemas.DAILY_TOTALS):
-        periods = scratch.keep(incremental.funder_periods(before.unionByName(after)))
-        restated = _totals(incremental.within_periods(spans, periods), inputs, rules)
-        for table, rows in restated.items():
-            update = partial(_replace_periods, periods=periods, fresh=rows)
-            changes.rewrite(table, incremental.months_of(periods), update)
+        moved = before.unionByName(after).where("moves_totals")
+        _restate_totals(changes, scratch, moved, inputs, rules)
+
+
+def _restate_totals(
+    changes: Transaction,
+    scratch: Scratch,
+    moved: DataFrame,
+    inputs: ReportInputs,
+    rules: ReportRules,
+) -> None:
+    """Sum up anew the funders and days of the ``moved`` spans, and fetch only the listed texts."""
+    periods = scratch.keep(incremental.funder_periods(moved))
+    if periods.isEmpty():
+        return
+
+    def replace(table: schemas.Table, rows: DataFrame) -> None:
+        update = partial(_replace_periods, periods=periods, fresh=rows)
+        changes.rewrite(table, incremental.months_of(periods), update)
+
+    spans = incremental.within_periods(changes.read(schemas.FACT_SPANS), periods)
+    facts = spread_over_days(spans, inputs.rates, rules)
+    replace(schemas.DAILY_TOTALS, daily_totals(facts))
+    costly = scratch.keep(costly_creatives(facts, rules.creative_threshold))
+    replace(schemas.TOP_CREATIVES, spell_out_creatives(costly, _ads_named(inputs.ads, costly)))
 
 
 def _replace_ads(rows: DataFrame, ids: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ def follow_store(warehouse: Warehouse, rules: ReportRules, now: datetime) -> Non
         if only_polls:
             changed = changed_ads(warehouse, since=followed["commit"])
             before = warehouse.read(schemas.FUNDER_SUMMARY)
-            ads = ads_to_restate(inputs.ads, changed, before, summary, rules)
-            reports.restate_ads(warehouse, inputs, ads, summary, rules, now)
+            ids = ads_to_restate(inputs.ads, changed, before, summary, rules)
+            reports.restate_ads(warehouse, inputs, ids, summary, rules, now)
         elif warehouse.has(schemas.DAILY_TOTALS):
             reports.incremental_facts(warehouse, inputs, rules, now)
         else:

@@ -27,19 +27,23 @@ def refresh_watermark(facts: DataFrame) -> DataFrame:
 
 
 def _changed_keys(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The keys whose row was added, removed or altered."""
+    """The keys whose row was added, removed or altered, with it ``before`` and ``after``."""
     row = F.struct(*table.columns)
     return (
         before.select(*table.key, row.alias("before"))
         .join(after.select(*table.key, row.alias("after")), list(table.key), "full")
         .where("before IS DISTINCT FROM after")
-        .select(*table.key)
     )
 
 
 def respanned_ads(old_spans: DataFrame, new_spans: DataFrame) -> DataFrame:
-    """The ``ad_id`` of each ad whose span was added, removed or altered."""
-    return _changed_keys(FACT_SPANS, old_spans, new_spans)
+    """The ``ad_id`` of each ad whose span was added, removed or altered, and ``moves_totals``.
+
+    That is false for an ad that a poll merely confirmed: its facts only get a new ``batch_id``.
+    """
+    before, after = (F.col(side).dropFields("batch_id") for side in ("before", "after"))
+    moves_totals = (~before.eqNullSafe(after)).alias("moves_totals")
+    return _changed_keys(FACT_SPANS, old_spans, new_spans).select("ad_id", moves_totals)
 
 
 def affected_ads(
@@ -49,7 +53,7 @@ def affected_ads(
     new_rates: DataFrame,
     base_currency: str,
 ) -> DataFrame:
-    """The ``ad_id`` of each ad whose span changed or covers a day whose rate did."""
+    """:func:`respanned_ads`, and the ads whose span covers a day whose rate changed."""
     revised_days = (
         _changed_keys(FACT_RATES, old_rates, new_rates)
         .where(F.col("currency") != base_currency)
@@ -59,7 +63,8 @@ def affected_ads(
     repriced = lookup(new_spans, revised_days, "currency", how="inner").where(
         "exists(revised, day -> day BETWEEN first_day AND last_day)"
     )
-    return respanned_ads(old_spans, new_spans).union(repriced.select("ad_id")).distinct()
+    either = respanned_ads(old_spans, new_spans).union(repriced.select("ad_id", F.lit(True)))
+    return either.groupBy("ad_id").agg(F.bool_or("moves_totals").alias("moves_totals"))
 
 
 def funder_summary(ads: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def funder_summary(ads: DataFrame) -> DataFrame:
 def ads_to_restate(
     ads: DataFrame, changed: DataFrame, before: DataFrame, after: DataFrame, rules: ReportRules
 ) -> DataFrame:
-    """The ads whose ``id`` has ``changed``, and those on whose facts this has an effect.
+    """The ``id`` of each ad that has ``changed``, and of those on whose facts this has an effect.
 
     The summaries by funder ``before`` and ``after`` the change tell which these are: the ads of a
     funder that crossed the threshold, and those that reach the calendar's end if that has moved.
@@ -86,7 +91,7 @@ def ads_to_restate(
     flagged = ads.join(changed.withColumn("changed", F.lit(True)), "id", "left")
     flagged = lookup(flagged, crossed.withColumn("crossed", F.lit(True)), "funding_entity")
     wanted = F.col("changed") | F.col("crossed") | reclipped
-    return with_delivery(flagged, rules.as_of).where(wanted).select(ads.columns)
+    return with_delivery(flagged, rules.as_of).where(wanted).select("id")
 
 
 def invalidate_facts(facts: DataFrame, affected: DataFrame) -> DataFrame:

@@ -46,13 +46,22 @@ def top_creatives(facts: DataFrame, ads: DataFrame, min_spend: float) -> DataFra
     ``facts`` must carry ``creative_key`` and ``snapshot_url``. The address and the page shown
     are each the smallest of the group, so they need not belong to the same ad.
     """
+    return spell_out_creatives(costly_creatives(facts, min_spend), ads)
+
+
+def costly_creatives(facts: DataFrame, min_spend: float) -> DataFrame:
+    """The rows of :func:`top_creatives`, each with an ``ad_id`` in place of its texts."""
     # Taking the smallest text makes Spark sort by the keys, so the most selective one goes first.
     totals = facts.groupBy("creative_key", *_FUNDER_DAY).agg(
         *summed_measures(),
         *(F.min(name).alias(name) for name in ("snapshot_url", "page_id", "page_name", "ad_id")),
         F.count("*").alias("instances"),
     )
-    costly = totals.where(stable("spend_gbp_mid") > min_spend)
+    return totals.where(stable("spend_gbp_mid") > min_spend)
+
+
+def spell_out_creatives(costly: DataFrame, ads: DataFrame) -> DataFrame:
+    """:func:`costly_creatives` as rows of the creatives table."""
     return attach_creatives(costly, ads).select(*TOP_CREATIVES.columns)
 
 

@@ -8,16 +8,34 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.config import NEVER_REFRESHED, ReportRules
+from hustings.functions.text import text_digest
 from hustings.jobs import reports
+from hustings.jobs.upkeep import follow_store
 from hustings.operators.facts import daily_facts, daily_facts_unfilled
 from hustings.operators.funders import count_large_labelled_funders
 from hustings.operators.quality import DataQualityError
 from hustings.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, plan_of
-from tests.rows import NOW, ad, at, day, frame, label, rate, tuples, unreadable
+from tests.rows import (
+    NOW,
+    ad,
+    at,
+    day,
+    entry,
+    frame,
+    label,
+    page,
+    poll,
+    rate,
+    receive,
+    store,
+    tuples,
+    unreadable,
+)
 
 RULES = ReportRules(as_of=day("09-10"))
 
@@ -178,6 +196,40 @@ def test_an_update_leaves_all_reports_as_a_rebuild_would(spark, warehouse, refre
         assert_same_rows(warehouse.read(table), refreshed.read(table))
 
 
+def test_a_new_poll_id_leaves_the_totals_closed_unless_a_rate_moves_them(spark, warehouse):
+    reports.refresh_reports(warehouse, inputs(spark), RULES, NOW)
+    confirmed = [row | {"batch_id": 40} for row in ADS]
+    totals = (schemas.DAILY_TOTALS, schemas.TOP_CREATIVES)
+    with unreadable(path for table in totals for path in warehouse.folders(table)):
+        facts = reports.incremental_facts(warehouse, inputs(spark, confirmed), RULES, NOW)
+    assert set(tuples(facts, "batch_id")) == {(40,)}
+    requoted = inputs(spark, rates=[rate("USD", "09-06", 2.5)])
+    reports.incremental_facts(warehouse, requoted, RULES, NOW)
+    expected = reports.creative_totals(requoted, RULES)
+    assert_same_rows(warehouse.read(schemas.TOP_CREATIVES), expected)
+
+
+def test_following_a_poll_digests_only_the_texts_of_the_ads_restated(warehouse, monkeypatch):
+    def guarded_digest(*columns: str):
+        settled = F.col("creative_body") == "Text 1"
+        return F.when(settled, F.raise_error("digested again")).otherwise(text_digest(*columns))
+
+    store(warehouse, {schemas.ADS: [spending(n, "A", "09-09", None, 0, 20_000) for n in (1, 2)]})
+    follow_store(warehouse, RULES, NOW)
+    reworded = entry(
+        2,
+        ad_creative_body="Reworded",
+        ad_delivery_start_time="2019-09-10T12:00:00+0000",
+        funding_entity="A",
+        spend={"upper_bound": 300},
+    )
+    receive(warehouse, [page(2, 0, [reworded])], [poll(2, active_only=False)])
+    monkeypatch.setattr("hustings.operators.reports.text_digest", guarded_digest)
+    follow_store(warehouse, RULES, NOW)
+    creatives = tuples(warehouse.read(schemas.TOP_CREATIVES), "creative_body", "spend_gbp_mid")
+    assert creatives == [("Reworded", 300), ("Text 1", 5_000), ("Text 1", 5_000)]
+
+
 def test_an_update_restates_exactly_the_affected_ads(spark, warehouse):
     assert reports.last_refresh(warehouse) == NEVER_REFRESHED
     reports.rebuild_facts(warehouse, inputs(spark), RULES, NOW)
