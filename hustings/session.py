@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Tables have few partitions, so a task writes to all of them rather than sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Arrow batches are copied several times outside the heap, so keep those of long texts small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Recording a Python call site for every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
