@@ -32,6 +32,7 @@ def scan_licences(
     templates: Sequence[Template] = TEMPLATES,
     min_score: float = 0.6,
     drift: int = 12,
+    idf: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_words`` and the ``matches`` of all templates, in text order.
 
@@ -41,6 +42,9 @@ def scan_licences(
     a share of at least ``min_score`` of its rare words. The score is that share, weighted by
     inverse document frequency. So names and years may be filled in and some words changed.
 
+    Give ``idf``, the :func:`inverse_frequencies` of an earlier corpus, to read the texts once and
+    not twice. A document's matches then do not depend on the others that it is scanned with.
+
     Null and empty texts have no words and no matches. Rows equal in ``doc_id`` and ``text``
     count once, a null id is an id like any other, and other columns are ignored. Texts of any
     length are scanned whole, templates that match at one place are all listed, and an empty table
@@ -48,7 +52,10 @@ def scan_licences(
     """
     if not 0 < len(templates) <= MAX_TEMPLATES:
         raise ValueError(f"give between 1 and {MAX_TEMPLATES} templates")
-    idf = _inverse_frequencies(documents, {w for t in templates for w in _words(t.text)})
+    if idf is None:
+        idf = inverse_frequencies(documents, templates)
+    if lacking := sorted(word for word in _vocabulary(templates) if not idf.get(word, 0) > 0):
+        raise ValueError(f"{len(lacking)} template words have no weight, such as {lacking[0]!r}")
     rare = [_rarest_places(_words(template.text), idf) for template in templates]
     postings = [
         posting
@@ -86,12 +93,11 @@ def scan_licences(
     return candidates.groupBy(*_DOCUMENT).agg(matches).drop("fingerprint")
 
 
-def _words(text: str) -> list[str]:
-    return [word.decode() for word in word_list(text.encode())]
-
-
-def _inverse_frequencies(documents: DataFrame, vocabulary: set[str]) -> dict[str, float]:
-    """The IDF of each licence word over all documents. The empty word counts the documents."""
+def inverse_frequencies(
+    documents: DataFrame, templates: Sequence[Template] = TEMPLATES
+) -> dict[str, float]:
+    """The IDF of each template word over all documents. The empty word counts the documents."""
+    vocabulary = _vocabulary(templates)
     present = F.array_intersect(words_of(F.col("text")), F.split(F.lit(" ".join(vocabulary)), " "))
     occurrences = documents.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = dict(occurrences.groupBy("word").count().collect())
@@ -100,6 +106,14 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: set[str]) -> dict[str
     }
 
 
+def _words(text: str) -> list[str]:
+    return [word.decode() for word in word_list(text.encode())]
+
+
+def _vocabulary(templates: Sequence[Template]) -> set[str]:
+    return {word for template in templates for word in _words(template.text)}
+
+
 def _rarest_places(words: Sequence[str], idf: Mapping[str, float]) -> dict[int, float]:
     """The places of the rarer half of ``words``, at most ``RARE_WORDS``, with their IDF."""
     ranked = sorted(range(len(words)), key=lambda at: (-idf[words[at]], -len(words[at])))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from hustings.llm.licence_templates import TEMPLATES, Template
-from hustings.llm.licences import scan_licences
+from hustings.llm.licences import inverse_frequencies, scan_licences
 from hustings.llm.queries import licence_labels, read_table
 from tests.llm.corpus import documents, physical_plan, prose, with_clashing_columns, words
 
@@ -97,6 +99,19 @@ def test_repeated_rows_count_once_and_texts_of_one_id_stay_apart(spark):
     assert scan_licences(documents(spark, [])).isEmpty()
 
 
+def test_stored_weights_give_part_of_a_corpus_the_matches_of_the_whole(spark):
+    # The notices are deliberately altered: each has lost one of its words.
+    notice = NOTICES["mit-notice"].split()
+    texts = [" ".join([*notice[:at], "x", *notice[at + 1 :]]) for at in range(len(notice))]
+    table = documents(spark, enumerate([*texts, *[" ".join(notice[::2])] * 50]))
+    idf = json.loads(json.dumps(inverse_frequencies(table)))
+    whole = scan_licences(table).where("doc_id < 40").collect()
+    assert sorted(scan_licences(table.where("doc_id < 40"), idf=idf).collect()) == sorted(whole)
+    assert any(match.score < 1 for row in whole for match in row.matches)
+    with pytest.raises(ValueError, match="no weight"):
+        scan_licences(table, [Template("new", "new", "unheard wording")], idf=idf)
+
+
 def test_a_key_phrase_must_be_part_of_its_template(spark):
     with pytest.raises(ValueError, match="key phrase"):
         scan_licences(documents(spark, []), [Template("odd", "odd", "some words", ("others",))])
