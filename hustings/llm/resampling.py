@@ -6,7 +6,8 @@ features. Adding Gumbel noise and keeping the highest scores samples by weight w
 (Xie et al., "Data Selection for Language Models via Importance Resampling", 2023).
 
 Weights and scores are whole thousandths of a nat and the noise is a hash of the id, so a draw
-repeats exactly however the rows are partitioned. Texts are read twice and never shuffled.
+repeats exactly however the rows are partitioned. Texts are read twice and never shuffled, and
+only the scores that are high enough to be drawn pass through the radix sort that ranks them.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -51,9 +53,10 @@ def resample(
     score = F.col("weight") + gumbel_noise(F.col("doc_id"), seed)
     scored = materialize(importance_weights(documents, gains).withColumn("score", score), "scores")
     long_enough = F.col("n_words") >= min_words
-    drawn = scored.where(long_enough).count() * percent // 100
-    ranked = radix_rank(scored.where(long_enough), [F.bitwise_not("score"), F.col("doc_id")])
-    return ranked.unionByName(scored.where(~long_enough), allowMissingColumns=True).selectExpr(
+    drawn, lowest = _cutoff(scored.where(long_enough), percent)
+    contends = long_enough & (F.col("score") >= lowest)
+    ranked = radix_rank(scored.where(contends), [F.bitwise_not("score"), F.col("doc_id")])
+    return ranked.unionByName(scored.where(~contends), allowMissingColumns=True).selectExpr(
         "doc_id", "n_features", "weight", "score", f"IF(rank <= {drawn}, rank, NULL) AS rank"
     )
 
@@ -115,6 +118,17 @@ def gumbel_noise(doc_id: Column, seed: int) -> Column:
     return F.floor(-1000 * F.ln(-F.ln(uniform)))
 
 
+def _cutoff(eligible: DataFrame, percent: int) -> tuple[int, int]:
+    """How many rows are drawn, and the lowest score among them, from a count of each score.
+
+    Scores are logarithms of 64-bit counts in whole thousandths, so there are under 120,000.
+    """
+    counts = dict(sorted(eligible.groupBy("score").count().collect(), reverse=True))
+    drawn = sum(counts.values()) * percent // 100
+    at_or_above = zip(counts, accumulate(counts.values()))
+    return drawn, next((score for score, rows in at_or_above if rows >= drawn), 0)
+
+
 def _features(texts: Sequence[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of each word and of the pair that it ends, and where each text's words start.
 

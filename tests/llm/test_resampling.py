@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hustings.llm import queries
+from hustings.llm import queries, resampling
 from hustings.llm.radix_sort import radix_rank
 from hustings.llm.resampling import resample
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
@@ -73,6 +73,20 @@ def test_the_draw_leans_towards_the_target(spark):
     assert sum(doc_id % 4 == 0 for doc_id in drawn) > 22
 
 
+@pytest.mark.parametrize(("percent", "contenders"), [(0, 10), (25, 30), (100, 100)])
+def test_only_the_drawn_rows_and_those_that_tie_with_them_are_sorted(
+    spark, monkeypatch, percent, contenders
+):
+    def counted_rank(table, keys):
+        assert table.count() == contenders
+        return radix_rank(table, keys, digit_bits=20)
+
+    monkeypatch.setattr(resampling, "radix_rank", counted_rank)
+    rows = [(n % 10, "the same words") for n in range(100)]
+    result = resample(documents(spark, rows).coalesce(2), documents(spark, []).limit(0), percent)
+    assert Counter(map(tuple, result.collect())) == plain_resample(rows, [], percent, 0, 0)
+
+
 def test_no_documents_give_no_rows(spark):
     assert resample(documents(spark, []), documents(spark, [(1, "some words")]), 25).isEmpty()
 
