@@ -43,6 +43,8 @@ from hustings.sources.scratch import Scratch, materialize
 FILE_BYTES = 64 << 20
 RANGE_BYTES = 256 << 20
 MIN_RANGES = 24
+# A payload is common if its revisits hold one in so many bytes; so this also bounds their number.
+COMMON_PAYLOADS = 1 << 16
 READ_BATCH_BYTES = 8 << 20
 MANIFEST = "manifest"
 
@@ -70,7 +72,8 @@ def write_archives(
     a response and the others are revisits of it. Records are sorted by id into ranges of about
     ``range_bytes``, or into ``MIN_RANGES`` if that makes more. A task writes each range to files
     of at most ``file_bytes``; only a lone record, which is never cut, can exceed that.
-    Payloads are shuffled once. Ranges, record ids and file names depend only on the arguments.
+    Payloads are shuffled once, and the revisits of common ones not at all. Ranges, record ids and
+    file names depend only on the arguments.
 
     A file is written under a temporary name and renamed when it is whole, to a name that holds
     its digest. The manifest appears last, in the same way, and only files that it lists count. So
@@ -162,7 +165,8 @@ def _sorted_records(
     """The pages in sorted ranges. A revisit is preceded by a row that names its ``original``.
 
     Revisits are found among the digests alone. Sorting their rows in with the pages saves the
-    shuffle that joining them would take.
+    shuffle that joining them would take. Such a row is all that a revisit needs, so the pages that
+    revisit a common payload stay behind.
     """
     keyed = pages.selectExpr(
         "CAST(page_id AS BIGINT) AS page_id",
@@ -178,18 +182,21 @@ def _sorted_records(
         )
     )
     large = digests.where(F.col("size") >= min_revisit_bytes)
-    originals = (
-        large.groupBy("content")
+    originals = scratch.keep(
+        large.groupBy("content", "size")
         .agg(F.expr("max(struct(key, url)) AS original"), F.expr("count(*) AS copies"))
         .where("copies > 1")
     )
-    revisits = lookup(large, originals, "content", how="inner").where("key != original.key")
+    revisits = lookup(large, originals, "content", "size", how="inner").where("key != original.key")
     weighed = digests.selectExpr("key", f"size + {_HEADER_BYTES}L AS weight")
     total = weighed.agg(F.sum("weight")).first()[0] or 0
     bounds = range_bounds(weighed, min(total / MIN_RANGES, range_bytes))
+    common = originals.where(F.expr("size * (copies - 1)") >= total / COMMON_PAYLOADS)
+    responses = F.broadcast(common.selectExpr("content", "original.key AS response"))
+    needed = keyed.join(responses, "content", "left").where("response IS NULL OR response = key")
     return (
-        union_branches(keyed, revisits)
-        .drop("content", "copies")
+        union_branches(needed, revisits)
+        .drop("content", "copies", "response")
         .withColumn("range", range_of(F.col("key"), bounds))
         .repartitionById(len(bounds) + 1, F.col("range"))
         .sortWithinPartitions("key", F.col("original").isNull())

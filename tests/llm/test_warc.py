@@ -18,6 +18,7 @@ from hustings.llm.queries import archived_pages, read_table
 from hustings.llm.warc import read_archives, write_archives
 from hustings.llm.warc_records import compressed_record, parse_records
 from hustings.sources.files import Files
+from hustings.sources.scratch import Scratch
 from tests.llm.corpus import prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -98,6 +99,22 @@ def test_files_are_sorted_rolled_and_the_same_on_every_run(spark, tmp_path, with
     assert restored.count() == pages.select("html").distinct().count()
 
 
+def test_a_common_payload_is_shuffled_once_and_the_files_stay_the_same(
+    spark, tmp_path, monkeypatch
+):
+    def write(name: str) -> tuple[int, dict[str, bytes]]:
+        write_archives(pages, str(tmp_path / name), CAPTURED)
+        with Scratch(spark, "payloads") as scratch:
+            records = warc._sorted_records(pages, 0, warc.RANGE_BYTES, scratch)
+            return records.where("payload IS NOT NULL").count(), contents(tmp_path / name)
+
+    pages = Scratch(spark, "pages").keep(many_pages(spark))
+    shuffled, files = write("spared")
+    assert shuffled == pages.select("html").distinct().count()
+    monkeypatch.setattr(warc, "COMMON_PAYLOADS", 1)
+    assert write("shuffled") == (400, files)
+
+
 def test_files_are_dealt_evenly_to_the_tasks_that_read_them(spark, tmp_path):
     files = write_archives(many_pages(spark), str(tmp_path), CAPTURED).count()
     tasks = read_archives(spark, str(tmp_path)).selectExpr("spark_partition_id()").distinct()
