@@ -15,6 +15,7 @@ from hustings.jobs.ingest import ingest_batch
 from hustings.jobs.landing import load_json_lines, load_label_file
 from hustings.jobs.publish import publish_batch, publish_details
 from hustings.jobs.reports import published_inputs, refresh_reports
+from hustings.session import small_broadcasts
 from hustings.sources.scratch import Scratch
 from hustings.sources.tables import TableFolder
 from hustings.sources.warehouse import Warehouse
@@ -46,6 +47,8 @@ def run_cycle(
     ``scope`` and ``ingest_options`` are those of :func:`ingest_batch`, and ``details`` names the
     kinds that are published beside the ads. The edited CSV file ``label_file`` and the JSON lines
     in ``rate_files`` and ``page_files`` are read in place of their tables in ``landed``.
+
+    While the stages run, the session is held to :func:`small_broadcasts`.
     """
     spark, scratch = warehouse.spark, Scratch(warehouse.spark, "cycle")
 
@@ -80,7 +83,7 @@ def run_cycle(
     progress = warehouse.mark(CYCLE_PROGRESS, {})
     interrupted = progress.get("as_of") == as_of and len(progress["finished"]) < len(stages)
     finished = progress["finished"] if interrupted else []
-    with scratch:
+    with scratch, small_broadcasts(spark):
         for name, stage in stages.items():
             if name in finished:
                 continue

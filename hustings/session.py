@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +28,15 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Spark judges a join side by its compressed files, but broadcasts a hash table of it that can be
+# fifty times as large, and holds several in memory while a transaction's writes run side by side.
+BROADCAST_BYTES = 2 * 1024**2
+
+_BROADCAST_THRESHOLDS = (
+    "spark.sql.autoBroadcastJoinThreshold",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold",
+)
+
 
 def local_settings(cores: int) -> dict[str, str]:
     """Sizing for one machine and tables of up to a few gigabytes."""
@@ -41,3 +52,32 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and sizing come from ``settings`` or spark-submit."""
     options = {"spark.app.name": "hustings", **SETTINGS, **(settings or {})}
     return SparkSession.builder.config(map=options).getOrCreate()
+
+
+@contextmanager
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """In a ``with`` block, the session shuffles the join sides above :data:`BROADCAST_BYTES`.
+
+    A threshold that is lower already stays, and the others are put back at the end.
+    """
+    earlier = {
+        name: spark.conf.get(name, None)
+        for name in _BROADCAST_THRESHOLDS
+        if _in_bytes(spark.conf.get(name) or "0") > BROADCAST_BYTES
+    }
+    for name in earlier:
+        spark.conf.set(name, BROADCAST_BYTES)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _in_bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``256k``, ``10MB`` or ``-1``."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -21,6 +21,7 @@ from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hustings.schemas import ADS, MONTHLY_TABLES, PUBLISHED_ADS, Table
 from hustings.sources.files import Files
@@ -83,12 +84,18 @@ class Warehouse:
 
         ``derive`` may add columns. It sees the rows before they are joined to the table's state,
         so texts that are wanted only for a digest do not pass through that join.
+
+        The state has a row per ad, however small its files look, so it is never broadcast. Both
+        sides are shuffled by ``id`` alone, which also serves a later join or grouping by ad.
         """
         if table.state is None or not self.has(table.state):
             rows = self.scan(table)
             return derive(rows.selectExpr(*table.columns) if table.partitions else rows)
-        content, state = derive(self.read(table.content)), self.read(table.state)
-        current = (content["id"] == state["id"]) & content["version"].eqNullSafe(state["version"])
+        content, state = derive(self.read(table.content)), self.read(table.state).hint("merge")
+        # Spark would make a plain null-safe comparison of the versions part of the shuffle's key.
+        unnumbered = content["version"].isNull() & state["version"].isNull()
+        same_version = F.coalesce(content["version"] == state["version"], unnumbered)
+        current = (content["id"] == state["id"]) & same_version
         names = [name for name in content.columns if name != "version"]
         fresher = [name for name in table.state.columns if name not in ("id", "version")]
         return content.drop(*fresher).join(state, current).drop(state["id"]).selectExpr(*names)
