@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hustings import schemas
-from hustings.config import ReportRules
+from hustings.config import ReportRules, Scope
 from hustings.jobs import cycle
 from hustings.sources import warehouse as storage
 from hustings.sources.tables import TableFolder
@@ -84,3 +84,17 @@ def test_a_cycle_only_lowers_the_threshold_and_restores_it_after_a_failure(
         with pytest.raises(InterruptedError, match=f"^{held}$"):
             cycle.run_cycle(warehouse, TableFolder(spark, empty_dir), RULES, NOW)
         assert spark.conf.get(THRESHOLD) == given
+
+
+def test_a_scoped_cycle_broadcasts_its_polls_but_not_a_long_table(
+    spark, warehouse, tmp_path, write_plans
+):
+    store_many_keywords(warehouse)
+    pages = [page(2, 0, [entry(1)]), page(2, 1, [entry(2)], country="IE")]
+    tables = {schemas.ARCHIVE_PAGES: pages, schemas.POLL_BATCHES: [poll(2)]}
+    landed = TableFolder(spark, write_tables(tmp_path / "landed", tables))
+    cycle.run_cycle(warehouse, landed, RULES, NOW, Scope())
+    assert "BroadcastHashJoin LeftOuter" in write_plans[schemas.AD_KEYWORDS.name]
+    assert "SortMergeJoin LeftAnti" in write_plans[schemas.AD_KEYWORDS.name]
+    assert "Broadcast" not in write_plans[schemas.DELIVERY_WINDOWS.name]
+    assert tuples(warehouse.read(schemas.PUBLISHED_ADS), "id") == [(1,)]
