@@ -6,7 +6,7 @@ import pytest
 
 from hustings import schemas
 from hustings.config import ReportRules, Scope
-from hustings.jobs import cycle
+from hustings.jobs import cycle, publish
 from hustings.sources import warehouse as storage
 from hustings.sources.tables import TableFolder
 from tests.comparison import plan_of
@@ -98,3 +98,11 @@ def test_a_scoped_cycle_broadcasts_its_polls_but_not_a_long_table(
     assert "SortMergeJoin LeftAnti" in write_plans[schemas.AD_KEYWORDS.name]
     assert "Broadcast" not in write_plans[schemas.DELIVERY_WINDOWS.name]
     assert tuples(warehouse.read(schemas.PUBLISHED_ADS), "id") == [(1,)]
+
+
+def test_the_summary_of_published_ads_does_not_broadcast_their_state(warehouse):
+    store(warehouse, {schemas.ADS: [ad(1, funding_entity="A", uploaded=False)]})
+    publish.publish_batch(warehouse, RULES)
+    summary = publish.published_summary(warehouse)
+    assert "BroadcastHashJoin Inner" not in plan_of(summary)
+    assert tuples(summary, "id", "funding_entity", "fact_days") == [(1, "A", 0)]
