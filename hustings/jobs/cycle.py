@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hustings import schemas
+from hustings.cleanup import regular_cleanup
 from hustings.config import ReportRules, Scope
 from hustings.jobs.dimensions import export_worklist, import_labels, refresh_rates
 from hustings.jobs.ingest import ingest_batch
@@ -48,7 +49,7 @@ def run_cycle(
     kinds that are published beside the ads. The edited CSV file ``label_file`` and the JSON lines
     in ``rate_files`` and ``page_files`` are read in place of their tables in ``landed``.
 
-    While the stages run, the session is held to :func:`small_broadcasts`.
+    While the stages run, the session has :func:`small_broadcasts` and :func:`regular_cleanup`.
     """
     spark, scratch = warehouse.spark, Scratch(warehouse.spark, "cycle")
 
@@ -83,7 +84,7 @@ def run_cycle(
     progress = warehouse.mark(CYCLE_PROGRESS, {})
     interrupted = progress.get("as_of") == as_of and len(progress["finished"]) < len(stages)
     finished = progress["finished"] if interrupted else []
-    with scratch, small_broadcasts(spark):
+    with scratch, small_broadcasts(spark), regular_cleanup(spark):
         for name, stage in stages.items():
             if name in finished:
                 continue
