@@ -12,6 +12,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Event, Thread
 
 from py4j.protocol import Py4JJavaError
@@ -26,10 +27,19 @@ MAX_TIME_SHARE = 0.04
 
 _TRIM_COMMAND = "systemTrimNativeHeap"
 
+_cleaning: ContextVar[bool] = ContextVar("regular_cleanup", default=False)
+
 
 @contextmanager
 def regular_cleanup(spark: SparkSession) -> Iterator[None]:
-    """While a ``with`` block runs, :func:`release_memory` about every :data:`CLEANUP_SECONDS`."""
+    """While a ``with`` block runs, :func:`release_memory` about every :data:`CLEANUP_SECONDS`.
+
+    A block inside another keeps the outer one's schedule. So one around successive cycles also
+    covers the work between them, at no further cost within them.
+    """
+    if _cleaning.get():
+        yield
+        return
     ended = Event()
 
     def clean() -> None:
@@ -41,9 +51,11 @@ def regular_cleanup(spark: SparkSession) -> Iterator[None]:
 
     cleaner = Thread(target=clean, name="hustings-cleanup", daemon=True)
     cleaner.start()
+    outside = _cleaning.set(True)
     try:
         yield
     finally:
+        _cleaning.reset(outside)
         ended.set()
         cleaner.join()
 

@@ -72,3 +72,14 @@ def test_a_slow_cleanup_is_repeated_less_often(spark, monkeypatch):
         assert called.wait(30)
         time.sleep(0.3)
     assert len(calls) == 1
+
+
+def test_successive_blocks_inside_another_share_its_cleanup(spark):
+    with cleanup.regular_cleanup(spark):
+        for _ in range(2):
+            with cleanup.regular_cleanup(spark):
+                assert cleaners() == 1
+            assert cleaners() == 1
+    assert cleaners() == 0
+    with cleanup.regular_cleanup(spark):
+        assert cleaners() == 1
